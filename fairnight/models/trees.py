@@ -1,0 +1,55 @@
+"""Tree ensembles for the log price, trained by MLlib."""
+
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from fairnight.execution import checkpoint
+from fairnight.models.predictors import PREDICTION, TARGET
+from fairnight.models.preprocessing import Preprocessor
+from fairnight.settings import Training
+
+# Every partition builds and shuffles a histogram for each open node, so partitions should not be small.
+ROWS_PER_PARTITION = 25_000
+MAX_PARTITIONS = 20_000
+_DEEPEST_TREE = 30
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted ensemble with its preprocessing."""
+
+    preprocessor: Preprocessor
+    ensemble: Model
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the predicted log price."""
+        return self.ensemble.transform(self.preprocessor.with_vectors(rows)).drop("features")
+
+
+def random_forest(training: Training) -> Estimator:
+    """80 trees of depth 18 on random subsets of the features, or in full mode 300 of the greatest depth on all."""
+    trees, depth, features = (300, _DEEPEST_TREE, "all") if training.full_forest else (80, 18, "sqrt")
+    return RandomForestRegressor(
+        labelCol=TARGET,
+        predictionCol=PREDICTION,
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy=features,
+        seed=training.seed,
+        cacheNodeIds=True,
+    )
+
+
+def gradient_boosting(training: Training) -> Estimator:
+    """100 stages of depth 3 on the squared error."""
+    return GBTRegressor(labelCol=TARGET, predictionCol=PREDICTION, maxIter=100, maxDepth=3, stepSize=0.1, seed=training.seed)
+
+
+def fit_trees(learner: Estimator, training_rows: DataFrame, preprocessor: Preprocessor) -> TreeModel:
+    """Fit an ensemble. MLlib samples by row order, so the rows are first laid out by id to make it repeatable."""
+    partitions = min(training_rows.count() // ROWS_PER_PARTITION + 1, MAX_PARTITIONS)
+    laid_out = training_rows.repartition(partitions, "id").sortWithinPartitions("id")
+    return TreeModel(preprocessor, learner.fit(checkpoint(preprocessor.with_vectors(laid_out).select(TARGET, "features"))))
