@@ -1,13 +1,11 @@
 """From predicted prices to the flag for underpriced, well-rated listings."""
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.functions.numeric import indicator
 from fairnight.models.predictors import PREDICTION, TARGET
+from fairnight.operators.estimates import estimated_quantile
 from fairnight.operators.quantiles import quantile_of
 from fairnight.settings import CandidateRule
 
@@ -22,15 +20,6 @@ SCORE_COLUMNS = (
     "undervalued_candidate",
 )
 
-QuantileFinder = Callable[[DataFrame, str, float], float | None]
-
-
-class Scored(NamedTuple):
-    """The scored listings, and the residual from which a listing counted as underpriced."""
-
-    table: DataFrame
-    threshold: float | None
-
 
 def with_price_gaps(predicted: DataFrame) -> DataFrame:
     """Compare the predicted with the effective price. A positive residual or gap means that a listing is cheap."""
@@ -43,18 +32,20 @@ def with_price_gaps(predicted: DataFrame) -> DataFrame:
     )
 
 
-def score_listings(
-    predicted: DataFrame, rule: CandidateRule = CandidateRule(), find_quantile: QuantileFinder = quantile_of
-) -> Scored:
-    """Add price gaps and ``undervalued_candidate`` to a stored table of predictions.
+def residual_threshold(predicted: DataFrame, rule: CandidateRule = CandidateRule(), *, exact: bool = True) -> float | None:
+    """The residual from which a listing counts as underpriced, over a whole stored table of predictions.
 
-    The threshold is taken over all listings, before ratings and reviews narrow them down.
+    Ratings and reviews play no part in it. Unless ``exact``, it is estimated in a single pass.
     """
-    gaps = with_price_gaps(predicted)
-    threshold = find_quantile(gaps, "price_residual_log", rule.residual_quantile)
+    residuals = predicted.selectExpr(f"{PREDICTION} - {TARGET} AS residual")
+    return (quantile_of if exact else estimated_quantile)(residuals, "residual", rule.residual_quantile)
+
+
+def score_listings(predicted: DataFrame, threshold: float | None, rule: CandidateRule = CandidateRule()) -> DataFrame:
+    """Add the price gaps, and flag the listings that reach the threshold and are well and often reviewed."""
     is_deal = (
         (F.col("price_residual_log") >= F.lit(threshold))
         & (F.col("review_scores_rating") >= rule.min_rating)
         & F.expr("has_enough_reviews AND effective_price > 0")
     )
-    return Scored(gaps.withColumn("undervalued_candidate", indicator(is_deal)), threshold)
+    return with_price_gaps(predicted).withColumn("undervalued_candidate", indicator(is_deal))

@@ -60,6 +60,12 @@ def tally_calendar(raw: DataFrame, window: StudyWindow = StudyWindow()) -> DataF
     return cleaning.parse_key_and_price(counted).where("listing_id IS NOT NULL")
 
 
+def combine_calendar_tallies(stacked: DataFrame) -> DataFrame:
+    """Merge stacked calendar tallies into one."""
+    counts = (F.sum(name).alias(name) for name in ("nights", "weekend_nights", "available_nights"))
+    return stacked.groupBy("listing_id", "calendar_price", "minimum_nights").agg(*counts)
+
+
 def summarize_calendar(tally: DataFrame) -> DataFrame:
     """Price level and spread, availability and weekend premium of each listing in a stored tally."""
     price = "calendar_price"
@@ -109,6 +115,13 @@ def tally_reviews(raw: DataFrame, window: StudyWindow = StudyWindow()) -> DataFr
     )
 
 
+def combine_review_tallies(stacked: DataFrame) -> DataFrame:
+    """Merge stacked review tallies into one."""
+    counts = (F.sum(name).alias(name) for name in ("reviews", *RECENT_REVIEW_DAYS))
+    span = F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
+    return stacked.groupBy("listing_id", "reviewer").agg(*counts, *span)
+
+
 def summarize_reviews(tally: DataFrame, window: StudyWindow = StudyWindow()) -> DataFrame:
     """Volume, distinct guests and recency for each listing in a tally. Recency counts from the window's end."""
     return tally.groupBy("listing_id").agg(

@@ -13,18 +13,23 @@ class Inputs:
         self.spark = spark
         self._folder = None if folder is None else str(folder).rstrip("/")
         self._tables = tables
+        self._origins = dict.fromkeys(tables, "a DataFrame")
 
-    def path(self, name: str) -> str | None:
-        """Where the folder would hold the table, as one file or a folder of files."""
-        return None if self._folder is None else f"{self._folder}/{name}.parquet"
+    def add(self, name: str, rows: DataFrame, origin: str) -> None:
+        """Use ``rows``, which come from ``origin``, as the table ``name``."""
+        self._tables[name], self._origins[name] = rows, origin
+
+    def origin(self, name: str) -> str:
+        """Where the table comes from, or would come from."""
+        return self._origins.get(name) or f"{self._folder}/{name}.parquet"
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables or (self._folder is not None and files.exists(self.spark, self.path(name)))
+        return name in self._tables or (self._folder is not None and files.exists(self.spark, self.origin(name)))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            place = f": nothing at {self.path(name)}" if self._folder else ""
+            place = f": nothing at {self.origin(name)}" if self._folder else ""
             raise MissingInputError(f"Input table {name} is missing{place}")
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(self.path(name))
+            self._tables[name] = self.spark.read.parquet(self.origin(name))
         return self._tables[name]

@@ -11,6 +11,7 @@ from fairnight.sources.commits import Commit, CommitLog
 
 _FULL = "full"
 _CHANGES = "changes"
+_COMPACTED = "compacted"
 # After this many merges the table is written out in full, which keeps reading cheap.
 COMPACT_AFTER = 8
 
@@ -45,12 +46,17 @@ class StoredTable(CommitLog):
         stored = self._write(rows, _CHANGES if self.exists() else _FULL, tag)
         if len(self._current()) > COMPACT_AFTER:
             whole = self.read()
-            self.replace(self._combine(whole) if self._combine else whole)
+            self._write(self._combine(whole) if self._combine else whole, _COMPACTED)
         return stored
 
     def merged(self, tag: str) -> Commit | None:
-        """The commit of the delivery ``tag``, if it has been merged."""
-        return next((commit for commit in self.commits() if commit.tag == tag), None)
+        """The commit of the delivery ``tag``, if it has been merged since the table was last replaced."""
+        for commit in reversed(self.commits()):
+            if commit.tag == tag:
+                return commit
+            if commit.kind == _FULL:
+                break
+        return None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the delivery ``before`` if that has been merged."""
@@ -75,10 +81,10 @@ class StoredTable(CommitLog):
         return current.drop("_commit", "_row")
 
     def _current(self, before: Commit | None = None) -> list[Commit]:
-        """The last full commit and those after it."""
+        """The last commit that holds the whole table, and those after it."""
         last = self.latest().number if before is None else before.number - 1
         commits = [commit for commit in self.commits() if commit.number <= last]
-        start = max(index for index, commit in enumerate(commits) if commit.kind == _FULL)
+        start = max(index for index, commit in enumerate(commits) if commit.kind != _CHANGES)
         return commits[start:]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
