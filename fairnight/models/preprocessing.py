@@ -100,11 +100,10 @@ class Preprocessor:
 
 def with_slots(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``COLUMN_slot``: the value's index in its vocabulary, or the vocabulary's size if it is not there."""
-    if not vocabularies:
-        return rows
-    labels = [list(values) for values in vocabularies.values()]
-    slots = [f"{name}_slot" for name in vocabularies]
-    return StringIndexerModel.from_arrays_of_labels(labels, list(vocabularies), slots, "keep").transform(rows)
+    # One indexer per column: ``from_arrays_of_labels`` pads all vocabularies to the longest.
+    for name, values in vocabularies.items():
+        rows = StringIndexerModel.from_labels(list(values), name, f"{name}_slot", "keep").transform(rows)
+    return rows
 
 
 def fit_preprocessors(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Preprocessor]:
