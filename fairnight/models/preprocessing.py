@@ -4,6 +4,7 @@ MLlib's ``Imputer`` takes an approximate median and its ``StandardScaler`` the s
 scan the table again for every fold. Here one tally of the values serves all folds.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from fairnight.operators.quantiles import median, summarize
 
 # A model has a weight for each category and is shipped to every executor, so their number must stay modest.
 MAX_CATEGORIES = 200_000
+# Up to this many categories, searching a list beats setting up MLlib's hash-based indexer.
+SEARCHED_CATEGORIES = 500
 
 
 class NumericRule(NamedTuple):
@@ -100,10 +103,15 @@ class Preprocessor:
 
 def with_slots(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``COLUMN_slot``: the value's index in its vocabulary, or the vocabulary's size if it is not there."""
-    # One indexer per column: ``from_arrays_of_labels`` pads all vocabularies to the longest.
+    searched = {}
     for name, values in vocabularies.items():
-        rows = StringIndexerModel.from_labels(list(values), name, f"{name}_slot", "keep").transform(rows)
-    return rows
+        if len(values) > SEARCHED_CATEGORIES:
+            rows = StringIndexerModel.from_labels(list(values), name, f"{name}_slot", "keep").transform(rows)
+        else:
+            place = F.array_position(F.from_json(F.lit(json.dumps(values)), "array<string>"), F.expr(f"string({name})"))
+            slot = F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(len(values) + 1))
+            searched[f"{name}_slot"] = slot, {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+    return rows.select("*", *(slot.alias(name, metadata=metadata) for name, (slot, metadata) in searched.items()))
 
 
 def fit_preprocessors(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Preprocessor]:

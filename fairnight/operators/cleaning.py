@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.errors import MissingColumnError
+from fairnight.execution import checkpoint
 from fairnight.functions import parsing
 from fairnight.functions.numeric import indicator
 from fairnight.settings import BoundingBox, StudyWindow
@@ -126,9 +127,14 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return merged.where("_agree").drop("_agree")
 
 
+def listing_positions(raw: DataFrame) -> DataFrame:
+    """The id and position of each clean listing, checkpointed for the spatial joins."""
+    return checkpoint(clean_listings(raw).select("id", "latitude", "longitude"))
+
+
 def _with_time(raw: DataFrame, table: str, schema: schemas.Schema) -> DataFrame:
     require_columns(raw, table, ["listing_id", "date"])
-    return with_parsed(without_missing_marks(conform(raw, schema)), {"time": parsing.parse_time("date")})
+    return with_parsed(conform(raw, schema), {"time": parsing.parse_time("date")})
 
 
 def parse_calendar(raw: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def parse_calendar(raw: DataFrame) -> DataFrame:
 
     An adjusted price overrides the regular one even if it turns out to be unreadable.
     """
-    return _with_time(raw, "listing_calendar", schemas.CALENDAR).select(
+    return without_missing_marks(_with_time(raw, "listing_calendar", schemas.CALENDAR), ["adjusted_price"]).select(
         "listing_id",
         "time",
         F.expr("coalesce(adjusted_price, price) AS calendar_price"),
@@ -154,7 +160,7 @@ def calendar_in_window(raw: DataFrame, window: StudyWindow) -> DataFrame:
 def parse_key_and_price(nights: DataFrame) -> DataFrame:
     """Finish what ``parse_calendar`` leaves open. It costs far less once equal rows have been merged."""
     parsed = {"listing_id": parsing.parse_key("listing_id"), "calendar_price": parsing.parse_money("calendar_price")}
-    return with_parsed(nights, parsed)
+    return with_parsed(without_missing_marks(nights, parsed), parsed)
 
 
 def clean_calendar(raw: DataFrame, window: StudyWindow = StudyWindow()) -> DataFrame:
@@ -168,7 +174,7 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
     """Every review as ``listing_id``, ``time`` and ``reviewer``: the guest's id, else name, else null."""
     source = first_alias(raw, REVIEWER_ALIASES) or REVIEWER_ALIASES[0]
     schema = {"listing_id": "string", "date": "string", source: dict(raw.dtypes).get(source, "string")}
-    return _with_time(raw, "listing_reviews", schema).select(
+    return without_missing_marks(_with_time(raw, "listing_reviews", schema)).select(
         parsing.parse_key("listing_id").alias("listing_id"), "time", F.col(source).alias("reviewer")
     )
 

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
-from fairnight.execution import checkpoint
+from fairnight.execution import checkpoint, in_background
 from fairnight.operators import cleaning, surroundings
 from fairnight.operators.joins import lookup_join
-from fairnight.settings import Study
+from fairnight.plans.ingestion import read_feed_pages
+from fairnight.settings import Study, StudyWindow
 from fairnight.sources.columns import conform, without_missing_marks
+from fairnight.sources.feeds import merge_feeds
+from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import INCIDENTS
 from fairnight.sources.workspace import Workspace
 
@@ -25,6 +28,13 @@ class Delivery:
         self.rows = checkpoint(conform(complaints, INCIDENTS))
         self.tag = tag or self._content_tag()
 
+    @classmethod
+    def from_pages(
+        cls, pages: DataFrame, workspace: Workspace, window: StudyWindow = StudyWindow(), tag: str | None = None
+    ) -> "Delivery":
+        """The complaints in a table of feed pages. Unreadable pages are reported in the workspace."""
+        return cls(merge_feeds(read_feed_pages(pages, workspace, window)), tag)
+
     def _content_tag(self) -> str:
         row_hash = "CAST(xxhash64(to_json(struct(*))) AS decimal(20, 0))"
         return self.rows.selectExpr(f"md5(concat_ws(' ', count(*), sum({row_hash})))").first()[0]
@@ -116,3 +126,21 @@ class IncidentFeatureStore:
 
     def _clean(self, complaints: DataFrame) -> DataFrame:
         return cleaning.clean_incidents(complaints, self._study.window, self._study.city)
+
+
+def refresh_from_feeds(inputs: Inputs, workspace: Workspace, study: Study = Study(), tag: str | None = None) -> DataFrame:
+    """Merge the feed pages among the inputs, and return the listings' updated incident features.
+
+    The first run loads the complaints on hand and counts them; later runs only apply what has changed.
+    """
+    spark = workspace.spark
+    delivery = in_background(spark, lambda: Delivery.from_pages(inputs["incident_pages"], workspace, study.window, tag))
+    listings = in_background(spark, lambda: cleaning.listing_positions(inputs["listings"]))
+    complaints = ComplaintStore(workspace)
+    if not complaints.exists():
+        complaints.load(inputs["incidents"])
+    features = IncidentFeatureStore(workspace, listings.result(), study)
+    if not features.exists():
+        features.rebuild()
+    features.refresh(delivery.result())
+    return features.read()

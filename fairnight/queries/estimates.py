@@ -35,7 +35,8 @@ def approx_unique_reviewers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The complaints within 0.5 and 1 km of each listing, give or take 50 m of radius."""
     inputs = Inputs(spark, folder)
-    return estimates.incident_counts(tables.listing_positions(inputs), cleaning.clean_incidents(inputs["incidents"]))
+    listings = cleaning.listing_positions(inputs["listings"])
+    return estimates.incident_counts(listings, cleaning.clean_incidents(inputs["incidents"]))
 
 
 def approx_candidates(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from fairnight.execution import in_background
 from fairnight.operators import activity, cleaning, peers, surroundings
 from fairnight.operators.model_table import model_table
 from fairnight.operators.spatial.dbscan import dbscan
-from fairnight.queries.tables import listing_positions
 from fairnight.sources.inputs import Inputs
 
 
@@ -23,28 +22,29 @@ def review_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 def transit_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's distance to the nearest subway station, and the stations within 0.5 and 1 km."""
     inputs = Inputs(spark, folder)
-    listings = in_background(spark, lambda: listing_positions(inputs))
+    listings = in_background(spark, lambda: cleaning.listing_positions(inputs["listings"]))
     return surroundings.TransitMap(cleaning.clean_stations(inputs["stations"])).features(listings.result())
 
 
 def incident_features(spark: SparkSession, folder: str) -> DataFrame:
     """The complaints within 0.5 and 1 km of each listing, in all and by kind."""
     inputs = Inputs(spark, folder)
-    listings = in_background(spark, lambda: listing_positions(inputs))
+    listings = in_background(spark, lambda: cleaning.listing_positions(inputs["listings"]))
     return surroundings.IncidentMap(cleaning.clean_incidents(inputs["incidents"])).features(listings.result())
 
 
 def nearest_incident_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's distance to the nearest complaint and to the nearest violent one."""
     inputs = Inputs(spark, folder)
-    return surroundings.nearest_incidents(listing_positions(inputs), cleaning.clean_incidents(inputs["incidents"]))
+    listings = cleaning.listing_positions(inputs["listings"])
+    return surroundings.nearest_incidents(listings, cleaning.clean_incidents(inputs["incidents"]))
 
 
 def station_catchments(spark: SparkSession, folder: str) -> DataFrame:
     """The listings and complaints within 0.5 and 1 km of each subway station."""
     inputs = Inputs(spark, folder)
     stations, incidents = cleaning.clean_stations(inputs["stations"]), cleaning.clean_incidents(inputs["incidents"])
-    return surroundings.station_catchments(stations, listing_positions(inputs), incidents)
+    return surroundings.station_catchments(stations, cleaning.listing_positions(inputs["listings"]), incidents)
 
 
 def listing_density_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,33 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fairnight.execution import concurrently, in_background
-from fairnight.plans.maintenance import ComplaintStore, Delivery, IncidentFeatureStore
-from fairnight.queries.tables import listing_positions
-from fairnight.sources import feeds
+from fairnight.execution import in_background
+from fairnight.plans.maintenance import ComplaintStore, Delivery, refresh_from_feeds
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.workspace import Workspace
 
 
-def _feed_delivery(inputs: Inputs) -> Delivery:
-    return Delivery(feeds.merge_feeds(feeds.page_records(feeds.decode_pages(inputs["incident_pages"]))))
-
-
 def upsert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The stored complaints after the feeds' records are merged in, with what happened to each."""
-    inputs, complaints = Inputs(spark, folder), ComplaintStore(Workspace.fresh(spark))
-    delivery, _ = concurrently(spark, [lambda: _feed_delivery(inputs), lambda: complaints.load(inputs["incidents"])])
-    complaints.merge(delivery)
-    return complaints.with_actions(delivery)
+    inputs, workspace = Inputs(spark, folder), Workspace.fresh(spark)
+    delivery = in_background(spark, lambda: Delivery.from_pages(inputs["incident_pages"], workspace))
+    complaints = ComplaintStore(workspace)
+    complaints.load(inputs["incidents"])
+    complaints.merge(delivery.result())
+    return complaints.with_actions(delivery.result())
 
 
 def refresh_incident_features(spark: SparkSession, folder: str) -> DataFrame:
     """The listings' stored incident counts after that merge, and which of them it changed."""
-    inputs, workspace = Inputs(spark, folder), Workspace.fresh(spark)
-    delivery = in_background(spark, lambda: _feed_delivery(inputs))
-    listings = in_background(spark, lambda: listing_positions(inputs))
-    ComplaintStore(workspace).load(inputs["incidents"])
-    features = IncidentFeatureStore(workspace, listings.result())
-    features.rebuild()
-    features.refresh(delivery.result())
-    return features.read()
+    return refresh_from_feeds(Inputs(spark, folder), Workspace.fresh(spark))

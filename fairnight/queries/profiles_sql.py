@@ -93,11 +93,11 @@ def _trimmed(column: str) -> str:
 
 
 HISTOGRAMS = statement(
-    """SELECT r.feature, bin::INT AS bin, lo + bin * (hi - lo) / 60 AS bin_low,
-              lo + (bin + 1) * (hi - lo) / 60 AS bin_high, count(x) AS listing_count
-       FROM feature_ranges r CROSS JOIN range(60) bins(bin)
-       LEFT JOIN feature_values v ON r.feature = v.feature AND bin = least(floor(60 * (x - lo) / (hi - lo) + 1e-9), 59)
-       GROUP BY r.feature, bin, lo, hi""",
+    """SELECT feature, bin::INT AS bin, lo + bin * (hi - lo) / 60 AS bin_low,
+              lo + (bin + 1) * (hi - lo) / 60 AS bin_high, count(*) FILTER (bin = own_bin) AS listing_count
+       FROM (SELECT *, least(floor(60 * (x - lo) / (hi - lo) + 1e-9), 59) AS own_bin, unnest(range(60)) AS bin
+             FROM feature_values JOIN feature_ranges USING (feature) WHERE x IS NOT NULL)
+       GROUP BY feature, bin, lo, hi""",
     model_table=MODEL_TABLE,
     feature_values=f"""
         SELECT 'effective_price' AS feature, effective_price AS x {_trimmed("effective_price")}

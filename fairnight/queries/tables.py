@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairnight.execution import checkpoint
 from fairnight.models import predictors, scoring
 from fairnight.models.cross_validation import ridge_out_of_fold
-from fairnight.operators import cleaning, clusters, recommendations
+from fairnight.operators import clusters, recommendations
 from fairnight.operators.model_table import BOROUGH, MODEL_COLUMNS, model_table
 from fairnight.plans.preparation import store_model_table
 from fairnight.sources.inputs import Inputs
@@ -16,11 +16,6 @@ from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE, Workspace
 _TRAINING_COLUMNS = ("id", "effective_price", predictors.TARGET, *predictors.PREDICTORS)
 
 
-def listing_positions(inputs: Inputs) -> DataFrame:
-    """The id and position of each clean listing, checkpointed."""
-    return checkpoint(cleaning.clean_listings(inputs["listings"]).select("id", "latitude", "longitude"))
-
-
 def model_columns(spark: SparkSession, folder: str, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Columns of the model table, checkpointed."""
     return checkpoint(model_table(Inputs(spark, folder), columns=columns))

@@ -1,6 +1,6 @@
 """Bringing tables of varying shape onto a known set of columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,15 +65,17 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def without_missing_marks(rows: DataFrame) -> DataFrame:
-    """Turn the missing marks in text columns, and NaN and infinity in number columns, into null."""
+def without_missing_marks(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
+    """Turn missing marks in text, and NaN and infinity in numbers, into null, in the named columns or in all."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
 
-    def blanked(name: str, dtype: str) -> str:
+    def blanked(column: str, dtype: str) -> str:
         if dtype == "string":
-            return f"if({name} IN ({marks}), NULL, {name}) AS {name}"
+            return f"if({column} IN ({marks}), NULL, {column}) AS {column}"
         if dtype in ("double", "float"):
-            return f"if(abs({name}) < double('Infinity'), {name}, NULL) AS {name}"
-        return name
+            return f"if(abs({column}) < double('Infinity'), {column}, NULL) AS {column}"
+        return column
 
-    return rows.selectExpr(*(blanked(quoted(name), dtype) for name, dtype in rows.dtypes))
+    return rows.selectExpr(
+        *(blanked(quoted(name), dtype) if names is None or name in names else quoted(name) for name, dtype in rows.dtypes)
+    )
