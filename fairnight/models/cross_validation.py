@@ -77,11 +77,11 @@ class CrossValidation:
 
     def _predict_fold(self, model: str, fold: int) -> DataFrame:
         if (model, fold) not in self._predictions:
-            preprocessor, training_rows = self._preprocessors[fold], self._rows.where(f"fold <> {fold}")
+            preprocessor = self._preprocessors[fold]
+            others, own = self._rows.where(f"fold <> {fold}"), self._rows.where(f"fold = {fold}")
             if model == RIDGE:
-                fitted = ridge.fit_ridge(training_rows, {fold: preprocessor}, self._training.ridge_alpha)[fold]
+                predicted = ridge.fit_ridge(others, {fold: preprocessor}, self._training.ridge_alpha)[fold].predict(own)
             else:
-                fitted = trees.fit_trees(_ENSEMBLES[model](self._training), training_rows, preprocessor)
-            predicted = fitted.predict(self._rows.where(f"fold = {fold}"))
+                predicted = trees.fit_and_predict(_ENSEMBLES[model](self._training), preprocessor, others, own)
             self._predictions[model, fold] = checkpoint(predicted.select("id", TARGET, PREDICTION))
         return self._predictions[model, fold]

@@ -1,12 +1,15 @@
 """Tree ensembles for the log price, trained by MLlib."""
 
-from dataclasses import dataclass
+import threading
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint
+from fairnight.execution import checkpoint, concurrently, union_all
 from fairnight.models.predictors import PREDICTION, TARGET
 from fairnight.models.preprocessing import Preprocessor
 from fairnight.settings import Training
@@ -14,42 +17,44 @@ from fairnight.settings import Training
 # Every partition builds and shuffles a histogram for each open node, so partitions should not be small.
 ROWS_PER_PARTITION = 25_000
 MAX_PARTITIONS = 20_000
+# MLlib holds a growing forest in one process and ships it with every task. Deep trees on large data have
+# hundreds of thousands of nodes each, so a forest is grown in parts, and only a few of those at a time.
+TREES_PER_PART = 10
+_FIT_SLOTS = threading.BoundedSemaphore(5)
 _DEEPEST_TREE = 30
 
 
-@dataclass(frozen=True)
-class TreeModel:
-    """A fitted ensemble with its preprocessing."""
-
-    preprocessor: Preprocessor
-    ensemble: Model
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the predicted log price."""
-        return self.ensemble.transform(self.preprocessor.with_vectors(rows)).drop("features")
-
-
-def random_forest(training: Training) -> Estimator:
+def random_forest(training: Training) -> list[Estimator]:
     """80 trees of depth 18 on random subsets of the features, or in full mode 300 of the greatest depth on all."""
     trees, depth, features = (300, _DEEPEST_TREE, "all") if training.full_forest else (80, 18, "sqrt")
-    return RandomForestRegressor(
-        labelCol=TARGET,
-        predictionCol=PREDICTION,
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy=features,
-        seed=training.seed,
-        cacheNodeIds=True,
-    )
-
-
-def gradient_boosting(training: Training) -> Estimator:
+    # MLlib adds the partition number to the seed, so the parts' seeds keep that far apart.
+    seeds = (training.seed + part * MAX_PARTITIONS for part in range(trees // TREES_PER_PART))
+    return [
+        RandomForestRegressor(numTrees=TREES_PER_PART, maxDepth=depth, featureSubsetStrategy=features, seed=seed)
+        for seed in seeds
+    ]
+
+
+def gradient_boosting(training: Training) -> list[Estimator]:
     """100 stages of depth 3 on the squared error."""
-    return GBTRegressor(labelCol=TARGET, predictionCol=PREDICTION, maxIter=100, maxDepth=3, stepSize=0.1, seed=training.seed)
+    return [GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, seed=training.seed)]
+
 
+def fit_and_predict(
+    parts: Sequence[Estimator], preprocessor: Preprocessor, training_rows: DataFrame, other_rows: DataFrame
+) -> DataFrame:
+    """The id, target and mean prediction of ``other_rows`` from the parts of an ensemble.
 
-def fit_trees(learner: Estimator, training_rows: DataFrame, preprocessor: Preprocessor) -> TreeModel:
-    """Fit an ensemble. MLlib samples by row order, so the rows are first laid out by id to make it repeatable."""
+    MLlib samples by row order, so the training rows are laid out by id, which makes the result repeatable.
+    """
     partitions = min(training_rows.count() // ROWS_PER_PARTITION + 1, MAX_PARTITIONS)
     laid_out = training_rows.repartition(partitions, "id").sortWithinPartitions("id")
-    return TreeModel(preprocessor, learner.fit(checkpoint(preprocessor.with_vectors(laid_out).select(TARGET, "features"))))
+    examples = checkpoint(preprocessor.with_vectors(laid_out).select(F.col(TARGET).alias("label"), "features"))
+    questions = checkpoint(preprocessor.with_vectors(other_rows).select("id", TARGET, "features"))
+
+    def predict(part: Estimator) -> DataFrame:
+        with _FIT_SLOTS:
+            return checkpoint(part.fit(examples).transform(questions).drop("features"))
+
+    answers = union_all(concurrently(examples.sparkSession, (partial(predict, part) for part in parts)))
+    return answers.groupBy("id", TARGET).agg(F.avg("prediction").alias(PREDICTION))

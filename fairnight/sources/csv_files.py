@@ -21,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_BYTE_ORDER_MARK = "\ufeff"
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
 
 
@@ -30,13 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: b
     Columns are matched to ``schema`` by name, and any others stay text. An empty field is null, and so are the
     other missing marks unless ``missing_marks`` is off.
     """
-    path = str(path)
-    found = files.signature(spark, path)
-    if found is None or found.size == 0:
-        raise MissingInputError(f"The CSV input at {path} is {'missing' if found is None else 'empty'}")
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    if not text.columns:
-        raise MissingInputError(f"The CSV input at {path} is empty")
+    text = _read_text_columns(spark, str(path))
     if missing_marks:
         text = without_missing_marks(text)
 
@@ -48,6 +43,21 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: b
     return text.withColumns(typed)
 
 
+def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    if not files.exists(spark, path):
+        raise MissingInputError(f"The CSV input at {path} is missing")
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None or not header.value.strip():
+        raise MissingInputError(f"The CSV input at {path} is empty")
+    # Left to detect CR LF line ends, the parser would also rewrite CR LF inside quoted values. So lines always
+    # end at LF, and the CR before it is taken off the last column.
+    text = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False).csv(path)
+    if header.value.endswith("\r"):
+        last = text.columns[-1]
+        text = text.withColumn(last, F.nullif(F.regexp_replace(quoted(last), r"\r\z", ""), F.lit("")))
+    return text.toDF(*(name.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r") for name in text.columns))
+
+
 class CsvExport(CommitLog):
     """A table published as CSV files. Each export supersedes the one before."""
 

@@ -21,13 +21,16 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     Spark's JSON reader takes a lone object for an array and ignores whatever follows the first value. So the
     body is parsed inside an envelope, whose last member is only reached if the body is one complete value.
     """
-    envelope = F.expr("""concat('{"records":', body, ',"end_of_page":', page_id, '}')""")
+    envelope = F.expr("""concat('{"values":[', body, '],"end_of_page":', page_id, '}')""")
+
+    def is_whole(page: Column) -> Column:
+        return page["malformed"].isNull() & (page["end_of_page"] == F.col("page_id")) & (F.size(page["values"]) == 1)
 
     def elements(element_type: str) -> Column:
-        schema = f"records array<{element_type}>, end_of_page bigint, _corrupt_record string"
-        parsed = F.array(F.from_json(envelope, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}))
-        whole = F.filter(parsed, lambda page: (page.end_of_page == F.col("page_id")) & page["_corrupt_record"].isNull())
-        return F.get(whole, 0).records
+        schema = f"values array<array<{element_type}>>, end_of_page bigint, malformed string"
+        parsed = F.from_json(envelope, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
+        # Testing the page as the element of an array keeps Spark from parsing it again for each field.
+        return F.get(F.filter(F.array(parsed), is_whole), 0)["values"][0]
 
     # The slower second reading rescues the records of an array that also holds other values.
     one_by_one = F.transform(elements("string"), lambda element: F.from_json(element, _RECORD, _STRICT_JSON))

@@ -46,9 +46,9 @@ def test_an_empty_export_replaces_the_old_one_and_keeps_its_header(spark, worksp
     assert export.read(NOTES).dtypes == notes.dtypes and export.read(NOTES).isEmpty()
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_files_of_other_tools_are_read_by_column_name(spark, tmp_path, line_end):
-    with gzip.open(tmp_path / "notes.csv.gz", "wt", newline="", encoding="utf-8") as file:
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_files_of_other_tools_are_read_by_column_name(spark, tmp_path, line_end, encoding):
+    with gzip.open(tmp_path / "notes.csv.gz", "wt", newline="", encoding=encoding) as file:
         rows = [("extra", "id", "score", "note"), *(("e", "3.0", "5f", text) for text in AWKWARD_TEXTS)]
         csv.writer(file, lineterminator=line_end).writerows(rows)
     assert tuples(read_csv(spark, tmp_path / "notes.csv.gz", NOTES)) == [("e", 3, None, text) for text in sorted(AWKWARD_TEXTS)]
