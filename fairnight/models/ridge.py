@@ -169,8 +169,8 @@ class _Terms:
 
 
 def _fit_iteratively(training: DataFrame, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
-    count, deviation = training.select(F.count("*"), F.stddev_pop(TARGET)).first()
-    # MLlib averages the squared errors and scales the penalty by the target's deviation; this undoes both.
+    count, deviation = training.select(F.count("*"), F.stddev_samp(TARGET)).first()
+    # MLlib averages the squared errors and scales the penalty by the target's sample deviation; this undoes both.
     learner = LinearRegression(
         labelCol=TARGET, regParam=alpha * deviation / count, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-12
     )
