@@ -24,6 +24,7 @@ def session_builder(app_name: str = "fairnight") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -60,13 +61,17 @@ def at_most(rows: DataFrame, limit: int) -> bool:
     return rows.select().limit(limit + 1).count() <= limit
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks for the size of a stored table, and for all cores."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that is heavy per row.
+    """Partition a stored table by ``keys`` over all cores, ahead of work that is heavy per row.
 
     Adaptive execution sizes partitions by bytes and would pack narrow rows into too few tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -71,7 +71,12 @@ def parse_key(text: Column | str) -> Column:
 
 def parse_time(text: Column | str) -> Column:
     """An ISO date, with or without a time of day, as a timestamp without zone."""
-    return F.regexp_extract(text, _alone(_ISO_TIME), 1).try_cast("timestamp_ntz")
+    # Nearly all values are bare dates. Eight digits in ten bytes with a hyphen after the year are either that
+    # or nothing that the cast accepts, and testing for them costs a third of the regular expression.
+    digits = F.replace(text, F.lit("-")).try_cast("int")
+    is_bare_date = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & (digits >= 10_000_000)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(is_bare_date, text).otherwise(F.regexp_extract(text, _alone(_ISO_TIME), 1)).try_cast("timestamp_ntz")
 
 
 def parse_point(text: Column | str) -> tuple[Column, Column]:

@@ -1,21 +1,21 @@
 """Filling, scaling and one-hot encoding of the predictors, learned from training rows only.
 
 MLlib's ``Imputer`` takes an approximate median and its ``StandardScaler`` the sample deviation, and both would
-scan the table again for every fold. Here one tally of the values serves all folds.
+scan the table again for every fold. Here each statistic is gathered for all folds at once.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
-from fairnight.execution import checkpoint, concurrently, small_table
-from fairnight.functions.numeric import weighted_count, weighted_mean, weighted_squared_deviation
+from fairnight.execution import concurrently, small_table
 from fairnight.models.predictors import Predictors
 from fairnight.operators.quantiles import median, summarize
 
@@ -116,51 +116,64 @@ def with_slots(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> Da
 
 def fit_preprocessors(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Preprocessor]:
     """For each fold in ``held_out``, the rules learned from the other folds of a stored table."""
-    predictors = Predictors.of(rows)
-    numeric, categorical = concurrently(
+    numbers, texts = Predictors.of(rows)
+    medians, moments, categorical = concurrently(
         rows.sparkSession,
         [
-            lambda: _fit_numeric(rows, predictors.numeric, held_out),
-            lambda: _fit_categorical(rows, predictors.categorical, held_out),
+            lambda: _medians(rows, numbers, held_out),
+            lambda: _moments(rows, numbers),
+            lambda: _fit_categorical(rows, texts, held_out),
         ],
     )
-    return {fold: Preprocessor(numeric[fold], categorical[fold]) for fold in held_out}
 
+    def numeric(fold: int) -> dict[str, NumericRule]:
+        return {
+            name: _scaling(medians[place][fold], [part for part in moments if part.predictor == place and part.fold != fold])
+            for place, name in enumerate(numbers)
+            if medians.get(place, {}).get(fold) is not None
+        }
 
-def _tally(rows: DataFrame, names: Sequence[str], dtype: str, held_out: Sequence[int]) -> DataFrame:
-    """For each predictor (by position) and value, the array of its ``counts`` outside each held-out fold."""
+    return {fold: Preprocessor(numeric(fold), categorical[fold]) for fold in held_out}
+
+
+def _unpivot(rows: DataFrame, names: Sequence[str], dtype: str) -> DataFrame:
+    """The ``fold``, ``predictor`` (by position) and ``value`` of every cell."""
     values = f"CAST(array({', '.join(f'{dtype}({name})' for name in names)}) AS array<{dtype}>)"
+    return rows.selectExpr("fold", f"posexplode({values}) AS (predictor, value)")
+
+
+def _tally(rows: DataFrame, names: Sequence[str], dtype: str, held_out: Sequence[int]) -> DataFrame:
+    """For each predictor and non-null value, the array of its ``counts`` outside each held-out fold."""
     counts = F.expr(f"array({', '.join(f'count_if(fold <> {fold})' for fold in held_out)}) AS counts")
-    return rows.selectExpr("fold", f"posexplode({values}) AS (predictor, value)").groupBy("predictor", "value").agg(counts)
-
-
-def _fit_numeric(rows: DataFrame, names: Sequence[str], held_out: Sequence[int]) -> dict[int, dict[str, NumericRule]]:
-    tally = checkpoint(_tally(rows, names, "double", held_out))
-    measures = {
-        "fill": median("value"),
-        "total": F.sum("uses"),
-        "known": weighted_count("value", "uses"),
-        "known_mean": weighted_mean("value", "uses"),
-        "known_squares": weighted_squared_deviation("value", "uses"),
-    }
-    per_fit = tally.selectExpr("predictor", "value", "posexplode(counts) AS (fit, uses)").where("uses > 0")
-    # The filled-in values form a second group without spread; its moments are pooled with those of the known ones.
-    pooled = summarize(per_fit, ["fit", "predictor"], measures, weight="uses").where("known > 0").selectExpr(
-        "fit",
-        "predictor",
-        "fill",
-        "known_mean + (fill - known_mean) * (total - known) / total",
-        "sqrt((known_squares + pow(fill - known_mean, 2) * known * (total - known) / total) / total)",
-    )
-    rules: dict[int, dict[str, NumericRule]] = {fold: {} for fold in held_out}
-    for fit, predictor, fill, mean, deviation in sorted(pooled.collect()):
-        rules[held_out[fit]][names[predictor]] = NumericRule(fill, mean, deviation or 1.0)
-    return rules
+    return _unpivot(rows, names, dtype).where("value IS NOT NULL").groupBy("predictor", "value").agg(counts)
+
+
+def _medians(rows: DataFrame, names: Sequence[str], held_out: Sequence[int]) -> dict[int, dict[int, float | None]]:
+    """By predictor and held-out fold."""
+    measures = {f"without_{fold}": median("value", f"counts[{place}]") for place, fold in enumerate(held_out)}
+    found = summarize(_tally(rows, names, "double", held_out), ["predictor"], measures, max_group_rows=rows.count())
+    return {predictor: dict(zip(held_out, medians)) for predictor, *medians in found.collect()}
+
+
+def _moments(rows: DataFrame, names: Sequence[str]) -> list[Row]:
+    """One row per predictor and fold."""
+    figures = ["count(*) AS total", "count(value) AS known", "avg(value) AS mean", "var_pop(value) AS variance"]
+    figures += ["min(value) AS least", "max(value) AS greatest"]
+    return _unpivot(rows, names, "double").groupBy("predictor", "fold").agg(*map(F.expr, figures)).collect()
+
+
+def _scaling(fill: float, folds: Sequence[Row]) -> NumericRule:
+    """Pool the folds' moments. They are measured from ``fill``, so the filled-in values add only to the count."""
+    total, known = sum(fold.total for fold in folds), [fold for fold in folds if fold.known]
+    if all(fold.least == fold.greatest == fill for fold in known):
+        return NumericRule(fill, fill, 1.0)
+    offset = math.fsum(fold.known * (fold.mean - fill) for fold in known) / total
+    squares = math.fsum(fold.known * (fold.variance + (fold.mean - fill) ** 2) for fold in known) / total
+    return NumericRule(fill, fill + offset, math.sqrt(max(squares - offset**2, 0)) or 1.0)
 
 
 def _fit_categorical(rows: DataFrame, names: Sequence[str], held_out: Sequence[int]) -> dict[int, dict[str, CategoryRule]]:
-    tally = _tally(rows, names, "string", held_out).dropna(subset="value")
-    found = tally.orderBy("predictor", "value").take(MAX_CATEGORIES + 1)
+    found = _tally(rows, names, "string", held_out).orderBy("predictor", "value").take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise InputError(f"The predictors {', '.join(names)} have more than {MAX_CATEGORIES} categories")
     rules: dict[int, dict[str, CategoryRule]] = {fold: {} for fold in held_out}

@@ -114,39 +114,42 @@ class _Terms:
 
     def sum_products(self, rows: DataFrame) -> dict[int, np.ndarray]:
         """For each fold that has rows, the symmetric matrix of the summed products of all pairs of terms."""
-        numbers = [f"coalesce({name} - {origin}D, 0D)" for name, origin in self.origins.items()]
-        marks = [f"if({name} IS NULL, {self._index['missing', name]}, -1)" for name in self.origins]
-        marks += [
+        offsets = ", ".join(f"{name} - {origin}D" for name, origin in self.origins.items())
+        categories = ", ".join(
             f"int({name}_slot) + {self._index['category', name, values[0]]}" for name, values in self.vocabularies.items()
-        ]
-        plain = with_slots(rows, self.vocabularies).selectExpr(
-            "fold",
-            f"array({', '.join(['1D', TARGET, *numbers])}) AS dense",
-            f"array_remove(array({', '.join(['-1', *marks])}), -1) AS marks",
+        )
+        missing = f"array_compact(transform(offsets, (x, place) -> if(x IS NULL, place + {self._dense_count}, NULL)))"
+        plain = (
+            with_slots(rows, self.vocabularies)
+            .selectExpr("*", f"CAST(array({offsets}) AS array<double>) AS offsets")
+            .selectExpr(
+                "fold",
+                f"concat(array(1D, {TARGET}), transform(offsets, x -> coalesce(x, 0D))) AS dense",
+                f"concat({missing}, array({categories})) AS marks",
+            )
         )
 
-        # Listings with equal marks are merged before their marks are paired.
-        positions = range(self._dense_count)
-        sums = F.expr(f"array({', '.join(f'sum(factor * get(dense, {index}))' for index in positions)}) AS dense")
-        by_marks = plain.withColumn("factor", F.lit(1.0)).groupBy("fold", "marks").agg(sums)
-        per_mark = by_marks.selectExpr("*", "explode(marks) AS term", "1D AS factor")
-        queries = [
-            plain.selectExpr("*", "posexplode(dense) AS (term, factor)").groupBy("fold", "term").agg(sums),
-            per_mark.groupBy("fold", "term").agg(sums),
-            plain.groupBy("fold", "marks")
-            .count()
-            .selectExpr("*", "explode(marks) AS term")
-            .selectExpr("*", "explode(marks) AS other")
+        dense = range(self._dense_count)
+        sums = F.expr(f"array({', '.join(f'sum(factor * get(dense, {place}))' for place in dense)}) AS sums")
+        with_dense = (
+            plain.selectExpr("fold", "dense", f"explode(concat(sequence(0, {dense[-1]}), marks)) AS term")
+            .withColumn("factor", F.expr("coalesce(get(dense, term), 1D)"))
+            .groupBy("fold", "term")
+            .agg(sums)
+        )
+        among_marks = (
+            plain.selectExpr("fold", "marks", "explode(marks) AS term")
+            .selectExpr("fold", "term", "explode(marks) AS other")
             .where("term <= other")
             .groupBy("fold", "term", "other")
-            .sum("count"),
-        ]
-        of_dense, of_marks, together = concurrently(rows.sparkSession, [query.collect for query in queries])
-
-        products = {fold: np.zeros((self.count, self.count)) for fold in {row.fold for row in of_dense}}
-        for fold, term, dense in of_dense + of_marks:
-            products[fold][term, positions] = products[fold][positions, term] = dense
-        for fold, term, other, count in together:
+            .count()
+        )
+        with_dense, among_marks = concurrently(rows.sparkSession, [with_dense.collect, among_marks.collect])
+
+        products = {fold: np.zeros((self.count, self.count)) for fold in sorted({row.fold for row in with_dense})}
+        for fold, term, totals in with_dense:
+            products[fold][term, dense] = products[fold][dense, term] = totals
+        for fold, term, other, count in among_marks:
             products[fold][term, other] = products[fold][other, term] = count
         return products
 

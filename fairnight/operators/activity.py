@@ -72,17 +72,17 @@ def summarize_calendar(tally: DataFrame) -> DataFrame:
     measures = {
         "calendar_days": F.sum("nights"),
         "calendar_avg_price": weighted_mean(price, "nights"),
-        "calendar_median_price": median(price),
+        "calendar_median_price": median(price, "nights"),
         "calendar_min_price": F.min(price),
         "calendar_max_price": F.max(price),
         "calendar_available_days": F.sum("available_nights"),
-        "calendar_minimum_nights_median": median("minimum_nights"),
+        "calendar_minimum_nights_median": median("minimum_nights", "nights"),
         "calendar_weekend_avg_price": weighted_mean(price, "weekend_nights"),
         "calendar_weekday_avg_price": weighted_mean(price, "nights - weekend_nights"),
         "prices": weighted_count(price, "nights"),
         "squared_deviation": weighted_squared_deviation(price, "nights"),
     }
-    derived = summarize(tally, ["listing_id"], measures, weight="nights").selectExpr(
+    derived = summarize(tally, ["listing_id"], measures).selectExpr(
         "*",
         "if(prices > 1, sqrt(squared_deviation / (prices - 1)), NULL) AS calendar_price_std",
         "calendar_days - calendar_available_days AS calendar_unavailable_days",

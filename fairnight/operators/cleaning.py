@@ -21,6 +21,7 @@ from fairnight.sources.columns import (
     conform,
     coordinates,
     first_alias,
+    present,
     require_columns,
     without_missing_marks,
 )
@@ -122,7 +123,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     the caller does not select are not shuffled at all.
     """
     usable = parse_listings(raw).where(listing_defect().isNull()).withColumn("_print", listing_fingerprint())
-    values = (F.expr(f"any_value({name}) AS {name}") for name in LISTING_COLUMNS if name != "id")
+    values = (F.expr(f"min({name}) AS {name}") for name in LISTING_COLUMNS if name != "id")
     merged = usable.groupBy("id").agg(*values, F.expr("min(_print) = max(_print) AS _agree"))
     return merged.where("_agree").drop("_agree")
 
@@ -132,6 +133,16 @@ def listing_positions(raw: DataFrame) -> DataFrame:
     return checkpoint(clean_listings(raw).select("id", "latitude", "longitude"))
 
 
+def possible_positions(raw: DataFrame) -> DataFrame:
+    """Like ``listing_positions``, but it may also hold ids that cleaning drops for disagreeing rows.
+
+    In return it reads only four narrow columns, so the spatial joins need not wait for the listings.
+    """
+    usable = parse_listings(raw.select(present(raw, ["id", "price", "latitude", "longitude"])))
+    position = F.expr("min(latitude) AS latitude"), F.expr("min(longitude) AS longitude")
+    return checkpoint(usable.where(listing_defect().isNull()).groupBy("id").agg(*position))
+
+
 def _with_time(raw: DataFrame, table: str, schema: schemas.Schema) -> DataFrame:
     require_columns(raw, table, ["listing_id", "date"])
     return with_parsed(conform(raw, schema), {"time": parsing.parse_time("date")})

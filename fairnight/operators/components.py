@@ -12,13 +12,16 @@ from fairnight.operators.joins import lookup_join
 LOCAL_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges: int | None = None) -> DataFrame:
     """Label the nodes of an undirected graph with edges ``source``, ``target``.
 
     Returns ``node`` and ``component``, which is some node of the same component. In each pass every node merges
     into the neighbour with the lowest hash. The graph shrinks by a constant factor whatever its shape, so even
     a long chain takes a logarithmic number of passes.
+    ``max_edges`` is an upper bound on the number of edges, if the caller can prove one.
     """
+    if max_edges is not None and max_edges <= LOCAL_EDGES:
+        return _finish_in_memory(edges)
     merges = []
     edges = checkpoint(edges.select("source", "target"))
     while not at_most(edges, LOCAL_EDGES):

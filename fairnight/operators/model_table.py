@@ -1,7 +1,7 @@
 """The model table: one row per clean listing with its activity, surroundings and standing among its peers."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,15 @@ TRACKED_GAPS = (
     "calendar_available_rate",
 )
 
+_PART_COLUMNS = {
+    "listings": cleaning.LISTING_COLUMNS,
+    "calendar_aggregate": activity.CALENDAR_COLUMNS,
+    "review_aggregate": activity.REVIEW_COLUMNS,
+    "transit_features": surroundings.TRANSIT_COLUMNS,
+    "incident_features": surroundings.INCIDENT_COLUMNS,
+}
 MODEL_COLUMNS = (
-    *cleaning.LISTING_COLUMNS,
-    *activity.CALENDAR_COLUMNS,
-    *activity.REVIEW_COLUMNS,
-    *surroundings.TRANSIT_COLUMNS,
-    *surroundings.INCIDENT_COLUMNS,
+    *(column for part in _PART_COLUMNS.values() for column in part),
     *PRICE_COLUMNS,
     *(f"missing_{name}" for name in TRACKED_GAPS),
     *peers.PEER_COLUMNS,
@@ -56,14 +59,6 @@ _DERIVED_FROM = {
 }
 
 
-@dataclass(frozen=True)
-class Parts:
-    """Clean listings, and tables of features by ``id``, named for what they hold."""
-
-    listings: DataFrame
-    features: dict[str, DataFrame]
-
-
 def model_table(inputs: Inputs, study: Study = Study(), columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Build the model table from the raw inputs: 104 columns, or 95 without complaints.
 
@@ -73,43 +68,44 @@ def model_table(inputs: Inputs, study: Study = Study(), columns: Sequence[str] =
     return assemble(build_parts(inputs, study, columns), columns)
 
 
-def build_parts(inputs: Inputs, study: Study = Study(), columns: Sequence[str] = MODEL_COLUMNS) -> Parts:
-    """Reduce each input that ``columns`` depend on to one row per listing, all at the same time."""
-    spark = inputs.spark
-    needed = _with_sources(["id", "latitude", "longitude", *columns])
-    own = [name for name in cleaning.LISTING_COLUMNS if name in needed]
-    listings = in_background(spark, lambda: checkpoint(cleaning.clean_listings(inputs["listings"]).selectExpr(*own)))
-
-    def calendar() -> DataFrame:
-        return activity.calendar_aggregate(inputs["listing_calendar"], study.window)
-
-    def reviews() -> DataFrame:
-        return activity.review_aggregate(inputs["listing_reviews"], study.window)
+def build_parts(inputs: Inputs, study: Study = Study(), columns: Sequence[str] = MODEL_COLUMNS) -> dict[str, DataFrame]:
+    """Reduce each input that ``columns`` depend on to a checkpointed table by listing, all at the same time."""
+    spark, needed = inputs.spark, _with_sources(["id", *columns])
+    if "incidents" not in inputs:
+        needed.difference_update(surroundings.INCIDENT_COLUMNS)
+    if needed.intersection([*surroundings.TRANSIT_COLUMNS, *surroundings.INCIDENT_COLUMNS]):
+        positions = in_background(spark, lambda: cleaning.possible_positions(inputs["listings"]))
 
     def transit() -> DataFrame:
-        return surroundings.TransitMap(cleaning.clean_stations(inputs["stations"])).features(listings.result())
+        return surroundings.TransitMap(cleaning.clean_stations(inputs["stations"])).features(positions.result())
 
     def incidents() -> DataFrame:
         complaints = cleaning.clean_incidents(inputs["incidents"], study.window, study.city)
-        return surroundings.IncidentMap(complaints).features(listings.result())
-
-    offers: dict[str, tuple[Collection[str], Callable[[], DataFrame]]] = {
-        "calendar_aggregate": (activity.CALENDAR_COLUMNS, calendar),
-        "review_aggregate": (activity.REVIEW_COLUMNS, reviews),
-        "transit_features": (surroundings.TRANSIT_COLUMNS, transit),
-        "incident_features": (surroundings.INCIDENT_COLUMNS if "incidents" in inputs else (), incidents),
+        return surroundings.IncidentMap(complaints).features(positions.result())
+
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "listings": lambda: cleaning.clean_listings(inputs["listings"]),
+        "calendar_aggregate": lambda: activity.calendar_aggregate(inputs["listing_calendar"], study.window),
+        "review_aggregate": lambda: activity.review_aggregate(inputs["listing_reviews"], study.window),
+        "transit_features": transit,
+        "incident_features": incidents,
     }
-    builders = {name: build for name, (gives, build) in offers.items() if needed.intersection(gives)}
-    features = dict(zip(builders, concurrently(spark, builders.values())))
-    return Parts(listings.result(), features)
+
+    def build(name: str) -> DataFrame:
+        part = builders[name]()
+        return checkpoint(part.selectExpr(*(column for column in part.columns if column in {"listing_id", *needed})))
+
+    names = [name for name, gives in _PART_COLUMNS.items() if needed.intersection(gives)]
+    return dict(zip(names, concurrently(spark, (partial(build, name) for name in names))))
 
 
-def assemble(parts: Parts, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
+def assemble(parts: Mapping[str, DataFrame], columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
     """Join the parts and derive prices, gap indicators, peer quantiles and value labels."""
     needed = _with_sources(columns)
-    table = parts.listings
-    for features in parts.features.values():
-        table = table.join(features.withColumnRenamed("listing_id", "id"), "id", "left")
+    table = parts["listings"]
+    for name, features in parts.items():
+        if name != "listings":
+            table = table.join(features.withColumnRenamed("listing_id", "id"), "id", "left")
     table = with_missing_indicators(with_defaults(table), TRACKED_GAPS)
     if needed.intersection(PRICE_COLUMNS):
         table = with_effective_price(table)

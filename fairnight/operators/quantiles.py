@@ -24,40 +24,47 @@ RESOLUTIONS = (2**9, 2**20, 2**31, 2**42)
 
 @dataclass(frozen=True)
 class Quantile:
-    """The value at position ``(n - 1) * share`` among the ``n`` sorted non-null values of a column."""
+    """The value at position ``(n - 1) * share`` among the ``n`` sorted non-null values of a column.
+
+    With ``weight``, an integer SQL expression, each row counts that many times.
+    """
 
     column: str
     share: float
+    weight: str | None = None
 
+    @property
+    def series(self) -> tuple[str, str]:
+        """The values and weights, which the quantiles of one distribution have in common."""
+        return self.column, self.weight or "1"
 
-def median(column: str) -> Quantile:
+
+def median(column: str, weight: str | None = None) -> Quantile:
     """The middle value, or the mean of the middle two."""
-    return Quantile(column, 0.5)
+    return Quantile(column, 0.5, weight)
 
 
 Measures = Mapping[str, Column | Quantile]
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str | None = None) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures, max_group_rows: int | None = None) -> DataFrame:
     """Like ``rows.groupBy(keys).agg(...)``, where a measure is an aggregate expression or a ``Quantile``.
 
-    With ``weight``, the quantiles count each row as many times as that column says. ``rows`` is read more
-    than once, so it should be a stored or checkpointed table, or a cheap view of one.
+    ``rows`` is read more than once, so it should be a stored or checkpointed table, or a cheap view of one.
+    ``max_group_rows`` is an upper bound on the size of a group, if the caller can prove one.
     """
-    if at_most(rows, GROUP_ROWS):
-        return _summarize_small(rows, keys, measures, weight)
+    if (max_group_rows is not None and max_group_rows <= GROUP_ROWS) or at_most(rows, GROUP_ROWS):
+        return _summarize_small(rows, keys, measures)
     if not keys:
-        return _summarize_large(rows, keys, measures, weight)
+        return _summarize_large(rows, keys, measures)
 
     large = checkpoint(_large_groups(rows, keys))
     count = large.count()
     if count == 0:
-        return _summarize_small(rows, keys, measures, weight)
+        return _summarize_small(rows, keys, measures)
     of_small = lookup_join(rows, large, keys, "left_anti", lookup_rows=count)
     of_large = lookup_join(rows, large, keys, "left_semi", lookup_rows=count)
-    return _summarize_small(of_small, keys, measures, weight).unionByName(
-        _summarize_large(of_large, keys, measures, weight)
-    )
+    return _summarize_small(of_small, keys, measures).unionByName(_summarize_large(of_large, keys, measures))
 
 
 def quantile_of(rows: DataFrame, column: str, share: float) -> float | None:
@@ -69,11 +76,11 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS _rows")).where(f"_rows > {GROUP_ROWS}").drop("_rows")
 
 
-def _shares_by_column(measures: Measures) -> dict[str, list[float]]:
-    shares: dict[str, list[float]] = {}
+def _shares_by_series(measures: Measures) -> dict[tuple[str, str], list[float]]:
+    shares: dict[tuple[str, str], list[float]] = {}
     for measure in measures.values():
         if isinstance(measure, Quantile):
-            shares.setdefault(measure.column, []).append(measure.share)
+            shares.setdefault(measure.series, []).append(measure.share)
     return shares
 
 
@@ -81,54 +88,51 @@ def _array(shares: Sequence[float]) -> str:
     return f"array({', '.join(f'{share}D' for share in shares)})"
 
 
-def _summarize_small(rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str | None) -> DataFrame:
-    shares = _shares_by_column(measures)
-    # Tallies come in very many small groups, for which sorting is several times faster than a buffer each.
-    by_sorting = weight is not None and bool(keys)
-    if by_sorting:
-        rows = rows.selectExpr("*", *(total for column in shares for total in _running_totals(keys, column, weight)))
+def _summarize_small(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    shares = _shares_by_series(measures)
+    # Weighted rows are tallies, with little left to merge. Sorting them is several times faster than buffering.
+    in_order = {series: f"_sorted_{place}" for place, series in enumerate(shares) if keys and series[1] != "1"}
+    totals = (total for series, name in in_order.items() for total in _running_totals(keys, *series, name))
 
     def aggregate(measure: Column | Quantile) -> Column:
         if not isinstance(measure, Quantile):
             return measure
-        if by_sorting:
-            return _from_running_totals(measure)
-        # Asking for all shares of the column each time lets Spark keep a single buffer for them.
-        wanted = shares[measure.column]
-        return F.expr(f"percentile({measure.column}, {_array(wanted)}, {weight or 1})[{wanted.index(measure.share)}]")
+        if measure.series in in_order:
+            return _from_running_totals(measure, in_order[measure.series])
+        # Asking for all shares of the series each time lets Spark keep a single buffer for them.
+        (column, weight), wanted = measure.series, shares[measure.series]
+        return F.expr(f"percentile({column}, {_array(wanted)}, {weight})[{wanted.index(measure.share)}]")
 
-    return rows.groupBy(*keys).agg(*(aggregate(measure).alias(name) for name, measure in measures.items()))
+    aggregates = (aggregate(measure).alias(name) for name, measure in measures.items())
+    return rows.selectExpr("*", *totals).groupBy(*keys).agg(*aggregates)
 
 
-def _running_totals(keys: Sequence[str], column: str, weight: str) -> list[str]:
-    """The weight of the group's non-null values up to and including this row, and in all."""
+def _running_totals(keys: Sequence[str], column: str, weight: str, name: str) -> list[str]:
+    """The weight of the group's non-null values up to this row (``NAME_through``) and in all (``NAME_total``)."""
     total = f"sum(if({column} IS NULL, 0, {weight}))"
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {column} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return [
-        f"{total} OVER ({window} CURRENT ROW) AS {column}_through",
-        f"{total} OVER ({window} UNBOUNDED FOLLOWING) AS {column}_total",
+        f"{total} OVER ({window} CURRENT ROW) AS {name}_through",
+        f"{total} OVER ({window} UNBOUNDED FOLLOWING) AS {name}_total",
     ]
 
 
-def _from_running_totals(quantile: Quantile) -> Column:
+def _from_running_totals(quantile: Quantile, name: str) -> Column:
     """Interpolates by the same formula as ``percentile``, so both give the same double."""
-    column = quantile.column
-    rank = f"({column}_total - 1) * {quantile.share}D"
-    below = f"double(min(if({column}_through > floor({rank}), {column}, NULL)))"
-    above = f"double(min(if({column}_through > ceil({rank}), {column}, NULL)))"
+    rank = f"({name}_total - 1) * {quantile.share}D"
+    below = f"double(min(if({name}_through > floor({rank}), {quantile.column}, NULL)))"
+    above = f"double(min(if({name}_through > ceil({rank}), {quantile.column}, NULL)))"
     position = f"max({rank})"
     between = f"(ceil({position}) - {position}) * {below} + ({position} - floor({position})) * {above}"
     return F.expr(f"if({below} = {above}, {below}, {between})")
 
 
-def _summarize_large(rows: DataFrame, keys: Sequence[str], measures: Measures, weight: str | None) -> DataFrame:
-    shares = _shares_by_column(measures)
+def _summarize_large(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    shares = _shares_by_series(measures)
     series = [*keys, "_series"]
-    values = rows.selectExpr(
-        *keys,
-        f"posexplode(array({', '.join(f'double({column})' for column in shares)})) AS (_series, _value)",
-        f"bigint({weight or 1}) AS _weight",
-    ).where("_value IS NOT NULL AND _weight > 0")
+    entries = (f"{place}, double({column}), bigint({weight})" for place, (column, weight) in enumerate(shares))
+    values = rows.selectExpr(*keys, f"stack({len(shares)}, {', '.join(entries)}) AS (_series, _value, _weight)")
+    values = values.where("_value IS NOT NULL AND _weight > 0")
     shares_of_series = f"array({', '.join(_array(wanted) for wanted in shares.values())})[_series]"
     for resolution in RESOLUTIONS:
         values = checkpoint(_condense(values, series, shares_of_series, resolution))
@@ -136,7 +140,7 @@ def _summarize_large(rows: DataFrame, keys: Sequence[str], measures: Measures, w
             break
 
     def quantile(name: str, measure: Quantile) -> Column:
-        own_values = f"if(_series = {list(shares).index(measure.column)}, _value, NULL)"
+        own_values = f"if(_series = {list(shares).index(measure.series)}, _value, NULL)"
         return F.expr(f"percentile({own_values}, {measure.share}D, _weight)").alias(name)
 
     quantiles = [quantile(name, measure) for name, measure in measures.items() if isinstance(measure, Quantile)]
@@ -156,7 +160,7 @@ def _condense(values: DataFrame, series: Sequence[str], shares: str, resolution:
     buckets = checkpoint(
         bucketed.groupBy(*series, "_bucket")
         .agg(F.expr("min(_value) AS _value"), F.expr("sum(_weight) AS _weight"))
-        .selectExpr("*", *_running_totals(series, "_bucket", "_weight"))
+        .selectExpr("*", *_running_totals(series, "_bucket", "_weight", "_bucket"))
         .withColumn("_positions", F.expr(f"transform({shares}, share -> (_bucket_total - 1) * share)"))
         .withColumn("_ranks", F.expr("flatten(transform(_positions, p -> array(floor(p), ceil(p))))"))
         .selectExpr(

@@ -107,7 +107,7 @@ def _with_defaults(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     uncapped = searches.where("max_price IS NULL").select("scope", "boroughs", "room_types").dropDuplicates(["scope"])
     prices = ranked.groupBy(BOROUGH, "room_type", "effective_price").count()
     prices = checkpoint(_in_scope(prices, uncapped).select("scope", "effective_price", "count"))
-    caps = summarize(prices, ["scope"], {"high_price": Quantile("effective_price", PRICE_CAP_QUANTILE)}, "count")
+    caps = summarize(prices, ["scope"], {"high_price": Quantile("effective_price", PRICE_CAP_QUANTILE, "count")})
     return lookup_join(searches, caps, ["scope"], "left").select(
         "search_id",
         "boroughs",

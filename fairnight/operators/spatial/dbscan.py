@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, union_all
+from fairnight.execution import checkpoint, spread, union_all
 from fairnight.operators.components import connected_components
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.ranking import rank_rows, top_rows_per_group
@@ -29,7 +29,7 @@ from fairnight.settings import Density
 
 NOISE = -1
 # Two cells are compared position by position once neither holds more than this many.
-LEAF_POSITIONS = 32
+LEAF_POSITIONS = 256
 # Neighbours lie up to two cells apart on each axis. Taking half of the steps meets each pair of cells once.
 _FORWARD_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 _REACHABLE_CELLS = 27
@@ -87,8 +87,9 @@ def _number_cells(cores: DataFrame, side: float, reach: float) -> DataFrame:
     """The ``cluster_id`` of each ``cell`` with cores. As a node of the graph, a cell goes by its smallest id."""
     grid = PointGrid(cores, side, {"id": "min"})
     count = grid.census(0).cells
-    components = connected_components(_linked_cells(grid, reach))
-    cells = grid.cells(0, "a").selectExpr("a_cell AS cell", "a_id AS node")
+    boxes = checkpoint(grid.cells(0, "a"))
+    components = connected_components(_linked_cells(grid, boxes, reach), max_edges=count * len(_FORWARD_STEPS))
+    cells = boxes.selectExpr("a_cell AS cell", "a_id AS node")
     cells = lookup_join(cells, components, ["node"], "left", lookup_rows=count)
     cells = cells.withColumn("component", F.coalesce("component", "node"))
     clusters = rank_rows(cells.groupBy("component").agg(F.expr("min(node) AS first_id")), ["first_id"], max_rows=count)
@@ -96,10 +97,11 @@ def _number_cells(cores: DataFrame, side: float, reach: float) -> DataFrame:
     return checkpoint(lookup_join(cells, numbers, ["component"], lookup_rows=count).select("cell", "cluster_id"))
 
 
-def _linked_cells(grid: PointGrid, reach: float) -> DataFrame:
+def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
     """The pairs of cells (``source``, ``target``) that have a pair of positions in reach of each other.
 
-    A pair that its boxes cannot decide is split into pairs of finer cells, until one of them proves the link.
+    Crowded cells are compared through ever finer sub-cells, until the boxes of two of them prove the link or
+    few enough positions are left to try one by one.
     """
     limit = f"{reach ** 2}D"
     possible = f"{squared_gap(box('a'), box('b'))} <= {limit}"
@@ -111,17 +113,18 @@ def _linked_cells(grid: PointGrid, reach: float) -> DataFrame:
         return pairs.selectExpr("source", "target", "a_cell AS a_parent", "b_cell AS b_parent")
 
     offsets = ", ".join(f"{key_offset(step)}L" for step in _FORWARD_STEPS)
-    starts = grid.cells(0, "a").selectExpr("*", f"explode(array({offsets})) AS step")
-    starts = starts.selectExpr("*", "a_cell + step AS b_cell")
-    pairs = lookup_join(starts, grid.cells(0, "b"), ["b_cell"], where=F.expr(possible), lookup_rows=count)
-    pairs = pairs.withColumnsRenamed({"a_id": "source", "b_id": "target"})
-    links = [pairs.where(certain).select("source", "target")]
-    undecided = as_parents(pairs.where(f"NOT {certain}"))
+    starts = spread(boxes, "a_cell").selectExpr("*", f"explode(array({offsets})) AS step")
+    ends = boxes.toDF(*(name.replace("a_", "b_", 1) for name in boxes.columns))
+    pairs = lookup_join(
+        starts.selectExpr("*", "a_cell + step AS b_cell"), ends, ["b_cell"], where=F.expr(possible), lookup_rows=count
+    )
+    undecided = as_parents(pairs.withColumnsRenamed({"a_id": "source", "b_id": "target"}))
+    links = []
     for level in range(1, depth + 1):
-        undecided = checkpoint(undecided.repartition("a_parent", "b_parent"))
         pairs = grid.join_cells(grid.join_cells(undecided, level, "a"), level, "b", possible)
         links.append(checkpoint(pairs.where(certain).select("source", "target").distinct()))
-        undecided = lookup_join(as_parents(pairs), links[-1], ["source", "target"], "left_anti")
+        unlinked = lookup_join(pairs, links[-1], ["source", "target"], "left_anti", lookup_rows=count * len(_FORWARD_STEPS))
+        undecided = checkpoint(as_parents(unlinked))
 
     in_reach = f"{squared_distance('a', 'b')} <= {limit}"
     close = grid.join_positions(grid.join_positions(undecided, depth, "a"), depth, "b", in_reach, "left_semi")

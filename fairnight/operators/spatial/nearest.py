@@ -5,15 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import spread
+from fairnight.execution import spread, task_count
 from fairnight.operators.joins import lookup_join
-from fairnight.operators.spatial.geometry import arc_km, box, in_space, squared_distance, squared_gap, squared_span
+from fairnight.operators.spatial.geometry import (
+    Extent,
+    arc_km,
+    box,
+    in_space,
+    point,
+    point_columns,
+    squared_distance,
+    squared_gap,
+    squared_span,
+)
 from fairnight.operators.spatial.grid import PointGrid, boxed_cells, cell_of
 
 # The search starts at the finest level that has no more occupied cells than this.
 START_CELLS = 256
 # It ends at the first level whose cells hold no more positions than this.
-LEAF_POSITIONS = 32
+LEAF_POSITIONS = 128
 
 
 class NearestFinder:
@@ -39,39 +49,38 @@ class NearestFinder:
     def distances(self, centres: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """The ``keys`` of each centre, which must be unique, and its distance in km; null without points."""
         centres = centres.select(*keys, "latitude", "longitude")
-        pairs = self._candidate_cells(in_space(centres, "centre"))
-        located = in_space(spread(centres, *keys), "centre")
-        located = located.selectExpr("*", f"{cell_of('centre', self._grid.side(self._leaf))} AS home_parent")
-        met = lookup_join(located, pairs, ["home_parent"], "left")
-        met = self._grid.join_positions(met, self._leaf, "near", how="left")
-        nearest = f"min({squared_distance('centre', 'near')})"
-        return met.groupBy(*keys).agg(F.expr(arc_km(nearest)).alias(name))
-
-    def _candidate_cells(self, centres: DataFrame) -> DataFrame:
-        """The leaf cells (``near_parent``) that may hold the nearest point of a centre in ``home_parent``."""
+        candidates = self._candidates(in_space(centres, "centre"), task_count(centres))
+        home = cell_of("centre", self._home_side(self._leaf))
+        located = in_space(spread(centres, *keys), "centre").selectExpr("*", f"{home} AS home_cell")
+        nearest = arc_km(f"min({squared_distance('centre', 'near')})")
+        return lookup_join(located, candidates, ["home_cell"], "left").groupBy(*keys).agg(F.expr(nearest).alias(name))
+
+    def _home_side(self, level: int) -> float:
+        """Homes are a level finer than the cells that they are paired with, which leaves each fewer candidates."""
+        return self._grid.side(level + 1)
+
+    def _candidates(self, centres: DataFrame, tasks: int) -> DataFrame:
+        """For each ``home_cell``, the positions that may be the nearest to a centre in it."""
         grid = self._grid
 
-        def homes(level: int, parent_level: int) -> DataFrame:
-            return boxed_cells(centres, "centre", "home", grid.side(level), grid.side(parent_level), {})
+        def homes(level: int, parent_side_km: float) -> DataFrame:
+            cells = boxed_cells(centres, "centre", "home", self._home_side(level), parent_side_km, {})
+            return cells.repartition(tasks, "home_cell")
 
         tops = grid.cells(self._start, "near", grid.root_level).withColumnRenamed("near_parent", "home_parent")
-        pairs = _prune(lookup_join(homes(self._start, grid.root_level), tops, ["home_parent"], lookup_rows=START_CELLS))
+        pairs = lookup_join(homes(self._start, grid.side(grid.root_level)), tops, ["home_parent"], lookup_rows=START_CELLS)
         for level in range(self._start + 1, self._leaf + 1):
-            finer = lookup_join(pairs, homes(level, level - 1), ["home_parent"])
-            pairs = _prune(grid.join_cells(finer, level, "near"))
-        return pairs
-
-
-def _prune(pairs: DataFrame) -> DataFrame:
-    """Keep the cells that may hold a nearest point, renamed to serve as the parents of the next level."""
-    home, near = box("home"), box("near")
-    return (
-        pairs.selectExpr(
-            "home_cell",
-            "near_cell",
-            f"{squared_gap(home, near)} AS gap",
-            f"min({squared_span(home, near)}) OVER (PARTITION BY home_parent, home_cell) AS assured",
-        )
-        .where("gap <= assured")
-        .selectExpr("home_cell AS home_parent", "near_cell AS near_parent")
-    )
+            coarser = _prune(pairs, box("near")).selectExpr("home_cell AS home_parent", "near_cell AS near_parent")
+            finer = lookup_join(homes(level, self._home_side(level - 1)), coarser, ["home_parent"])
+            pairs = grid.join_cells(finer, level, "near")
+
+        own = [name for name in pairs.columns if name.startswith("home_")]
+        leaves = _prune(pairs, box("near")).selectExpr(*own, "near_cell AS near_parent", "assured")
+        pairs = grid.join_positions(leaves, self._leaf, "near", f"{squared_gap(box('home'), point('near'))} <= assured")
+        return _prune(pairs, point("near")).select("home_cell", *point_columns("near"))
+
+
+def _prune(pairs: DataFrame, near: Extent) -> DataFrame:
+    """Drop what lies beyond the distance within which every centre of the home is ``assured`` of some point."""
+    assured = F.expr(f"min({squared_span(box('home'), near)}) OVER (PARTITION BY home_parent, home_cell)")
+    return pairs.withColumn("assured", assured).where(f"{squared_gap(box('home'), near)} <= assured")

@@ -39,13 +39,13 @@ def test_grouped_quantiles_are_exact(spark, groups, any_size, weighted):
     shares = (0, 0.25, 0.5, 0.99, 1)
     rows = [(key, x, 1 + place % 3 if weighted else 1) for key, xs in groups.items() for place, x in enumerate(xs)]
     table = small_table(spark, rows, "key string, x double, weight int")
-    measures = {"rows": F.count("*"), **{f"q{place}": Quantile("x", share) for place, share in enumerate(shares)}}
+    wanted = {f"q{place}": Quantile("x", share, "weight" if weighted else None) for place, share in enumerate(shares)}
 
     def expected(key):
         values = [x for group, x, weight in rows if group == key and x is not None for _ in range(weight)]
         return key, len(groups[key]), *(np.quantile(values, shares).tolist() if values else [None] * len(shares))
 
-    result = summarize(table, ["key"], measures, "weight" if weighted else None)
+    result = summarize(table, ["key"], {"rows": F.count("*"), **wanted})
     assert_same_rows(result.collect(), map(expected, groups), tolerance=1e-13)
 
 
