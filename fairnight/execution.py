@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that a filter follows.
+
+    Spark would copy a projected expression into every condition that uses it, but not through a generator.
+    """
+    staged = rows.withColumns({f"_computed_{name}": column for name, column in columns.items()}).drop(*columns)
+    fields = ", ".join(f"_computed_{name} AS {name}" for name in columns)
+    return staged.selectExpr("*", f"inline(array(struct({fields})))").drop(*(f"_computed_{name}" for name in columns))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -15,6 +15,7 @@ WHITE_SPACE = (
 
 _SPACE = r"\p{IsWhite_Space}"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_ZERO_FRACTION = r"\.0++\z"
 _ISO_TIME = r"\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d++)?)?"
 _WKT_POINT = rf"POINT{_SPACE}*+\({_SPACE}*+([-0-9.]++){_SPACE}++([-0-9.]++){_SPACE}*+\)"
 # A comma that is followed by more than white space and empty quotes.
@@ -26,25 +27,38 @@ def _alone(pattern: str) -> str:
     return rf"\A{_SPACE}*+({pattern}){_SPACE}*+\z"
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
+def _finite(decimal: Column) -> Column:
+    # A cast that fails is slow, as Spark raises and catches an error, so empty text is kept from it.
+    number = F.nullif(decimal, F.lit("")).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space of every kind; ``trim`` only removes blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = _column(text)
+    # Trimming by a set of characters is slow, and needless between two visible ASCII characters.
+    is_tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite number in decimal notation, with optional sign and exponent."""
-    number = F.regexp_extract(text, _alone(_DECIMAL), 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return _finite(F.regexp_extract(text, _alone(_DECIMAL), 1))
 
 
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: Column | str) -> Column:
     """A whole number with all its digits, also if it is written like ``3.0``."""
-    return F.coalesce(text.try_cast("bigint"), parse_key(text).try_cast("bigint"))
+    text = _column(text)
+    return F.when(text.contains("."), F.regexp_replace(text, _ZERO_FRACTION, "")).otherwise(text).try_cast("bigint")
 
 
 def parse_money(text: Column | str) -> Column:
     """An amount like ``$1,250.00``: everything but digits, points and minus signs is ignored."""
-    return parse_number(F.regexp_replace(text, r"[^-0-9.]+", ""))
+    return _finite(F.regexp_replace(text, r"[^-0-9.]+", ""))
 
 
 def parse_percent(text: Column | str) -> Column:
@@ -54,7 +68,7 @@ def parse_percent(text: Column | str) -> Column:
 
 def parse_flag(text: Column | str) -> Column:
     """1.0 for ``t``, ``true`` or ``1`` and 0.0 for ``f``, ``false`` or ``0``, in any case."""
-    text = F.col(text) if isinstance(text, str) else text
+    text = _column(text)
     # The first two branches spare nearly all rows the regular expressions.
     return (
         F.when(text == "t", 1.0)
@@ -66,7 +80,8 @@ def parse_flag(text: Column | str) -> Column:
 
 def parse_key(text: Column | str) -> Column:
     """An identifier as text, without the ``.0`` that it gains in a spreadsheet. Empty text is null."""
-    return F.nullif(F.regexp_replace(strip(text), r"\.0++\z", ""), F.lit(""))
+    key = strip(text)
+    return F.nullif(F.when(key.contains("."), F.regexp_replace(key, _ZERO_FRACTION, "")).otherwise(key), F.lit(""))
 
 
 def parse_time(text: Column | str) -> Column:
@@ -75,8 +90,8 @@ def parse_time(text: Column | str) -> Column:
     # or nothing that the cast accepts, and testing for them costs a third of the regular expression.
     digits = F.replace(text, F.lit("-")).try_cast("int")
     is_bare_date = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & (digits >= 10_000_000)
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(is_bare_date, text).otherwise(F.regexp_extract(text, _alone(_ISO_TIME), 1)).try_cast("timestamp_ntz")
+    iso = F.when(is_bare_date, _column(text)).otherwise(F.regexp_extract(text, _alone(_ISO_TIME), 1))
+    return iso.try_cast("timestamp_ntz")
 
 
 def parse_point(text: Column | str) -> tuple[Column, Column]:

@@ -6,8 +6,9 @@ equations of each training set, with its own fill values and scaling, follow by
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
@@ -138,8 +139,8 @@ class _Terms:
             .agg(sums)
         )
         among_marks = (
-            plain.selectExpr("fold", "marks", "explode(marks) AS term")
-            .selectExpr("fold", "term", "explode(marks) AS other")
+            plain.selectExpr("fold", "marks", "explode_outer(marks) AS term")
+            .selectExpr("fold", "term", "explode_outer(marks) AS other")
             .where("term <= other")
             .groupBy("fold", "term", "other")
             .count()
@@ -184,35 +185,30 @@ def _fit_iteratively(training: DataFrame, preprocessor: Preprocessor, alpha: flo
 def _predict(rows: DataFrame, models: Sequence[RidgeModel], choice: Column) -> DataFrame:
     """Predict each row with ``models[choice]``."""
     terms = _Terms([model.preprocessor for model in models])
-    schema = "array<struct<intercept: double, numbers: array<array<double>>, categories: array<array<double>>>>"
-    chosen = F.from_json(F.lit(json.dumps([_parameters(model, terms) for model in models])), schema)[choice]
-    numbers = f"CAST(array({', '.join(terms.origins)}) AS array<double>)"
-    effects = f"zip_with({numbers}, _model.numbers, (x, rule) -> (coalesce(x, rule[0]) - rule[1]) * rule[2])"
-    summands = [f"aggregate({effects}, _model.intercept, (total, effect) -> total + effect)"]
-    summands += [
-        f"_model.categories[{position}][int({name}_slot) + int({name} IS NULL)]"
-        for position, name in enumerate(terms.vocabularies)
-    ]
-    predicted = with_slots(rows, terms.vocabularies).withColumn("_model", chosen)
-    predicted = predicted.withColumn(PREDICTION, F.expr(" + ".join(summands)))
-    return predicted.drop("_model", *(f"{name}_slot" for name in terms.vocabularies))
-
-
-def _parameters(model: RidgeModel, terms: _Terms) -> dict:
-    """Fill, mean and slope of each number; the weight of each category, of an unseen one, and of null."""
-    fitted = model.preprocessor
-    weights = dict(zip(fitted.feature_names, model.weights))
-
-    def number(name: str) -> list[float]:
-        rule = fitted.numeric.get(name)
-        return [rule.fill, rule.mean, weights[name] / rule.scale] if rule else [0, 0, 0]
-
-    def category(name: str, values: Sequence[str]) -> list[float]:
-        rule = fitted.categorical.get(name)
-        return [*(weights.get(f"{name}={value}", 0) for value in values), 0, weights[f"{name}={rule.fill}"] if rule else 0]
-
-    return {
-        "intercept": model.intercept,
-        "numbers": [number(name) for name in terms.origins],
-        "categories": [category(name, values) for name, values in terms.vocabularies.items()],
-    }
+    weights = [dict(zip(model.preprocessor.feature_names, model.weights)) for model in models]
+
+    def chosen(per_model: Iterable, dtype: str) -> Column:
+        return F.from_json(F.lit(json.dumps(list(per_model))), f"array<{dtype}>")[choice]
+
+    def number_rules(model: RidgeModel, weight: Mapping[str, float]) -> list[list[float]]:
+        """Fill, mean and slope of each number."""
+        rules = {name: model.preprocessor.numeric.get(name) for name in terms.origins}
+        return [[rule.fill, rule.mean, weight[name] / rule.scale] if rule else [0, 0, 0] for name, rule in rules.items()]
+
+    def category_weights(name: str, model: RidgeModel, weight: Mapping[str, float]) -> list[float]:
+        """The weight of each category, then of an unseen one, then of null."""
+        rule = model.preprocessor.categorical.get(name)
+        of_null = weight[f"{name}={rule.fill}"] if rule else 0
+        return [*(weight.get(f"{name}={value}", 0) for value in terms.vocabularies[name]), 0, of_null]
+
+    effects = F.zip_with(
+        F.expr(f"CAST(array({', '.join(terms.origins)}) AS array<double>)"),
+        chosen(map(number_rules, models, weights), "array<array<double>>"),
+        lambda value, rule: (F.coalesce(value, rule[0]) - rule[1]) * rule[2],
+    )
+    prediction = F.aggregate(effects, chosen((model.intercept for model in models), "double"), lambda a, b: a + b)
+    for name in terms.vocabularies:
+        by_slot = chosen(map(partial(category_weights, name), models, weights), "array<double>")
+        prediction += by_slot[F.expr(f"int({name}_slot) + int({name} IS NULL)")]
+    predicted = with_slots(rows, terms.vocabularies).withColumn(PREDICTION, prediction)
+    return predicted.drop(*(f"{name}_slot" for name in terms.vocabularies))

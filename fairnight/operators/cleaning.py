@@ -4,14 +4,13 @@ Each input has a ``parse_`` step that keeps every row and a ``clean_`` step that
 that the input audit can explain every dropped row by the same rules.
 """
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.errors import MissingColumnError
-from fairnight.execution import checkpoint
+from fairnight.execution import checkpoint, with_computed
 from fairnight.functions import parsing
 from fairnight.functions.numeric import indicator
 from fairnight.settings import BoundingBox, StudyWindow
@@ -53,17 +52,6 @@ VIOLENT_OFFENCES = ("ROBBERY", "FELONY ASSAULT", "RAPE", "MURDER & NON-NEGL. MAN
 PROPERTY_OFFENCES = ("BURGLARY", "GRAND LARCENY", "PETIT LARCENY", "GRAND LARCENY OF MOTOR VEHICLE")
 
 
-def with_parsed(rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that a filter follows.
-
-    Spark would copy a projected expression into every condition that uses it. The output of a generator is
-    computed once.
-    """
-    fields = F.struct(*(column.alias(f"_parsed_{name}") for name, column in parsed.items()))
-    extended = rows.select("*", F.inline(F.array(fields))).drop(*parsed)
-    return extended.withColumnsRenamed({f"_parsed_{name}": name for name in parsed})
-
-
 def in_window(time: str, window: StudyWindow) -> Column:
     """Whether a parsed time lies in the window. Times after midnight on the last day do not."""
     return F.expr(f"{time} >= TIMESTAMP_NTZ '{window.start}' AND {time} <= TIMESTAMP_NTZ '{window.end}'")
@@ -88,17 +76,20 @@ def _near_window(raw: DataFrame, date: str | None, window: StudyWindow) -> DataF
 def parse_listings(raw: DataFrame) -> DataFrame:
     """Every raw listing row with its fields parsed. Absent optional columns are null."""
     require_columns(raw, "listings", ["id", "price"])
-    parsed = {
+    essentials = {
         "id": parsing.parse_key("id"),
         "price": parsing.parse_money("price"),
         "latitude": parsing.parse_number("latitude"),
         "longitude": parsing.parse_number("longitude"),
-        "amenity_count": parsing.count_list_items("amenities"),
+    }
+    details = {
         **{name: parsing.parse_percent(name) for name in LISTING_RATES},
         **{name: parsing.parse_flag(name) for name in LISTING_FLAGS},
     }
-    typed = without_missing_marks(conform(raw, _LISTING_SOURCES))
-    return with_parsed(typed, parsed).selectExpr(*LISTING_COLUMNS)
+    # Going in two steps keeps each generated method short enough for the JVM to compile.
+    rows = with_computed(without_missing_marks(conform(raw, _LISTING_SOURCES), essentials), essentials)
+    rows = with_computed(without_missing_marks(rows, _LISTING_SOURCES.keys() - essentials.keys()), details)
+    return rows.withColumn("amenity_count", parsing.count_list_items("amenities")).selectExpr(*LISTING_COLUMNS)
 
 
 def listing_defect() -> Column:
@@ -112,7 +103,7 @@ def listing_defect() -> Column:
 
 def listing_fingerprint() -> Column:
     """A 64-bit hash of a whole parsed listing row. Hashing skips nulls, so their places are hashed too."""
-    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in LISTING_COLUMNS)})")
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in _LISTING_SOURCES)})")
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
@@ -145,7 +136,7 @@ def possible_positions(raw: DataFrame) -> DataFrame:
 
 def _with_time(raw: DataFrame, table: str, schema: schemas.Schema) -> DataFrame:
     require_columns(raw, table, ["listing_id", "date"])
-    return with_parsed(conform(raw, schema), {"time": parsing.parse_time("date")})
+    return with_computed(conform(raw, schema), {"time": parsing.parse_time("date")})
 
 
 def parse_calendar(raw: DataFrame) -> DataFrame:
@@ -171,7 +162,7 @@ def calendar_in_window(raw: DataFrame, window: StudyWindow) -> DataFrame:
 def parse_key_and_price(nights: DataFrame) -> DataFrame:
     """Finish what ``parse_calendar`` leaves open. It costs far less once equal rows have been merged."""
     parsed = {"listing_id": parsing.parse_key("listing_id"), "calendar_price": parsing.parse_money("calendar_price")}
-    return with_parsed(without_missing_marks(nights, parsed), parsed)
+    return with_computed(without_missing_marks(nights, parsed), parsed)
 
 
 def clean_calendar(raw: DataFrame, window: StudyWindow = StudyWindow()) -> DataFrame:
@@ -216,7 +207,7 @@ def conform_incidents(raw: DataFrame, key: str = "cmplnt_num") -> DataFrame:
     rows = without_missing_marks(raw)
     latitude, longitude = coordinates(rows, LATITUDE_ALIASES, LONGITUDE_ALIASES)
     time = parsing.parse_time(aliased_text(rows, INCIDENT_DATE_ALIASES))
-    return with_parsed(rows, {"crime_date": time, "crime_latitude": latitude, "crime_longitude": longitude}).select(
+    return with_computed(rows, {"crime_date": time, "crime_latitude": latitude, "crime_longitude": longitude}).select(
         aliased_text(rows, [key]).alias(key),
         "crime_date",
         aliased_text(rows, OFFENCE_ALIASES).alias("ofns_desc"),

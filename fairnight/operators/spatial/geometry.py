@@ -64,7 +64,8 @@ def sum_of_squares(terms: Iterable[str]) -> str:
 
 def squared_distance(first: str, second: str) -> str:
     """The squared chord between two points."""
-    return sum_of_squares(f"{first}_{axis} - {second}_{axis}" for axis in AXES)
+    differences = (f"({first}_{axis} - {second}_{axis})" for axis in AXES)
+    return "(" + " + ".join(f"{difference} * {difference}" for difference in differences) + ")"
 
 
 def squared_gap(first: Extent, second: Extent) -> str:

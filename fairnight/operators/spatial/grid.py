@@ -39,7 +39,8 @@ def cell_of(prefix: str, side_km: float) -> str:
     x, y, z = (f"floor(({prefix}_{axis} + {_CORNER_KM}) * {1 / side_km}D)" for axis in AXES)
     if side_km < SMALLEST_PACKED_SIDE_KM:
         return f"xxhash64({x}, {y}, {z})"
-    return f"(shiftleft({x}, {2 * _BITS_PER_AXIS}) | shiftleft({y}, {_BITS_PER_AXIS}) | {z})"
+    # A key that cannot be null lets joins use Spark's hash table for plain longs.
+    return f"coalesce(shiftleft({x}, {2 * _BITS_PER_AXIS}) | shiftleft({y}, {_BITS_PER_AXIS}) | {z}, -1L)"
 
 
 def key_offset(step: Step) -> int:
@@ -68,13 +69,15 @@ def reachable_cells(rows: DataFrame, prefix: str, reach_km: float, name: str) ->
         f"(floor(({prefix}_{axis} + {_CORNER_KM}) * {1 / side}D) + 0.5D) * {side}D - {_CORNER_KM} AS _middle_{axis}"
         for axis in AXES
     )
-    from_point = sum_of_squares(f"_middle_{axis} + _step_{axis} - {prefix}_{axis}" for axis in AXES)
+    from_point = sum_of_squares(
+        f"greatest(abs(_middle_{axis} + _step_{axis} - {prefix}_{axis}) - {side / 2}D, 0D)" for axis in AXES
+    )
     from_core = sum_of_squares(f"_middle_{axis} + _step_{axis}" for axis in AXES)
     return (
         rows.selectExpr("*", f"{cell_of(prefix, side)} AS _home", *middles)
         .selectExpr("*", f"inline(array({steps})) AS (_offset, _step_x, _step_y, _step_z)")
         .where(f"abs(sqrt({from_core}) - {EARTH_RADIUS_KM}D) <= {half_diagonal}D")
-        .where(f"{from_point} <= {(reach_km + half_diagonal) ** 2}D")
+        .where(f"{from_point} <= {(reach_km + MARGIN_KM) ** 2}D")
         .selectExpr(*rows.columns, f"_home + _offset AS {name}")
     )
 
@@ -165,10 +168,11 @@ class PointGrid:
         self, rows: DataFrame, level: int, prefix: str, where: str = "true", how: str = "inner"
     ) -> DataFrame:
         """Pair each row with the positions inside ``PREFIX_parent``, which is a cell of ``level``."""
+        # Sorting puts a cell's positions side by side in the join's hash table, which makes probing cheaper.
         positions = self._positions.selectExpr(
             f"{cell_of('at', self.side(level))} AS {prefix}_parent",
             *(f"at_{axis} AS {prefix}_{axis}" for axis in AXES),
             *(f"{name} AS {prefix}_{name}" for name in self.totals),
-        )
+        ).sortWithinPartitions(f"{prefix}_parent")
         count = self.census(level).positions
         return lookup_join(rows, positions, [f"{prefix}_parent"], how, where=F.expr(where), lookup_rows=count)

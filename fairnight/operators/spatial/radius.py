@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import spread, union_all
+from fairnight.execution import spread, union_all, with_computed
 from fairnight.operators.spatial.geometry import (
     box,
     chord_km,
@@ -53,13 +53,14 @@ class RadiusCounter:
         reach = f"{self._reach_km ** 2}D"
         gap, span = squared_gap(point("centre"), box("near")), squared_span(point("centre"), box("near"))
         limits = sorted({limit for limit, _ in self._counts.values()})
-        on_rim = " OR ".join(f"({gap} <= {limit}D AND {span} > {limit}D)" for limit in limits)
+        on_rim = " OR ".join(f"(_gap <= {limit}D AND _span > {limit}D)" for limit in limits)
 
         # Outer joins keep a row for the centres that meet nothing.
         parts = []
         for level in range(1, self._depth + 1):
             met = self.grid.join_cells(probes, level, "near", f"{gap} <= {reach}", "left")
-            parts.append(self._add_up(met.where(f"({on_rim}) IS NOT TRUE"), keys, span))
+            met = with_computed(met, {"_gap": F.expr(gap), "_span": F.expr(span)})
+            parts.append(self._add_up(met.where(f"({on_rim}) IS NOT TRUE"), keys, "_span"))
             probes = met.where(on_rim).selectExpr(*keys, *point_columns("centre"), "near_cell AS near_parent")
         distance = squared_distance("centre", "near")
         met = self.grid.join_positions(probes, self._depth, "near", f"{distance} <= {reach}", "left")

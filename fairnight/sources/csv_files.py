@@ -32,14 +32,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: b
     other missing marks unless ``missing_marks`` is off.
     """
     text = _read_text_columns(spark, str(path))
-    if missing_marks:
-        text = without_missing_marks(text)
-
     typed = {}
     for name, dtype in schema.items():
         if name in text.columns and dtype != "string":
             value = F.col(quoted(name))
             typed[name] = _PARSERS[dtype](value) if dtype in _PARSERS else value.try_cast(dtype)
+    if missing_marks:
+        text = without_missing_marks(text, [name for name in text.columns if name not in typed])
     return text.withColumns(typed)
 
 
