@@ -1,5 +1,6 @@
 """Tree ensembles for the log price, trained by MLlib."""
 
+import math
 import threading
 from collections.abc import Sequence
 from functools import partial
@@ -15,23 +16,29 @@ from fairnight.models.preprocessing import Preprocessor
 from fairnight.settings import Training
 
 # Every partition builds and shuffles a histogram for each open node, so partitions should not be small.
-ROWS_PER_PARTITION = 25_000
-MAX_PARTITIONS = 20_000
+MIN_PARTITION_ROWS = 6_000
+MAX_PARTITION_ROWS = 120_000
 # MLlib holds a growing forest in one process and ships it with every task. Deep trees on large data have
 # hundreds of thousands of nodes each, so a forest is grown in parts, and only a few of those at a time.
 TREES_PER_PART = 10
-_FIT_SLOTS = threading.BoundedSemaphore(5)
+_FIT_SLOTS = threading.BoundedSemaphore(8)
+# MLlib adds the partition number to the seed, so the seeds of the parts must lie far apart.
+_SEED_STRIDE = 10_000_000
 _DEEPEST_TREE = 30
 
 
 def random_forest(training: Training) -> list[Estimator]:
     """80 trees of depth 18 on random subsets of the features, or in full mode 300 of the greatest depth on all."""
     trees, depth, features = (300, _DEEPEST_TREE, "all") if training.full_forest else (80, 18, "sqrt")
-    # MLlib adds the partition number to the seed, so the parts' seeds keep that far apart.
-    seeds = (training.seed + part * MAX_PARTITIONS for part in range(trees // TREES_PER_PART))
     return [
-        RandomForestRegressor(numTrees=TREES_PER_PART, maxDepth=depth, featureSubsetStrategy=features, seed=seed)
-        for seed in seeds
+        RandomForestRegressor(
+            numTrees=TREES_PER_PART,
+            maxDepth=depth,
+            featureSubsetStrategy=features,
+            seed=training.seed + part * _SEED_STRIDE,
+            cacheNodeIds=True,
+        )
+        for part in range(trees // TREES_PER_PART)
     ]
 
 
@@ -45,9 +52,11 @@ def fit_and_predict(
 ) -> DataFrame:
     """The id, target and mean prediction of ``other_rows`` from the parts of an ensemble.
 
-    MLlib samples by row order, so the training rows are laid out by id, which makes the result repeatable.
+    MLlib samples by row order, so the training rows are laid out by id: the order of the input has no effect.
     """
-    partitions = min(training_rows.count() // ROWS_PER_PARTITION + 1, MAX_PARTITIONS)
+    spark, count = training_rows.sparkSession, training_rows.count()
+    to_fill_cores = min(spark.sparkContext.defaultParallelism // len(parts), count // MIN_PARTITION_ROWS)
+    partitions = max(to_fill_cores, math.ceil(count / MAX_PARTITION_ROWS))
     laid_out = training_rows.repartition(partitions, "id").sortWithinPartitions("id")
     examples = checkpoint(preprocessor.with_vectors(laid_out).select(F.col(TARGET).alias("label"), "features"))
     questions = checkpoint(preprocessor.with_vectors(other_rows).select("id", TARGET, "features"))
@@ -56,5 +65,5 @@ def fit_and_predict(
         with _FIT_SLOTS:
             return checkpoint(part.fit(examples).transform(questions).drop("features"))
 
-    answers = union_all(concurrently(examples.sparkSession, (partial(predict, part) for part in parts)))
+    answers = union_all(concurrently(spark, (partial(predict, part) for part in parts)))
     return answers.groupBy("id", TARGET).agg(F.avg("prediction").alias(PREDICTION))

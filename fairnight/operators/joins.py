@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.execution import at_most, checkpoint
@@ -21,7 +21,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     *,
-    where: Column | None = None,
+    where: str = "true",
     lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` table. Null keys match each other.
@@ -30,7 +30,7 @@ def lookup_join(
     to shards by a hash of their content, and its lookup rows are repeated in every shard. A hash keeps
     retried tasks consistent, which a random salt would not.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further join condition.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further SQL condition.
     ``lookup_rows`` is an upper bound on the size of the lookup table, if the caller can prove one; it saves
     counting the table.
     """
@@ -51,10 +51,10 @@ def lookup_join(
     return _join(dealt.drop("_shards"), repeated, [*on, "_shard"], how, where).drop("_shard")
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: str = "true") -> DataFrame:
     renamed = {key: f"_right_{key}" for key in on}
     # Plain equality is faster, and enough where the right side has no null keys.
     equals = {key: "<=>" if right.schema[key].nullable else "=" for key in on}
-    same_key = F.expr(" AND ".join(f"{key} {equals[key]} {other}" for key, other in renamed.items()))
-    condition = same_key if where is None else same_key & where
+    same_keys = [f"{key} {equals[key]} {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join([*same_keys, f"({where})"]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -53,7 +53,7 @@ def dbscan(points: DataFrame, density: Density = Density()) -> DataFrame:
         """Pair points of sparse cells (``id``) with the ``others`` in reach. No point has many such partners."""
         probes = reachable_cells(in_space(sparse, "own"), "own", reach, "area")
         others = in_space(others, "other").selectExpr("*", f"{cell_of('other', reach_side(reach))} AS area")
-        in_reach = F.expr(f"{squared_distance('own', 'other')} <= {reach ** 2}D")
+        in_reach = f"{squared_distance('own', 'other')} <= {reach ** 2}D"
         return lookup_join(others, probes, ["area"], where=in_reach, lookup_rows=count * _REACHABLE_CELLS)
 
     neighbours = with_neighbours(_in_sparse_cells(points, side, density.min_points), points.drop("id"))
@@ -116,7 +116,7 @@ def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
     starts = spread(boxes, "a_cell").selectExpr("*", f"explode(array({offsets})) AS step")
     ends = boxes.toDF(*(name.replace("a_", "b_", 1) for name in boxes.columns))
     pairs = lookup_join(
-        starts.selectExpr("*", "a_cell + step AS b_cell"), ends, ["b_cell"], where=F.expr(possible), lookup_rows=count
+        starts.selectExpr("*", "a_cell + step AS b_cell"), ends, ["b_cell"], where=possible, lookup_rows=count
     )
     undecided = as_parents(pairs.withColumnsRenamed({"a_id": "source", "b_id": "target"}))
     links = []

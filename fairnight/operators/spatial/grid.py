@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from fairnight.execution import checkpoint
 from fairnight.operators.joins import lookup_join
-from fairnight.operators.spatial.geometry import AXES, EARTH_RADIUS_KM, in_space, sum_of_squares
+from fairnight.operators.spatial.geometry import (
+    AXES,
+    EARTH_RADIUS_KM,
+    box,
+    in_space,
+    point_columns,
+    squared_span,
+    sum_of_squares,
+)
 
 BRANCHING = 4
 # Cells this deep are far smaller than any position is precise, so splitting them gains nothing.
@@ -58,6 +66,7 @@ def reachable_cells(rows: DataFrame, prefix: str, reach_km: float, name: str) ->
     """Repeat each row for each cell, as column ``name``, that can hold a position within a chord of its point.
 
     Of the 27 cells around the point, those that are too far from it or from the globe's surface are left out.
+    Rows come in the order of their cells, so that a join finds what it probes still in the processor's cache.
     """
     side = reach_side(reach_km)
     half_diagonal = side * math.sqrt(3) / 2 + MARGIN_KM
@@ -75,6 +84,7 @@ def reachable_cells(rows: DataFrame, prefix: str, reach_km: float, name: str) ->
     from_core = sum_of_squares(f"_middle_{axis} + _step_{axis}" for axis in AXES)
     return (
         rows.selectExpr("*", f"{cell_of(prefix, side)} AS _home", *middles)
+        .sortWithinPartitions("_home")
         .selectExpr("*", f"inline(array({steps})) AS (_offset, _step_x, _step_y, _step_z)")
         .where(f"abs(sqrt({from_core}) - {EARTH_RADIUS_KM}D) <= {half_diagonal}D")
         .where(f"{from_point} <= {(reach_km + MARGIN_KM) ** 2}D")
@@ -85,17 +95,23 @@ def reachable_cells(rows: DataFrame, prefix: str, reach_km: float, name: str) ->
 def boxed_cells(
     points: DataFrame, source: str, prefix: str, side_km: float, parent_side_km: float, totals: Mapping[str, str]
 ) -> DataFrame:
-    """One row per occupied cell: ``PREFIX_parent``, ``PREFIX_cell``, the box around its points and their totals."""
+    """One row per occupied cell: ``PREFIX_parent``, ``PREFIX_cell``, the box around its points and their totals.
+
+    The middle of the box is given as a point too, and none of the points is more than ``PREFIX_spread`` from it.
+    """
     bounds = (
         f"{function}({source}_{axis}) AS {prefix}_{axis}_{end}"
         for axis in AXES
         for function, end in (("min", "low"), ("max", "high"))
     )
     merged = (f"{function}({name}) AS {prefix}_{name}" for name, function in totals.items())
-    return points.groupBy(
+    boxes = points.groupBy(
         F.expr(cell_of(source, parent_side_km)).alias(f"{prefix}_parent"),
         F.expr(cell_of(source, side_km)).alias(f"{prefix}_cell"),
     ).agg(*map(F.expr, (*bounds, *merged)))
+    middle = (f"({low} + {high}) / 2 AS {name}" for name, (low, high) in zip(point_columns(prefix), box(prefix)))
+    diagonal = f"sqrt({squared_span(box(prefix), box(prefix))})"
+    return boxes.selectExpr("*", *middle, f"{diagonal} / 2 + signum({diagonal}) * {MARGIN_KM}D AS {prefix}_spread")
 
 
 class Census(NamedTuple):
@@ -161,18 +177,21 @@ class PointGrid:
         self, rows: DataFrame, level: int, prefix: str, where: str = "true", how: str = "inner"
     ) -> DataFrame:
         """Pair each row with the cells of ``level`` that lie inside its cell ``PREFIX_parent``."""
-        cells, count = self.cells(level, prefix), self.census(level).cells
-        return lookup_join(rows, cells, [f"{prefix}_parent"], how, where=F.expr(where), lookup_rows=count)
+        return _join_inside(rows, self.cells(level, prefix), self.census(level).cells, prefix, where, how)
 
     def join_positions(
         self, rows: DataFrame, level: int, prefix: str, where: str = "true", how: str = "inner"
     ) -> DataFrame:
         """Pair each row with the positions inside ``PREFIX_parent``, which is a cell of ``level``."""
-        # Sorting puts a cell's positions side by side in the join's hash table, which makes probing cheaper.
         positions = self._positions.selectExpr(
             f"{cell_of('at', self.side(level))} AS {prefix}_parent",
             *(f"at_{axis} AS {prefix}_{axis}" for axis in AXES),
             *(f"{name} AS {prefix}_{name}" for name in self.totals),
-        ).sortWithinPartitions(f"{prefix}_parent")
-        count = self.census(level).positions
-        return lookup_join(rows, positions, [f"{prefix}_parent"], how, where=F.expr(where), lookup_rows=count)
+        )
+        return _join_inside(rows, positions, self.census(level).positions, prefix, where, how)
+
+
+def _join_inside(rows: DataFrame, content: DataFrame, count: int, prefix: str, where: str, how: str) -> DataFrame:
+    # Sorting puts the content of a cell side by side in the join's hash table, which makes probing cheaper.
+    parent = f"{prefix}_parent"
+    return lookup_join(rows, content.sortWithinPartitions(parent), [parent], how, where=where, lookup_rows=count)

@@ -6,21 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import spread, union_all, with_computed
-from fairnight.operators.spatial.geometry import (
-    box,
-    chord_km,
-    in_space,
-    point,
-    point_columns,
-    squared_distance,
-    squared_gap,
-    squared_span,
-)
+from fairnight.execution import spread, union_all
+from fairnight.operators.spatial.geometry import chord_km, in_space, point_columns, squared_distance
 from fairnight.operators.spatial.grid import PointGrid, reach_side, reachable_cells
 
 # The most positions that a centre is compared with in one cell.
-LEAF_POSITIONS = 128
+LEAF_POSITIONS = 256
+_SQUARED_DISTANCE = squared_distance("centre", "near")
 
 
 class Within(NamedTuple):
@@ -40,8 +32,8 @@ class RadiusCounter:
     def __init__(self, points: DataFrame, counts: Mapping[str, Within]) -> None:
         weights = dict.fromkeys(count.weight for count in counts.values())
         names = {weight: f"weight_{index}" for index, weight in enumerate(weights)}
-        self._counts = {name: (chord_km(count.radius_km) ** 2, names[count.weight]) for name, count in counts.items()}
-        self._reach_km = max(chord_km(count.radius_km) for count in counts.values())
+        self._counts = {name: (chord_km(count.radius_km), names[count.weight]) for name, count in counts.items()}
+        self._reach_km = max(chord for chord, _ in self._counts.values())
         weighted = points.selectExpr("latitude", "longitude", *(f"{sql} AS {name}" for sql, name in names.items()))
         self.grid = PointGrid(weighted, reach_side(self._reach_km), dict.fromkeys(names.values(), "sum"))
         self._depth = self.grid.leaf_level(LEAF_POSITIONS)
@@ -50,29 +42,26 @@ class RadiusCounter:
         """The ``keys`` of each centre, which must be unique, with its counts; zeros if nothing is near."""
         located = in_space(spread(centres.select(*keys, "latitude", "longitude"), *keys), "centre")
         probes = reachable_cells(located, "centre", self._reach_km, "near_parent")
-        reach = f"{self._reach_km ** 2}D"
-        gap, span = squared_gap(point("centre"), box("near")), squared_span(point("centre"), box("near"))
-        limits = sorted({limit for limit, _ in self._counts.values()})
-        on_rim = " OR ".join(f"(_gap <= {limit}D AND _span > {limit}D)" for limit in limits)
+        chords = sorted({chord for chord, _ in self._counts.values()})
+        on_rim = " OR ".join(f"abs(sqrt({_SQUARED_DISTANCE}) - {chord}D) < near_spread" for chord in chords)
 
         # Outer joins keep a row for the centres that meet nothing.
         parts = []
         for level in range(1, self._depth + 1):
-            met = self.grid.join_cells(probes, level, "near", f"{gap} <= {reach}", "left")
-            met = with_computed(met, {"_gap": F.expr(gap), "_span": F.expr(span)})
-            parts.append(self._add_up(met.where(f"({on_rim}) IS NOT TRUE"), keys, "_span"))
+            in_reach = f"sqrt({_SQUARED_DISTANCE}) <= {self._reach_km}D + near_spread"
+            met = self.grid.join_cells(probes, level, "near", in_reach, "left")
+            parts.append(self._add_up(met.where(f"({on_rim}) IS NOT TRUE"), keys))
             probes = met.where(on_rim).selectExpr(*keys, *point_columns("centre"), "near_cell AS near_parent")
-        distance = squared_distance("centre", "near")
-        met = self.grid.join_positions(probes, self._depth, "near", f"{distance} <= {reach}", "left")
-        parts.append(self._add_up(met, keys, distance))
+        in_reach = f"{_SQUARED_DISTANCE} <= {self._reach_km ** 2}D"
+        parts.append(self._add_up(self.grid.join_positions(probes, self._depth, "near", in_reach, "left"), keys))
 
         if len(parts) == 1:
             return parts[0]
         return union_all(parts).groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._counts))
 
-    def _add_up(self, met: DataFrame, keys: Sequence[str], distance: str) -> DataFrame:
+    def _add_up(self, met: DataFrame, keys: Sequence[str]) -> DataFrame:
         sums = (
-            F.expr(f"sum(if(_distance <= {limit}D, near_{weight}, 0)) AS {name}")
-            for name, (limit, weight) in self._counts.items()
+            F.expr(f"sum(if(_distance <= {chord ** 2}D, near_{weight}, 0)) AS {name}")
+            for name, (chord, weight) in self._counts.items()
         )
-        return met.withColumn("_distance", F.expr(distance)).groupBy(*keys).agg(*sums)
+        return met.withColumn("_distance", F.expr(_SQUARED_DISTANCE)).groupBy(*keys).agg(*sums)

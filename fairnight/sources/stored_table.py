@@ -77,7 +77,7 @@ class StoredTable(CommitLog):
         changed = union_all(map(numbered, changes))
         newest = changed.dropna(subset=self._key).groupBy(self._key).agg(F.expr("max(_commit) AS _newest"))
         everything = numbered(base).unionByName(changed)
-        current = lookup_join(everything, newest, [self._key], "left_anti", where=F.expr("_commit < _newest"))
+        current = lookup_join(everything, newest, [self._key], "left_anti", where="_commit < _newest")
         return current.drop("_commit", "_row")
 
     def _current(self, before: Commit | None = None) -> list[Commit]:

@@ -69,7 +69,7 @@ def test_lookup_join_equals_a_plain_join(spark, any_size, how):
     rows = spark.range(120).selectExpr("id", "CASE WHEN id < 50 THEN 0 WHEN id < 90 THEN id % 7 END AS key")
     lookup = small_table(spark, [(0, 10), (0, 30), (3, 0), (None, 100), (99, 0)], "key bigint, floor int")
     plain = rows.join(lookup.toDF("other", "floor"), F.expr("key <=> other AND id >= floor"), how).drop("other")
-    assert tuples(lookup_join(rows, lookup, ["key"], how, where=F.expr("id >= floor"))) == tuples(plain)
+    assert tuples(lookup_join(rows, lookup, ["key"], how, where="id >= floor")) == tuples(plain)
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge):
