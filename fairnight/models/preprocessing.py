@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
-from fairnight.execution import concurrently, small_table
+from fairnight.execution import checkpoint, concurrently, small_table
 from fairnight.models.predictors import Predictors
-from fairnight.operators.quantiles import median, summarize
+from fairnight.operators import quantiles
 
 # A model has a weight for each category and is shipped to every executor, so their number must stay modest.
 MAX_CATEGORIES = 200_000
@@ -150,8 +150,11 @@ def _tally(rows: DataFrame, names: Sequence[str], dtype: str, held_out: Sequence
 
 def _medians(rows: DataFrame, names: Sequence[str], held_out: Sequence[int]) -> dict[int, dict[int, float | None]]:
     """By predictor and held-out fold."""
-    measures = {f"without_{fold}": median("value", f"counts[{place}]") for place, fold in enumerate(held_out)}
-    found = summarize(_tally(rows, names, "double", held_out), ["predictor"], measures, max_group_rows=rows.count())
+    measures = {f"median_{place}": quantiles.median("value", f"counts[{place}]") for place in range(len(held_out))}
+    tally, count = _tally(rows, names, "double", held_out), rows.count()
+    if count > quantiles.GROUP_ROWS:
+        tally = checkpoint(tally)
+    found = quantiles.summarize(tally, ["predictor"], measures, max_group_rows=count)
     return {predictor: dict(zip(held_out, medians)) for predictor, *medians in found.collect()}
 
 

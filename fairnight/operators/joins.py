@@ -27,8 +27,8 @@ def lookup_join(
     """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` table. Null keys match each other.
 
     The lookup table is broadcast if it is small. Otherwise each hot key is salted: its rows are dealt out
-    to shards by a hash of their content, and its lookup rows are repeated in every shard. A hash keeps
-    retried tasks consistent, which a random salt would not.
+    to shards, and its lookup rows are repeated in every shard. The salt is a hash of a row's content and
+    partition, so it also parts exact copies, and unlike a random one it is the same when a task is retried.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further SQL condition.
     ``lookup_rows`` is an upper bound on the size of the lookup table, if the caller can prove one; it saves
@@ -44,7 +44,8 @@ def lookup_join(
     hot_keys = rows.groupBy(*on).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards")).where("_shards > 1")
     hot_keys = F.broadcast(checkpoint(hot_keys.orderBy(F.desc("_shards")).limit(SPLIT_KEYS)))
     shards = F.coalesce("_shards", F.lit(1))
-    dealt = _join(rows, hot_keys, on, "left").withColumn("_shard", F.pmod(F.xxhash64("*"), shards))
+    salted = rows.withColumn("_shard", F.xxhash64(F.spark_partition_id(), "*"))
+    dealt = _join(salted, hot_keys, on, "left").withColumn("_shard", F.pmod("_shard", shards))
     repeated = _join(lookup, hot_keys, on, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     # The hint rules out a broadcast, which the optimizer might choose from a size estimate that is too low.
     repeated = repeated.drop("_shards").hint("merge")

@@ -73,7 +73,7 @@ class ComplaintStore:
         if self.has_merged(delivery):
             return
         known = self.replaced_by(delivery).select(COMPLAINT_KEY).distinct().withColumn("action", F.lit("updated"))
-        changes = delivery.rows.join(known, COMPLAINT_KEY, "left").fillna("inserted", ["action"])
+        changes = lookup_join(delivery.rows, known, [COMPLAINT_KEY], "left").fillna("inserted", ["action"])
         self._table.merge(changes.withColumn("delivery", F.lit(delivery.tag)), delivery.tag)
 
     def with_actions(self, delivery: Delivery) -> DataFrame:

@@ -68,17 +68,14 @@ class StoredTable(CommitLog):
         if self._key is None:
             return reader.parquet(base.path, *(commit.path for commit in changes))
 
-        # The row index tells exact copies apart, so that even a mass of them can be salted.
         def numbered(commit: Commit) -> DataFrame:
-            return reader.parquet(commit.path).selectExpr(
-                "*", f"{commit.number} AS _commit", "_metadata.row_index AS _row"
-            )
+            return reader.parquet(commit.path).withColumn("_commit", F.lit(commit.number))
 
         changed = union_all(map(numbered, changes))
         newest = changed.dropna(subset=self._key).groupBy(self._key).agg(F.expr("max(_commit) AS _newest"))
         everything = numbered(base).unionByName(changed)
         current = lookup_join(everything, newest, [self._key], "left_anti", where="_commit < _newest")
-        return current.drop("_commit", "_row")
+        return current.drop("_commit")
 
     def _current(self, before: Commit | None = None) -> list[Commit]:
         """The last commit that holds the whole table, and those after it."""

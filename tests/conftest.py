@@ -35,3 +35,10 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(quantiles, "GROUP_ROWS", 20)
     monkeypatch.setattr(ranking, "SORT_ROWS", 3)
     monkeypatch.setattr(components, "LOCAL_EDGES", 3)
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test on both the routes for small tables and those for very large ones."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

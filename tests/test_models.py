@@ -55,7 +55,7 @@ def closed_form(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
     return (design(rows) - x.mean(axis=0)) @ weights + y.mean()
 
 
-def test_out_of_fold_ridge_equals_the_closed_form(listings):
+def test_out_of_fold_ridge_equals_the_closed_form(listings, any_size):
     frame = listings.toPandas()
     expected = [
         pair for fold, rows in frame.groupby("fold") for pair in zip(rows.id, closed_form(frame[frame.fold != fold], rows))

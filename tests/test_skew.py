@@ -15,12 +15,6 @@ from fairnight.operators.ranking import most_common_values, rank_rows, top_rows_
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
-@pytest.fixture(params=["small", "huge"])
-def any_size(request):
-    if request.param == "huge":
-        request.getfixturevalue("as_if_huge")
-
-
 @pytest.fixture(scope="module")
 def groups():
     rng = random.Random(1)
