@@ -11,11 +11,12 @@ from fairnight.errors import InputError
 from fairnight.execution import session_builder
 from fairnight.operators import audit
 from fairnight.operators.search import Search
-from fairnight.plans import dashboard, figures, ingestion, maintenance
+from fairnight.plans import dashboard, figures, ingestion, maintenance, preparation, pricing
 from fairnight.plans.study import STAGES, StudyRun
 from fairnight.settings import BoundingBox, CandidateRule, Density, Study, StudyWindow, Training
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
+from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "merge feed pages into the stored complaints and incident counts")
     refresh.add_argument("--delivery", help="a name by which a repeat of this delivery is recognised")
     export = command("export", _export, "write a result table as CSV")
-    export.add_argument("table", choices=["model_table", "scored_table", "candidates", "calendar_aggregate", "review_aggregate"])
+    export.add_argument("table", choices=[MODEL_TABLE, SCORED_TABLE, pricing.CANDIDATES, *preparation.KEPT_PARTS])
     export.add_argument("--gzip", action="store_true")
     return parser
 

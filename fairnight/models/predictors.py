@@ -69,7 +69,7 @@ class Predictors(NamedTuple):
 
 
 def priced(table: DataFrame) -> DataFrame:
-    """The listings that a model can learn from and judge: those with a positive effective price."""
+    """The listings that a model can learn from and score: those with a positive effective price."""
     require_columns(table, "model_table", ["effective_price"])
     return table.where("effective_price > 0")
 

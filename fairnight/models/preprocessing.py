@@ -83,10 +83,11 @@ class Preprocessor:
         indicators = [f"{name}_indicators" for name in self.categorical]
         if indicators:
             # The last slot, which the encoder drops, is that of unseen categories.
-            encoder = OneHotEncoder(inputCols=[f"{name}_filled_slot" for name in self.categorical], outputCols=indicators)
-            encoded = encoder.fit(encoded).transform(encoded)
+            slots = [f"{name}_filled_slot" for name in self.categorical]
+            encoded = OneHotEncoder(inputCols=slots, outputCols=indicators).fit(encoded).transform(encoded)
         parts = [*(f"{name}_scaled" for name in self.numeric), *indicators]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).select(*rows.columns, "features")
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
+        return assembled.select(*rows.columns, "features")
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         scaled = (
@@ -127,10 +128,11 @@ def fit_preprocessors(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Pre
     )
 
     def numeric(fold: int) -> dict[str, NumericRule]:
+        fills = {place: medians[place][fold] for place in sorted(medians) if medians[place][fold] is not None}
+        training = [part for part in moments if part.fold != fold]
         return {
-            name: _scaling(medians[place][fold], [part for part in moments if part.predictor == place and part.fold != fold])
-            for place, name in enumerate(numbers)
-            if medians.get(place, {}).get(fold) is not None
+            numbers[place]: _scaling(fill, [part for part in training if part.predictor == place])
+            for place, fill in fills.items()
         }
 
     return {fold: Preprocessor(numeric(fold), categorical[fold]) for fold in held_out}
@@ -175,7 +177,9 @@ def _scaling(fill: float, folds: Sequence[Row]) -> NumericRule:
     return NumericRule(fill, fill + offset, math.sqrt(max(squares - offset**2, 0)) or 1.0)
 
 
-def _fit_categorical(rows: DataFrame, names: Sequence[str], held_out: Sequence[int]) -> dict[int, dict[str, CategoryRule]]:
+def _fit_categorical(
+    rows: DataFrame, names: Sequence[str], held_out: Sequence[int]
+) -> dict[int, dict[str, CategoryRule]]:
     found = _tally(rows, names, "string", held_out).orderBy("predictor", "value").take(MAX_CATEGORIES + 1)
     if len(found) > MAX_CATEGORIES:
         raise InputError(f"The predictors {', '.join(names)} have more than {MAX_CATEGORIES} categories")

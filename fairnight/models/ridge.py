@@ -116,9 +116,8 @@ class _Terms:
     def sum_products(self, rows: DataFrame) -> dict[int, np.ndarray]:
         """For each fold that has rows, the symmetric matrix of the summed products of all pairs of terms."""
         offsets = ", ".join(f"{name} - {origin}D" for name, origin in self.origins.items())
-        categories = ", ".join(
-            f"int({name}_slot) + {self._index['category', name, values[0]]}" for name, values in self.vocabularies.items()
-        )
+        first_terms = {name: self._index["category", name, values[0]] for name, values in self.vocabularies.items()}
+        categories = ", ".join(f"int({name}_slot) + {first}" for name, first in first_terms.items())
         missing = f"array_compact(transform(offsets, (x, place) -> if(x IS NULL, place + {self._dense_count}, NULL)))"
         plain = (
             with_slots(rows, self.vocabularies)
@@ -175,8 +174,9 @@ class _Terms:
 def _fit_iteratively(training: DataFrame, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
     count, deviation = training.select(F.count("*"), F.stddev_samp(TARGET)).first()
     # MLlib averages the squared errors and scales the penalty by the target's sample deviation; this undoes both.
+    penalty = alpha * deviation / count
     learner = LinearRegression(
-        labelCol=TARGET, regParam=alpha * deviation / count, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-12
+        labelCol=TARGET, regParam=penalty, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-12
     )
     fitted = learner.fit(preprocessor.with_vectors(training).select(TARGET, "features"))
     return RidgeModel(preprocessor, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
@@ -192,8 +192,9 @@ def _predict(rows: DataFrame, models: Sequence[RidgeModel], choice: Column) -> D
 
     def number_rules(model: RidgeModel, weight: Mapping[str, float]) -> list[list[float]]:
         """Fill, mean and slope of each number."""
-        rules = {name: model.preprocessor.numeric.get(name) for name in terms.origins}
-        return [[rule.fill, rule.mean, weight[name] / rule.scale] if rule else [0, 0, 0] for name, rule in rules.items()]
+        rules = model.preprocessor.numeric
+        fitted = {name: [rule.fill, rule.mean, weight[name] / rule.scale] for name, rule in rules.items()}
+        return [fitted.get(name, [0, 0, 0]) for name in terms.origins]
 
     def category_weights(name: str, model: RidgeModel, weight: Mapping[str, float]) -> list[float]:
         """The weight of each category, then of an unseen one, then of null."""

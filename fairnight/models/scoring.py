@@ -32,7 +32,9 @@ def with_price_gaps(predicted: DataFrame) -> DataFrame:
     )
 
 
-def residual_threshold(predicted: DataFrame, rule: CandidateRule = CandidateRule(), *, exact: bool = True) -> float | None:
+def residual_threshold(
+    predicted: DataFrame, rule: CandidateRule = CandidateRule(), *, exact: bool = True
+) -> float | None:
     """The residual from which a listing counts as underpriced, over a whole stored table of predictions.
 
     Ratings and reviews play no part in it. Unless ``exact``, it is estimated in a single pass.

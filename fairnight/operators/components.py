@@ -36,9 +36,8 @@ def connected_components(edges: DataFrame, max_edges: int | None = None) -> Data
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64({seed}, source) AS draw, source AS id), " \
-                f"struct(xxhash64({seed}, target) AS draw, target AS id))"
-    offers = edges.selectExpr("explode(array(source, target)) AS node", f"{lower_end} AS offer")
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("source", "target"))
+    offers = edges.selectExpr("explode(array(source, target)) AS node", f"least({ends}) AS offer")
     return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
 
 

@@ -79,11 +79,13 @@ def histograms(table: DataFrame, specs: Sequence[Histogram] = HISTOGRAMS, bins:
     """Equal-width bins from each feature's least to its greatest value, empty ones included."""
     values = long_form(table, {spec.column: spec.value for spec in specs}).where("value IS NOT NULL")
     trimmed = {spec.column: spec.value for spec in specs if spec.trimmed}
-    for field, cap in summarize(long_form(table, trimmed), ["field"], {"cap": Quantile("value", TRIM_QUANTILE)}).collect():
+    caps = summarize(long_form(table, trimmed), ["field"], {"cap": Quantile("value", TRIM_QUANTILE)})
+    for field, cap in caps.collect():
         values = values.where((F.col("field") != field) | (F.col("value") <= F.lit(cap)))
 
     widening = "if(min(value) = max(value), 0.5D, 0D)"
-    ranges = values.groupBy("field").agg(F.expr(f"min(value) - {widening} AS lo"), F.expr(f"max(value) + {widening} AS hi"))
+    ends = F.expr(f"min(value) - {widening} AS lo"), F.expr(f"max(value) + {widening} AS hi")
+    ranges = values.groupBy("field").agg(*ends)
     # The nudge puts a value that lies on an edge, but for floating-point error, into the upper bin.
     binned = lookup_join(values, ranges, ["field"], lookup_rows=len(specs)).withColumn(
         "bin", F.expr(f"int(least(floor({bins} * (value - lo) / (hi - lo) + 1e-9), {bins - 1}))")
@@ -128,8 +130,8 @@ def price_boxes(table: DataFrame, dimensions: Sequence[str] = PRICE_BOX_DIMENSIO
 
 def price_points(table: DataFrame, factors: Sequence[str] = PRICE_FACTORS) -> DataFrame:
     """Scatter points of the price, without its long tail, against each factor."""
-    points = long_form(trim_tail(table, "effective_price"), factors, keep=["id", "effective_price"])
-    return points.dropna(subset="value").selectExpr("id", "field AS feature", "value AS feature_value", "effective_price")
+    points = long_form(trim_tail(table, "effective_price"), factors, keep=["id", "effective_price"]).dropna()
+    return points.selectExpr("id", "field AS feature", "value AS feature_value", "effective_price")
 
 
 def hexbin(table: DataFrame, x: str, y: str, across: int = 35, up: int = 20) -> DataFrame:
@@ -138,7 +140,7 @@ def hexbin(table: DataFrame, x: str, y: str, across: int = 35, up: int = 20) ->
     ``hex_x`` and ``hex_y`` count half steps; ``centre_x`` and ``centre_y`` are in the units of the columns.
     """
     points = table.selectExpr(f"double({x}) AS x", f"double({y}) AS y").dropna()
-    x_min, x_max, y_min, y_max = (bound or 0.0 for bound in points.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first())
+    x_min, x_max, y_min, y_max = points.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").fillna(0.0).first()
 
     def steps(axis: str, count: int, low: float, high: float) -> Column:
         return count * (F.col(axis) - low) / (high - low) if high > low else F.lit(0.0)

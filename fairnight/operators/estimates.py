@@ -60,8 +60,12 @@ def unique_reviewers(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     places = with_defaults(listings.select("id", "neighbourhood_cleansed", BOROUGH))
     per_place = places.join(per_listing, "id").groupBy("neighbourhood_cleansed", BOROUGH).agg(*merged)
     areas = f"stack(3, 'neighbourhood', neighbourhood_cleansed, 'borough', {BOROUGH}, 'market', 'all')"
-    per_area = per_place.selectExpr("reviews", "guests", f"{areas} AS (level, area)").groupBy("level", "area").agg(*merged)
-    return per_area.selectExpr("level", "area", "reviews AS review_count", "hll_sketch_estimate(guests) AS approx_reviewers")
+    return (
+        per_place.selectExpr("reviews", "guests", f"{areas} AS (level, area)")
+        .groupBy("level", "area")
+        .agg(*merged)
+        .selectExpr("level", "area", "reviews AS review_count", "hll_sketch_estimate(guests) AS approx_reviewers")
+    )
 
 
 def incident_counts(listings: DataFrame, incidents: DataFrame, blur_km: float = 0.05) -> DataFrame:

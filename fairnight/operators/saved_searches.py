@@ -50,7 +50,8 @@ def overview(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The headline figures of every search, also of one without matches."""
     found = matches(ranked, searches).select("search_id", "undervalued_candidate", *views.HEADLINE_MEDIANS.values())
     figures = views.overview(checkpoint(found), ["search_id"])
-    return searches.select("search_id").join(figures, "search_id", "left").fillna(0, ["listings_shown", "flagged_deals"])
+    of_all = searches.select("search_id").join(figures, "search_id", "left")
+    return of_all.fillna(0, ["listings_shown", "flagged_deals"])
 
 
 def recommendations(ranked: DataFrame, searches: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def facet_values(ranked: DataFrame, searches: DataFrame) -> DataFrame:
             clustered.selectExpr("search_id", "'cluster' AS facet", f"string({CLUSTER}) AS facet_value", CLUSTER),
         ]
     )
-    ordered = rank_rows(options.dropna(subset="facet_value").distinct(), [CLUSTER, "facet_value"], ["search_id", "facet"])
+    offered = options.dropna(subset="facet_value").distinct()
+    ordered = rank_rows(offered, [CLUSTER, "facet_value"], ["search_id", "facet"])
     return ordered.selectExpr("search_id", "facet", "facet_value", "rank AS position")
 
 
@@ -98,7 +100,7 @@ def _in_scope(listings: DataFrame, searches: DataFrame, condition: str = "true")
     keyed = listings.selectExpr("*", f"{own_or_any(BOROUGH)} AS borough_key")
     keyed = keyed.selectExpr("*", f"{own_or_any('room_type')} AS room_key")
     keys = ["borough_key", "room_key"]
-    return lookup_join(keyed, scopes, keys, where=F.expr(condition)).drop(*keys)
+    return lookup_join(keyed, scopes, keys, where=condition).drop(*keys)
 
 
 def _with_defaults(ranked: DataFrame, searches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fairnight.operators.clusters import CLUSTER
 from fairnight.operators.model_table import BOROUGH
 from fairnight.operators.quantiles import quantile_of
+from fairnight.sources.columns import conform
 
 # Without a price limit of its own, a search hides the dearest listings of its boroughs and room types.
 PRICE_CAP_QUANTILE = 0.95
@@ -54,7 +55,8 @@ def search_listings(ranked: DataFrame, search: Search = Search()) -> DataFrame:
     def at_least(column: str, bound: float) -> Column:
         return F.coalesce(column, F.lit(0)) >= bound
 
-    in_scope = passing(ranked, {BOROUGH: ticked(BOROUGH, search.boroughs), "room_type": ticked("room_type", search.room_types)})
+    lists = {BOROUGH: search.boroughs, "room_type": search.room_types}
+    in_scope = passing(ranked, {column: ticked(column, options) for column, options in lists.items()})
     cap = _default_price_cap(in_scope) if search.max_price is None else search.max_price
     tests = {
         "effective_price": F.col("effective_price") <= cap,
@@ -68,5 +70,5 @@ def search_listings(ranked: DataFrame, search: Search = Search()) -> DataFrame:
 
 
 def _default_price_cap(listings: DataFrame) -> int:
-    high = quantile_of(listings, "effective_price", PRICE_CAP_QUANTILE) if "effective_price" in listings.columns else None
+    high = quantile_of(conform(listings, {"effective_price": "double"}), "effective_price", PRICE_CAP_QUANTILE)
     return PRICE_CAP_WITHOUT_PRICES if high is None else max(math.floor(high), LOWEST_PRICE_CAP)

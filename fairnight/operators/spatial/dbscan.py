@@ -88,7 +88,7 @@ def _number_cells(cores: DataFrame, side: float, reach: float) -> DataFrame:
     grid = PointGrid(cores, side, {"id": "min"})
     count = grid.census(0).cells
     boxes = checkpoint(grid.cells(0, "a"))
-    components = connected_components(_linked_cells(grid, boxes, reach), max_edges=count * len(_FORWARD_STEPS))
+    components = connected_components(_linked_cells(grid, boxes, reach), max_edges=_max_links(grid))
     cells = boxes.selectExpr("a_cell AS cell", "a_id AS node")
     cells = lookup_join(cells, components, ["node"], "left", lookup_rows=count)
     cells = cells.withColumn("component", F.coalesce("component", "node"))
@@ -97,6 +97,10 @@ def _number_cells(cores: DataFrame, side: float, reach: float) -> DataFrame:
     return checkpoint(lookup_join(cells, numbers, ["component"], lookup_rows=count).select("cell", "cluster_id"))
 
 
+def _max_links(grid: PointGrid) -> int:
+    return grid.census(0).cells * len(_FORWARD_STEPS)
+
+
 def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
     """The pairs of cells (``source``, ``target``) that have a pair of positions in reach of each other.
 
@@ -123,7 +127,7 @@ def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
     for level in range(1, depth + 1):
         pairs = grid.join_cells(grid.join_cells(undecided, level, "a"), level, "b", possible)
         links.append(checkpoint(pairs.where(certain).select("source", "target").distinct()))
-        unlinked = lookup_join(pairs, links[-1], ["source", "target"], "left_anti", lookup_rows=count * len(_FORWARD_STEPS))
+        unlinked = lookup_join(pairs, links[-1], ["source", "target"], "left_anti", lookup_rows=_max_links(grid))
         undecided = checkpoint(as_parents(unlinked))
 
     in_reach = f"{squared_distance('a', 'b')} <= {limit}"

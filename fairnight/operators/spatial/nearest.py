@@ -68,7 +68,8 @@ class NearestFinder:
             return cells.repartition(tasks, "home_cell")
 
         tops = grid.cells(self._start, "near", grid.root_level).withColumnRenamed("near_parent", "home_parent")
-        pairs = lookup_join(homes(self._start, grid.side(grid.root_level)), tops, ["home_parent"], lookup_rows=START_CELLS)
+        first_homes = homes(self._start, grid.side(grid.root_level))
+        pairs = lookup_join(first_homes, tops, ["home_parent"], lookup_rows=START_CELLS)
         for level in range(self._start + 1, self._leaf + 1):
             coarser = _prune(pairs, box("near")).selectExpr("home_cell AS home_parent", "near_cell AS near_parent")
             finer = lookup_join(homes(level, self._home_side(level - 1)), coarser, ["home_parent"])

@@ -86,7 +86,7 @@ def map_points(results: DataFrame, limit: int = CHART_POINTS) -> DataFrame:
         *present(results, MAP_COLUMNS), f"if({is_candidate}, {CANDIDATE_COLOR}, {OTHER_COLOR}) AS candidate_color"
     )
     best = markers.orderBy(F.desc("recommendation_score"), "id").limit(limit)
-    return best.selectExpr("*", "avg(latitude) OVER () AS centre_latitude", "avg(longitude) OVER () AS centre_longitude")
+    return best.selectExpr("*", *(f"avg({axis}) OVER () AS centre_{axis}" for axis in ("latitude", "longitude")))
 
 
 def borough_discount(results: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def chart_sample(results: DataFrame, size: int = CHART_POINTS, seed: int = 42) -
 
     The rows with the lowest seeded hash of their id are drawn, so the sample does not depend on partitioning.
     """
-    drawn = results.selectExpr(*present(results, SCATTER_COLUMNS)).orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(size)
+    shown = results.selectExpr(*present(results, SCATTER_COLUMNS))
+    drawn = shown.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(size)
     pooled = drawn.selectExpr("*", "posexplode(array(effective_price, predicted_price)) AS (side, pooled_price)")
     limited = pooled.selectExpr("*", f"percentile(pooled_price, {SCATTER_AXIS_QUANTILE}D) OVER () AS axis_max")
     return limited.where("side = 0").drop("side", "pooled_price")

@@ -121,14 +121,16 @@ class IncidentFeatureStore:
         changes = surroundings.incident_count_changes(self._listings, added, removed).withColumn("moves", F.lit(True))
         # The rows that the last refresh changed are written too, to reset their mark.
         touched = self.read().join(changes, "id", "left").where("moves OR changed")
-        marked = touched.withColumns({"previous_count_1000m": F.col("crime_count_1000m"), "changed": F.isnotnull("moves")})
-        return surroundings.apply_count_changes(marked).drop("moves")
+        marks = {"previous_count_1000m": F.col("crime_count_1000m"), "changed": F.isnotnull("moves")}
+        return surroundings.apply_count_changes(touched.withColumns(marks)).drop("moves")
 
     def _clean(self, complaints: DataFrame) -> DataFrame:
         return cleaning.clean_incidents(complaints, self._study.window, self._study.city)
 
 
-def refresh_from_feeds(inputs: Inputs, workspace: Workspace, study: Study = Study(), tag: str | None = None) -> DataFrame:
+def refresh_from_feeds(
+    inputs: Inputs, workspace: Workspace, study: Study = Study(), tag: str | None = None
+) -> DataFrame:
     """Merge the feed pages among the inputs, and return the listings' updated incident features.
 
     The first run loads the complaints on hand and counts them; later runs only apply what has changed.

@@ -1,7 +1,7 @@
 """The data quality report on the most advanced table of a workspace."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def write_quality_report(workspace: Workspace) -> DataFrame:
         f"Labels (up to {SHOWN_VALUES} values each)": markdown.table(
             ["field", "value", "listings"], ((field, item, count) for field, _, item, count in labels)
         ),
-        "Statistics": _pivot(section("stats"), ["value_count", "mean", "std", "min", "q25", "median", "q75", "max"]),
+        "Statistics": _pivot(section("stats"), profiling.STATISTICS),
         "How to read the data": markdown.bullets(CAVEATS),
     }
     workspace.document(f"{QUALITY_REPORT}.md").write(markdown.document("Data quality report", sections))
@@ -66,7 +66,7 @@ def _provenance(workspace: Workspace) -> list[str]:
     return [f"Study window: {recorded['start']} to {recorded['end']}", *inputs]
 
 
-def _pivot(rows: Iterable[Row], items: list[str]) -> str:
+def _pivot(rows: Iterable[Row], items: Sequence[str]) -> str:
     values = {(row.field, row.item): row.value for row in rows}
     fields = sorted({field for field, _ in values})
     return markdown.table(["field", *items], ([field, *(values[field, item] for item in items)] for field in fields))

@@ -28,7 +28,8 @@ RANKED_TABLE = statement(
     score_inputs=f"""
         SELECT *, if(predicted_price > 0, greatest(100 * price_gap / predicted_price, 0), NULL) AS discount_pct,
                try(ln(1 + coalesce(number_of_reviews, 0) + 2 * reviews_in_window)) AS review_evidence_score_raw,
-               coalesce(review_scores_rating, (SELECT {median("review_scores_rating")} FROM clustered)) AS rating_score_raw,
+               coalesce(review_scores_rating, (SELECT {median("review_scores_rating")} FROM clustered))
+                   AS rating_score_raw,
                distance_to_nearest_subway_km AS transit_score_raw
         FROM clustered""",
 )

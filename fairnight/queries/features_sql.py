@@ -1,5 +1,6 @@
 """The results of the feature queries, stated in DuckDB SQL."""
 
+from fairnight.operators.activity import REVIEW_COUNTS
 from fairnight.operators.model_table import CATEGORIES, TRACKED_GAPS
 from fairnight.queries import ingestion_sql
 from fairnight.queries.ingestion_sql import CLEAN_INCIDENTS, CLEAN_LISTINGS, CLEAN_STATIONS
@@ -116,7 +117,7 @@ def density_clusters_of(points: str) -> str:
 
 LISTING_DENSITY_CLUSTERS = density_clusters_of(CLEAN_LISTINGS)
 
-_REVIEW_COUNTS = ("reviews_in_window", "unique_reviewers_in_window", "reviews_last_90d", "reviews_last_180d", "reviews_last_365d")
+_FILLED_COUNTS = ", ".join(f"coalesce({name}, 0) AS {name}" for name in REVIEW_COUNTS)
 _FILLED_CATEGORIES = ", ".join(f"coalesce({name}, 'Unknown') AS {name}" for name in CATEGORIES)
 
 MODEL_TABLE = statement(
@@ -130,7 +131,7 @@ MODEL_TABLE = statement(
     incident_features=INCIDENT_FEATURES,
     joined=f"""
         SELECT l.* REPLACE ({_FILLED_CATEGORIES}), c.* EXCLUDE (listing_id),
-               r.* EXCLUDE (listing_id) REPLACE ({", ".join(f"coalesce({name}, 0) AS {name}" for name in _REVIEW_COUNTS)}),
+               r.* EXCLUDE (listing_id) REPLACE ({_FILLED_COUNTS}),
                t.* EXCLUDE (id), i.* EXCLUDE (id),
                coalesce(calendar_median_price, price) AS effective_price,
                CASE WHEN effective_price > -1 THEN ln(1 + effective_price) END AS log_effective_price,

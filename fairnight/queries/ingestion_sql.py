@@ -11,12 +11,13 @@ def _blanked(name: str, dtype: str = "string") -> str:
     return f'CASE WHEN {usable} THEN "{name}" END'
 
 
-BLANKED = {
-    table: f"""SELECT {', '.join(f'{_blanked(name, dtype)} AS "{name}"' for name, dtype in schema.items())} FROM {table}"""
-    for table, schema in RAW_TABLES.items()
-}
+def _blanked_table(table: str) -> str:
+    columns = ", ".join(f'{_blanked(name, dtype)} AS "{name}"' for name, dtype in RAW_TABLES[table].items())
+    return f"SELECT {columns} FROM {table}"
+
+
+BLANKED = {table: _blanked_table(table) for table in RAW_TABLES}
 LISTINGS_WITHOUT_MISSING_MARKS = BLANKED["listings"]
-_COMPLAINT_FIELDS = ", ".join(INCIDENTS)
 
 FEED_RECORDS = statement(
     f"""SELECT * FROM page_fields
@@ -28,7 +29,8 @@ FEED_RECORDS = statement(
         SELECT page_id, generate_subscripts(records, 1) - 1 AS position, feed, unnest(records) AS record
         FROM page_arrays""",
     page_fields=f"""
-        SELECT page_id, position::INT AS position, feed, {", ".join(f"record->>'{name}' AS {name}" for name in INCIDENTS)}
+        SELECT page_id, position::INT AS position, feed,
+               {", ".join(f"record->>'{name}' AS {name}" for name in INCIDENTS)}
         FROM page_elements""",
 )
 

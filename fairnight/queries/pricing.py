@@ -82,12 +82,14 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def predict_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing scored out of fold by the best of the three price models."""
     result = pricing.predict_prices(tables.workspace_with_model_table(spark, folder))
-    return result.table.select("id", F.lit(result.model).alias("model"), *scoring.SCORING_INPUTS, *scoring.SCORE_COLUMNS)
+    model = F.lit(result.model).alias("model")
+    return result.table.select("id", model, *scoring.SCORING_INPUTS, *scoring.SCORE_COLUMNS)
 
 
 def ridge_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing's log price as predicted by a ridge model that never saw it."""
-    return cross_validation.ridge_out_of_fold(tables.training_table(spark, folder)).select("id", "fold", TARGET, PREDICTION)
+    predicted = cross_validation.ridge_out_of_fold(tables.training_table(spark, folder))
+    return predicted.select("id", "fold", TARGET, PREDICTION)
 
 
 def score_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,9 @@ SCORED_TABLE = statement(
         FROM priced JOIN predictions USING (id)""",
 )
 
-RIDGE_OUT_OF_FOLD = statement("SELECT id, fold, log_effective_price, predicted_log_price FROM scored", scored=SCORED_TABLE)
+RIDGE_OUT_OF_FOLD = statement(
+    "SELECT id, fold, log_effective_price, predicted_log_price FROM scored", scored=SCORED_TABLE
+)
 
 LISTING_SCORES = statement(
     """SELECT id, effective_price, log_effective_price, review_scores_rating, has_enough_reviews, predicted_log_price,

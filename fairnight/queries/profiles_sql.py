@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from fairnight.models.scoring import SCORE_COLUMNS
 from fairnight.operators.distributions import CORRELATED_FEATURES, PRICE_FACTORS
 from fairnight.operators.model_table import MODEL_COLUMNS
-from fairnight.operators.profiling import DESCRIBED_FIELDS, KEY_FIELDS, LABEL_FIELDS
+from fairnight.operators.profiling import DESCRIBED_FIELDS, KEY_FIELDS, LABEL_FIELDS, STATISTICS
 from fairnight.queries.features_sql import MODEL_TABLE
 from fairnight.queries.pricing_sql import CLUSTERED_TABLE, SCORED_TABLE
 from fairnight.queries.sql import median, quantile, statement, union_of
@@ -14,20 +14,22 @@ _FINAL_COLUMNS = (*MODEL_COLUMNS, *SCORE_COLUMNS, "undervalued_cluster")
 
 
 def _gaps(table: str, columns: Sequence[str]) -> str:
+    nulls = {name: f"count(*) - count({name})" if name in columns else "NULL::BIGINT" for name in KEY_FIELDS}
     return union_of(
-        f"""SELECT '{name}' AS field, {f"count(*) - count({name})" if name in columns else "NULL::BIGINT"} AS missing_count,
+        f"""SELECT '{name}' AS field, {count} AS missing_count,
                    100 * missing_count / greatest(count(*), 1) AS missing_pct FROM {table}"""
-        for name in KEY_FIELDS
+        for name, count in nulls.items()
     )
 
 
 def _statistics(table: str, columns: Sequence[str]) -> str:
-    values = union_of(
-        f"SELECT '{name}' AS field, {name}::DOUBLE AS x FROM {table}" for name in DESCRIBED_FIELDS if name in columns
+    return union_of(
+        f"""SELECT '{name}' AS field, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+                   {quantile("x", 0.25)} AS q25, {median("x")} AS median, {quantile("x", 0.75)} AS q75, max(x) AS max
+            FROM (SELECT {name}::DOUBLE AS x FROM {table})"""
+        for name in DESCRIBED_FIELDS
+        if name in columns
     )
-    return f"""SELECT field, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
-                      {quantile("x", 0.25)} AS q25, {median("x")} AS median, {quantile("x", 0.75)} AS q75, max(x) AS max
-               FROM ({values}) GROUP BY field"""
 
 
 def _quality_report(table: str, columns: Sequence[str]) -> str:
@@ -50,7 +52,7 @@ def _quality_report(table: str, columns: Sequence[str]) -> str:
                 for name in LABEL_FIELDS
                 if name in columns
             ),
-            items("stats", ["value_count", "mean", "std", "min", "q25", "median", "q75", "max"], _statistics(table, columns)),
+            items("stats", list(STATISTICS), _statistics(table, columns)),
         ]
     )
 
@@ -136,7 +138,8 @@ PRICE_BOXES = statement(
 )
 
 PRICE_POINTS = statement(
-    f"""FROM (SELECT id, unnest({list(PRICE_FACTORS)}) AS feature, unnest([{", ".join(PRICE_FACTORS)}]) AS feature_value,
+    f"""FROM (SELECT id, unnest({list(PRICE_FACTORS)}) AS feature,
+                     unnest([{", ".join(PRICE_FACTORS)}]) AS feature_value,
                      effective_price {_trimmed("effective_price")})
         WHERE feature_value IS NOT NULL""",
     model_table=MODEL_TABLE,
@@ -163,7 +166,9 @@ CORRELATIONS = statement(
               nullif(corr(a.x, b.x), 'NaN') AS correlation
        FROM correlated a JOIN correlated b USING (id) GROUP BY ALL""",
     model_table=MODEL_TABLE,
-    correlated=union_of(f"SELECT id, '{name}' AS feature, {name}::DOUBLE AS x FROM model_table" for name in CORRELATED_FEATURES),
+    correlated=union_of(
+        f"SELECT id, '{name}' AS feature, {name}::DOUBLE AS x FROM model_table" for name in CORRELATED_FEATURES
+    ),
 )
 
 NEIGHBOURHOOD_SUMMARY = statement(

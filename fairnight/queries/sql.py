@@ -4,6 +4,8 @@ The statements favour being obviously right over being fast: they compare all pa
 read the input tables as views under their own names.
 """
 
+from collections.abc import Iterable
+
 from fairnight.functions.parsing import WHITE_SPACE
 
 
@@ -57,7 +59,8 @@ def key(text: str) -> str:
 def time(text: str) -> str:
     """ISO text as a timestamp."""
     pattern = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?"
-    return f"(CASE WHEN regexp_full_match({stripped(text)}, '{pattern}') THEN try_cast({stripped(text)} AS TIMESTAMP) END)"
+    is_iso = f"regexp_full_match({stripped(text)}, '{pattern}')"
+    return f"(CASE WHEN {is_iso} THEN try_cast({stripped(text)} AS TIMESTAMP) END)"
 
 
 def in_window(moment: str) -> str:
@@ -86,6 +89,6 @@ def median(value: str) -> str:
     return f"(({ordered}[(count({value}) + 1) // 2] + {ordered}[count({value}) // 2 + 1]) / 2)"
 
 
-def union_of(selects) -> str:
+def union_of(selects: Iterable[str]) -> str:
     """Several SELECTs stacked."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)

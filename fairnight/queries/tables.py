@@ -60,7 +60,8 @@ def workspace_with_scored_table(spark: SparkSession, folder: str, *, clustered:
     workspace = workspace_with_model_table(spark, folder)
     table = predictors.priced(workspace.table(MODEL_TABLE).read())
     predicted = ridge_out_of_fold(predictors.with_folds(table))
-    predicted = checkpoint(predicted.select("id", "latitude", "longitude", *scoring.SCORING_INPUTS, predictors.PREDICTION))
+    carried = ["id", "latitude", "longitude", *scoring.SCORING_INPUTS]
+    predicted = checkpoint(predicted.select(*carried, predictors.PREDICTION))
     scored = scoring.score_listings(predicted, scoring.residual_threshold(predicted))
     if clustered:
         scored = clusters.with_clusters(scored)

@@ -69,13 +69,14 @@ def without_missing_marks(rows: DataFrame, names: Collection[str] | None = None)
     """Turn missing marks in text, and NaN and infinity in numbers, into null, in the named columns or in all."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
 
-    def blanked(column: str, dtype: str) -> str:
+    def blanked(name: str, dtype: str) -> str:
+        column = quoted(name)
+        if names is not None and name not in names:
+            return column
         if dtype == "string":
             return f"if({column} IN ({marks}), NULL, {column}) AS {column}"
         if dtype in ("double", "float"):
             return f"if(abs({column}) < double('Infinity'), {column}, NULL) AS {column}"
         return column
 
-    return rows.selectExpr(
-        *(blanked(quoted(name), dtype) if names is None or name in names else quoted(name) for name, dtype in rows.dtypes)
-    )
+    return rows.selectExpr(*(blanked(name, dtype) for name, dtype in rows.dtypes))

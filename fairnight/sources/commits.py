@@ -39,12 +39,12 @@ class CommitLog:
     def attempts(self) -> list[Commit]:
         """All commits that were begun, oldest first."""
         names = set(files.list_folder(self.spark, self.path))
-        entries = (_ENTRY.fullmatch(name) for name in {name.removesuffix(_MARKER) for name in names})
-        return sorted(
-            Commit(int(entry["number"]), entry["kind"], entry["tag"], f"{self.path}/{entry[0]}", entry[0] + _MARKER in names)
-            for entry in entries
-            if entry
-        )
+        attempts = []
+        for name in {name.removesuffix(_MARKER) for name in names}:
+            if entry := _ENTRY.fullmatch(name):
+                number, kind, tag = entry.groups()
+                attempts.append(Commit(int(number), kind, tag, f"{self.path}/{name}", name + _MARKER in names))
+        return sorted(attempts)
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""

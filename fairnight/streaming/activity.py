@@ -27,7 +27,9 @@ class ListingSummaryStream:
     ``tally`` reduces raw rows, ``combine`` merges stacked tallies, and ``summarize`` gives a row per listing.
     """
 
-    def __init__(self, workspace: Workspace, name: str, tally: Transform, combine: Transform, summarize: Transform) -> None:
+    def __init__(
+        self, workspace: Workspace, name: str, tally: Transform, combine: Transform, summarize: Transform
+    ) -> None:
         self._workspace = workspace
         self._name = name
         self._tally = tally
@@ -53,7 +55,8 @@ class ListingSummaryStream:
 def calendar_stream(workspace: Workspace, window: StudyWindow = StudyWindow()) -> ListingSummaryStream:
     """Each listing's prices and availability."""
     tally = partial(activity.tally_calendar, window=window)
-    return ListingSummaryStream(workspace, "live_calendar", tally, activity.combine_calendar_tallies, activity.summarize_calendar)
+    summarize = activity.summarize_calendar
+    return ListingSummaryStream(workspace, "live_calendar", tally, activity.combine_calendar_tallies, summarize)
 
 
 def review_stream(workspace: Workspace, window: StudyWindow = StudyWindow()) -> ListingSummaryStream:

@@ -1,6 +1,7 @@
 """Market price estimates for arriving listings, from a saved model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fairnight.models.cross_validation import holdout_ridge
@@ -33,9 +34,8 @@ class PriceEstimateStream:
         Nothing is refitted or shuffled. The file sink's own log keeps each row exactly once across restarts.
         """
         predicted = RidgeModel.from_json(self._model.read()).predict(with_folds(listings, self._training))
-        estimates = with_price_gaps(
-            predicted.selectExpr("id", "is_holdout", "effective_price", PREDICTION, f"log1p(effective_price) AS {TARGET}")
-        ).drop(TARGET, "price_residual_log", "undervaluation_ratio")
+        gaps = with_price_gaps(predicted.withColumn(TARGET, F.log1p("effective_price")))
+        estimates = gaps.select("id", "is_holdout", "effective_price", PREDICTION, "predicted_price", "price_gap")
         return resumable_writer(estimates, self._workspace, self.NAME, interval).format("parquet").start(self._path)
 
     def read(self) -> DataFrame:

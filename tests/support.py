@@ -67,7 +67,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        wrong = [(place, *pair) for place, pair in enumerate(zip(got, wanted, strict=True)) if not _close(*pair, tolerance)]
+        cells = enumerate(zip(got, wanted, strict=True))
+        wrong = [(place, *pair) for place, pair in cells if not _close(*pair, tolerance)]
         assert not wrong, f"In the row starting {got[:3]}, (column, got, wanted): {wrong}"
 
 

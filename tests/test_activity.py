@@ -32,7 +32,8 @@ def test_calendar_edge_cases(spark):
         ],
     )
     assert summary.keys() == set("12345")
-    assert summary["1"][1:] == pytest.approx((2, 125, 125, 100, 150, 1250**0.5, 1, 2.5, 0.08**0.5, 1, 0.5, 150, 100, 0.5))
+    std = statistics.stdev([100, 150])
+    assert summary["1"][1:] == pytest.approx((2, 125, 125, 100, 150, std, 1, 2.5, std / 125, 1, 0.5, 150, 100, 0.5))
     assert summary["2"][1:] == (1, 80, 80, 80, 80, None, 0, None, None, 1, 0, 80, None, None)
     assert summary["3"][1:] == (1, None, None, None, None, None, 1, 2, None, 0, 1, None, None, None)
     assert (summary["4"].calendar_price_std, summary["4"].weekend_price_premium) == (0, 0)

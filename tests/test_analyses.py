@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairnight.execution import small_table
-from fairnight.operators import clusters, distributions, peers, profiling, saved_searches, views
+from fairnight.operators import clusters, distributions, profiling, saved_searches, views
 from fairnight.operators.distributions import Histogram
 from fairnight.operators.model_table import BOROUGH, MODEL_COLUMNS, model_table
 from fairnight.operators.recommendations import with_recommendation_scores
@@ -46,7 +46,9 @@ def test_value_labels_without_complaints(spark):
 
 
 def test_dictionary_examples_follow_the_key_even_far_into_the_table(spark):
-    table = spark.range(1000, 1320).selectExpr("string(id) AS id", "if(id > 1317, 'late', NULL) AS rare", "int(NULL) AS never")
+    table = spark.range(1000, 1320).selectExpr(
+        "string(id) AS id", "if(id > 1317, 'late', NULL) AS rare", "int(NULL) AS never"
+    )
     assert profiling.data_dictionary(table).collect() == [
         ("id", "string", 0, 0.0, "1000 | 1001 | 1002"),
         ("rare", "string", 318, 99.375, "late | late"),

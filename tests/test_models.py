@@ -32,7 +32,8 @@ def listings(spark):
         target = 4 + 0.15 * guests + 0.6 * (room == "Entire") + rng.normal(0, 0.1)
         bedrooms = None if number % 7 == 0 else float(rng.integers(0, 40))
         kind = f"rare {number}" if number % 50 == 0 else "it's \\ usual"
-        rows.append((str(number), target, guests, 40.7 + rng.normal(0, 1e-4), bedrooms, 0.1, 2.0 if number == 5 else None, room, kind))
+        latitude, bathrooms = 40.7 + rng.normal(0, 1e-4), 2.0 if number == 5 else None
+        rows.append((str(number), target, guests, latitude, bedrooms, 0.1, bathrooms, room, kind))
     return checkpoint(with_folds(small_table(spark, rows, SCHEMA).coalesce(2)))
 
 
@@ -46,7 +47,8 @@ def closed_form(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
             scale = filled.std(ddof=0) if filled.nunique() > 1 else 1
             columns.append((frame[name].fillna(training[name].median()) - filled.mean()) / scale)
         for name in TEXTS:
-            columns += [frame[name].fillna(training[name].mode()[0]) == value for value in training[name].dropna().unique()]
+            texts = frame[name].fillna(training[name].mode()[0])
+            columns += [texts == value for value in training[name].dropna().unique()]
         return np.array(columns, dtype=float).T
 
     x, y = design(training), training[TARGET].to_numpy()
@@ -57,9 +59,9 @@ def closed_form(training: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 def test_out_of_fold_ridge_equals_the_closed_form(listings, any_size):
     frame = listings.toPandas()
-    expected = [
-        pair for fold, rows in frame.groupby("fold") for pair in zip(rows.id, closed_form(frame[frame.fold != fold], rows))
-    ]
+    expected = []
+    for fold, rows in frame.groupby("fold"):
+        expected += zip(rows.id, closed_form(frame[frame.fold != fold], rows))
     assert_same_rows(cross_validation.ridge_out_of_fold(listings).select("id", PREDICTION).collect(), expected)
 
 
@@ -83,14 +85,16 @@ def test_ridge_works_with_one_kind_of_predictor(listings, dropped):
 
 
 def test_preprocessing_ignores_the_held_out_fold(spark):
-    rows = [(1, 1.0, None, "b"), (1, 2.0, None, "a"), (2, 3.0, None, None), (2, 10.0, None, None), (3, None, None, None)]
-    table = small_table(spark, [*rows, (0, 99.0, 1.0, "b")], "fold int, beds double, bedrooms double, room_type string")
+    rows = [(1, 1.0, "b"), (1, 2.0, "a"), (2, 3.0, None), (2, 10.0, None), (3, None, None), (0, 99.0, "b")]
+    table = small_table(spark, rows, "fold int, beds double, room_type string")
+    table = table.selectExpr("*", "if(fold = 0, 1D, NULL) AS bedrooms")
     fitted = fit_preprocessors(table, [0])[0]
     assert fitted.numeric == {"beds": pytest.approx(NumericRule(2.5, 3.7, np.std([1, 2, 3, 10, 2.5])))}
     assert fitted.categorical == {"room_type": CategoryRule("a", ("a", "b"))}
 
     arriving = small_table(spark, [(1, 3.7, "c"), (2, 3.7, None)], "id int, beds double, room_type string")
-    assert_same_rows(fitted.long_features(arriving, ["id"]).collect(), [(1, "beds", 0.0), (2, "beds", 0.0), (2, "room_type=a", 1.0)])
+    features = fitted.long_features(arriving, ["id"])
+    assert_same_rows(features.collect(), [(1, "beds", 0.0), (2, "beds", 0.0), (2, "room_type=a", 1.0)])
 
 
 def test_folds_can_be_recomputed_from_the_id(listings):
@@ -129,7 +133,8 @@ def test_forest_modes(spark, full, expected):
 
 def test_metrics(spark):
     rows = [("varied", 1.0, 2.0), ("varied", 3.0, 0.0), ("constant", 0.1, 0.1), ("constant", 0.1, 0.1)]
-    metrics = evaluation.regression_metrics(small_table(spark, rows, f"key string, {TARGET} double, {PREDICTION} double"), ["key"])
+    predicted = small_table(spark, rows, f"key string, {TARGET} double, {PREDICTION} double")
+    metrics = evaluation.regression_metrics(predicted, ["key"])
     assert_same_rows(metrics.collect(), [("varied", 2, 2.0, 5**0.5, -4.0), ("constant", 2, 0.0, 0.0, None)])
 
 

@@ -24,7 +24,8 @@ CASES = {
         "yes": None, "1.0": None, "tt": None, None: None,
     },
     parsing.parse_key: {
-        "12.00": "12", "\t120 ": "120", "12.50": "12.50", "1.0.0": "1.0", "9223372036854775809.0": "9223372036854775809",
+        "12.00": "12", "\t120 ": "120", "12.50": "12.50", "1.0.0": "1.0",
+        "9223372036854775809.0": "9223372036854775809",
         ".0": None, " ": None, None: None,
     },
     parsing.parse_time: {

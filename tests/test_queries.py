@@ -106,7 +106,7 @@ def assert_near_quantile(estimate, values, share, rank_error):
 
 
 def test_data_dictionary(spark, small_folder):
-    columns, rows = run_sql(statement("FROM model_table ORDER BY id", model_table=features_sql.MODEL_TABLE), small_folder)
+    columns, rows = run_sql(statement("FROM model ORDER BY id", model=features_sql.MODEL_TABLE), small_folder)
     entries = profiles.data_dictionary(spark, small_folder).collect()
     assert [entry.column_name for entry in entries] == columns
     for entry, values in zip(entries, zip(*rows)):
@@ -141,7 +141,8 @@ def test_estimated_distinct_guests(spark, medium_folder):
                           unnest([neighbourhood_cleansed, neighbourhood_group_cleansed, 'all']) AS area
                    FROM homes JOIN stays ON id = listing_id) GROUP BY ALL"""
     exact = sorted(select(sql, medium_folder, homes=ingestion_sql.CLEAN_LISTINGS, stays=ingestion_sql.CLEAN_REVIEWS))
-    for row, truth in zip(sorted(estimates.approx_unique_reviewers(spark, medium_folder).collect()), exact, strict=True):
+    estimated = sorted(estimates.approx_unique_reviewers(spark, medium_folder).collect())
+    for row, truth in zip(estimated, exact, strict=True):
         assert row[:3] == truth[:3]
         assert abs(row.approx_reviewers - truth[3]) <= max(0.05 * truth[3], 2)
 
@@ -150,8 +151,8 @@ def test_candidates_under_an_estimated_threshold(spark, small_folder):
     rows = estimates.approx_candidates(spark, small_folder).collect()
     assert_near_quantile(rows[0].threshold, [row.price_residual_log for row in rows], 0.9, 0.001)
     for row in rows:
-        is_deal = row.price_residual_log >= row.threshold and (row.review_scores_rating or 0) >= 4.8 and row.has_enough_reviews
-        assert row.undervalued_candidate == is_deal
+        is_good = (row.review_scores_rating or 0) >= 4.8 and row.has_enough_reviews
+        assert row.undervalued_candidate == (is_good and row.price_residual_log >= row.threshold)
 
 
 @pytest.mark.parametrize("query", [pricing.random_forest_holdout, pricing.gradient_boosting_holdout])
@@ -160,5 +161,5 @@ def test_tree_models_clearly_beat_the_training_mean(spark, medium_folder, query)
     training = [target for _, fold, target in targets if fold != 0]
     rows = by_key(query(spark, medium_folder))
     assert rows.keys() == {key for key, fold, _ in targets if fold == 0}
-    error = math.dist(*zip(*(row[1:] for row in rows.values())))
-    assert error <= 0.85 * math.dist([row.log_effective_price for row in rows.values()], [sum(training) / len(training)] * len(rows))
+    _, actual, predicted = zip(*rows.values())
+    assert math.dist(actual, predicted) <= 0.85 * math.dist(actual, [sum(training) / len(training)] * len(rows))

@@ -51,7 +51,8 @@ def test_files_of_other_tools_are_read_by_column_name(spark, tmp_path, line_end,
     with gzip.open(tmp_path / "notes.csv.gz", "wt", newline="", encoding=encoding) as file:
         rows = [("extra", "id", "score", "note"), *(("e", "3.0", "5f", text) for text in AWKWARD_TEXTS)]
         csv.writer(file, lineterminator=line_end).writerows(rows)
-    assert tuples(read_csv(spark, tmp_path / "notes.csv.gz", NOTES)) == [("e", 3, None, text) for text in sorted(AWKWARD_TEXTS)]
+    notes = read_csv(spark, tmp_path / "notes.csv.gz", NOTES)
+    assert tuples(notes) == [("e", 3, None, text) for text in sorted(AWKWARD_TEXTS)]
 
 
 def test_landing_checks_all_files_first_and_replaces_tables(workspace, tmp_path):
@@ -88,7 +89,8 @@ def test_only_one_complete_array_is_readable(spark):
         "<html>Busy</html>", f'[{whole},{{"nested":[1]',
     ]
     readable = ["[]", f" \n[{whole}]\r\n"]
-    decoded = feeds.decode_pages(pages(spark, *((page, "current", body) for page, body in enumerate(unreadable + readable))))
+    landed = [(page, "current", body) for page, body in enumerate(unreadable + readable)]
+    decoded = feeds.decode_pages(pages(spark, *landed))
     assert tuples(feeds.unreadable_pages(decoded), "page_id") == [(page,) for page in range(len(unreadable))]
     assert tuples(feeds.page_records(decoded), "page_id") == [(len(unreadable) + 1,)]
 
@@ -129,7 +131,9 @@ def test_feeds_without_records_fail_and_write_no_complaint_file(spark, workspace
 def catalog(spark):
     html = " ".join(
         [
-            *(f"https://data.stays.example/a/b/c-1/{day}/data/listings.csv.gz?x" for day in ["2025-03-31", "2025-04-30"] * 2),
+            "https://data.stays.example/a/b/c-1/2025-03-31/data/listings.csv.gz",
+            "https://data.stays.example/a/b/c-1/2025-03-31/data/listings.csv.gz",
+            "https://data.stays.example/a/b/c-1/2025-04-30/data/listings.csv.gz?x",
             "https://data.stays.example/a/b/c-1/2025-04-34/data/listings.csv.gz",
             "https://data-stays.example/a/b/c-1/2025-04-01/data/listings.csv.gz",
             "https://data.stays.example/A/b/c-1/2025-04-01/data/listings.csv.gz",
@@ -140,7 +144,8 @@ def catalog(spark):
 
 
 def test_catalog_takes_exact_links_once(catalog):
-    assert tuples(catalog) == [("a/b/c-1", "listings.csv.gz", day) for day in ("2025-03-31", "2025-04-30", "2025-04-34")]
+    days = ("2025-03-31", "2025-04-30", "2025-04-34")
+    assert tuples(catalog) == [("a/b/c-1", "listings.csv.gz", day) for day in days]
 
 
 @pytest.mark.parametrize(("by_days", "nearest"), [(False, "2025-04-30"), (True, "2025-03-31")])

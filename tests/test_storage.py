@@ -79,7 +79,8 @@ def test_a_repeated_delivery_changes_nothing(spark, store):
 @pytest.fixture
 def features(spark, workspace, store):
     homes = [("south", 40.5, -73.9), ("middle", 40.6, -73.9), ("north", 40.7, -73.9)]
-    features = IncidentFeatureStore(workspace, small_table(spark, homes, "id string, latitude double, longitude double"))
+    listings = small_table(spark, homes, "id string, latitude double, longitude double")
+    features = IncidentFeatureStore(workspace, listings)
     features.rebuild()
     return features
 

@@ -65,7 +65,8 @@ def test_incident_features(spark, replay, workspace, small_folder):
 def test_a_late_historic_page_does_not_overwrite_a_current_record(spark, workspace):
     # Made-up pages; the last one is deliberately cut off.
     body = '[{"cmplnt_num": "1", "cmplnt_fr_dt": "2025-05-01", "boro_nm": "%s"}]'
-    arrivals = [(5, "historic", body % "a"), (1, "current", body % "b"), (9, "historic", body % "c"), (2, "current", "[{")]
+    arrivals = [(5, "historic", body % "a"), (1, "current", body % "b"), (9, "historic", body % "c")]
+    arrivals.append((2, "current", "[{"))
     job = ComplaintStream(workspace)
     for number, page in enumerate(arrivals):
         job.absorb(small_table(spark, [page], "page_id bigint, feed string, body string"), f"page_{number}")
@@ -89,5 +90,5 @@ def test_price_estimates_use_the_saved_model_across_restarts(spark, workspace, t
 
     estimates = PriceEstimateStream(workspace).read()
     assert tuples(estimates, "id") == tuples(rows, "id")
-    out_of_fold = ridge_out_of_fold(with_folds(rows))
-    assert_same_rows(*(table.where("is_holdout").select("id", PREDICTION).collect() for table in (estimates, out_of_fold)))
+    expected = tuples(ridge_out_of_fold(with_folds(rows)).where("is_holdout"), "id", PREDICTION)
+    assert_same_rows(tuples(estimates.where("is_holdout"), "id", PREDICTION), expected)

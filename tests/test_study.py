@@ -67,8 +67,8 @@ def test_the_comparison_lists_the_winner_first(run):
 
 def test_reports_name_their_inputs_and_window(run, small_folder):
     report = run.workspace.document("quality_report.md").read()
-    for expected in ("scored_table", "2025-04-01 to 2026-03-31", f"{small_folder}/listings.parquet", "exports/complaints"):
-        assert expected in report
+    assert "scored_table" in report and "2025-04-01 to 2026-03-31" in report
+    assert f"{small_folder}/listings.parquet" in report and "exports/complaints" in report
     assert "| final_columns | 104 |" in run.workspace.document("integration_summary.md").read()
     assert run.workspace.export("data_dictionary").read({}).count() == 111
 
@@ -86,7 +86,8 @@ def test_reports_need_a_stored_table(workspace, job):
 
 
 def test_searching_from_the_command_line(run):
-    assert main(["search", "--output", run.workspace.root, "--max-price", "120", "--min-discount", "0", "--top-n", "7"]) == 0
+    filters = ["--max-price", "120", "--min-discount", "0", "--top-n", "7"]
+    assert main(["search", "--output", run.workspace.root, *filters]) == 0
     best = run.workspace.table("dashboard/top_recommendations").read().collect()
     assert len(best) == 7 and all(row.effective_price <= 120 for row in best)
     assert run.workspace.table("dashboard/top_clusters").exists()
@@ -94,7 +95,8 @@ def test_searching_from_the_command_line(run):
 
 def test_the_dashboard_goes_on_without_clusters(run, workspace):
     workspace.table(SCORED_TABLE).replace(run.workspace.table(SCORED_TABLE).read().drop("undervalued_cluster"))
-    assert dashboard.write_dashboard(workspace).first().listings_shown == workspace.table("dashboard/map_points").read().count()
+    overview = dashboard.write_dashboard(workspace).first()
+    assert overview.listings_shown == workspace.table("dashboard/map_points").read().count()
     assert not workspace.table("dashboard/cluster_summary").exists()
 
 
@@ -112,6 +114,7 @@ def test_clustering_without_candidates_writes_empty_outputs_with_columns(spark,
     columns = "id string, latitude double, longitude double, undervalued_candidate int"
     workspace.table(SCORED_TABLE).replace(small_table(spark, [("1", 40.7, -73.9, 0)], columns))
     assert tuples(clustering.cluster_candidates(workspace)) == [("1", 40.7, -73.9, 0, None)]
-    candidates, summary = workspace.table(pricing.CANDIDATES).read(), workspace.export(clustering.CLUSTER_SUMMARY).read({})
+    candidates = workspace.table(pricing.CANDIDATES).read()
+    summary = workspace.export(clustering.CLUSTER_SUMMARY).read({})
     assert candidates.isEmpty() and candidates.columns[-1] == "undervalued_cluster"
     assert summary.isEmpty() and len(summary.columns) == 9
