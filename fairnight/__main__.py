@@ -53,7 +53,7 @@ def _stage(run: StudyRun, options: argparse.Namespace) -> None:
 
 def _land(run: StudyRun, options: argparse.Namespace) -> None:
     paths = {name: getattr(options, name) for name in RAW_TABLES if getattr(options, name)}
-    ingestion.land_csv_files(paths, run.workspace)
+    ingestion.land_csv_files(paths, run.workspace, options.incident_date_format)
 
 
 def _validate(run: StudyRun, options: argparse.Namespace) -> None:
@@ -103,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", _land, "store raw CSV files as typed tables")
     for name in RAW_TABLES:
         land.add_argument(f"--{name.replace('_', '-')}", required=name not in OPTIONAL_TABLES, metavar="PATH")
+    land.add_argument("--incident-date-format", metavar="PATTERN", help="like MM/dd/yyyy, if the dates are not ISO")
     command("validate", _validate, "show which raw rows cleaning drops, and why")
     run = command("run", _run, "run the stages that are not finished yet")
     run.add_argument("--no-feeds", action="store_true", help="take complaints from the incidents table, if any")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def session_builder(app_name: str = "fairnight") -> SparkSession.Builder:
@@ -25,6 +26,7 @@ def session_builder(app_name: str = "fairnight") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.stateStore.providerClass", _DISK_BACKED_STATE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

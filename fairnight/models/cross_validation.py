@@ -19,7 +19,7 @@ RIDGE = "Ridge"
 RANDOM_FOREST = "RandomForest"
 GRADIENT_BOOSTING = "GradientBoosting"
 MODEL_NAMES = (RIDGE, RANDOM_FOREST, GRADIENT_BOOSTING)
-_ENSEMBLES = {RANDOM_FOREST: trees.random_forest, GRADIENT_BOOSTING: trees.gradient_boosting}
+ENSEMBLES = {RANDOM_FOREST: trees.random_forest, GRADIENT_BOOSTING: trees.gradient_boosting}
 
 
 def holdout_ridge(rows: DataFrame, training: Training = Training()) -> ridge.RidgeModel:
@@ -82,6 +82,6 @@ class CrossValidation:
             if model == RIDGE:
                 predicted = ridge.fit_ridge(others, {fold: preprocessor}, self._training.ridge_alpha)[fold].predict(own)
             else:
-                predicted = trees.fit_and_predict(_ENSEMBLES[model](self._training), preprocessor, others, own)
+                predicted = trees.fit_and_predict(ENSEMBLES[model](self._training), preprocessor, others, own)
             self._predictions[model, fold] = checkpoint(predicted.select("id", TARGET, PREDICTION))
         return self._predictions[model, fold]

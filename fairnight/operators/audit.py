@@ -39,15 +39,15 @@ def cleaning_outcomes(inputs: Inputs, study: Study = Study()) -> DataFrame:
     def date_defect(time: str) -> Column:
         return F.when(F.isnull(time), "no_date").when(~cleaning.in_window(time, study.window), "outside_window")
 
-    def judged(rows: DataFrame, defect: Column) -> DataFrame:
+    def with_outcome(rows: DataFrame, defect: Column) -> DataFrame:
         return rows.select(F.coalesce(defect, F.lit("kept")).alias("outcome"), F.expr("1L AS row_count"))
 
     no_station = F.expr("if(subway_latitude IS NULL OR subway_longitude IS NULL, 'no_coordinates', NULL)")
     outcomes = {
         "listings": _listing_outcomes(inputs["listings"]),
-        "listing_calendar": judged(cleaning.parse_calendar(inputs["listing_calendar"]), date_defect("time")),
-        "listing_reviews": judged(cleaning.parse_reviews(inputs["listing_reviews"]), date_defect("time")),
-        "stations": judged(cleaning.parse_stations(inputs["stations"]), no_station),
+        "listing_calendar": with_outcome(cleaning.parse_calendar(inputs["listing_calendar"]), date_defect("time")),
+        "listing_reviews": with_outcome(cleaning.parse_reviews(inputs["listing_reviews"]), date_defect("time")),
+        "stations": with_outcome(cleaning.parse_stations(inputs["stations"]), no_station),
     }
     if "incidents" in inputs:
         defect = (
@@ -55,7 +55,7 @@ def cleaning_outcomes(inputs: Inputs, study: Study = Study()) -> DataFrame:
             .when(F.expr("crime_latitude IS NULL OR crime_longitude IS NULL"), "no_coordinates")
             .when(~cleaning.in_city("crime_latitude", "crime_longitude", study.city), "outside_box")
         )
-        outcomes["incidents"] = judged(cleaning.conform_incidents(inputs["incidents"]), defect)
+        outcomes["incidents"] = with_outcome(cleaning.conform_incidents(inputs["incidents"]), defect)
     return union_all(
         rows.groupBy(F.lit(table).alias("table_name"), "outcome").agg(F.expr("sum(row_count) AS row_count"))
         for table, rows in outcomes.items()

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from fairnight.errors import MissingInputError
 from fairnight.execution import checkpoint, concurrently
+from fairnight.operators.cleaning import INCIDENT_DATE_ALIASES
 from fairnight.settings import StudyWindow
 from fairnight.sources import feeds
+from fairnight.sources.columns import first_alias, with_iso_dates
 from fairnight.sources.csv_files import read_csv
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import INCIDENTS, OPTIONAL_TABLES, RAW_TABLES
@@ -21,10 +23,13 @@ COMPLAINT_FILE = "complaints"
 UNREADABLE_PAGES = "unreadable_pages"
 
 
-def land_csv_files(paths: Mapping[str, str], workspace: Workspace) -> dict[str, DataFrame]:
+def land_csv_files(
+    paths: Mapping[str, str], workspace: Workspace, incident_date_format: str | None = None
+) -> dict[str, DataFrame]:
     """Store each raw CSV input, given by table name, as a typed table that replaces any earlier one.
 
-    All files are opened first, so a missing or empty one stops the job before any table changes.
+    All files are opened first, so a missing or empty one stops the job before any table changes. Police exports
+    often have local dates, which later jobs cannot read unless their ``incident_date_format`` is given here.
     """
     unknown = paths.keys() - RAW_TABLES.keys()
     if unknown:
@@ -33,7 +38,13 @@ def land_csv_files(paths: Mapping[str, str], workspace: Workspace) -> dict[str,
     if absent:
         raise MissingInputError(f"No file was given for {', '.join(sorted(absent))}")
     spark = workspace.spark
-    opened = concurrently(spark, (partial(read_csv, spark, path, RAW_TABLES[name]) for name, path in paths.items()))
+
+    def open_file(name: str) -> DataFrame:
+        rows = read_csv(spark, paths[name], RAW_TABLES[name])
+        dates = first_alias(rows, INCIDENT_DATE_ALIASES) if name == "incidents" and incident_date_format else None
+        return with_iso_dates(rows, dates, incident_date_format) if dates else rows
+
+    opened = concurrently(spark, (partial(open_file, name) for name in paths))
     writes = (partial(workspace.table(name).replace, rows) for name, rows in zip(paths, opened))
     return dict(zip(paths, concurrently(spark, writes)))
 

@@ -7,6 +7,7 @@ from fairnight.operators import activity, cleaning, peers, surroundings
 from fairnight.operators.model_table import model_table
 from fairnight.operators.spatial.dbscan import dbscan
 from fairnight.sources.inputs import Inputs
+from fairnight.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
 
 
 def calendar_aggregate(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +58,12 @@ def build_model_table(spark: SparkSession, folder: str) -> DataFrame:
     return model_table(Inputs(spark, folder))
 
 
+def model_table_without_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 95-column model table of a market that has no complaint data; its value labels ignore crime."""
+    given = Inputs(spark, folder)
+    return model_table(Inputs(spark, **{name: given[name] for name in RAW_TABLES.keys() - OPTIONAL_TABLES}))
+
+
 def peer_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The price, rating, transit and incident quantiles of each listing's neighbourhood and room type."""
     return model_table(Inputs(spark, folder), columns=["id", *peers.PEER_COLUMNS])

@@ -2,6 +2,7 @@
 
 from fairnight.operators.activity import REVIEW_COUNTS
 from fairnight.operators.model_table import CATEGORIES, TRACKED_GAPS
+from fairnight.operators.surroundings import INCIDENT_COLUMNS
 from fairnight.queries import ingestion_sql
 from fairnight.queries.ingestion_sql import CLEAN_INCIDENTS, CLEAN_LISTINGS, CLEAN_STATIONS
 from fairnight.queries.sql import haversine, median, quantile, statement
@@ -124,7 +125,7 @@ MODEL_TABLE = statement(
     """SELECT * EXCLUDE (is_gem, is_trap), is_gem::INT AS hidden_gem_label,
               (is_trap AND NOT is_gem)::INT AS overpriced_trap_label,
               CASE WHEN is_gem THEN 1 WHEN is_trap THEN 2 ELSE 0 END AS consumer_value_class
-       FROM judged""",
+       FROM compared""",
     calendar_aggregate=CALENDAR_AGGREGATE,
     review_aggregate=REVIEW_AGGREGATE,
     transit_features=TRANSIT_FEATURES,
@@ -153,7 +154,7 @@ MODEL_TABLE = statement(
                {median("distance_to_nearest_subway_km")} AS group_subway_distance_median,
                {median("crime_intensity_log_1000m")} AS group_crime_intensity_median
         FROM joined GROUP BY neighbourhood_cleansed, room_type""",
-    judged="""
+    compared="""
         SELECT *, coalesce(number_of_reviews, 0) >= 5 OR reviews_in_window >= 2 AS has_enough_reviews,
             (has_enough_reviews AND effective_price <= group_price_q25 AND review_scores_rating >= group_rating_q75
              AND review_scores_value >= group_value_median AND review_scores_location >= group_location_median
@@ -166,6 +167,24 @@ MODEL_TABLE = statement(
         FROM joined JOIN peer_groups USING (neighbourhood_cleansed, room_type)""",
 )
 
+MODEL_TABLE_WITHOUT_INCIDENTS = statement(
+    f"""SELECT * EXCLUDE ({", ".join(INCIDENT_COLUMNS)}, group_crime_intensity_median, is_gem, is_trap, class),
+               (class = 1)::INT AS hidden_gem_label, (class = 2)::INT AS overpriced_trap_label,
+               class AS consumer_value_class
+        FROM classed""",
+    model_table=MODEL_TABLE,
+    classed="""
+        SELECT *, CASE
+            WHEN has_enough_reviews AND effective_price <= group_price_q25 AND review_scores_rating >= group_rating_q75
+                AND review_scores_value >= group_value_median AND review_scores_location >= group_location_median
+                AND distance_to_nearest_subway_km <= group_subway_distance_median THEN 1
+            WHEN has_enough_reviews AND effective_price >= group_price_q75
+                AND (review_scores_rating < group_rating_median OR review_scores_value < group_value_median
+                     OR distance_to_nearest_subway_km > group_subway_distance_median) THEN 2
+            ELSE 0 END AS class
+        FROM compared""",
+)
+
 PEER_QUANTILES = statement("SELECT id, comparison_group, COLUMNS('^group_') FROM model_table", model_table=MODEL_TABLE)
 
 VALUE_LABELS = statement(

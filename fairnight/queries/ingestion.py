@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairnight.execution import checkpoint
 from fairnight.operators import audit, cleaning
 from fairnight.plans import ingestion
-from fairnight.sources import schemas, snapshots
+from fairnight.sources import feeds, schemas, snapshots
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.workspace import Workspace
 
@@ -32,6 +32,11 @@ def parse_incident_pages(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion.read_feed_pages(Inputs(spark, folder)["incident_pages"], Workspace.fresh(spark))
 
 
+def unreadable_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed pages that should be fetched again, and what is wrong with each."""
+    return feeds.unreadable_pages(feeds.decode_pages(Inputs(spark, folder)["incident_pages"]))
+
+
 def ingest_incident_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The complaint file made from both feeds, with the last record of each complaint."""
     return ingestion.ingest_feeds(Inputs(spark, folder)["incident_pages"], Workspace.fresh(spark))

@@ -34,6 +34,10 @@ FEED_RECORDS = statement(
         FROM page_elements""",
 )
 
+UNREADABLE_PAGES = """
+    SELECT page_id, feed, if(body IS NULL, 'no body', 'not one complete JSON array') AS problem
+    FROM incident_pages WHERE (CASE WHEN json_valid(body) THEN json_type(body) END) IS DISTINCT FROM 'ARRAY'"""
+
 MERGED_FEEDS = statement(
     f"""SELECT {", ".join(f"nullif(r.{name}, '') AS {name}" for name in INCIDENTS)}
         FROM feed_records r

@@ -14,7 +14,7 @@ from fairnight.plans import clustering, pricing
 from fairnight.plans.study import run_study
 from fairnight.queries import tables
 from fairnight.sources.inputs import Inputs
-from fairnight.sources.workspace import Workspace
+from fairnight.sources.workspace import SCORED_TABLE, Workspace
 
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,6 +113,12 @@ def cluster_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return clustered.select("id", "latitude", "longitude", "undervalued_candidate", clusters.CLUSTER)
 
 
+def undervalued_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The deals with all that is known about them: model table columns, price gaps and cluster."""
+    workspace = tables.workspace_with_scored_table(spark, folder, clustered=True)
+    return workspace.table(SCORED_TABLE).read().where("undervalued_candidate = 1")
+
+
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, typical prices, surroundings and main neighbourhoods of each cluster of deals."""
     columns = [clusters.CLUSTER, "neighbourhood_cleansed", *clusters.CLUSTER_MEDIANS.values()]

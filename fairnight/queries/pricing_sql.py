@@ -141,6 +141,8 @@ CANDIDATE_CLUSTERS = statement(
     clustered=CLUSTERED_TABLE,
 )
 
+DEALS = statement("FROM clustered WHERE undervalued_candidate = 1", clustered=CLUSTERED_TABLE)
+
 CLUSTER_SUMMARY = statement(
     f"""SELECT undervalued_cluster AS cluster_id, count(*) AS number_of_listings,
                {median("effective_price")} AS median_effective_price,

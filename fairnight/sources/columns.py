@@ -65,6 +65,12 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def with_iso_dates(rows: DataFrame, name: str, pattern: str) -> DataFrame:
+    """Respell the values of a text column that fit a date ``pattern``, like ``MM/dd/yyyy``, in ISO form."""
+    day = F.try_to_date(F.col(quoted(name)), pattern)
+    return rows.withColumn(name, F.coalesce(day.cast("string"), F.col(quoted(name))))
+
+
 def without_missing_marks(rows: DataFrame, names: Collection[str] | None = None) -> DataFrame:
     """Turn missing marks in text, and NaN and infinity in numbers, into null, in the named columns or in all."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairnight.execution import checkpoint
+from fairnight.execution import checkpoint, union_all
 from fairnight.operators import cleaning, surroundings
-from fairnight.operators.joins import lookup_join
 from fairnight.settings import Study, StudyWindow
 from fairnight.sources import feeds
 from fairnight.sources.schemas import INCIDENTS
@@ -30,23 +29,22 @@ class ComplaintStream:
         self._unreadable = workspace.table("live_unreadable_pages")
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start, or resume, absorbing a stream of feed pages."""
-        return start_batches(pages, self._workspace, self.NAME, self.absorb, interval)
-
-    def absorb(self, pages: DataFrame, tag: str) -> None:
-        """Store the records of a batch of pages, except where a record of higher precedence is stored already."""
-        decoded = checkpoint(feeds.decode_pages(pages))
-        unreadable = self._unreadable.merge(feeds.unreadable_pages(decoded), tag).count()
+        """Start, or resume, absorbing a stream of feed pages.
+
+        The state store holds each complaint's record of highest precedence, so a batch costs only its own size.
+        """
+        decoded = feeds.decode_pages(pages)
+        winners = feeds.latest_records(feeds.page_records(decoded, self._window))
+        updates = union_all([winners, feeds.unreadable_pages(decoded)])
+        return start_batches(updates, self._workspace, self.NAME, self.absorb, interval)
+
+    def absorb(self, updates: DataFrame, tag: str) -> None:
+        """Store the current records of the complaints that a batch mentions, and its unreadable pages."""
+        updates = checkpoint(updates)
+        unreadable = self._unreadable.merge(feeds.unreadable_pages(updates), tag).count()
         if unreadable:
             log.warning("%d feed pages of %s could not be read; see %s", unreadable, tag, self._unreadable.path)
-
-        arrived = feeds.latest_records(feeds.page_records(decoded, self._window))
-        if self._complaints.exists():
-            arrived = checkpoint(arrived)
-            rivals = lookup_join(self._complaints.read(), arrived.select("record_key"), ["record_key"], "left_semi")
-            rivals = rivals.selectExpr("record_key", "precedence AS stored")
-            arrived = arrived.join(rivals, "record_key", "left").where("stored IS NULL OR precedence > stored")
-        self._complaints.merge(arrived.drop("stored"), tag)
+        self._complaints.merge(updates.where("problem IS NULL").select("record_key", *INCIDENTS), tag)
 
     def read(self) -> DataFrame:
         """The current complaints."""

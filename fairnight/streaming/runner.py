@@ -34,5 +34,5 @@ def start_batches(
     After a stop, Spark replays the last batch under the same tag, and stored tables ignore a tag that they have
     already merged. There is no watermark: a row counts however late it comes.
     """
-    writer = resumable_writer(stream, workspace, name, interval)
+    writer = resumable_writer(stream, workspace, name, interval).outputMode("update")
     return writer.foreachBatch(lambda batch, number: absorb(batch, f"batch_{number}")).start()

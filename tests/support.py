@@ -79,6 +79,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(result.collect(), rows)
 
 
+def assert_near_quantile(estimate: float | None, values: Iterable, share: float, rank_error: float) -> None:
+    """The estimate lies within ``rank_error`` of the quantile's rank among the non-null values."""
+    ordered = sorted(value for value in values if value is not None)
+    if not ordered:
+        assert estimate is None
+        return
+    lowest = max(math.floor((share - rank_error) * len(ordered)), 1)
+    highest = min(math.ceil((share + rank_error) * len(ordered)) + 1, len(ordered))
+    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
 def haversine_km(first: Sequence[Sequence[float]], second: Sequence[Sequence[float]]) -> np.ndarray:
     """The matrix of great-circle distances between two lists of (latitude, longitude)."""
     lat_a, lon_a = np.radians(np.reshape(first, (-1, 2))).T[:, :, None]

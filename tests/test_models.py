@@ -5,6 +5,8 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from fairnight.errors import InputError, MissingColumnError
 from fairnight.execution import checkpoint, small_table
@@ -124,6 +126,25 @@ def test_the_forest_beats_the_mean_and_ignores_row_order(listings):
     assert_same_rows(shuffled.holdout(cross_validation.RANDOM_FOREST).collect(), predicted.collect())
 
 
+def test_all_models_beat_the_mean_on_odd_rows_and_the_best_comes_first(listings):
+    validation = cross_validation.CrossValidation(listings)
+    comparison = validation.compare().collect()
+    assert sorted(row.model for row in comparison) == sorted(cross_validation.MODEL_NAMES)
+    assert [row.is_best for row in sorted(comparison, key=lambda row: row.rmse)] == [True, False, False]
+    assert all(row.r2 > 0.3 and row.training_rows + row.holdout_rows == 300 for row in comparison)
+    expected = cross_validation.ridge_out_of_fold(listings).select("id", TARGET, PREDICTION)
+    assert_same_rows(validation.out_of_fold(cross_validation.RIDGE).collect(), expected.collect())
+
+
+def test_a_listing_never_trains_the_trees_that_predict_it(listings, monkeypatch):
+    monkeypatch.setitem(cross_validation.ENSEMBLES, "Tree", lambda _: [DecisionTreeRegressor(maxDepth=12, seed=1)])
+    altered = listings.withColumn(TARGET, F.expr(f"if(id = '7', 100, {TARGET})"))
+    before, after = (by_key(cross_validation.CrossValidation(rows).out_of_fold("Tree")) for rows in (listings, altered))
+    unchanged = {key for key in before if before[key][PREDICTION] == pytest.approx(after[key][PREDICTION])}
+    assert len(before) == 300
+    assert "7" in unchanged and len(unchanged) < 300
+
+
 @pytest.mark.parametrize(("full", "expected"), [(False, (80, 18, "sqrt")), (True, (300, 30, "all"))])
 def test_forest_modes(spark, full, expected):
     parts = trees.random_forest(Training(full_forest=full))

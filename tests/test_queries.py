@@ -1,6 +1,7 @@
 """The ready-made queries, end to end, against their DuckDB statements or their stated error."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,11 +20,12 @@ from fairnight.queries import (
     profiles_sql,
 )
 from fairnight.queries.sql import statement
-from tests.support import assert_matches_sql, by_key, run_sql
+from tests.support import assert_matches_sql, assert_near_quantile, by_key, run_sql
 
 STATEMENTS = {
     ingestion.listings_csv_round_trip: ingestion_sql.LISTINGS_WITHOUT_MISSING_MARKS,
     ingestion.parse_incident_pages: ingestion_sql.FEED_RECORDS,
+    ingestion.unreadable_feed_pages: ingestion_sql.UNREADABLE_PAGES,
     ingestion.ingest_incident_feeds: ingestion_sql.MERGED_FEEDS,
     ingestion.snapshot_catalog: ingestion_sql.SNAPSHOT_CATALOG,
     ingestion.resolve_snapshots: ingestion_sql.RESOLVED_SNAPSHOTS,
@@ -42,6 +44,7 @@ STATEMENTS = {
     features.station_catchments: features_sql.STATION_CATCHMENTS,
     features.listing_density_clusters: features_sql.LISTING_DENSITY_CLUSTERS,
     features.build_model_table: features_sql.MODEL_TABLE,
+    features.model_table_without_incidents: features_sql.MODEL_TABLE_WITHOUT_INCIDENTS,
     features.peer_quantiles: features_sql.PEER_QUANTILES,
     features.value_labels: features_sql.VALUE_LABELS,
     features.cheapest_peer_quartile: features_sql.CHEAPEST_PEER_QUARTILE,
@@ -59,6 +62,7 @@ STATEMENTS = {
     profiles.neighbourhood_summary: profiles_sql.NEIGHBOURHOOD_SUMMARY,
     profiles.top_neighbourhoods: profiles_sql.TOP_NEIGHBOURHOODS,
     pricing.cluster_candidates: pricing_sql.CANDIDATE_CLUSTERS,
+    pricing.undervalued_candidates: pricing_sql.DEALS,
     pricing.select_predictors: pricing_sql.TRAINING_TABLE,
     pricing.assign_folds: pricing_sql.FOLDS,
     pricing.fit_preprocessing: pricing_sql.PREPROCESSING,
@@ -86,25 +90,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_folder):
+    """The selected queries, run a few at a time: on so few rows each of them leaves most cores idle."""
+    items = (item for item in request.session.items if "results" in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        queries = (item.callspec.params["query"] for item in items)
+        yield {query: pool.submit(query, spark, small_folder) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, small_folder, query):
-    assert_matches_sql(query(spark, small_folder), STATEMENTS[query], small_folder)
+def test_query_equals_its_statement(results, small_folder, query):
+    assert_matches_sql(results[query].result(), STATEMENTS[query], small_folder)
 
 
 def select(sql, folder, **sources):
     return run_sql(statement(sql, **sources), folder)[1]
 
 
-def assert_near_quantile(estimate, values, share, rank_error):
-    ordered = sorted(value for value in values if value is not None)
-    if not ordered:
-        assert estimate is None
-        return
-    lowest = max(math.floor((share - rank_error) * len(ordered)), 1)
-    highest = min(math.ceil((share + rank_error) * len(ordered)) + 1, len(ordered))
-    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
-
-
 def test_data_dictionary(spark, small_folder):
     columns, rows = run_sql(statement("FROM model ORDER BY id", model=features_sql.MODEL_TABLE), small_folder)
     entries = profiles.data_dictionary(spark, small_folder).collect()

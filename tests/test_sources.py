@@ -72,6 +72,13 @@ def test_landing_checks_all_files_first_and_replaces_tables(workspace, tmp_path)
         assert tuples(ingestion.study_inputs(workspace)["stations"]) == [(station, None)]
 
 
+def test_local_complaint_dates_are_respelled_on_landing(workspace, tmp_path):
+    (tmp_path / "any.csv").write_text("CMPLNT_FR_DT\n04/30/2025\n2025-05-01\n31/31/2025\n4/3/2025\n04/30/2025 noon\n")
+    landed = ingestion.land_csv_files(dict.fromkeys(schemas.RAW_TABLES, tmp_path / "any.csv"), workspace, "M/d/yyyy")
+    respelled = ["04/30/2025 noon", "2025-04-03", "2025-04-30", "2025-05-01", "31/31/2025"]
+    assert [day for day, in tuples(landed["incidents"])] == respelled
+
+
 def record(number, day="2025-05-01", **fields):
     return {"cmplnt_num": number, "cmplnt_fr_dt": day, **fields}
 

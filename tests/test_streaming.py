@@ -62,14 +62,15 @@ def test_incident_features(spark, replay, workspace, small_folder):
     assert_matches_sql(result, features_sql.INCIDENT_FEATURES, small_folder)
 
 
-def test_a_late_historic_page_does_not_overwrite_a_current_record(spark, workspace):
+def test_a_late_historic_page_does_not_overwrite_a_current_record(spark, workspace, tmp_path):
     # Made-up pages; the last one is deliberately cut off.
     body = '[{"cmplnt_num": "1", "cmplnt_fr_dt": "2025-05-01", "boro_nm": "%s"}]'
-    arrivals = [(5, "historic", body % "a"), (1, "current", body % "b"), (9, "historic", body % "c")]
-    arrivals.append((2, "current", "[{"))
-    job = ComplaintStream(workspace)
-    for number, page in enumerate(arrivals):
-        job.absorb(small_table(spark, [page], "page_id bigint, feed string, body string"), f"page_{number}")
+    early = [(5, "historic", body % "a"), (1, "current", body % "b")]
+    late = [(9, "historic", body % "c"), (2, "current", "[{")]
+    job, folder = ComplaintStream(workspace), str(tmp_path / "arrivals")
+    for pages in (early, late):
+        small_table(spark, pages, "page_id bigint, feed string, body string").write.mode("append").parquet(folder)
+        job.start(read_arrivals(spark, folder, schemas.INCIDENT_PAGES)).awaitTermination()
     assert tuples(job.read(), "cmplnt_num", "boro_nm") == [("1", "b")]
     assert tuples(job.unreadable_pages(), "page_id") == [(2,)]
 
