@@ -47,7 +47,7 @@ def with_recommendation_scores(scored: DataFrame, weights: Mapping[str, float] =
         "*",
         "if(predicted_price > 0 AND effective_price IS NOT NULL, "
         "greatest(100 * (predicted_price - effective_price) / predicted_price, 0D), NULL) AS discount_pct",
-        "log1p(coalesce(number_of_reviews, 0) + 2 * coalesce(reviews_in_window, 0)) AS review_evidence_score_raw",
+        "log1p(coalesce(number_of_reviews, 0) + 2D * coalesce(reviews_in_window, 0)) AS review_evidence_score_raw",
         "double(review_scores_rating) AS rating_score_raw",
         "distance_to_nearest_subway_km AS transit_score_raw",
     )

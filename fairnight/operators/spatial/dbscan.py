@@ -7,11 +7,12 @@ of sparse cells, and to find out which cells are linked by at least one pair of
 
 import itertools
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, spread, union_all
+from fairnight.execution import checkpoint, concurrently, spread, union_all
 from fairnight.operators.components import connected_components
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.ranking import rank_rows, top_rows_per_group
@@ -49,25 +50,29 @@ def dbscan(points: DataFrame, density: Density = Density()) -> DataFrame:
     points = checkpoint(points.select("id", "latitude", "longitude").dropna())
     count = points.count()
 
-    def with_neighbours(sparse: DataFrame, others: DataFrame) -> DataFrame:
-        """Pair points of sparse cells (``id``) with the ``others`` in reach. No point has many such partners."""
-        probes = reachable_cells(in_space(sparse, "own"), "own", reach, "area")
-        others = in_space(others, "other").selectExpr("*", f"{cell_of('other', reach_side(reach))} AS area")
-        in_reach = f"{squared_distance('own', 'other')} <= {reach ** 2}D"
-        return lookup_join(others, probes, ["area"], where=in_reach, lookup_rows=count * _REACHABLE_CELLS)
-
-    neighbours = with_neighbours(_in_sparse_cells(points, side, density.min_points), points.drop("id"))
+    neighbours = _with_neighbours(_in_sparse_cells(points, side, density.min_points), points.drop("id"), reach, count)
     lonely = neighbours.groupBy("id").count().where(f"count < {density.min_points}").selectExpr("id", "true AS lonely")
     points = checkpoint(lookup_join(points, lonely, ["id"], "left", lookup_rows=count))
     cores, fringe = points.where("lonely IS NULL").drop("lonely"), points.where("lonely").drop("lonely")
 
-    cores = lookup_join(_with_cell(cores, side), _number_cells(cores, side, reach), ["cell"], lookup_rows=count)
-    offers = with_neighbours(fringe, cores.select("latitude", "longitude", "cluster_id")).select("id", "cluster_id")
-    fringe = union_all([offers, fringe.select("id")]).groupBy("id").agg(F.expr("min(cluster_id) AS nearby"))
-    return cores.selectExpr("id", "cluster_id", "'core' AS role").unionByName(
-        fringe.selectExpr(
-            "id", f"coalesce(nearby, {NOISE}) AS cluster_id", "if(nearby IS NULL, 'noise', 'border') AS role"
-        )
+    cores = _with_cluster_ids(cores, side, reach)
+    return cores.selectExpr("id", "cluster_id", "'core' AS role").unionByName(_attach(fringe, cores, reach, count))
+
+
+def _with_neighbours(sparse: DataFrame, others: DataFrame, reach: float, max_sparse: int) -> DataFrame:
+    """Pair points of sparse cells with the ``others`` in reach. No point has many such partners."""
+    probes = reachable_cells(in_space(sparse, "own"), "own", reach, "area")
+    others = in_space(others, "other").selectExpr("*", f"{cell_of('other', reach_side(reach))} AS area")
+    in_reach = f"{squared_distance('own', 'other')} <= {reach ** 2}D"
+    return lookup_join(others, probes, ["area"], where=in_reach, lookup_rows=max_sparse * _REACHABLE_CELLS)
+
+
+def _attach(fringe: DataFrame, cores: DataFrame, reach: float, max_fringe: int) -> DataFrame:
+    """Label the points that are no cores as border points of a cluster or as noise."""
+    offers = _with_neighbours(fringe, cores.drop("id"), reach, max_fringe).select("id", "cluster_id")
+    best = union_all([offers, fringe.select("id")]).groupBy("id").agg(F.expr("min(cluster_id) AS nearby"))
+    return best.selectExpr(
+        "id", f"coalesce(nearby, {NOISE}) AS cluster_id", "if(nearby IS NULL, 'noise', 'border') AS role"
     )
 
 
@@ -83,18 +88,19 @@ def _in_sparse_cells(points: DataFrame, side: float, min_points: int) -> DataFra
     return counted.where(f"found < {min_points}").select(*points.columns)
 
 
-def _number_cells(cores: DataFrame, side: float, reach: float) -> DataFrame:
-    """The ``cluster_id`` of each ``cell`` with cores. As a node of the graph, a cell goes by its smallest id."""
+def _with_cluster_ids(cores: DataFrame, side: float, reach: float) -> DataFrame:
+    """Give the cores their ``cluster_id``. As a node of the graph, a cell goes by its smallest id."""
     grid = PointGrid(cores, side, {"id": "min"})
-    count = grid.census(0).cells
-    boxes = checkpoint(grid.cells(0, "a"))
+    boxes, census = concurrently(cores.sparkSession, [lambda: checkpoint(grid.cells(0, "a")), lambda: grid.census(0)])
     components = connected_components(_linked_cells(grid, boxes, reach), max_edges=_max_links(grid))
-    cells = boxes.selectExpr("a_cell AS cell", "a_id AS node")
-    cells = lookup_join(cells, components, ["node"], "left", lookup_rows=count)
-    cells = cells.withColumn("component", F.coalesce("component", "node"))
-    clusters = rank_rows(cells.groupBy("component").agg(F.expr("min(node) AS first_id")), ["first_id"], max_rows=count)
-    numbers = clusters.selectExpr("component", "rank - 1 AS cluster_id")
-    return checkpoint(lookup_join(cells, numbers, ["component"], lookup_rows=count).select("cell", "cluster_id"))
+    join = partial(lookup_join, lookup_rows=census.cells)
+
+    cells = join(boxes.selectExpr("a_cell AS cell", "a_id AS node"), components, ["node"], "left")
+    cells = checkpoint(cells.withColumn("component", F.coalesce("component", "node")))
+    clusters = cells.groupBy("component").agg(F.expr("min(node) AS first_id"))
+    numbers = rank_rows(clusters, ["first_id"], max_rows=census.cells).selectExpr("component", "rank - 1 AS cluster_id")
+    numbered = checkpoint(join(cells, numbers, ["component"]).select("cell", "cluster_id"))
+    return join(_with_cell(cores, side), numbered, ["cell"]).drop("cell")
 
 
 def _max_links(grid: PointGrid) -> int:

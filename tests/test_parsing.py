@@ -1,5 +1,8 @@
 """Parsers for raw text. The malformed values are made up for the tests."""
 
+import random
+import re
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -61,6 +64,33 @@ def test_parser(spark, ansi_mode, parser):
     assert parsed(spark, parser, CASES[parser]) == CASES[parser]
 
 
+def test_mutated_dates_are_read_only_if_they_are_still_iso(spark):
+    rng = random.Random(1)
+    texts = {
+        "".join(rng.choice("0139- T+.") if rng.random() < 0.15 else character for character in "2025-10-11")
+        for _ in range(8000)
+    }
+
+    def expected(text):
+        with suppress(ValueError):
+            return datetime.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+
+    texts = {text for text in texts if not text.startswith("0000")}
+    assert parsed(spark, parsing.parse_time, texts) == {text: expected(text) for text in texts}
+
+
+def test_random_text_is_a_number_exactly_if_python_reads_one(spark):
+    rng = random.Random(2)
+    texts = {"".join(rng.choices("0123.-+eEfd \xa0", k=rng.randint(0, 4))) for _ in range(8000)}
+
+    def expected(text):
+        with suppress(ValueError):
+            return float(text)
+
+    assert parsed(spark, parsing.parse_number, texts) == {text: expected(text) for text in texts}
+    assert parsed(spark, parsing.strip, texts) == {text: text.strip() for text in texts}
+
+
 def test_points_give_both_coordinates_or_neither(spark):
     expected = {
         "POINT (-73.9 40.7)": [40.7, -73.9],
