@@ -13,6 +13,7 @@ BROADCAST_ROWS = 500_000
 SHARD_ROWS = 200_000
 # Only the heaviest keys are split. Any other key holds less than one part in this many of the rows.
 SPLIT_KEYS = 20_000
+_PROBES_PER_SHARD = 100
 
 
 def lookup_join(
@@ -41,8 +42,7 @@ def lookup_join(
     if small:
         return _join(rows, F.broadcast(lookup), on, how, where)
 
-    hot_keys = rows.groupBy(*on).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards")).where("_shards > 1")
-    hot_keys = F.broadcast(checkpoint(hot_keys.orderBy(F.desc("_shards")).limit(SPLIT_KEYS)))
+    hot_keys = F.broadcast(checkpoint(_hot_keys(rows, on)))
     shards = F.coalesce("_shards", F.lit(1))
     salted = rows.withColumn("_shard", F.xxhash64(F.spark_partition_id(), "*"))
     dealt = _join(salted, hot_keys, on, "left").withColumn("_shard", F.pmod("_shard", shards))
@@ -52,6 +52,14 @@ def lookup_join(
     return _join(dealt.drop("_shards"), repeated, [*on, "_shard"], how, where).drop("_shard")
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The heaviest keys and their number of ``_shards``. An estimate will do: it affects balance, not results."""
+    share = min(_PROBES_PER_SHARD / SHARD_ROWS, 1.0)
+    shards = F.ceil(F.count("*") / (share * SHARD_ROWS)).alias("_shards")
+    sized = rows.select(*on).sample(fraction=share, seed=0).groupBy(*on).agg(shards)
+    return sized.where("_shards > 1").orderBy(F.desc("_shards")).limit(SPLIT_KEYS)
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: str = "true") -> DataFrame:
     renamed = {key: f"_right_{key}" for key in on}
     # Plain equality is faster, and enough where the right side has no null keys.

@@ -20,11 +20,13 @@ from fairnight.operators.spatial.geometry import box, chord_km, in_space, square
 from fairnight.operators.spatial.grid import (
     MARGIN_KM,
     SMALLEST_PACKED_SIDE_KM,
+    SURROUNDING_CELLS,
     PointGrid,
     cell_of,
     key_offset,
     reach_side,
     reachable_cells,
+    with_cell,
 )
 from fairnight.settings import Density
 
@@ -33,7 +35,6 @@ NOISE = -1
 LEAF_POSITIONS = 256
 # Neighbours lie up to two cells apart on each axis. Taking half of the steps meets each pair of cells once.
 _FORWARD_STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-_REACHABLE_CELLS = 27
 
 
 def dbscan(points: DataFrame, density: Density = Density()) -> DataFrame:
@@ -64,7 +65,7 @@ def _with_neighbours(sparse: DataFrame, others: DataFrame, reach: float, max_spa
     probes = reachable_cells(in_space(sparse, "own"), "own", reach, "area")
     others = in_space(others, "other").selectExpr("*", f"{cell_of('other', reach_side(reach))} AS area")
     in_reach = f"{squared_distance('own', 'other')} <= {reach ** 2}D"
-    return lookup_join(others, probes, ["area"], where=in_reach, lookup_rows=max_sparse * _REACHABLE_CELLS)
+    return lookup_join(others, probes, ["area"], where=in_reach, lookup_rows=max_sparse * SURROUNDING_CELLS)
 
 
 def _attach(fringe: DataFrame, cores: DataFrame, reach: float, max_fringe: int) -> DataFrame:
@@ -76,14 +77,9 @@ def _attach(fringe: DataFrame, cores: DataFrame, reach: float, max_fringe: int)
     )
 
 
-def _with_cell(points: DataFrame, side: float) -> DataFrame:
-    located = in_space(points.selectExpr("struct(*) AS original", "latitude", "longitude"), "at")
-    return located.selectExpr("original.*", f"{cell_of('at', side)} AS cell")
-
-
 def _in_sparse_cells(points: DataFrame, side: float, min_points: int) -> DataFrame:
     """The points whose cell alone does not make them cores."""
-    firsts = top_rows_per_group(_with_cell(points, side), ["cell"], ["id"], min_points)
+    firsts = top_rows_per_group(with_cell(points, side, "cell"), ["cell"], ["id"], min_points)
     counted = firsts.withColumn("found", F.expr("count(*) OVER (PARTITION BY cell)"))
     return counted.where(f"found < {min_points}").select(*points.columns)
 
@@ -100,7 +96,7 @@ def _with_cluster_ids(cores: DataFrame, side: float, reach: float) -> DataFrame:
     clusters = cells.groupBy("component").agg(F.expr("min(node) AS first_id"))
     numbers = rank_rows(clusters, ["first_id"], max_rows=census.cells).selectExpr("component", "rank - 1 AS cluster_id")
     numbered = checkpoint(join(cells, numbers, ["component"]).select("cell", "cluster_id"))
-    return join(_with_cell(cores, side), numbered, ["cell"]).drop("cell")
+    return join(with_cell(cores, side, "cell"), numbered, ["cell"]).drop("cell")
 
 
 def _max_links(grid: PointGrid) -> int:

@@ -25,6 +25,7 @@ from fairnight.operators.spatial.geometry import (
 )
 
 BRANCHING = 4
+SURROUNDING_CELLS = 27
 # Cells this deep are far smaller than any position is precise, so splitting them gains nothing.
 DEEPEST_LEVEL = 12
 # Slack that keeps floating-point error at a cell's edge from hiding a neighbour.
@@ -51,6 +52,12 @@ def cell_of(prefix: str, side_km: float) -> str:
     return f"coalesce(shiftleft({x}, {2 * _BITS_PER_AXIS}) | shiftleft({y}, {_BITS_PER_AXIS}) | {z}, -1L)"
 
 
+def with_cell(rows: DataFrame, side_km: float, name: str) -> DataFrame:
+    """Add the cell of each row's ``latitude`` and ``longitude`` as column ``name``."""
+    located = in_space(rows.selectExpr("struct(*) AS original", "latitude", "longitude"), "at")
+    return located.selectExpr("original.*", f"{cell_of('at', side_km)} AS {name}")
+
+
 def key_offset(step: Step) -> int:
     """What a step to a nearby cell adds to a packed key."""
     x, y, z = step
@@ -173,6 +180,10 @@ class PointGrid:
         parent_side = self.side(level - 1 if parent_level is None else parent_level)
         return boxed_cells(self._positions, "at", prefix, self.side(level), parent_side, self.totals)
 
+    def reached_cells(self, reach_km: float) -> DataFrame:
+        """The distinct cells that ``reachable_cells`` gives for the positions."""
+        return reachable_cells(self._positions, "at", reach_km, "cell").select("cell").distinct()
+
     def join_cells(
         self, rows: DataFrame, level: int, prefix: str, where: str = "true", how: str = "inner"
     ) -> DataFrame:

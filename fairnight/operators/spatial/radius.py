@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.execution import spread, union_all
+from fairnight.operators.joins import lookup_join
 from fairnight.operators.spatial.geometry import chord_km, in_space, point_columns, squared_distance
-from fairnight.operators.spatial.grid import PointGrid, reach_side, reachable_cells
+from fairnight.operators.spatial.grid import SURROUNDING_CELLS, PointGrid, reach_side, reachable_cells, with_cell
 
 # The most positions that a centre is compared with in one cell.
 LEAF_POSITIONS = 256
@@ -59,6 +60,13 @@ class RadiusCounter:
             return parts[0]
         return union_all(parts).groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._counts))
 
+    def within_reach(self, centres: DataFrame) -> DataFrame:
+        """Drop the centres that clearly have no point near. It needs no shuffle if the points are few."""
+        reached = self.grid.reached_cells(self._reach_km)
+        homes = with_cell(centres, self.grid.side(0), "_home")
+        most = self.grid.census(0).cells * SURROUNDING_CELLS
+        return lookup_join(homes, reached.toDF("_home"), ["_home"], "left_semi", lookup_rows=most).drop("_home")
+
     def _add_up(self, met: DataFrame, keys: Sequence[str]) -> DataFrame:
         sums = (
             F.expr(f"sum(if(_distance <= {chord ** 2}D, near_{weight}, 0)) AS {name}")

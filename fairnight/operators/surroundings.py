@@ -73,7 +73,8 @@ def incident_count_changes(listings: DataFrame, added: DataFrame, removed: DataF
     if removed is not None:
         signed = signed.unionByName(removed.withColumn("sign", F.lit(-1)))
     counts = {f"{name}_change": Within(km, f"sign * {weight}") for name, (km, weight) in INCIDENT_COUNTS.items()}
-    changes = RadiusCounter(as_points(signed, "crime"), counts).around(listings, ["id"])
+    counter = RadiusCounter(as_points(signed, "crime"), counts)
+    changes = counter.around(checkpoint(counter.within_reach(listings)), ["id"])
     return changes.where(" OR ".join(f"{name} <> 0" for name in counts))
 
 

@@ -120,7 +120,7 @@ class IncidentFeatureStore:
         added, removed = self._clean(delivery.rows), self._clean(self._complaints.replaced_by(delivery))
         changes = surroundings.incident_count_changes(self._listings, added, removed).withColumn("moves", F.lit(True))
         # The rows that the last refresh changed are written too, to reset their mark.
-        touched = self.read().join(changes, "id", "left").where("moves OR changed")
+        touched = lookup_join(self.read(), changes, ["id"], "left").where("moves OR changed")
         marks = {"previous_count_1000m": F.col("crime_count_1000m"), "changed": F.isnotnull("moves")}
         return surroundings.apply_count_changes(touched.withColumns(marks)).drop("moves")
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fairnight.execution import checkpoint, union_all
 from fairnight.operators import cleaning, surroundings
+from fairnight.operators.joins import lookup_join
 from fairnight.settings import Study, StudyWindow
 from fairnight.sources import feeds
 from fairnight.sources.schemas import INCIDENTS
@@ -77,7 +78,7 @@ class IncidentFeatureStream:
         """Add a batch of raw complaints to the counts of the listings near them."""
         clean = cleaning.clean_incidents(incidents, self._study.window, self._study.city)
         changes = surroundings.incident_count_changes(self._listings, clean)
-        self._features.merge(surroundings.apply_count_changes(self.read().join(changes, "id")), tag)
+        self._features.merge(surroundings.apply_count_changes(lookup_join(self.read(), changes, ["id"])), tag)
 
     def read(self) -> DataFrame:
         """The current features."""

@@ -58,6 +58,13 @@ def test_radius_counts_without_broadcasts(spark, as_if_huge):
     assert_same_rows(result.collect(), expected_counts(centres, points))
 
 
+def test_only_centres_without_any_point_near_are_out_of_reach(spark):
+    centres, points = awkward_positions(15, 100), awkward_positions(16, 0)[::4]
+    kept = by_key(RadiusCounter(table(spark, points), COUNTS).within_reach(table(spark, centres)))
+    assert {key for key, _, far, _ in expected_counts(centres, points) if far} <= kept.keys()
+    assert len(kept) < len(centres)
+
+
 def assert_nearest(spark, centres, points):
     result = NearestFinder.of(table(spark, points)).distances(table(spark, centres), ["id"], "km")
     nearest = haversine_km(centres, points).min(axis=1)
