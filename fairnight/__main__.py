@@ -14,17 +14,21 @@ from fairnight.operators.search import Search
 from fairnight.plans import dashboard, figures, ingestion, maintenance, preparation, pricing
 from fairnight.plans.study import STAGES, StudyRun
 from fairnight.settings import BoundingBox, CandidateRule, Density, Study, StudyWindow, Training
-from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
 from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    try:
+        study = _study(options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fairnight").setLevel(logging.INFO)
-    run = StudyRun(session_builder().getOrCreate(), options.input, options.output, _study(options))
+    run = StudyRun(session_builder().getOrCreate(), options.input, options.output, study)
     try:
         options.action(run, options)
     except InputError as error:
@@ -57,7 +61,7 @@ def _land(run: StudyRun, options: argparse.Namespace) -> None:
 
 
 def _validate(run: StudyRun, options: argparse.Namespace) -> None:
-    outcomes = audit.cleaning_outcomes(ingestion.study_inputs(run.workspace, options.input), _study(options))
+    outcomes = audit.cleaning_outcomes(run.inputs(), run.study)
     outcomes.orderBy("table_name", "outcome").show(100, truncate=False)
 
 
@@ -71,8 +75,7 @@ def _search(run: StudyRun, options: argparse.Namespace) -> None:
 
 
 def _refresh(run: StudyRun, options: argparse.Namespace) -> None:
-    inputs = Inputs(run.workspace.spark, options.input)
-    maintenance.refresh_from_feeds(inputs, run.workspace, _study(options), options.delivery)
+    maintenance.refresh_from_feeds(run.inputs(), run.workspace, run.study, options.delivery)
 
 
 def _export(run: StudyRun, options: argparse.Namespace) -> None:
@@ -106,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--incident-date-format", metavar="PATTERN", help="like MM/dd/yyyy, if the dates are not ISO")
     command("validate", _validate, "show which raw rows cleaning drops, and why")
     run = command("run", _run, "run the stages that are not finished yet")
-    run.add_argument("--no-feeds", action="store_true", help="take complaints from the incidents table, if any")
+    run.add_argument("--no-feeds", action="store_true", help="skip the feeds and use the complaints on hand, if any")
     command("stage", _stage, "run one stage").add_argument("name", choices=STAGES)
     command("figures", _figures, "store the data behind the exploratory figures")
 

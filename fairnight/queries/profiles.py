@@ -87,4 +87,5 @@ def neighbourhood_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 dearest and the 15 largest neighbourhoods."""
-    return neighbourhoods.top_neighbourhoods(neighbourhood_summary(spark, folder))
+    prices = tables.model_columns(spark, folder, [*neighbourhoods.AREA_KEYS, "effective_price"])
+    return neighbourhoods.top_neighbourhoods(neighbourhoods.neighbourhood_summary(prices))
