@@ -3,19 +3,35 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
 from fairnight.errors import InputError
 from fairnight.execution import session_builder
 from fairnight.operators import audit
+from fairnight.operators.cleaning import listing_positions
 from fairnight.operators.search import Search
 from fairnight.plans import dashboard, figures, ingestion, maintenance, preparation, pricing
 from fairnight.plans.study import STAGES, StudyRun
 from fairnight.settings import BoundingBox, CandidateRule, Density, Study, StudyWindow, Training
+from fairnight.sources import schemas
 from fairnight.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
 from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE
+from fairnight.streaming.activity import calendar_stream, review_stream
+from fairnight.streaming.incidents import ComplaintStream, IncidentFeatureStream
+from fairnight.streaming.runner import read_arrivals
+
+# For each table that can arrive as a stream: its schema, and the job that absorbs it.
+_STREAMS = {
+    "incident_pages": (schemas.INCIDENT_PAGES, lambda run: ComplaintStream(run.workspace, run.study.window)),
+    "listing_calendar": (schemas.CALENDAR, lambda run: calendar_stream(run.workspace, run.study.window)),
+    "listing_reviews": (schemas.REVIEWS, lambda run: review_stream(run.workspace, run.study.window)),
+    "incidents": (
+        schemas.INCIDENTS,
+        lambda run: IncidentFeatureStream(run.workspace, listing_positions(run.inputs()["listings"]), run.study),
+    ),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -78,6 +94,12 @@ def _refresh(run: StudyRun, options: argparse.Namespace) -> None:
     maintenance.refresh_from_feeds(run.inputs(), run.workspace, run.study, options.delivery)
 
 
+def _stream(run: StudyRun, options: argparse.Namespace) -> None:
+    schema, make_job = _STREAMS[options.table]
+    arrivals = read_arrivals(run.workspace.spark, options.arrivals, schema, options.files_per_batch)
+    make_job(run).start(arrivals, options.interval).awaitTermination()
+
+
 def _export(run: StudyRun, options: argparse.Namespace) -> None:
     print(run.workspace.export(options.table).write(run.workspace.table(options.table).read(), gzip=options.gzip))
 
@@ -98,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fairnight", description="Find underpriced short-term rentals.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., None], purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
         subparser.set_defaults(action=action)
         return subparser
@@ -126,6 +148,11 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "merge feed pages into the stored complaints and incident counts")
     refresh.add_argument("--delivery", help="a name by which a repeat of this delivery is recognised")
+    stream = command("stream", _stream, "keep a live table current from arriving Parquet files")
+    stream.add_argument("table", choices=_STREAMS, help="the raw table that the files belong to")
+    stream.add_argument("--arrivals", required=True, metavar="FOLDER")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--interval", help='like "1 minute"; without it the job stops once it has caught up')
     export = command("export", _export, "write a result table as CSV")
     export.add_argument("table", choices=[MODEL_TABLE, SCORED_TABLE, pricing.CANDIDATES, *preparation.KEPT_PARTS])
     export.add_argument("--gzip", action="store_true")

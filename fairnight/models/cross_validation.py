@@ -11,7 +11,7 @@ from fairnight.execution import checkpoint, concurrently, union_all
 from fairnight.models import ridge, trees
 from fairnight.models.evaluation import regression_metrics
 from fairnight.models.predictors import HOLDOUT_FOLD, PREDICTION, TARGET
-from fairnight.models.preprocessing import Preprocessor, fit_preprocessors
+from fairnight.models.preprocessing import fit_preprocessors
 from fairnight.operators.ranking import top_rows
 from fairnight.settings import Training
 
@@ -29,7 +29,7 @@ def holdout_ridge(rows: DataFrame, training: Training = Training()) -> ridge.Rid
 
 def ridge_out_of_fold(rows: DataFrame, training: Training = Training()) -> DataFrame:
     """Add to a stored training table with folds the ridge prediction of each row from the other folds."""
-    preprocessors = fit_preprocessors(rows, range(training.folds))
+    preprocessors = fit_preprocessors(rows, range(training.folds), for_other_rows=False)
     return ridge.predict_by_fold(rows, ridge.fit_ridge(rows, preprocessors, training.ridge_alpha))
 
 
@@ -46,7 +46,7 @@ class CrossValidation:
         self._fold_sizes = dict(rows.groupBy("fold").count().collect())
         if HOLDOUT_FOLD not in self._fold_sizes or len(self._fold_sizes) < 2:
             raise InputError("Too few priced listings to have both training rows and a holdout")
-        self._preprocessors: dict[int, Preprocessor] = fit_preprocessors(rows, sorted(self._fold_sizes))
+        self._preprocessors = fit_preprocessors(rows, sorted(self._fold_sizes), for_other_rows=False)
         self._predictions: dict[tuple[str, int], DataFrame] = {}
 
     def holdout(self, model: str) -> DataFrame:

@@ -115,27 +115,22 @@ def with_slots(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> Da
     return rows.select("*", *(slot.alias(name, metadata=metadata) for name, (slot, metadata) in searched.items()))
 
 
-def fit_preprocessors(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Preprocessor]:
-    """For each fold in ``held_out``, the rules learned from the other folds of a stored table."""
+def fit_preprocessors(
+    rows: DataFrame, held_out: Sequence[int], *, for_other_rows: bool = True
+) -> dict[int, Preprocessor]:
+    """For each fold in ``held_out``, the rules learned from the other folds of a stored table.
+
+    Unless the rules are ``for_other_rows`` too, a predictor without gaps in this table is spared its median.
+    """
     numbers, texts = Predictors.of(rows)
-    medians, moments, categorical = concurrently(
+    numeric, categorical = concurrently(
         rows.sparkSession,
         [
-            lambda: _medians(rows, numbers, held_out),
-            lambda: _moments(rows, numbers),
+            lambda: _fit_numeric(rows, numbers, held_out, for_other_rows),
             lambda: _fit_categorical(rows, texts, held_out),
         ],
     )
-
-    def numeric(fold: int) -> dict[str, NumericRule]:
-        fills = {place: medians[place][fold] for place in sorted(medians) if medians[place][fold] is not None}
-        training = [part for part in moments if part.fold != fold]
-        return {
-            numbers[place]: _scaling(fill, [part for part in training if part.predictor == place])
-            for place, fill in fills.items()
-        }
-
-    return {fold: Preprocessor(numeric(fold), categorical[fold]) for fold in held_out}
+    return {fold: Preprocessor(numeric[fold], categorical[fold]) for fold in held_out}
 
 
 def _unpivot(rows: DataFrame, names: Sequence[str], dtype: str) -> DataFrame:
@@ -150,21 +145,44 @@ def _tally(rows: DataFrame, names: Sequence[str], dtype: str, held_out: Sequence
     return _unpivot(rows, names, dtype).where("value IS NOT NULL").groupBy("predictor", "value").agg(counts)
 
 
-def _medians(rows: DataFrame, names: Sequence[str], held_out: Sequence[int]) -> dict[int, dict[int, float | None]]:
+def _fit_numeric(
+    rows: DataFrame, names: Sequence[str], held_out: Sequence[int], all_medians: bool
+) -> dict[int, dict[str, NumericRule]]:
+    moments = _moments(rows, names)
+    to_fill = [name for name, folds in moments.items() if all_medians or any(f.known < f.total for f in folds)]
+    medians = _medians(rows, to_fill, held_out, sum(fold.total for fold in moments[to_fill[0]])) if to_fill else {}
+    rules: dict[int, dict[str, NumericRule]] = {fold: {} for fold in held_out}
+    for fold, name in itertools.product(held_out, names):
+        training = [part for part in moments[name] if part.fold != fold]
+        if any(part.known for part in training):
+            rules[fold][name] = _scaling(medians[name][fold] if name in medians else _typical(training), training)
+    return rules
+
+
+def _moments(rows: DataFrame, names: Sequence[str]) -> dict[str, list[Row]]:
+    """For each predictor, a row of figures per fold."""
+    figures = ["count(*) AS total", "count(value) AS known", "avg(value) AS mean", "var_pop(value) AS variance"]
+    figures += ["min(value) AS least", "max(value) AS greatest"]
+    found = _unpivot(rows, names, "double").groupBy("predictor", "fold").agg(*map(F.expr, figures)).collect()
+    return {name: [row for row in found if row.predictor == place] for place, name in enumerate(names)}
+
+
+def _medians(
+    rows: DataFrame, names: Sequence[str], held_out: Sequence[int], row_count: int
+) -> dict[str, dict[int, float | None]]:
     """By predictor and held-out fold."""
     measures = {f"median_{place}": quantiles.median("value", f"counts[{place}]") for place in range(len(held_out))}
-    tally, count = _tally(rows, names, "double", held_out), rows.count()
-    if count > quantiles.GROUP_ROWS:
+    tally = _tally(rows, names, "double", held_out)
+    if row_count > quantiles.GROUP_ROWS:
         tally = checkpoint(tally)
-    found = quantiles.summarize(tally, ["predictor"], measures, max_group_rows=count)
-    return {predictor: dict(zip(held_out, medians)) for predictor, *medians in found.collect()}
+    found = quantiles.summarize(tally, ["predictor"], measures, max_group_rows=row_count)
+    return {names[predictor]: dict(zip(held_out, medians)) for predictor, *medians in found.collect()}
 
 
-def _moments(rows: DataFrame, names: Sequence[str]) -> list[Row]:
-    """One row per predictor and fold."""
-    figures = ["count(*) AS total", "count(value) AS known", "avg(value) AS mean", "var_pop(value) AS variance"]
-    figures += ["min(value) AS least", "max(value) AS greatest"]
-    return _unpivot(rows, names, "double").groupBy("predictor", "fold").agg(*map(F.expr, figures)).collect()
+def _typical(folds: Sequence[Row]) -> float:
+    """A stand-in for a median that is never filled in: a mean, kept within the values against rounding."""
+    first = min(folds, key=lambda part: part.fold)
+    return min(max(first.mean, first.least), first.greatest)
 
 
 def _scaling(fill: float, folds: Sequence[Row]) -> NumericRule:

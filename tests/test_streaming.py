@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fairnight.__main__ import main
 from fairnight.execution import small_table
 from fairnight.models.cross_validation import ridge_out_of_fold
 from fairnight.models.predictors import PREDICTION, with_folds
@@ -62,6 +63,15 @@ def test_incident_features(spark, replay, workspace, small_folder):
     assert_matches_sql(result, features_sql.INCIDENT_FEATURES, small_folder)
 
 
+def test_streaming_from_the_command_line(spark, workspace, small_folder, tmp_path):
+    arrivals = str(tmp_path / "arrivals")
+    Inputs(spark, small_folder)["incidents"].write.parquet(arrivals)
+    folders = ["--arrivals", arrivals, "--input", small_folder, "--output", workspace.root]
+    assert main(["stream", "incidents", *folders]) == 0
+    stored = workspace.table(IncidentFeatureStream.NAME, key="id").read()
+    assert_matches_sql(stored, features_sql.INCIDENT_FEATURES, small_folder)
+
+
 def test_a_late_historic_page_does_not_overwrite_a_current_record(spark, workspace, tmp_path):
     # Made-up pages; the last one is deliberately cut off.
     body = '[{"cmplnt_num": "1", "cmplnt_fr_dt": "2025-05-01", "boro_nm": "%s"}]'

@@ -79,6 +79,12 @@ def test_a_stage_without_its_input_fails_clearly(spark, tmp_path, stage, capsys)
     assert str(tmp_path) in capsys.readouterr().err
 
 
+def test_impossible_settings_are_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--output", str(tmp_path), "--start", "2030-01-01"])
+    assert "after its end" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", [figures.export_figure_tables, dashboard.write_dashboard, quality.write_quality_report])
 def test_reports_need_a_stored_table(workspace, job):
     with pytest.raises(MissingInputError):
