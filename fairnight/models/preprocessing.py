@@ -4,6 +4,7 @@ MLlib's ``Imputer`` takes an approximate median and its ``StandardScaler`` the s
 scan the table again for every fold. Here each statistic is gathered for all folds at once.
 """
 
+import itertools
 import json
 import math
 from collections.abc import Mapping, Sequence
@@ -149,8 +150,8 @@ def _fit_numeric(
     rows: DataFrame, names: Sequence[str], held_out: Sequence[int], all_medians: bool
 ) -> dict[int, dict[str, NumericRule]]:
     moments = _moments(rows, names)
-    to_fill = [name for name, folds in moments.items() if all_medians or any(f.known < f.total for f in folds)]
-    medians = _medians(rows, to_fill, held_out, sum(fold.total for fold in moments[to_fill[0]])) if to_fill else {}
+    to_fill = [name for name in names if all_medians or any(part.known < part.total for part in moments[name])]
+    medians = _medians(rows, to_fill, held_out, sum(part.total for part in moments[to_fill[0]])) if to_fill else {}
     rules: dict[int, dict[str, NumericRule]] = {fold: {} for fold in held_out}
     for fold, name in itertools.product(held_out, names):
         training = [part for part in moments[name] if part.fold != fold]

@@ -9,9 +9,11 @@ from fairnight.execution import union_all
 from fairnight.operators.joins import lookup_join
 from fairnight.sources.commits import Commit, CommitLog
 
+# The kinds of commit. An upsert names its key, so a reader need not know it.
 _FULL = "full"
-_CHANGES = "changes"
 _COMPACTED = "compacted"
+_APPEND = "append"
+_UPSERT = "upsert_by_"
 # After this many merges the table is written out in full, which keeps reading cheap.
 COMPACT_AFTER = 8
 
@@ -43,7 +45,8 @@ class StoredTable(CommitLog):
         done = self.merged(tag)
         if done:
             return self.spark.read.parquet(done.path)
-        stored = self._write(rows, _CHANGES if self.exists() else _FULL, tag)
+        change = _UPSERT + self._key if self._key else _APPEND
+        stored = self._write(rows, change if self.exists() else _FULL, tag)
         if len(self._current()) > COMPACT_AFTER:
             whole = self.read()
             self._write(self._combine(whole) if self._combine else whole, _COMPACTED)
@@ -65,23 +68,23 @@ class StoredTable(CommitLog):
         if not changes:
             return rows
         reader = self.spark.read.schema(rows.schema)
-        if self._key is None:
+        if changes[-1].kind == _APPEND:
             return reader.parquet(base.path, *(commit.path for commit in changes))
 
         def numbered(commit: Commit) -> DataFrame:
             return reader.parquet(commit.path).withColumn("_commit", F.lit(commit.number))
 
-        changed = union_all(map(numbered, changes))
-        newest = changed.dropna(subset=self._key).groupBy(self._key).agg(F.expr("max(_commit) AS _newest"))
+        key, changed = changes[-1].kind.removeprefix(_UPSERT), union_all(map(numbered, changes))
+        newest = changed.dropna(subset=key).groupBy(key).agg(F.expr("max(_commit) AS _newest"))
         everything = numbered(base).unionByName(changed)
-        current = lookup_join(everything, newest, [self._key], "left_anti", where="_commit < _newest")
+        current = lookup_join(everything, newest, [key], "left_anti", where="_commit < _newest")
         return current.drop("_commit")
 
     def _current(self, before: Commit | None = None) -> list[Commit]:
         """The last commit that holds the whole table, and those after it."""
         last = self.latest().number if before is None else before.number - 1
         commits = [commit for commit in self.commits() if commit.number <= last]
-        start = max(index for index, commit in enumerate(commits) if commit.kind != _CHANGES)
+        start = max(index for index, commit in enumerate(commits) if commit.kind in (_FULL, _COMPACTED))
         return commits[start:]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def test_streaming_from_the_command_line(spark, workspace, small_folder, tmp_pat
     Inputs(spark, small_folder)["incidents"].write.parquet(arrivals)
     folders = ["--arrivals", arrivals, "--input", small_folder, "--output", workspace.root]
     assert main(["stream", "incidents", *folders]) == 0
-    stored = workspace.table(IncidentFeatureStream.NAME, key="id").read()
+    stored = workspace.table(IncidentFeatureStream.NAME).read()
     assert_matches_sql(stored, features_sql.INCIDENT_FEATURES, small_folder)
 
 
