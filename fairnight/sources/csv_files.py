@@ -3,10 +3,13 @@
 Files with quoted line breaks or gzip cannot be split, so each is read by one task. Land them as Parquet once.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import MissingInputError
+from fairnight.execution import with_computed
 from fairnight.functions.parsing import parse_integer, parse_number
 from fairnight.sources import files
 from fairnight.sources.columns import without_missing_marks
@@ -23,6 +26,8 @@ _DIALECT = {
 }
 _BYTE_ORDER_MARK = "\ufeff"
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
+# Parsing more columns in one step would generate a method that is too long for the JVM to compile.
+_COLUMNS_PER_STEP = 4
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: bool = True) -> DataFrame:
@@ -39,7 +44,10 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: b
             typed[name] = _PARSERS[dtype](value) if dtype in _PARSERS else value.try_cast(dtype)
     if missing_marks:
         text = without_missing_marks(text, [name for name in text.columns if name not in typed])
-    return text.withColumns(typed)
+    rows = text
+    for batch in itertools.batched(typed.items(), _COLUMNS_PER_STEP):
+        rows = with_computed(rows, dict(batch))
+    return rows.selectExpr(*map(quoted, text.columns))
 
 
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:

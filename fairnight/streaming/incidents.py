@@ -13,7 +13,7 @@ from fairnight.settings import Study, StudyWindow
 from fairnight.sources import feeds
 from fairnight.sources.schemas import INCIDENTS
 from fairnight.sources.workspace import Workspace
-from fairnight.streaming.runner import start_batches
+from fairnight.streaming.runner import start_batches, state_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +23,11 @@ class ComplaintStream:
 
     NAME = "live_complaints"
 
-    def __init__(self, workspace: Workspace, window: StudyWindow = StudyWindow()) -> None:
+    def __init__(
+        self, workspace: Workspace, window: StudyWindow = StudyWindow(), state_partitions: int | None = None
+    ) -> None:
         self._workspace = workspace
+        self._state_partitions = state_partitions
         self._window = window
         self._complaints = workspace.table(self.NAME, key="record_key")
         self._unreadable = workspace.table("live_unreadable_pages")
@@ -37,7 +40,8 @@ class ComplaintStream:
         decoded = feeds.decode_pages(pages)
         winners = feeds.latest_records(feeds.page_records(decoded, self._window))
         updates = union_all([winners, feeds.unreadable_pages(decoded)])
-        return start_batches(updates, self._workspace, self.NAME, self.absorb, interval)
+        with state_partitioned(pages.sparkSession, self._state_partitions):
+            return start_batches(updates, self._workspace, self.NAME, self.absorb, interval)
 
     def absorb(self, updates: DataFrame, tag: str) -> None:
         """Store the current records of the complaints that a batch mentions, and its unreadable pages."""

@@ -1,6 +1,7 @@
 """What the streaming jobs share: a file source, and batches that take effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fairnight.sources.schemas import Schema, ddl
 from fairnight.sources.workspace import Workspace
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
@@ -17,6 +20,21 @@ def read_arrivals(spark: SparkSession, folder: str, schema: Schema, files_per_ba
     return reader.parquet(str(folder))
 
 
+@contextmanager
+def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Queries first started inside the block keep their state in this many partitions, for good.
+
+    Every batch commits every partition, so a small stream is much faster with few. ``None`` leaves the number to
+    the session's shuffle partitions.
+    """
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def resumable_writer(stream: DataFrame, workspace: Workspace, name: str, interval: str | None) -> DataStreamWriter:
     """A writer whose progress is kept in the workspace, beside the tables that it feeds.
 
