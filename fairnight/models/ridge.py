@@ -68,19 +68,12 @@ def fit_ridge(rows: DataFrame, preprocessors: Mapping[int, Preprocessor], alpha:
             for fold, preprocessor in preprocessors.items()
         }
     products = terms.sum_products(rows)
-    models = {}
-    for fold, preprocessor in preprocessors.items():
-        if list(products) == [fold]:
-            raise InputError(f"Too few listings: all of them are in fold {fold}, so none is left to train on")
-        training = sum((sums for other, sums in products.items() if other != fold), np.zeros((terms.count,) * 2))
-        encoding = terms.encoding(preprocessor)
-        penalty = alpha * np.eye(len(encoding))
-        if products:
-            penalty[0, 0] = 0
-        encoded = encoding @ training
-        intercept, *weights = np.linalg.solve(encoded @ encoding.T + penalty, encoded[:, terms.TARGET]).tolist()
-        models[fold] = RidgeModel(preprocessor, intercept, tuple(weights))
-    return models
+    if len(products) == 1 and products.keys() <= preprocessors.keys():
+        raise InputError("Too few listings: all of them are in one held-out fold, so none is left to train on")
+    return {
+        fold: _solve([sums for other, sums in products.items() if other != fold], terms, preprocessor, alpha)
+        for fold, preprocessor in preprocessors.items()
+    }
 
 
 def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel]) -> DataFrame:
@@ -113,13 +106,13 @@ class _Terms:
         self._dense_count = len(dense)
         self.count = len(self._index)
 
-    def sum_products(self, rows: DataFrame) -> dict[int, np.ndarray]:
-        """For each fold that has rows, the symmetric matrix of the summed products of all pairs of terms."""
+    def _plain(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``fold``, its ``dense`` terms, and the numbers of the ``marks`` that are 1."""
         offsets = ", ".join(f"{name} - {origin}D" for name, origin in self.origins.items())
         first_terms = {name: self._index["category", name, values[0]] for name, values in self.vocabularies.items()}
         categories = ", ".join(f"int({name}_slot) + {first}" for name, first in first_terms.items())
         missing = f"array_compact(transform(offsets, (x, place) -> if(x IS NULL, place + {self._dense_count}, NULL)))"
-        plain = (
+        return (
             with_slots(rows, self.vocabularies)
             .selectExpr("*", f"CAST(array({offsets}) AS array<double>) AS offsets")
             .selectExpr(
@@ -129,7 +122,9 @@ class _Terms:
             )
         )
 
-        dense = range(self._dense_count)
+    def sum_products(self, rows: DataFrame) -> dict[int, np.ndarray]:
+        """For each fold that has rows, the symmetric matrix of the summed products of all pairs of terms."""
+        plain, dense = self._plain(rows), range(self._dense_count)
         sums = F.expr(f"array({', '.join(f'sum(factor * get(dense, {place}))' for place in dense)}) AS sums")
         with_dense = (
             plain.selectExpr("fold", "dense", f"explode(concat(sequence(0, {dense[-1]}), marks)) AS term")
@@ -171,6 +166,17 @@ class _Terms:
         return matrix
 
 
+def _solve(products: Sequence[np.ndarray], terms: _Terms, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
+    """Solve the normal equations of the folds whose summed ``products`` are given."""
+    if not products:
+        return RidgeModel(preprocessor, 0.0, ())
+    encoding = terms.encoding(preprocessor)
+    encoded = encoding @ sum(products)
+    penalty = np.diag([0, *[alpha] * (len(encoding) - 1)])
+    intercept, *weights = np.linalg.solve(encoded @ encoding.T + penalty, encoded[:, terms.TARGET]).tolist()
+    return RidgeModel(preprocessor, intercept, tuple(weights))
+
+
 def _fit_iteratively(training: DataFrame, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
     count, deviation = training.select(F.count("*"), F.stddev_samp(TARGET)).first()
     # MLlib averages the squared errors and scales the penalty by the target's sample deviation; this undoes both.
