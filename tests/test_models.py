@@ -152,6 +152,13 @@ def test_forest_modes(spark, full, expected):
     assert {(part.getMaxDepth(), part.getFeatureSubsetStrategy()) for part in parts} == {expected[1:]}
 
 
+def test_a_part_of_the_full_forest_beats_the_mean(listings):
+    part = trees.random_forest(Training(full_forest=True))[-1]
+    training, holdout = listings.where("NOT is_holdout"), listings.where("is_holdout")
+    predicted = trees.fit_and_predict([part], fit_preprocessors(listings, [0])[0], training, holdout)
+    assert evaluation.regression_metrics(predicted).first().r2 > 0.3
+
+
 def test_metrics(spark):
     rows = [("varied", 1.0, 2.0), ("varied", 3.0, 0.0), ("constant", 0.1, 0.1), ("constant", 0.1, 0.1)]
     predicted = small_table(spark, rows, f"key string, {TARGET} double, {PREDICTION} double")

@@ -10,9 +10,11 @@ from fairnight.errors import MissingInputError
 from fairnight.execution import small_table
 from fairnight.plans import clustering, dashboard, figures, pricing, quality
 from fairnight.plans.study import STAGES, StudyRun, run_study
+from fairnight.queries import features_sql, ingestion_sql
+from fairnight.queries.sql import statement
 from fairnight.settings import Density, Study
 from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE
-from tests.support import by_key, tuples
+from tests.support import assert_matches_sql, by_key, tuples
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +46,13 @@ def test_other_settings_or_inputs_make_stages_pending_again(spark, run, small_fo
     assert StudyRun(spark, medium_folder, run.workspace.root).pending() == list(STAGES)
 
 
+def test_the_model_table_counts_the_ingested_complaints(run, small_folder):
+    from_feeds = statement(
+        "FROM model", merged=ingestion_sql.MERGED_FEEDS, model=features_sql.MODEL_TABLE, complaints="FROM merged"
+    )
+    assert_matches_sql(run.workspace.table(MODEL_TABLE).read(), from_feeds, small_folder)
+
+
 def test_the_scored_table_follows_from_its_predictions(run):
     scored = run.workspace.table(SCORED_TABLE).read()
     assert len(scored.columns) == len(set(scored.columns)) == 111
