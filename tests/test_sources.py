@@ -55,7 +55,7 @@ def test_files_of_other_tools_are_read_by_column_name(spark, tmp_path, line_end,
     assert tuples(notes) == [("e", 3, None, text) for text in sorted(AWKWARD_TEXTS)]
 
 
-def test_landing_checks_all_files_first_and_replaces_tables(workspace, tmp_path):
+def test_landing_opens_all_files_first_and_replaces_tables(workspace, tmp_path):
     paths = {name: tmp_path / f"{name}.csv" for name in schemas.RAW_TABLES if name != "incidents"}
     for name in ("listings", "listing_calendar", "listing_reviews"):
         paths[name].write_text("id\n1\n")
