@@ -1,15 +1,16 @@
 """How work is run: sessions, reliable checkpoints, size checks and concurrent jobs."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from functools import reduce
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def session_builder(app_name: str = "fairnight") -> SparkSession.Builder:
@@ -34,14 +36,14 @@ def session_builder(app_name: str = "fairnight") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then works in its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fairnight-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,14 +55,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor.
+
+    They are counted on the way, so ``row_count`` needs no job for them. A checkpoint is returned as it is.
+    """
+    if rows in _CHECKPOINT_ROWS:
+        return rows
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    observation = Observation()
+    kept = rows.observe(observation, F.expr("count(*) AS rows")).checkpoint()
+    _CHECKPOINT_ROWS[kept] = observation.get["rows"]
+    return kept
+
+
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Like ``checkpoint``, but as a new Parquet table inside ``folder``: compact, and readable by column."""
+    path, observation = f"{folder}/{uuid.uuid4().hex}", Observation()
+    rows.observe(observation, F.expr("count(*) AS rows")).write.parquet(path, compression="zstd")
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _CHECKPOINT_ROWS[kept] = observation.get["rows"]
+    return kept
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. Unless it is known already, each task counts its own and sends one number."""
+    return _CHECKPOINT_ROWS[rows] if rows in _CHECKPOINT_ROWS else rows.count()
 
 
 def at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether there are no more than ``limit`` rows. No partition is read beyond the limit."""
-    return rows.select().limit(limit + 1).count() <= limit
+    """Whether there are no more than ``limit`` rows."""
+    return row_count(rows) <= limit
 
 
 def task_count(rows: DataFrame) -> int:

@@ -1,8 +1,9 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.execution import at_most, checkpoint
@@ -27,9 +28,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` table. Null keys match each other.
 
-    The lookup table is broadcast if it is small. Otherwise each hot key is salted: its rows are dealt out
-    to shards, and its lookup rows are repeated in every shard. The salt is a hash of a row's content and
-    partition, so it also parts exact copies, and unlike a random one it is the same when a task is retried.
+    The lookup table is broadcast if it is small. Otherwise this is a ``salted_join``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further SQL condition.
     ``lookup_rows`` is an upper bound on the size of the lookup table, if the caller can prove one; it saves
@@ -40,30 +39,55 @@ def lookup_join(
         lookup = checkpoint(lookup)
         small = at_most(lookup, BROADCAST_ROWS)
     if small:
-        return _join(rows, F.broadcast(lookup), on, how, where)
+        return null_safe_join(rows, F.broadcast(lookup), on, how, where)
+    return salted_join(rows, lookup, on, how, where=where)
 
-    hot_keys = F.broadcast(checkpoint(_hot_keys(rows, on)))
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    where: str = "true",
+    shard_rows: int | None = None,
+) -> DataFrame:
+    """Like ``lookup_join``, but never by broadcast, so ``lookup`` may be large or wide.
+
+    The rows of each hot key are dealt out to shards of about ``shard_rows``, and its lookup rows are repeated in
+    every shard. The salt is a hash of a row's content and partition, so it also parts exact copies, and unlike a
+    random one it is the same when a task is retried.
+    """
+    hot_keys = F.broadcast(checkpoint(_hot_keys(rows, on, shard_rows or SHARD_ROWS)))
     shards = F.coalesce("_shards", F.lit(1))
-    salted = rows.withColumn("_shard", F.xxhash64(F.spark_partition_id(), "*"))
-    dealt = _join(salted, hot_keys, on, "left").withColumn("_shard", F.pmod("_shard", shards))
-    repeated = _join(lookup, hot_keys, on, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    salted = rows.withColumn("_shard", F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)))
+    dealt = null_safe_join(salted, hot_keys, on, "left").withColumn("_shard", F.pmod("_shard", shards))
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    repeated = null_safe_join(lookup, hot_keys, on, "left").withColumn("_shard", every_shard)
     # The hint rules out a broadcast, which the optimizer might choose from a size estimate that is too low.
     repeated = repeated.drop("_shards").hint("merge")
-    return _join(dealt.drop("_shards"), repeated, [*on, "_shard"], how, where).drop("_shard")
+    return null_safe_join(dealt.drop("_shards"), repeated, [*on, "_shard"], how, where).drop("_shard")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The heaviest keys and their number of ``_shards``. An estimate will do: it affects balance, not results."""
-    share = min(_PROBES_PER_SHARD / SHARD_ROWS, 1.0)
-    shards = F.ceil(F.count("*") / (share * SHARD_ROWS)).alias("_shards")
-    sized = rows.select(*on).sample(fraction=share, seed=0).groupBy(*on).agg(shards)
-    return sized.where("_shards > 1").orderBy(F.desc("_shards")).limit(SPLIT_KEYS)
-
-
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: str = "true") -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """A plain equi-join in which null keys match each other. The keys appear once, with the values of ``left``."""
     renamed = {key: f"_right_{key}" for key in on}
     # Plain equality is faster, and enough where the right side has no null keys.
     equals = {key: "<=>" if right.schema[key].nullable else "=" for key in on}
     same_keys = [f"{key} {equals[key]} {other}" for key, other in renamed.items()]
     condition = F.expr(" AND ".join([*same_keys, f"({where})"]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
+    """The heaviest keys and their number of ``_shards``. An estimate will do: it affects balance, not results."""
+    share = min(_PROBES_PER_SHARD / shard_rows, 1.0)
+    shards = F.ceil(F.count("*") / (share * shard_rows)).alias("_shards")
+    sized = rows.select(*on).sample(fraction=share, seed=0).groupBy(*on).agg(shards)
+    return sized.where("_shards > 1").orderBy(F.desc("_shards")).limit(SPLIT_KEYS)
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [rows[place] for place, (_, dtype) in enumerate(rows.dtypes) if not re.search(r"map<|\bvariant\b", dtype)]
