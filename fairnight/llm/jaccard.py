@@ -129,16 +129,16 @@ def _shared_prefix_entries(signatures: DataFrame, members: DataFrame, similarity
     outlines = signatures.selectExpr("row AS leader", "size", "prefix")
     outlines = lookup_join(outlines, leaders, ["leader"], "left_semi", lookup_rows=row_count(members))
     entries = outlines.selectExpr("leader", "size", "posexplode(prefix) AS (position, shingle)")
-    shared = store(entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1"), scratch)
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
     reach = f"bigint(size - position) * {above + below} DIV {above} - size AS reach"
-    return store(lookup_join(entries, shared, ["shingle"]).selectExpr("*", reach), scratch)
+    return store(salted_join(entries, shared, ["shingle"]).selectExpr("*", reach), scratch)
 
 
 def _pairs_with_centres(entries: DataFrame, members: DataFrame) -> DataFrame:
     """The centre of a list is the group with the fewest shingles that are rarer than the shared one."""
     crowded = entries.where(F.col("groups") >= CROWD)
     centres = crowded.groupBy("shingle").agg(F.expr("min(struct(position, leader, size, reach)) AS other"))
-    across = lookup_join(crowded, centres, ["shingle"], where=_WITHIN_REACH)
+    across = salted_join(crowded, centres, ["shingle"], where=_WITHIN_REACH)
     within = members.selectExpr("leader AS source", "node AS target")
     return across.selectExpr("other.leader AS source", "leader AS target").union(within).where("source <> target")
 
@@ -165,14 +165,14 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
         F.max("reach").alias("most_reach"),
         F.count("*").alias("components"),
     )
-    mixed = store(lists.where("components > 1"), scratch)
-    hopeful = lookup_join(listed, mixed, ["shingle"], where="size <= most_reach AND least_size <= reach")
+    mixed = lists.where("components > 1")
+    hopeful = salted_join(listed, mixed, ["shingle"], where="size <= most_reach AND least_size <= reach")
     hopeful = hopeful.selectExpr("shingle", "leader", "component", "size", "reach", "component <> largest AS stray")
     hopeful = store(hopeful, scratch)
 
     strays = hopeful.where("stray").selectExpr("shingle", "struct(leader, component, size, reach) AS other")
     once = "(NOT stray OR component < other.component)"
-    met = lookup_join(hopeful, strays, ["shingle"], where=f"{once} AND {_WITHIN_REACH}", lookup_rows=row_count(hopeful))
+    met = salted_join(hopeful, strays, ["shingle"], where=f"{once} AND {_WITHIN_REACH}")
     sides = "struct(leader, component), struct(other.leader AS leader, other.component AS component)"
     pairs = met.selectExpr(f"least({sides}) AS source", f"greatest({sides}) AS target").distinct()
     for end in ("source", "target"):
