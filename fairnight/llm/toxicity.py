@@ -5,10 +5,10 @@ Each class predicts a word ``w`` after a word ``v`` as ::
     P(w | v) = (count(v, w) - D) / count(v) + weight(v) * Q(w)
     Q(w)     = (predecessors(w) - D) / all predecessors + weight * S(w)
 
-where ``S`` comes from the predecessor counts of both classes together. A class keeps its own count only for a
-*telling* expression, whose frequency differs between the classes beyond chance (significance-based selection, Moore
-and Quirk, 2009). The mass of all others goes to the weights, so both classes explain a rare expression through the
-shared counts, and it does not sway the comparison.
+A class keeps its own count only for a *telling* expression, whose frequency differs between the classes beyond
+chance (significance-based selection, Moore and Quirk, 2009). The mass of all others goes to the weights, and ``S`` is
+made of the predecessor counts that the two classes give up. So both explain a rare expression through the same shared
+counts, and it does not sway the comparison.
 """
 
 import math
@@ -160,17 +160,18 @@ def _is_telling(toxic_total: int, ordinary_total: int, settings: ToxicitySetting
 def _word_models(bigrams: DataFrame, settings: ToxicitySettings, scratch: str) -> tuple[DataFrame, float]:
     """``Q(w)`` of each class as ``toxic_lower`` and ``ordinary_lower``, and their log ratio for untelling words."""
     predecessors = (F.expr(f"count_if({name} > 0) AS {name}") for name in CLASSES)
-    words = store(bigrams.groupBy("word").agg(*predecessors, F.expr("count(*) AS shared")), scratch)
-    totals = words.agg(*(F.sum(name).alias(name) for name in (*CLASSES, "shared"))).first()
-    words = words.withColumn("telling", F.expr(_is_telling(totals.toxic, totals.ordinary, settings))).selectExpr(
+    words = store(bigrams.groupBy("word").agg(*predecessors), scratch)
+    totals = words.agg(*(F.sum(name).alias(name) for name in CLASSES)).first()
+    own = {name: f"if(telling, greatest({name} - {settings.discount}D, 0), 0)" for name in CLASSES}
+    words = words.withColumn("telling", F.expr(_is_telling(*totals, settings))).selectExpr(
         "word",
         "telling",
-        f"shared / {totals.shared or 1} AS shared",
-        *(f"if(telling, greatest({c} - {settings.discount}D, 0) / {totals[c] or 1}, 0) AS {c}" for c in CLASSES),
+        f"toxic + ordinary - {' - '.join(own.values())} AS shared",
+        *(f"{own[name]} / {totals[name] or 1} AS {name}" for name in CLASSES),
     )
-    weights = words.agg(*(F.expr(f"1 - coalesce(sum({name}), 0) AS {name}") for name in CLASSES)).first()
-    lower = (f"{name} + {weights[name]}D * shared AS {name}_lower" for name in CLASSES)
-    return words.selectExpr("word", "telling", *lower), math.log(weights.toxic / weights.ordinary)
+    masses = words.agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*CLASSES, "shared"))).first()
+    lower = (f"{name} + {1 - masses[name]}D * shared / {masses.shared or 1}D AS {name}_lower" for name in CLASSES)
+    return words.selectExpr("word", "telling", *lower), math.log((1 - masses.toxic) / (1 - masses.ordinary))
 
 
 def _compare_models(bigrams: DataFrame, settings: ToxicitySettings, scratch: str) -> tuple[DataFrame, float]:
