@@ -211,9 +211,9 @@ def _fill(archive: zipfile.ZipFile, pages: Iterable[dict], captured_at: datetime
 
 
 def _sort_key(url: str) -> str:
-    """The address with its host reversed, as archive indexes are sorted."""
+    """The address with its host reversed, as indexes are sorted. Quoting keeps a line from passing for a comment."""
     host, rest = re.match(r"(?:[a-z][a-z0-9+.-]*://)?(?:www\.)?([^/?#]*)([^#]*)", url.lower()).groups()
-    return f"{','.join(reversed(host.split('.')))}){rest or '/'}"
+    return f"{','.join(reversed(quote(host, safe=':').split('.')))}){rest or '/'}"
 
 
 def _page_record(page: dict, url: str, date: str) -> bytes:
