@@ -77,7 +77,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         nodes = store(filled.groupBy("content", "outline").agg(F.min("row").alias("node")), scratch)
         groups = nodes.groupBy("outline").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
         members = store(lookup_join(nodes, groups, ["outline"], lookup_rows=row_count(nodes)).drop("outline"), scratch)
-        entries = _shared_prefix_entries(filled, members, similarity, scratch)
+        entries = _shared_entries(filled, members, similarity, scratch)
 
         labels = connected_components(verify(_pairs_with_centres(entries, members)), scratch)
         members = store(relabel(members.withColumn("component", F.col("node")), "component", labels), scratch)
@@ -122,7 +122,7 @@ def _sign(texts: pa.RecordBatch, similarity: Similarity, counters: Broadcast) ->
     }
 
 
-def _shared_prefix_entries(signatures: DataFrame, members: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
+def _shared_entries(signatures: DataFrame, members: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """One row per group and prefix ``shingle`` that another group has too, with the number of such ``groups``."""
     above, below = similarity.ratio
     leaders = members.where("node = leader").select("leader")
@@ -181,7 +181,9 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
     return pairs
 
 
-def _links(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
+def _links(
+    pairs: DataFrame, texts: DataFrame, signatures: DataFrame, similarity: Similarity, scratch: str
+) -> DataFrame:
     """The pairs of nodes whose texts are similar. Sets are larger than their texts, so they are made again here."""
     pairs = store(pairs.distinct(), scratch)
     bound = 2 * row_count(pairs)

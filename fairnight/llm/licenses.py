@@ -11,7 +11,8 @@ from fairnight.llm.license_templates import RESERVED, standard_templates
 from fairnight.operators.joins import lookup_join
 
 _TERM = r"\p{L}[\p{L}\p{N}]*|\p{N}[\p{N}.]*(?<!\.)"
-_PASSAGE = ["content", "is_license_file", "passage"]
+_TEXT = ["content", "is_license_file"]
+_PASSAGE = [*_TEXT, "passage"]
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,9 @@ def scan_licenses(
     templates = standard_templates(files.sparkSession) if templates is None else templates
 
     # Copies of a text, as licence files mostly are, are compared once.
-    legal = files.where(F.col("text").rlike(rules.legal_words)).select("content", "is_license_file", "text").distinct()
+    legal = files.where(F.col("text").rlike(rules.legal_words)).select(*_TEXT, "text").distinct()
     verdicts = _best_matches(_passages(legal, rules), templates, rules.min_similarity)
-    stated = lookup_join(files.drop("text"), verdicts, ["content", "is_license_file"], "left").drop("content")
+    stated = lookup_join(files.drop("text"), verdicts, _TEXT, "left").drop("content")
     return _inherit(checkpoint(stated))
 
 
@@ -62,7 +63,7 @@ def _passages(files: DataFrame, rules: LicenseRules) -> DataFrame:
     lines, paragraphs, blocks = (F.split(text, gap) for gap in (r"\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n[ \t]*\n"))
     whole = F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array())
     legal = F.filter(F.concat(lines, paragraphs, blocks, whole), lambda passage: passage.rlike(rules.legal_words))
-    return files.select("content", "is_license_file", F.posexplode(F.array_distinct(legal)).alias("passage", "text"))
+    return files.select(*_TEXT, F.posexplode(F.array_distinct(legal)).alias("passage", "text"))
 
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,21 +96,22 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     cosines = products.agg(F.expr("round(sum(found * known), 9) AS similarity"), F.expr("max(known_norm) AS size"))
     evidence = f"round((similarity - {min_similarity}D) * size, 6)"
     rank = f"struct(license = '{RESERVED}' AS reserved, -{evidence} AS doubt, license, similarity)"
-    best = cosines.where(F.col("similarity") >= min_similarity).groupBy("content", "is_license_file")
-    return best.agg(F.expr(f"min({rank}) AS best")).select("content", "is_license_file", "best.license", "best.similarity")
+    best = cosines.where(F.col("similarity") >= min_similarity).groupBy(*_TEXT).agg(F.expr(f"min({rank}) AS best"))
+    return best.select(*_TEXT, "best.license", "best.similarity")
 
 
 def _inherit(files: DataFrame) -> DataFrame:
     """Directories, not files, are joined to their ancestors, so a crowded directory costs one lookup."""
     files = files.withColumn("directory", F.expr("slice(steps, 1, greatest(size(steps) - 1, 0))")).drop("steps")
     place = ["repository", "directory"]
-    rank = f"struct(-size(directory) AS height, license = '{RESERVED}' AS reserved, -similarity, license, path, similarity)"
+    rank = f"struct(-size(directory), license = '{RESERVED}', -similarity, license, path, similarity)"
     granting = files.where("is_license_file AND license IS NOT NULL")
     grants = granting.groupBy(*place).agg(F.expr(f"min({rank}) AS above")).withColumnRenamed("directory", "ancestor")
 
     ancestors = "explode(transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))) AS ancestor"
     lineage = files.where("directory IS NOT NULL").select(*place).distinct().selectExpr(*place, ancestors)
-    nearest = lookup_join(lineage, grants, ["repository", "ancestor"]).groupBy(*place).agg(F.min("above").alias("above"))
+    offers = lookup_join(lineage, grants, ["repository", "ancestor"])
+    nearest = offers.groupBy(*place).agg(F.min("above").alias("above"))
     return lookup_join(files, nearest, place, "left").selectExpr(
         "doc_id",
         "repository",

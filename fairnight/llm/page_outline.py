@@ -206,8 +206,8 @@ def _weigh(regions: list[Region]) -> None:
         if region.parent.weight == FURNITURE_WEIGHT or region.declared or (region.hinted and not wraps_page):
             region.weight = FURNITURE_WEIGHT
 
-    marked = [each for each in regions if each.landmark and each.weight and (each.titled or 3 * each.prose > root.prose)]
-    if marked:
+    landmarks = (region for region in regions if region.landmark and region.weight)
+    if marked := [region for region in landmarks if region.titled or 3 * region.prose > root.prose]:
         inside = {max(marked, key=lambda region: (region.titled, region.landmark == "article", region.prose))}
         for region in regions:
             if region.parent in inside:
