@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint
-from fairnight.operators import joins
+from fairnight.operators.joins import lookup_join, null_safe_join
 
 # ``version`` is a hash of the text. It tells apart rows that share an id, or have none, but differ in text.
 KEY = ("doc_id", "version")
@@ -30,19 +29,18 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not in ``rejected``."""
-    return joins.lookup_join(keyed_rows(documents), rejected.select(*KEY).distinct(), KEY, "left_anti").select("row.*")
+    return lookup_join(keyed_rows(documents), rejected.select(*KEY).distinct(), KEY, "left_anti").select("row.*")
 
 
 def with_lists(rows: DataFrame, items: DataFrame, on: Sequence[str], name: str, how: str = "left") -> DataFrame:
     """Give each row the sorted list ``name`` of its ``items``, as structs of their other columns.
 
-    A list must be bounded by the size of its row, like the spans of a text. The lists are broadcast if all of them
-    together have few items, which spares the shuffle of the texts.
+    A list must be bounded by the size of its row, like the spans of a text. Together the lists grow with the corpus,
+    so they are never broadcast.
     """
     fields = F.struct(*(column for column in items.columns if column not in on))
-    lists = checkpoint(items.groupBy(*on).agg(F.sort_array(F.collect_list(fields)).alias(name)))
-    few = (lists.agg(F.sum(F.size(name))).first()[0] or 0) <= joins.BROADCAST_ROWS
-    joined = joins.null_safe_join(rows, F.broadcast(lists) if few else lists.hint("merge"), on, how)
+    lists = items.groupBy(*on).agg(F.sort_array(F.collect_list(fields)).alias(name))
+    joined = null_safe_join(rows, lists.hint("merge"), on, how)
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 

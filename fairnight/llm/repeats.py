@@ -27,7 +27,7 @@ from fairnight.llm.arrays import flat_bytes, offsets_of, ranges, run_starts, tru
 from fairnight.llm.corpus import KEY, keyed_texts, merge_spans, with_lists
 from fairnight.llm.hashing import chain, eight_bytes, mix
 from fairnight.llm.tasks import Columns, map_partitions, map_slices
-from fairnight.operators.joins import lookup_join
+from fairnight.operators.joins import lookup_join, salted_join
 from fairnight.sources.files import temporary_folder
 
 MAX_WINDOW_BYTES = 100_000
@@ -86,7 +86,7 @@ def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], scrat
     """Spans of the texts, possibly overlapping, that together cover their repeated windows."""
     pieces = store(map_slices(texts, partial(_cut, window=window, anchor_length=anchor_lengths[0]), _PIECES), scratch)
     recurring = pieces.groupBy("anchor").agg(F.expr("sum(copies * hits) AS hits")).where("hits > 1").select("anchor")
-    shared = store(lookup_join(pieces, store(recurring, scratch), ["anchor"], "left_semi"), scratch)
+    shared = store(salted_join(pieces, recurring, ["anchor"], "left_semi"), scratch)
     example = F.min(F.struct(*_TEXT, "start", "size")).alias("example")
     distinct = shared.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), example)
     distinct = store(distinct.select(*_PIECE, "copies", "example.*"), scratch)
@@ -105,7 +105,7 @@ def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], scrat
     else:
         found = _merge_by_anchor(contents, window)
 
-    located = lookup_join(shared.selectExpr(*_TEXT, *_PIECE, "start AS base"), store(found, scratch), _PIECE)
+    located = salted_join(shared.selectExpr(*_TEXT, *_PIECE, "start AS base"), store(found, scratch), _PIECE)
     return located.selectExpr(*_TEXT, "base + start AS start", "base + end AS end")
 
 
@@ -141,8 +141,8 @@ def _cut(texts: pa.RecordBatch, window: int, anchor_length: int) -> Columns:
     rows, starts, sizes, anchors, hits = np.concatenate(parts, axis=1)
     view, places = memoryview(data), zip((offsets[rows] + starts).tolist(), sizes.tolist())
     digests = np.array([xxhash.xxh3_64_intdigest(view[start : start + size]) for start, size in places], np.uint64)
-    carried = {name: texts[name].take(rows) for name in (*_TEXT, "copies")}
-    return {**carried, "start": starts, "size": sizes, "anchor": anchors, "digest": digests.view(np.int64), "hits": hits}
+    pieces = {"start": starts, "size": sizes, "anchor": anchors, "digest": digests.view(np.int64), "hits": hits}
+    return {name: texts[name].take(rows) for name in (*_TEXT, "copies")} | pieces
 
 
 def _merge_by_anchor(contents: DataFrame, window: int) -> DataFrame:
