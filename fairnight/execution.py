@@ -1,5 +1,6 @@
 """How work is run: sessions, reliable checkpoints, size checks and concurrent jobs."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -18,7 +19,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The row counts of the tables that were computed here, and upper bounds for views of them.
 _CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_ROW_BOUNDS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def session_builder(app_name: str = "fairnight") -> SparkSession.Builder:
@@ -82,9 +85,21 @@ def row_count(rows: DataFrame) -> int:
     return _CHECKPOINT_ROWS[rows] if rows in _CHECKPOINT_ROWS else rows.count()
 
 
+def row_bound(rows: DataFrame) -> float:
+    """The most rows that there can be, as far as that is known without a job; otherwise infinity."""
+    return _CHECKPOINT_ROWS.get(rows, _ROW_BOUNDS.get(rows, math.inf))
+
+
+def no_larger_than(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """Return ``rows``, having noted that they are no more than those of ``source``, as after a filter or grouping."""
+    if (bound := row_bound(source)) < row_bound(rows):
+        _ROW_BOUNDS[rows] = bound
+    return rows
+
+
 def at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether there are no more than ``limit`` rows."""
-    return row_count(rows) <= limit
+    """Whether there are no more than ``limit`` rows. They are counted only if no known bound settles it."""
+    return row_bound(rows) <= limit or row_count(rows) <= limit
 
 
 def task_count(rows: DataFrame) -> int:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.execution import no_larger_than
 from fairnight.functions.numeric import indicator
 from fairnight.models.predictors import PREDICTION, TARGET
 from fairnight.operators.estimates import estimated_quantile
@@ -39,7 +40,7 @@ def residual_threshold(
 
     Ratings and reviews play no part in it. Unless ``exact``, it is estimated in a single pass.
     """
-    residuals = predicted.selectExpr(f"{PREDICTION} - {TARGET} AS residual")
+    residuals = no_larger_than(predicted, predicted.selectExpr(f"{PREDICTION} - {TARGET} AS residual"))
     return (quantile_of if exact else estimated_quantile)(residuals, "residual", rule.residual_quantile)
 
 
@@ -50,4 +51,4 @@ def score_listings(predicted: DataFrame, threshold: float | None, rule: Candidat
         & (F.col("review_scores_rating") >= rule.min_rating)
         & F.expr("has_enough_reviews AND effective_price > 0")
     )
-    return with_price_gaps(predicted).withColumn("undervalued_candidate", indicator(is_deal))
+    return no_larger_than(predicted, with_price_gaps(predicted).withColumn("undervalued_candidate", indicator(is_deal)))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import at_most, checkpoint
+from fairnight.execution import at_most, checkpoint, row_bound
 
 # The most rows of a narrow table that are ever broadcast.
 BROADCAST_ROWS = 500_000
@@ -25,6 +25,7 @@ def lookup_join(
     *,
     where: str = "true",
     lookup_rows: int | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a narrow ``lookup`` table. Null keys match each other.
 
@@ -32,12 +33,13 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further SQL condition.
     ``lookup_rows`` is an upper bound on the size of the lookup table, if the caller can prove one; it saves
-    counting the table.
+    counting the table. A lookup row that holds a list counts as ``row_weight`` narrow ones.
     """
-    small = lookup_rows is not None and lookup_rows <= BROADCAST_ROWS
+    limit = BROADCAST_ROWS // row_weight
+    small = row_bound(lookup) <= limit or (lookup_rows is not None and lookup_rows <= limit)
     if not small:
         lookup = checkpoint(lookup)
-        small = at_most(lookup, BROADCAST_ROWS)
+        small = at_most(lookup, limit)
     if small:
         return null_safe_join(rows, F.broadcast(lookup), on, how, where)
     return salted_join(rows, lookup, on, how, where=where)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import at_most, checkpoint, union_all
+from fairnight.execution import at_most, checkpoint, no_larger_than, row_count, union_all
 from fairnight.operators.joins import lookup_join
 
 # The most rows of one group that a single task is given.
@@ -54,16 +54,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], measures: Measures, max_grou
     ``max_group_rows`` is an upper bound on the size of a group, if the caller can prove one.
     """
     if (max_group_rows is not None and max_group_rows <= GROUP_ROWS) or at_most(rows, GROUP_ROWS):
-        return _summarize_small(rows, keys, measures)
+        summary = _summarize_small(rows, keys, measures)
+        return no_larger_than(rows, summary) if keys else summary
     if not keys:
         return _summarize_large(rows, keys, measures)
 
     large = checkpoint(_large_groups(rows, keys))
-    count = large.count()
-    if count == 0:
+    if not row_count(large):
         return _summarize_small(rows, keys, measures)
-    of_small = lookup_join(rows, large, keys, "left_anti", lookup_rows=count)
-    of_large = lookup_join(rows, large, keys, "left_semi", lookup_rows=count)
+    of_small = lookup_join(rows, large, keys, "left_anti")
+    of_large = lookup_join(rows, large, keys, "left_semi")
     return _summarize_small(of_small, keys, measures).unionByName(_summarize_large(of_large, keys, measures))
 
 

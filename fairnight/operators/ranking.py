@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairnight.execution import at_most, checkpoint
+from fairnight.execution import at_most, checkpoint, row_bound
 from fairnight.operators.joins import lookup_join
 
 # The most rows that one task is asked to sort.
@@ -35,7 +35,7 @@ def rank_rows(rows: DataFrame, order: Order, keys: Sequence[str] = (), max_rows:
     A large table is cut into sorted ranges. Each is ranked alone and shifted by the rows that come before it.
     ``max_rows`` is an upper bound on the size of the table, if the caller can prove one.
     """
-    small = max_rows is not None and max_rows <= SORT_ROWS
+    small = row_bound(rows) <= SORT_ROWS or (max_rows is not None and max_rows <= SORT_ROWS)
     if not small:
         rows = checkpoint(rows)
         small = at_most(rows, SORT_ROWS)

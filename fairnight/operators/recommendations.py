@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.execution import no_larger_than
 from fairnight.functions.numeric import unit_scaled
 from fairnight.functions.parsing import parse_number
 from fairnight.operators.quantiles import median, summarize
@@ -53,7 +54,8 @@ def with_recommendation_scores(scored: DataFrame, weights: Mapping[str, float] =
     )
     # The median that stands in for a missing rating lies between the extremes, so one pass finds all of them.
     extremes = {name: F.expr(f"array(min({name}), max({name}))") for name in weights}
-    figures = summarize(inputs, [], {**extremes, "typical_rating": median("review_scores_rating")}).first()
+    measures = {**extremes, "typical_rating": median("review_scores_rating")}
+    figures = summarize(no_larger_than(scored, inputs), [], measures).first()
     inputs = inputs.withColumn("rating_score_raw", F.coalesce("rating_score_raw", F.lit(figures["typical_rating"])))
 
     def points(name: str, weight: float) -> Column:
@@ -62,7 +64,7 @@ def with_recommendation_scores(scored: DataFrame, weights: Mapping[str, float] =
 
     score = sum(points(name, weight) for name, weight in weights.items())
     ranked = inputs.withColumns({"recommendation_score": score, "display_name": _display_name(scored)})
-    return ranked.drop(*(name for name in SCORE_SOURCES if name not in types))
+    return no_larger_than(scored, ranked.drop(*(name for name in SCORE_SOURCES if name not in types)))
 
 
 def best_first() -> list[Column]:

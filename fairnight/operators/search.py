@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.execution import no_larger_than
 from fairnight.operators.clusters import CLUSTER
 from fairnight.operators.model_table import BOROUGH
 from fairnight.operators.quantiles import quantile_of
@@ -57,7 +58,7 @@ def search_listings(ranked: DataFrame, search: Search = Search()) -> DataFrame:
 
     lists = {BOROUGH: search.boroughs, "room_type": search.room_types}
     in_scope = passing(ranked, {column: ticked(column, options) for column, options in lists.items()})
-    cap = _default_price_cap(in_scope) if search.max_price is None else search.max_price
+    cap = _default_price_cap(no_larger_than(ranked, in_scope)) if search.max_price is None else search.max_price
     tests = {
         "effective_price": F.col("effective_price") <= cap,
         "review_scores_rating": at_least("review_scores_rating", search.min_rating),
@@ -66,9 +67,10 @@ def search_listings(ranked: DataFrame, search: Search = Search()) -> DataFrame:
         "undervalued_candidate": at_least("undervalued_candidate", int(search.only_candidates)),
         CLUSTER: F.isnull(CLUSTER) | ticked(CLUSTER, search.clusters),
     }
-    return passing(in_scope, tests).withColumn("price_cap", F.lit(cap).cast("bigint"))
+    return no_larger_than(ranked, passing(in_scope, tests).withColumn("price_cap", F.lit(cap).cast("bigint")))
 
 
 def _default_price_cap(listings: DataFrame) -> int:
-    high = quantile_of(conform(listings, {"effective_price": "double"}), "effective_price", PRICE_CAP_QUANTILE)
+    prices = no_larger_than(listings, conform(listings, {"effective_price": "double"}))
+    high = quantile_of(prices, "effective_price", PRICE_CAP_QUANTILE)
     return PRICE_CAP_WITHOUT_PRICES if high is None else max(math.floor(high), LOWEST_PRICE_CAP)

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -13,11 +13,12 @@ from fairnight.execution import session_builder, small_table
 from fairnight.sources.schemas import Schema, ddl
 
 
-def start_session() -> SparkSession:
+def start_session(shared_folder: Path) -> SparkSession:
     """A local session in a time zone with daylight saving, tuned for many small plans."""
     spark = (
         session_builder("fairnight-tests")
         .master("local[*]")
+        .config("spark.checkpoint.dir", str(shared_folder))
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
@@ -103,6 +104,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` starts."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - before
+
+
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
