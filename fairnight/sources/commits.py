@@ -10,12 +10,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fairnight.errors import MissingInputError
 from fairnight.sources import files
 
 _MARKER = ".done"
+_WITHDRAWN = "withdrawn"
 _ENTRY = re.compile(r"(?P<number>\d+)-(?P<kind>\w+)(?:-(?P<tag>[\w-]+))?")
 
 
@@ -35,9 +36,21 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._listing: list[Commit] | None = None
+
+    @contextmanager
+    def listed(self) -> Iterator[None]:
+        """Inside the block the folder is listed only once. Commits through this object are still seen."""
+        outer, self._listing = self._listing, self.attempts()
+        try:
+            yield
+        finally:
+            self._listing = outer
 
     def attempts(self) -> list[Commit]:
         """All commits that were begun, oldest first."""
+        if self._listing is not None:
+            return self._listing
         names = set(files.list_folder(self.spark, self.path))
         attempts = []
         for name in {name.removesuffix(_MARKER) for name in names}:
@@ -47,8 +60,16 @@ class CommitLog:
         return sorted(attempts)
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        return [commit for commit in self.attempts() if commit.finished]
+        """The finished commits since the content was last withdrawn, oldest first."""
+        finished = [commit for commit in self.attempts() if commit.finished]
+        withdrawn = max((commit.number for commit in finished if commit.kind == _WITHDRAWN), default=0)
+        return [commit for commit in finished if commit.number > withdrawn]
+
+    def withdraw(self) -> None:
+        """Let no version count as current any more. The old files stay."""
+        if self.exists():
+            with self.commit(_WITHDRAWN):
+                pass
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -62,27 +83,46 @@ class CommitLog:
         return commits[-1]
 
     @contextmanager
-    def commit(self, kind: str, tag: str | None = None) -> Iterator[str]:
-        """Give an unused folder to write to, and finish the commit if the block ends without an error."""
-        number = max((attempt.number for attempt in self.attempts()), default=0) + 1
+    def commit(self, kind: str, tag: str | None = None, *, announce: bool = False) -> Iterator[str]:
+        """Give an unused folder to write to, and finish the commit if the block ends without an error.
+
+        With ``announce``, the attempt is on record even if nothing is written to the folder.
+        """
+        attempts = self.attempts()
+        number = max((attempt.number for attempt in attempts), default=0) + 1
         name = f"{number:08d}-{kind}" + ("" if tag is None else f"-{tag}")
         if not _ENTRY.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, underscores and hyphens, unlike {tag!r}")
-        yield f"{self.path}/{name}"
-        files.write_text(self.spark, f"{self.path}/{name}{_MARKER}", "")
+        attempt = Commit(number, kind, tag, f"{self.path}/{name}", finished=False)
+        attempts.append(attempt)
+        if announce:
+            files.write_text(self.spark, f"{attempt.path}/begun", "")
+        yield attempt.path
+        files.write_text(self.spark, attempt.path + _MARKER, "")
+        attempts[attempts.index(attempt)] = attempt._replace(finished=True)
 
 
 class Document(CommitLog):
-    """A small text file, such as a report or a fitted model, of which the newest version counts."""
+    """A text file, such as a report or a fitted model, of which the newest version counts."""
 
     def write(self, text: str) -> None:
         """Replace the document."""
         with self.commit("text") as folder:
             files.write_text(self.spark, self._file(folder), text)
 
+    def write_lines(self, lines: DataFrame) -> None:
+        """Replace the document by a sorted column of any length. It is then a folder of consecutive text files."""
+        with self.commit("lines") as folder:
+            lines.write.text(self._file(folder))
+
     def read(self) -> str:
         """The current text."""
-        return files.read_text(self.spark, self._file(self.latest().path))
+        latest = self.latest()
+        path = self._file(latest.path)
+        if latest.kind == "text":
+            return files.read_text(self.spark, path)
+        parts = (name for name in files.list_folder(self.spark, path) if name.startswith("part-"))
+        return "".join(files.read_text(self.spark, f"{path}/{name}") for name in parts)
 
     def _file(self, folder: str) -> str:
         return f"{folder}/{self.path.rsplit('/', 1)[-1]}"

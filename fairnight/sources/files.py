@@ -51,7 +51,10 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined on the JVM's side, all names cross over in one call instead of three each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def signature(spark: SparkSession, path: str) -> Signature | None:

@@ -1,21 +1,29 @@
 """Parquet tables that can be replaced or merged into without ever being seen half-written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.execution import union_all
 from fairnight.operators.joins import lookup_join
+from fairnight.sources import files
 from fairnight.sources.commits import Commit, CommitLog
 
-# The kinds of commit. An upsert names its key, so a reader need not know it.
+# The kinds of commit. An upsert names its key, so a reader need not know it. A rollup stands for all changes from
+# the commit that it names.
 _FULL = "full"
 _COMPACTED = "compacted"
 _APPEND = "append"
 _UPSERT = "upsert_by_"
-# After this many merges the table is written out in full, which keeps reading cheap.
+_ROLLUP = "_rolled_up_from_"
+# When a reader would need more commits than this, the newest ones are written out as one.
 COMPACT_AFTER = 8
+# An older commit is taken along only while it is at most this many times as large as all after it.
+COMPACT_RATIO = 2
+# A page is the least that a scan can skip.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2000}
 
 
 class StoredTable(CommitLog):
@@ -23,6 +31,7 @@ class StoredTable(CommitLog):
 
     A merge writes only the changed rows. They replace all older rows with the same ``key``; rows with a null
     key, and all rows of a table without one, are added. ``combine`` shrinks the rows when they are compacted.
+    Files are sorted by ``order``, so that a filter on that column skips most of each.
     """
 
     def __init__(
@@ -31,26 +40,31 @@ class StoredTable(CommitLog):
         path: str,
         key: str | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        order: str | None = None,
     ) -> None:
         super().__init__(spark, path)
         self._key = key
         self._combine = combine
+        self._order = order
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, _FULL)
 
+    def replacement(self) -> AbstractContextManager[str]:
+        """A block that gives a folder to write the whole table to, which counts once the block ends well."""
+        return self.commit(_FULL)
+
     def merge(self, rows: DataFrame, tag: str) -> DataFrame:
         """Merge the delivery ``tag``, unless that has been done before, and return its rows as stored."""
-        done = self.merged(tag)
-        if done:
-            return self.spark.read.parquet(done.path)
-        change = _UPSERT + self._key if self._key else _APPEND
-        stored = self._write(rows, change if self.exists() else _FULL, tag)
-        if len(self._current()) > COMPACT_AFTER:
-            whole = self.read()
-            self._write(self._combine(whole) if self._combine else whole, _COMPACTED)
-        return stored
+        with self.listed():
+            if done := self.merged(tag):
+                return self.spark.read.parquet(done.path)
+            change = _UPSERT + self._key if self._key else _APPEND
+            stored = self._write(rows, change if self.exists() else _FULL, tag)
+            if len(self._current()) > COMPACT_AFTER:
+                self._compact(change)
+            return stored
 
     def merged(self, tag: str) -> Commit | None:
         """The commit of the delivery ``tag``, if it has been merged since the table was last replaced."""
@@ -63,31 +77,53 @@ class StoredTable(CommitLog):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the delivery ``before`` if that has been merged."""
-        base, *changes = self._current(self.merged(before) if before else None)
+        with self.listed():
+            return self._resolve(self._current(self.merged(before) if before else None))
+
+    def _resolve(self, commits: Sequence[Commit]) -> DataFrame:
+        base, *changes = commits
         rows = self.spark.read.parquet(base.path)
         if not changes:
             return rows
-        reader = self.spark.read.schema(rows.schema)
-        if changes[-1].kind == _APPEND:
-            return reader.parquet(base.path, *(commit.path for commit in changes))
+        reader, kind = self.spark.read.schema(rows.schema), changes[-1].kind.partition(_ROLLUP)[0]
+        if kind == _APPEND:
+            return reader.parquet(*(commit.path for commit in commits))
 
         def numbered(commit: Commit) -> DataFrame:
             return reader.parquet(commit.path).withColumn("_commit", F.lit(commit.number))
 
-        key, changed = changes[-1].kind.removeprefix(_UPSERT), union_all(map(numbered, changes))
+        key, changed = kind.removeprefix(_UPSERT), union_all(map(numbered, changes))
         newest = changed.dropna(subset=key).groupBy(key).agg(F.expr("max(_commit) AS _newest"))
         everything = numbered(base).unionByName(changed)
-        current = lookup_join(everything, newest, [key], "left_anti", where="_commit < _newest")
-        return current.drop("_commit")
+        return lookup_join(everything, newest, [key], "left_anti", where="_commit < _newest").drop("_commit")
 
     def _current(self, before: Commit | None = None) -> list[Commit]:
-        """The last commit that holds the whole table, and those after it."""
-        last = self.latest().number if before is None else before.number - 1
-        commits = [commit for commit in self.commits() if commit.number <= last]
-        start = max(index for index, commit in enumerate(commits) if commit.kind in (_FULL, _COMPACTED))
-        return commits[start:]
+        """The last commit that holds the whole table, and those after it that no rollup stands for."""
+        needed, last = [], self.latest().number if before is None else before.number - 1
+        for commit in reversed(self.commits()):
+            if commit.number <= last:
+                needed.append(commit)
+                last = 0 if commit.kind in (_FULL, _COMPACTED) else _first_number(commit) - 1
+        return needed[::-1]
+
+    def _compact(self, change: str) -> None:
+        """Unite commits of like size, so that a row is rewritten a logarithmic number of times."""
+        commits = self._current()
+        sizes = [files.signature(self.spark, commit.path).size for commit in commits]
+        start = len(commits) - 2
+        while start > 0 and sizes[start - 1] <= COMPACT_RATIO * sum(sizes[start:]):
+            start -= 1
+        rows = self._resolve(commits[start:])
+        rows = self._combine(rows) if self._combine else rows
+        kind = f"{change}{_ROLLUP}{_first_number(commits[start])}" if start else _COMPACTED
+        self._write(rows.repartitionByRange(self._order) if self._order else rows, kind)
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         with self.commit(kind, tag) as folder:
-            rows.write.parquet(folder)
+            writer = rows.sortWithinPartitions(self._order).write.options(**_SHORT_PAGES) if self._order else rows.write
+            writer.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _first_number(commit: Commit) -> int:
+    return int(commit.kind.partition(_ROLLUP)[2] or commit.number)

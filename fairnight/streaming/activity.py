@@ -2,7 +2,8 @@
 
 Exact medians and distinct counts cannot be updated from a summary alone. Each batch is therefore added to a
 stored tally, from which the listings in the batch are summarised afresh. Unlike state per listing in a state
-store, the tally has no trouble with a listing that holds a large share of the rows.
+store, the tally has no trouble with a listing that holds a large share of the rows. Its files are sorted by listing,
+so a small batch reads only the pages of its own listings.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from fairnight.sources.workspace import Workspace
 from fairnight.streaming.runner import start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
+# Up to this many listings of a batch are named to the file scan. More would touch most pages anyway.
+SCAN_KEYS = 10_000
 
 
 class ListingSummaryStream:
@@ -34,7 +37,7 @@ class ListingSummaryStream:
         self._name = name
         self._tally = tally
         self._summarize = summarize
-        self._tallies = workspace.table(f"{name}_tally", combine=combine)
+        self._tallies = workspace.table(f"{name}_tally", combine=combine, order="listing_id")
         self._summaries = workspace.table(name, key="listing_id")
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -43,9 +46,18 @@ class ListingSummaryStream:
 
     def absorb(self, batch: DataFrame, tag: str) -> None:
         """Add a batch of raw rows and update the listings that it mentions."""
-        changed = self._tallies.merge(self._tally(batch), tag).select("listing_id").distinct()
-        history = checkpoint(lookup_join(self._tallies.read(), changed, ["listing_id"], "left_semi"))
-        self._summaries.merge(self._summarize(history), tag)
+        with self._tallies.listed():
+            history = self.history(self._tallies.merge(self._tally(batch), tag))
+        self._summaries.merge(self._summarize(checkpoint(history)), tag)
+
+    def history(self, rows: DataFrame) -> DataFrame:
+        """The stored tallies of the listings that occur in some rows."""
+        listings = rows.select("listing_id").distinct()
+        named = listings.limit(SCAN_KEYS + 1).toArrow()["listing_id"].to_pylist()
+        if len(named) > SCAN_KEYS:
+            return lookup_join(self._tallies.read(), listings, ["listing_id"], "left_semi")
+        literals = ", ".join(f"string(X'{key.encode().hex()}')" for key in named)
+        return self._tallies.read().where(f"listing_id IN ({literals or 'NULL'})")
 
     def read(self) -> DataFrame:
         """The current summaries."""

@@ -9,7 +9,7 @@ from fairnight.models.cross_validation import ridge_out_of_fold
 from fairnight.models.predictors import PREDICTION, with_folds
 from fairnight.operators import cleaning
 from fairnight.queries import features_sql, ingestion_sql
-from fairnight.sources import schemas, stored_table
+from fairnight.sources import files, schemas, stored_table
 from fairnight.sources.inputs import Inputs
 from fairnight.streaming.activity import calendar_stream, review_stream
 from fairnight.streaming.incidents import ComplaintStream, IncidentFeatureStream
@@ -52,6 +52,24 @@ def test_review_summaries(replay, workspace, small_folder):
     assert_matches_sql(result, features_sql.REVIEW_AGGREGATE, small_folder)
 
 
+def test_a_small_batch_reads_little_of_a_long_history_and_lists_each_table_once(spark, workspace, monkeypatch):
+    def reviews(count):
+        key = """concat(id % 50000, "'é") AS listing_id"""
+        return spark.range(count, numPartitions=2).selectExpr(key, "'2025-05-01' AS date", "id AS reviewer_id")
+
+    job, listed, list_folder = review_stream(workspace), [], files.list_folder
+    job.absorb(reviews(400_000), "large")
+    monkeypatch.setattr(files, "list_folder", lambda spark, path: listed.append(path) or list_folder(spark, path))
+    job.absorb(reviews(2), "small")
+    assert len(listed) == len(set(listed)) == 2
+
+    history = job.history(reviews(2))
+    assert len(history.collect()) == 2 * 8 + 2
+    scan = history._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000
+    assert tuples(job.read().groupBy("reviews_in_window").count()) == [(8, 49_998), (9, 2)]
+
+
 def test_complaints(replay, workspace, small_folder):
     result = replay(lambda: ComplaintStream(workspace), "incident_pages", schemas.INCIDENT_PAGES)
     assert_matches_sql(result, ingestion_sql.MERGED_FEEDS, small_folder)
