@@ -1,5 +1,6 @@
 """Comparing the price models on a holdout, and predicting every listing by a model that never saw it."""
 
+import threading
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,7 +12,7 @@ from fairnight.execution import checkpoint, concurrently, union_all
 from fairnight.models import ridge, trees
 from fairnight.models.evaluation import regression_metrics
 from fairnight.models.predictors import HOLDOUT_FOLD, PREDICTION, TARGET
-from fairnight.models.preprocessing import fit_preprocessors
+from fairnight.models.preprocessing import Preprocessor, fit_preprocessors
 from fairnight.operators.ranking import top_rows
 from fairnight.settings import Training
 
@@ -33,6 +34,43 @@ def ridge_out_of_fold(rows: DataFrame, training: Training = Training()) -> DataF
     return ridge.predict_by_fold(rows, ridge.fit_ridge(rows, preprocessors, training.ridge_alpha))
 
 
+class FoldModels:
+    """The models of all rows but one fold, and their predictions for some ``questions``, which ``keys`` identify.
+
+    Each model is fitted at most once, and the ensembles share one encoding of the rows.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        fold: int,
+        preprocessor: Preprocessor,
+        training: Training,
+        questions: DataFrame,
+        keys: Sequence[str] = ("id",),
+    ) -> None:
+        self._rows, self._fold, self._questions, self._keys = rows.where(f"fold <> {fold}"), fold, questions, keys
+        self._preprocessor, self._training = preprocessor, training
+        self._predictions: dict[str, DataFrame] = {}
+        self._encoded: trees.EncodedRows | None = None
+        self._encoding = threading.Lock()
+
+    def predict(self, model: str) -> DataFrame:
+        """The keys, target and prediction of the questions."""
+        if model not in self._predictions:
+            self._predictions[model] = checkpoint(self._fit_and_predict(model).select(*self._keys, TARGET, PREDICTION))
+        return self._predictions[model]
+
+    def _fit_and_predict(self, model: str) -> DataFrame:
+        if model == RIDGE:
+            fitted = ridge.fit_ridge(self._rows, {self._fold: self._preprocessor}, self._training.ridge_alpha)
+            return fitted[self._fold].predict(self._questions)
+        with self._encoding:
+            if self._encoded is None:
+                self._encoded = trees.EncodedRows(self._preprocessor, self._rows, self._questions, self._keys)
+        return self._encoded.fit_and_predict(ENSEMBLES[model](self._training))
+
+
 class CrossValidation:
     """Held-out predictions for a stored training table with folds.
 
@@ -47,18 +85,21 @@ class CrossValidation:
         if HOLDOUT_FOLD not in self._fold_sizes or len(self._fold_sizes) < 2:
             raise InputError("Too few priced listings to have both training rows and a holdout")
         self._preprocessors = fit_preprocessors(rows, sorted(self._fold_sizes), for_other_rows=False)
-        self._predictions: dict[tuple[str, int], DataFrame] = {}
+        self._folds = {
+            fold: FoldModels(rows, fold, preprocessor, training, rows.where(f"fold = {fold}"))
+            for fold, preprocessor in self._preprocessors.items()
+        }
 
     def holdout(self, model: str) -> DataFrame:
         """The id, target and prediction of the holdout rows."""
-        return self._predict_fold(model, HOLDOUT_FOLD)
+        return self._folds[HOLDOUT_FOLD].predict(model)
 
     def out_of_fold(self, model: str) -> DataFrame:
         """The id, target and prediction of all rows."""
         if model == RIDGE:
             models = ridge.fit_ridge(self._rows, self._preprocessors, self._training.ridge_alpha)
             return ridge.predict_by_fold(self._rows, models).select("id", TARGET, PREDICTION)
-        fits = (partial(self._predict_fold, model, fold) for fold in self._preprocessors)
+        fits = (partial(fold.predict, model) for fold in self._folds.values())
         return union_all(concurrently(self._rows.sparkSession, fits))
 
     def compare(self, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
@@ -74,14 +115,3 @@ class CrossValidation:
             f"{sum(self._fold_sizes.values())}L - listing_count AS training_rows",
             "listing_count AS holdout_rows",
         )
-
-    def _predict_fold(self, model: str, fold: int) -> DataFrame:
-        if (model, fold) not in self._predictions:
-            preprocessor = self._preprocessors[fold]
-            others, own = self._rows.where(f"fold <> {fold}"), self._rows.where(f"fold = {fold}")
-            if model == RIDGE:
-                predicted = ridge.fit_ridge(others, {fold: preprocessor}, self._training.ridge_alpha)[fold].predict(own)
-            else:
-                predicted = trees.fit_and_predict(ENSEMBLES[model](self._training), preprocessor, others, own)
-            self._predictions[model, fold] = checkpoint(predicted.select("id", TARGET, PREDICTION))
-        return self._predictions[model, fold]

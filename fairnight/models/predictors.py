@@ -81,7 +81,12 @@ def select_predictors(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return priced(table).selectExpr(*dict.fromkeys(["id", TARGET, *present(table, PREDICTORS), *keep]))
 
 
+def id_digest(training: Training = Training()) -> str:
+    """SQL for the hexadecimal MD5 digest of the seed and a listing's id."""
+    return f"md5(concat('{training.seed}:', id))"
+
+
 def with_folds(listings: DataFrame, training: Training = Training()) -> DataFrame:
     """Add ``fold`` and ``is_holdout``. They follow from an MD5 digest of seed and id, so any tool can redo them."""
-    fold = F.expr(f"int(bigint(conv(left(md5(concat('{training.seed}:', id)), 8), 16, 10)) % {training.folds})")
+    fold = F.expr(f"int(bigint(conv(left({id_digest(training)}, 8), 16, 10)) % {training.folds})")
     return listings.withColumns({"fold": fold, "is_holdout": fold == HOLDOUT_FOLD})

@@ -5,25 +5,20 @@ scan the table again for every fold. Here each statistic is gathered for all fol
 """
 
 import itertools
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fairnight.errors import InputError
 from fairnight.execution import checkpoint, concurrently, small_table
 from fairnight.models.predictors import Predictors
-from fairnight.operators import quantiles
-
-# A model has a weight for each category and is shipped to every executor, so their number must stay modest.
-MAX_CATEGORIES = 200_000
-# Up to this many categories, searching a list beats setting up MLlib's hash-based indexer.
-SEARCHED_CATEGORIES = 500
+from fairnight.operators import joins, quantiles
+from fairnight.operators.ranking import rank_rows
 
 
 class NumericRule(NamedTuple):
@@ -35,10 +30,10 @@ class NumericRule(NamedTuple):
 
 
 class CategoryRule(NamedTuple):
-    """A null becomes ``fill``, the most frequent value; each of the ``categories`` has an indicator."""
+    """A null becomes ``fill``, the most frequent value; each of the categories has an indicator."""
 
     fill: str
-    categories: Sequence[str]
+    category_count: int
 
 
 @dataclass(frozen=True)
@@ -47,18 +42,14 @@ class Preprocessor:
 
     numeric: Mapping[str, NumericRule]
     categorical: Mapping[str, CategoryRule]
-
-    @property
-    def feature_names(self) -> list[str]:
-        """The numeric predictors, then ``PREDICTOR=CATEGORY`` for each indicator, in vector order."""
-        indicators = (f"{name}={value}" for name, rule in self.categorical.items() for value in rule.categories)
-        return [*self.numeric, *indicators]
+    # Each ``predictor`` and the name of each of its indicators as ``feature``. There may be any number of them.
+    categories: DataFrame
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per predictor with what was learned about it."""
         numeric = [(name, "numeric", *rule, None, None) for name, rule in self.numeric.items()]
         categorical = [
-            (name, "categorical", None, None, None, rule.fill, len(rule.categories))
+            (name, "categorical", None, None, None, rule.fill, rule.category_count)
             for name, rule in self.categorical.items()
         ]
         schema = (
@@ -71,9 +62,8 @@ class Preprocessor:
         """One row per ``feature`` and ``value``: every number, and each indicator that is 1."""
         entries = [f"struct('{name}' AS feature, {name}_scaled AS value)" for name in self.numeric]
         entries += [
-            f"struct(concat('{name}=', {name}_filled) AS feature, "
-            f"if({name}_filled_slot < {len(rule.categories)}, 1D, NULL) AS value)"
-            for name, rule in self.categorical.items()
+            f"struct({name}_indicator.feature AS feature, if({name}_indicator IS NULL, NULL, 1D) AS value)"
+            for name in self.categorical
         ]
         features = f"CAST(array({', '.join(entries)}) AS array<struct<feature: string, value: double>>)"
         return self._encoded(rows).selectExpr(*keep, f"inline({features})").where("value IS NOT NULL")
@@ -84,7 +74,11 @@ class Preprocessor:
         indicators = [f"{name}_indicators" for name in self.categorical]
         if indicators:
             # The last slot, which the encoder drops, is that of unseen categories.
-            slots = [f"{name}_filled_slot" for name in self.categorical]
+            slots = [f"{name}_slot" for name in self.categorical]
+            for (name, (_, count)), slot in zip(self.categorical.items(), slots):
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+                place = F.expr(f"coalesce({name}_indicator.rank - 1, {count})")
+                encoded = encoded.select("*", place.alias(slot, metadata=nominal))
             encoded = OneHotEncoder(inputCols=slots, outputCols=indicators).fit(encoded).transform(encoded)
         parts = [*(f"{name}_scaled" for name in self.numeric), *indicators]
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
@@ -95,25 +89,40 @@ class Preprocessor:
             f"(coalesce({name}, {rule.fill}D) - {rule.mean}D) / {rule.scale}D AS {name}_scaled"
             for name, rule in self.numeric.items()
         )
-        filled = {
-            f"{name}_filled": F.coalesce(F.expr(f"string({name})"), F.lit(rule.fill))
-            for name, rule in self.categorical.items()
-        }
-        vocabularies = {f"{name}_filled": rule.categories for name, rule in self.categorical.items()}
-        return with_slots(rows.selectExpr("*", *scaled).withColumns(filled), vocabularies)
-
+        rows = rows.selectExpr("*", *scaled)
+        fills = {name: F.lit(rule.fill) for name, rule in self.categorical.items()}
+        return join_by_indicator(rows, fills, self._indicators, "indicator", self._indicator_count) if fills else rows
 
-def with_slots(rows: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``COLUMN_slot``: the value's index in its vocabulary, or the vocabulary's size if it is not there."""
-    searched = {}
-    for name, values in vocabularies.items():
-        if len(values) > SEARCHED_CATEGORIES:
-            rows = StringIndexerModel.from_labels(list(values), name, f"{name}_slot", "keep").transform(rows)
+    @property
+    def _indicator_count(self) -> int:
+        return sum(rule.category_count for rule in self.categorical.values())
+
+    @cached_property
+    def _indicators(self) -> DataFrame:
+        ranked = rank_rows(self.categories, ["feature"], ["predictor"], self._indicator_count)
+        return checkpoint(ranked.selectExpr("feature", "struct(feature, rank) AS indicator"))
+
+
+def indicator_name(predictor: str) -> str:
+    """SQL for the name of a row's indicator, ``PREDICTOR=CATEGORY``; null for a null category."""
+    return f"concat('{predictor}=', string({predictor}))"
+
+
+def join_by_indicator(
+    rows: DataFrame, fills: Mapping[str, Column], table: DataFrame, column: str, table_rows: int
+) -> DataFrame:
+    """For each predictor in ``fills``, add ``PREDICTOR_COLUMN`` from the ``table`` row whose ``feature`` it sets."""
+    # A stream cannot be sampled for its hot keys.
+    can_look_up = not rows.isStreaming or table_rows <= joins.BROADCAST_ROWS
+    for name, fill in fills.items():
+        feature = F.coalesce(F.expr(indicator_name(name)), F.concat(F.lit(f"{name}="), fill), F.lit(""))
+        keyed = rows.withColumn("feature", feature)
+        if can_look_up:
+            joined = joins.lookup_join(keyed, table, ["feature"], "left", lookup_rows=table_rows)
         else:
-            place = F.array_position(F.from_json(F.lit(json.dumps(values)), "array<string>"), F.expr(f"string({name})"))
-            slot = F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(len(values) + 1))
-            searched[f"{name}_slot"] = slot, {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-    return rows.select("*", *(slot.alias(name, metadata=metadata) for name, (slot, metadata) in searched.items()))
+            joined = keyed.join(table, "feature", "left")
+        rows = joined.drop("feature").withColumnRenamed(column, f"{name}_{column}")
+    return rows
 
 
 def fit_preprocessors(
@@ -124,14 +133,20 @@ def fit_preprocessors(
     Unless the rules are ``for_other_rows`` too, a predictor without gaps in this table is spared its median.
     """
     numbers, texts = Predictors.of(rows)
+    uses = _tally(rows, texts, "string", held_out).selectExpr("predictor", "value", "posexplode(counts) AS (fit, uses)")
+    uses = uses.where("uses > 0").withColumn("predictor", F.lit(texts).cast("array<string>")[F.col("predictor")])
     numeric, categorical = concurrently(
         rows.sparkSession,
         [
             lambda: _fit_numeric(rows, numbers, held_out, for_other_rows),
-            lambda: _fit_categorical(rows, texts, held_out),
+            lambda: _fit_categorical(uses, texts, held_out),
         ],
     )
-    return {fold: Preprocessor(numeric[fold], categorical[fold]) for fold in held_out}
+    named = uses.selectExpr("fit", "predictor", "concat(predictor, '=', value) AS feature")
+    return {
+        fold: Preprocessor(numeric[fold], categorical[fold], named.where(f"fit = {fit}").drop("fit"))
+        for fit, fold in enumerate(held_out)
+    }
 
 
 def _unpivot(rows: DataFrame, names: Sequence[str], dtype: str) -> DataFrame:
@@ -197,16 +212,9 @@ def _scaling(fill: float, folds: Sequence[Row]) -> NumericRule:
 
 
 def _fit_categorical(
-    rows: DataFrame, names: Sequence[str], held_out: Sequence[int]
+    uses: DataFrame, names: Sequence[str], held_out: Sequence[int]
 ) -> dict[int, dict[str, CategoryRule]]:
-    found = _tally(rows, names, "string", held_out).orderBy("predictor", "value").take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise InputError(f"The predictors {', '.join(names)} have more than {MAX_CATEGORIES} categories")
-    rules: dict[int, dict[str, CategoryRule]] = {fold: {} for fold in held_out}
-    for fit, fold in enumerate(held_out):
-        for position, name in enumerate(names):
-            uses = {value: counts[fit] for predictor, value, counts in found if predictor == position and counts[fit]}
-            if uses:
-                # The values are in ascending order, so the first of the most frequent ones wins a tie.
-                rules[fold][name] = CategoryRule(max(uses, key=uses.get), tuple(uses))
-    return rules
+    """The smallest of the most frequent values wins a tie."""
+    found = uses.groupBy("fit", "predictor").agg(F.expr("min(struct(-uses, value)).value"), F.count("*")).collect()
+    rules = {(held_out[fit], name): CategoryRule(fill, count) for fit, name, fill, count in found}
+    return {fold: {name: rules[fold, name] for name in names if (fold, name) in rules} for fold in held_out}

@@ -2,36 +2,42 @@
 
 Every encoded feature is a linear combination of a row's plain terms: a constant, its numbers, which of them
 are missing, and its categories. So Spark sums the products of those terms once per fold, and the normal
-equations of each training set, with its own fill values and scaling, follow by small matrix products.
+equations of each training set, with its own fill values and scaling, follow from the sums. Products of two
+categories are kept only where they occur together, so the equations grow with the model, not with its square.
 """
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
 from fairnight.execution import concurrently, small_table
+from fairnight.models.normal_equations import NormalEquations
 from fairnight.models.predictors import PREDICTION, TARGET
-from fairnight.models.preprocessing import CategoryRule, NumericRule, Preprocessor, with_slots
+from fairnight.models.preprocessing import NumericRule, Preprocessor, indicator_name, join_by_indicator
+from fairnight.sources.workspace import Workspace
 
-# Beyond this many terms the matrices are too large to solve directly, and MLlib's iterative solver takes over.
-DIRECT_TERMS = 2048
 INTERCEPT = "(intercept)"
+_CATEGORY_WEIGHTS = pa.schema([("feature", pa.string()), ("coefficient", pa.float64())])
 
 
 @dataclass(frozen=True)
 class RidgeModel:
-    """A linear model with its preprocessing. ``weights`` follow the preprocessor's feature names."""
+    """A linear model with its preprocessing."""
 
-    preprocessor: Preprocessor
     intercept: float
-    weights: Sequence[float]
+    numeric: Mapping[str, NumericRule]
+    numeric_weights: Mapping[str, float]
+    # What stands in for a null category, and the ``coefficient`` of each indicator ``feature``.
+    category_fills: Mapping[str, str]
+    category_weights: pa.Table
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predicted log price. This works on a stream too."""
@@ -39,21 +45,23 @@ class RidgeModel:
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weight of each feature, and the intercept."""
-        rows = [(INTERCEPT, self.intercept), *zip(self.preprocessor.feature_names, self.weights)]
-        return small_table(spark, rows, "feature string, coefficient double")
+        rows = [(INTERCEPT, self.intercept), *self.numeric_weights.items()]
+        plain = small_table(spark, rows, "feature string, coefficient double")
+        return plain.union(spark.createDataFrame(self.category_weights))
 
-    def to_json(self) -> str:
-        """The whole model as text that ``from_json`` reads back without loss."""
-        rules = {"numeric": self.preprocessor.numeric, "categorical": self.preprocessor.categorical}
-        return json.dumps({**rules, "intercept": self.intercept, "weights": self.weights})
+    def save(self, workspace: Workspace, name: str) -> None:
+        """Store the weights of the categories as a table, and the rest as a document that names that version."""
+        table = workspace.table(f"{name}_categories")
+        table.replace(workspace.spark.createDataFrame(self.category_weights))
+        workspace.document(f"{name}.json").write(json.dumps({**vars(self), "category_weights": table.latest().path}))
 
     @classmethod
-    def from_json(cls, text: str) -> "RidgeModel":
-        """Restore a model saved by ``to_json``."""
-        saved = json.loads(text)
-        numeric = {name: NumericRule(*rule) for name, rule in saved["numeric"].items()}
-        categorical = {name: CategoryRule(fill, tuple(values)) for name, (fill, values) in saved["categorical"].items()}
-        return cls(Preprocessor(numeric, categorical), saved["intercept"], tuple(saved["weights"]))
+    def load(cls, workspace: Workspace, name: str) -> "RidgeModel":
+        """Restore a saved model without loss."""
+        saved = json.loads(workspace.document(f"{name}.json").read())
+        saved["numeric"] = {predictor: NumericRule(*rule) for predictor, rule in saved["numeric"].items()}
+        weights = workspace.spark.read.parquet(saved.pop("category_weights")).toArrow()
+        return cls(**saved, category_weights=weights.sort_by("feature"))
 
 
 def fit_ridge(rows: DataFrame, preprocessors: Mapping[int, Preprocessor], alpha: float) -> dict[int, RidgeModel]:
@@ -62,18 +70,13 @@ def fit_ridge(rows: DataFrame, preprocessors: Mapping[int, Preprocessor], alpha:
     It minimises the sum of squared errors plus ``alpha`` times the sum of squared weights; the intercept is free.
     """
     terms = _Terms(list(preprocessors.values()))
-    if terms.count > DIRECT_TERMS:
-        return {
-            fold: _fit_iteratively(rows.where(f"fold <> {fold}"), preprocessor, alpha)
-            for fold, preprocessor in preprocessors.items()
-        }
-    products = terms.sum_products(rows)
-    if len(products) == 1 and products.keys() <= preprocessors.keys():
+    sums = terms.sum_products(rows)
+    folds = set(sums.term_folds.tolist())
+    if len(folds) == 1 and folds <= preprocessors.keys():
         raise InputError("Too few listings: all of them are in one held-out fold, so none is left to train on")
-    return {
-        fold: _solve([sums for other, sums in products.items() if other != fold], terms, preprocessor, alpha)
-        for fold, preprocessor in preprocessors.items()
-    }
+    if not folds:
+        return dict.fromkeys(preprocessors, RidgeModel(0.0, {}, {}, {}, _CATEGORY_WEIGHTS.empty_table()))
+    return {fold: _solve(sums, fold, terms, preprocessor, alpha) for fold, preprocessor in preprocessors.items()}
 
 
 def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel]) -> DataFrame:
@@ -81,141 +84,169 @@ def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel]) -> DataFr
     return _predict(rows, list(models.values()), F.array_position(F.lit(list(models)), F.col("fold")).cast("int") - 1)
 
 
+class _Sums(NamedTuple):
+    """Summed products by fold. The terms are numbered: first those of the numbers, then the ``categories``."""
+
+    categories: pa.Array
+    # Each term with all dense terms.
+    term_folds: np.ndarray
+    terms: np.ndarray
+    with_dense: np.ndarray
+    # Each two marks that occur together, in both orders.
+    pair_folds: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+
 class _Terms:
-    """Numbers the plain terms that several preprocessors need.
+    """The plain terms that several preprocessors need.
 
     The dense terms come first: the constant, the target and each number (0 if missing). The rest are 0/1 marks:
-    one for each number being missing, one for each category, and one for each categorical predictor being null.
+    one for each number being missing, and one for each category. A null category is named as its predictor.
     """
 
     CONSTANT, TARGET = 0, 1
 
     def __init__(self, preprocessors: Sequence[Preprocessor]) -> None:
         # Measuring each number from a typical value keeps the sums of products free of cancellation.
-        self.origins = {name: rule.fill for fitted in preprocessors for name, rule in fitted.numeric.items()}
-        seen: dict[str, set[str]] = {}
-        for fitted in preprocessors:
-            for name, rule in fitted.categorical.items():
-                seen.setdefault(name, set()).update(rule.categories)
-        self.vocabularies = {name: sorted(values) for name, values in seen.items()}
-
-        dense = [("constant",), ("target",), *(("number", name) for name in self.origins)]
-        marks = [("missing", name) for name in self.origins]
-        marks += [("category", name, value) for name, values in self.vocabularies.items() for value in (*values, None)]
-        self._index = {term: index for index, term in enumerate(dense + marks)}
-        self._dense_count = len(dense)
-        self.count = len(self._index)
-
-    def _plain(self, rows: DataFrame) -> DataFrame:
-        """Each row's ``fold``, its ``dense`` terms, and the numbers of the ``marks`` that are 1."""
-        offsets = ", ".join(f"{name} - {origin}D" for name, origin in self.origins.items())
-        first_terms = {name: self._index["category", name, values[0]] for name, values in self.vocabularies.items()}
-        categories = ", ".join(f"int({name}_slot) + {first}" for name, first in first_terms.items())
-        missing = f"array_compact(transform(offsets, (x, place) -> if(x IS NULL, place + {self._dense_count}, NULL)))"
-        return (
-            with_slots(rows, self.vocabularies)
-            .selectExpr("*", f"CAST(array({offsets}) AS array<double>) AS offsets")
-            .selectExpr(
-                "fold",
-                f"concat(array(1D, {TARGET}), transform(offsets, x -> coalesce(x, 0D))) AS dense",
-                f"concat({missing}, array({categories})) AS marks",
-            )
-        )
-
-    def sum_products(self, rows: DataFrame) -> dict[int, np.ndarray]:
-        """For each fold that has rows, the symmetric matrix of the summed products of all pairs of terms."""
-        plain, dense = self._plain(rows), range(self._dense_count)
+        self._origins = {name: rule.fill for fitted in preprocessors for name, rule in fitted.numeric.items()}
+        self._categorical = list(dict.fromkeys(name for fitted in preprocessors for name in fitted.categorical))
+        self.dense_count = 2 + len(self._origins)
+        self.numeric_count = self.dense_count + len(self._origins)
+
+    def sum_products(self, rows: DataFrame) -> _Sums:
+        """Sum the products of all pairs of terms."""
+        plain, dense = self._plain(rows), range(self.dense_count)
+        dense_terms = f"array({', '.join(f'struct({place} AS term, string(NULL) AS category)' for place in dense)})"
         sums = F.expr(f"array({', '.join(f'sum(factor * get(dense, {place}))' for place in dense)}) AS sums")
         with_dense = (
-            plain.selectExpr("fold", "dense", f"explode(concat(sequence(0, {dense[-1]}), marks)) AS term")
+            plain.selectExpr("fold", "dense", f"inline(concat({dense_terms}, marks))")
             .withColumn("factor", F.expr("coalesce(get(dense, term), 1D)"))
-            .groupBy("fold", "term")
+            .groupBy("fold", "term", "category")
             .agg(sums)
         )
         among_marks = (
-            plain.selectExpr("fold", "marks", "explode_outer(marks) AS term")
-            .selectExpr("fold", "term", "explode_outer(marks) AS other")
-            .where("term <= other")
-            .groupBy("fold", "term", "other")
+            plain.selectExpr("fold", "marks", "inline_outer(marks)")
+            .selectExpr("* EXCEPT (marks)", "inline_outer(marks) AS (other_term, other_category)")
+            .where("term IS NOT NULL")
+            .groupBy("fold", "term", "category", "other_term", "other_category")
             .count()
         )
-        with_dense, among_marks = concurrently(rows.sparkSession, [with_dense.collect, among_marks.collect])
-
-        products = {fold: np.zeros((self.count, self.count)) for fold in sorted({row.fold for row in with_dense})}
-        for fold, term, totals in with_dense:
-            products[fold][term, dense] = products[fold][dense, term] = totals
-        for fold, term, other, count in among_marks:
-            products[fold][term, other] = products[fold][other, term] = count
-        return products
+        singles, pairs = concurrently(rows.sparkSession, [with_dense.toArrow, among_marks.toArrow])
+        categories = singles["category"].drop_null().unique().sort()
+
+        def numbers(table: pa.Table, prefix: str = "") -> np.ndarray:
+            category = pc.index_in(table[f"{prefix}category"], categories).fill_null(0)
+            return table[f"{prefix}term"].to_numpy() + category.to_numpy()
+
+        return _Sums(
+            categories,
+            singles["fold"].to_numpy(),
+            numbers(singles),
+            pc.list_flatten(singles["sums"]).to_numpy().reshape(-1, self.dense_count),
+            pairs["fold"].to_numpy(),
+            np.stack([numbers(pairs), numbers(pairs, "other_")]),
+            pairs["count"].to_numpy(),
+        )
 
     def encoding(self, preprocessor: Preprocessor) -> np.ndarray:
-        """The matrix that turns a row's terms into a 1, for the intercept, followed by its features."""
-        matrix = np.zeros((1 + len(preprocessor.feature_names), self.count))
-        features = iter(matrix)
-        next(features)[self.CONSTANT] = 1
-        for name, rule in preprocessor.numeric.items():
-            feature, origin = next(features), self.origins[name]
+        """The matrix that turns the terms of a row's numbers into a 1, for the intercept, and its scaled numbers."""
+        matrix = np.zeros((1 + len(preprocessor.numeric), self.numeric_count))
+        matrix[0, self.CONSTANT] = 1
+        for feature, (name, rule) in zip(matrix[1:], preprocessor.numeric.items()):
+            place, origin = list(self._origins).index(name), self._origins[name]
             feature[self.CONSTANT] = (origin - rule.mean) / rule.scale
-            feature[self._index["number", name]] = 1 / rule.scale
-            feature[self._index["missing", name]] = (rule.fill - origin) / rule.scale
-        for name, rule in preprocessor.categorical.items():
-            for value in rule.categories:
-                feature = next(features)
-                feature[self._index["category", name, value]] = 1
-                feature[self._index["category", name, None]] = value == rule.fill
+            feature[2 + place] = 1 / rule.scale
+            feature[self.dense_count + place] = (rule.fill - origin) / rule.scale
         return matrix
 
+    def _plain(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``fold``, its ``dense`` terms, and the ``marks`` that are 1."""
+        offsets = ", ".join(f"{name} - {origin}D" for name, origin in self._origins.items())
+        gap = f"struct(place + {self.dense_count} AS term, string(NULL) AS category)"
+        missing = f"array_compact(transform(offsets, (x, place) -> if(x IS NULL, {gap}, NULL)))"
+        categories = ", ".join(
+            f"struct({self.numeric_count} AS term, coalesce({indicator_name(name)}, '{name}') AS category)"
+            for name in self._categorical
+        )
+        return rows.selectExpr("*", f"CAST(array({offsets}) AS array<double>) AS offsets").selectExpr(
+            "fold",
+            f"concat(array(1D, {TARGET}), transform(offsets, x -> coalesce(x, 0D))) AS dense",
+            f"concat({missing}, array({categories})) AS marks",
+        )
+
+
+def _solve(sums: _Sums, held_out: int, terms: _Terms, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
+    """Solve the normal equations of all folds but one."""
+    fills = {name: rule.fill for name, rule in preprocessor.categorical.items()}
+    own_terms, own_pairs, first = sums.term_folds != held_out, sums.pair_folds != held_out, terms.numeric_count
+    features, renumbered = _indicators(sums.categories, sums.terms[own_terms], first, fills)
+
+    # The last row gathers the terms that this model has no feature for.
+    with_numeric = np.zeros((first + len(features) + 1, first))
+    np.add.at(with_numeric[:, : terms.dense_count], renumbered[sums.terms[own_terms]], sums.with_dense[own_terms])
+    with_numeric[: terms.dense_count] = with_numeric[:first, : terms.dense_count].T
+    (left, right), counts = renumbered[sums.pairs[:, own_pairs]], sums.pair_counts[own_pairs]
+    has_gap, has_categories = (right >= 0) & (right < first), (left >= first) & (right >= first)
+    np.add.at(with_numeric, (left[has_gap], right[has_gap]), counts[has_gap])
 
-def _solve(products: Sequence[np.ndarray], terms: _Terms, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
-    """Solve the normal equations of the folds whose summed ``products`` are given."""
-    if not products:
-        return RidgeModel(preprocessor, 0.0, ())
     encoding = terms.encoding(preprocessor)
-    encoded = encoding @ sum(products)
-    penalty = np.diag([0, *[alpha] * (len(encoding) - 1)])
-    intercept, *weights = np.linalg.solve(encoded @ encoding.T + penalty, encoded[:, terms.TARGET]).tolist()
-    return RidgeModel(preprocessor, intercept, tuple(weights))
-
-
-def _fit_iteratively(training: DataFrame, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
-    count, deviation = training.select(F.count("*"), F.stddev_samp(TARGET)).first()
-    # MLlib averages the squared errors and scales the penalty by the target's sample deviation; this undoes both.
-    penalty = alpha * deviation / count
-    learner = LinearRegression(
-        labelCol=TARGET, regParam=penalty, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-12
-    )
-    fitted = learner.fit(preprocessor.with_vectors(training).select(TARGET, "features"))
-    return RidgeModel(preprocessor, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    with_features = np.vstack([encoding @ with_numeric[:first], with_numeric[first:-1]])
+    sparse = left[has_categories] - first, right[has_categories] - first, counts[has_categories]
+    solution = NormalEquations(with_features @ encoding.T, *sparse, alpha).solve(with_features[:, terms.TARGET])
+    (intercept, *numeric), of_categories = solution[: len(encoding)].tolist(), solution[len(encoding) :]
+    weights = pa.table([features, of_categories], schema=_CATEGORY_WEIGHTS)
+    return RidgeModel(intercept, preprocessor.numeric, dict(zip(preprocessor.numeric, numeric)), fills, weights)
+
+
+def _indicators(
+    categories: pa.Array, seen_terms: np.ndarray, first: int, fills: Mapping[str, str]
+) -> tuple[pa.Array, np.ndarray]:
+    """The categories seen in training, and new numbers for all terms in which null has that of its fill value."""
+    is_value = pc.match_substring(categories, "=").to_numpy(zero_copy_only=False)
+    seen = np.intersect1d(seen_terms - first, np.flatnonzero(is_value))
+    numbers = np.full(len(categories), -1)
+    numbers[seen] = first + np.arange(len(seen))
+    for name, fill in fills.items():
+        if (null := categories.index(name).as_py()) >= 0:
+            numbers[null] = numbers[categories.index(f"{name}={fill}").as_py()]
+    return categories.take(seen), np.concatenate([np.arange(first), numbers])
 
 
 def _predict(rows: DataFrame, models: Sequence[RidgeModel], choice: Column) -> DataFrame:
     """Predict each row with ``models[choice]``."""
-    terms = _Terms([model.preprocessor for model in models])
-    weights = [dict(zip(model.preprocessor.feature_names, model.weights)) for model in models]
+    numbers = list(dict.fromkeys(name for model in models for name in model.numeric))
+    texts = list(dict.fromkeys(name for model in models for name in model.category_fills))
 
     def chosen(per_model: Iterable, dtype: str) -> Column:
         return F.from_json(F.lit(json.dumps(list(per_model))), f"array<{dtype}>")[choice]
 
-    def number_rules(model: RidgeModel, weight: Mapping[str, float]) -> list[list[float]]:
+    def number_rules(model: RidgeModel) -> list[list[float]]:
         """Fill, mean and slope of each number."""
-        rules = model.preprocessor.numeric
-        fitted = {name: [rule.fill, rule.mean, weight[name] / rule.scale] for name, rule in rules.items()}
-        return [fitted.get(name, [0, 0, 0]) for name in terms.origins]
-
-    def category_weights(name: str, model: RidgeModel, weight: Mapping[str, float]) -> list[float]:
-        """The weight of each category, then of an unseen one, then of null."""
-        rule = model.preprocessor.categorical.get(name)
-        of_null = weight[f"{name}={rule.fill}"] if rule else 0
-        return [*(weight.get(f"{name}={value}", 0) for value in terms.vocabularies[name]), 0, of_null]
+        weights = model.numeric_weights
+        fitted = {name: [rule.fill, rule.mean, weights[name] / rule.scale] for name, rule in model.numeric.items()}
+        return [fitted.get(name, [0, 0, 0]) for name in numbers]
 
     effects = F.zip_with(
-        F.expr(f"CAST(array({', '.join(terms.origins)}) AS array<double>)"),
-        chosen(map(number_rules, models, weights), "array<array<double>>"),
+        F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)"),
+        chosen(map(number_rules, models), "array<array<double>>"),
         lambda value, rule: (F.coalesce(value, rule[0]) - rule[1]) * rule[2],
     )
     prediction = F.aggregate(effects, chosen((model.intercept for model in models), "double"), lambda a, b: a + b)
-    for name in terms.vocabularies:
-        by_slot = chosen(map(partial(category_weights, name), models, weights), "array<double>")
-        prediction += by_slot[F.expr(f"int({name}_slot) + int({name} IS NULL)")]
-    predicted = with_slots(rows, terms.vocabularies).withColumn(PREDICTION, prediction)
-    return predicted.drop(*(f"{name}_slot" for name in terms.vocabularies))
+    for name in texts:
+        prediction += F.coalesce(F.col(f"{name}_weights")[choice], F.lit(0.0))
+
+    weights = _side_by_side([model.category_weights for model in models])
+    fills = {name: chosen((model.category_fills.get(name) for model in models), "string") for name in texts}
+    joined = join_by_indicator(rows, fills, rows.sparkSession.createDataFrame(weights), "weights", len(weights))
+    return joined.withColumn(PREDICTION, prediction).drop(*(f"{name}_weights" for name in texts))
+
+
+def _side_by_side(tables: Sequence[pa.Table]) -> pa.Table:
+    """Each ``feature`` of any model, with its ``weights`` in all of them; 0 in a model that has not seen it."""
+    features = pa.concat_tables(tables)["feature"].unique()
+    weights = np.zeros((len(features), len(tables)))
+    for place, table in enumerate(tables):
+        weights[pc.index_in(table["feature"], features).to_numpy(), place] = table["coefficient"].to_numpy()
+    offsets = np.arange(len(features) + 1, dtype=np.int32) * len(tables)
+    return pa.table({"feature": features, "weights": pa.ListArray.from_arrays(offsets, weights.ravel())})

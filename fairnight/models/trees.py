@@ -2,7 +2,8 @@
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -10,18 +11,21 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, concurrently, union_all
+from fairnight.execution import checkpoint, concurrently, row_count, union_all
 from fairnight.models.predictors import PREDICTION, TARGET
 from fairnight.models.preprocessing import Preprocessor
 from fairnight.settings import Training
 
-# Every partition builds and shuffles a histogram for each open node, so partitions should not be small.
-MIN_PARTITION_ROWS = 6_000
-MAX_PARTITION_ROWS = 120_000
-# MLlib holds a growing forest in one process and ships it with every task. Deep trees on large data have
-# hundreds of thousands of nodes each, so a forest is grown in parts, and only a few of those at a time.
+# MLlib draws its samples by partition, so their number follows from the rows alone, never from the cluster. Every
+# partition builds and shuffles a histogram for each open node, so they should not be small.
+PARTITION_ROWS = 120_000
+# MLlib holds a growing forest in one process. So a forest is grown in parts, each released once it has predicted,
+# and parts run side by side only while the nodes that they could reach fit this budget of about 700 MB.
 TREES_PER_PART = 10
-_FIT_SLOTS = threading.BoundedSemaphore(8)
+NODE_BUDGET = 3_500_000
+# A leaf holds at least this share of the rows. That is less than one row of a table of up to 260,000, and it keeps
+# a part below 5.3 million nodes at any size and depth.
+MIN_LEAF_SHARE = 2.0**-18
 # MLlib adds the partition number to the seed, so the seeds of the parts must lie far apart.
 _SEED_STRIDE = 10_000_000
 _DEEPEST_TREE = 30
@@ -35,6 +39,7 @@ def random_forest(training: Training) -> list[Estimator]:
             numTrees=TREES_PER_PART,
             maxDepth=depth,
             featureSubsetStrategy=features,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
             seed=training.seed + part * _SEED_STRIDE,
             cacheNodeIds=True,
         )
@@ -47,23 +52,57 @@ def gradient_boosting(training: Training) -> list[Estimator]:
     return [GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, seed=training.seed)]
 
 
-def fit_and_predict(
-    parts: Sequence[Estimator], preprocessor: Preprocessor, training_rows: DataFrame, other_rows: DataFrame
-) -> DataFrame:
-    """The id, target and mean prediction of ``other_rows`` from the parts of an ensemble.
+class EncodedRows:
+    """Training rows and other rows as MLlib vectors, encoded once for any number of ensembles.
 
-    MLlib samples by row order, so the training rows are laid out by id: the order of the input has no effect.
+    The training rows are laid out by id, so neither the order of the input nor the cluster affects a fit. ``keys``
+    must identify the other rows.
     """
-    spark, count = training_rows.sparkSession, training_rows.count()
-    to_fill_cores = min(spark.sparkContext.defaultParallelism // len(parts), count // MIN_PARTITION_ROWS)
-    partitions = max(to_fill_cores, math.ceil(count / MAX_PARTITION_ROWS))
-    laid_out = training_rows.repartition(partitions, "id").sortWithinPartitions("id")
-    examples = checkpoint(preprocessor.with_vectors(laid_out).select(F.col(TARGET).alias("label"), "features"))
-    questions = checkpoint(preprocessor.with_vectors(other_rows).select("id", TARGET, "features"))
-
-    def predict(part: Estimator) -> DataFrame:
-        with _FIT_SLOTS:
-            return checkpoint(part.fit(examples).transform(questions).drop("features"))
-
-    answers = union_all(concurrently(spark, (partial(predict, part) for part in parts)))
-    return answers.groupBy("id", TARGET).agg(F.avg("prediction").alias(PREDICTION))
+
+    def __init__(
+        self, preprocessor: Preprocessor, training_rows: DataFrame, other_rows: DataFrame, keys: Sequence[str] = ("id",)
+    ) -> None:
+        self._keys = keys
+        partitions = max(math.ceil(row_count(training_rows) / PARTITION_ROWS), 1)
+        examples = preprocessor.with_vectors(training_rows).select("id", F.col(TARGET).alias("label"), "features")
+        self._examples = checkpoint(examples.repartition(partitions, "id").sortWithinPartitions("id").drop("id"))
+        self._questions = checkpoint(preprocessor.with_vectors(other_rows).select(*keys, TARGET, "features"))
+
+    def fit_and_predict(self, parts: Sequence[Estimator]) -> DataFrame:
+        """The keys, target and mean prediction of the other rows from the parts of an ensemble."""
+
+        def predict(part: Estimator) -> DataFrame:
+            with _BUDGET.reserve(most_nodes(part, row_count(self._examples))):
+                return checkpoint(part.fit(self._examples).transform(self._questions).drop("features"))
+
+        answers = union_all(concurrently(self._examples.sparkSession, (partial(predict, part) for part in parts)))
+        return answers.groupBy(*self._keys, TARGET).agg(F.avg("prediction").alias(PREDICTION))
+
+
+def most_nodes(part: Estimator, rows: int) -> int:
+    """An upper bound on the nodes of a part that is fitted to so many rows."""
+    trees = next((part.getOrDefault(name) for name in ("numTrees", "maxIter") if part.hasParam(name)), 1)
+    by_share = 1 / part.getMinWeightFractionPerNode() if part.getMinWeightFractionPerNode() else math.inf
+    return trees * 2 * math.ceil(min(rows, 2 ** part.getMaxDepth(), by_share))
+
+
+class _NodeBudget:
+    """Lets fits run side by side while their nodes fit ``NODE_BUDGET``. A larger fit runs alone."""
+
+    def __init__(self) -> None:
+        self._reserved, self._changed = 0, threading.Condition()
+
+    @contextmanager
+    def reserve(self, nodes: int) -> Iterator[None]:
+        with self._changed:
+            self._changed.wait_for(lambda: not self._reserved or self._reserved + nodes <= NODE_BUDGET)
+            self._reserved += nodes
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._reserved -= nodes
+                self._changed.notify_all()
+
+
+_BUDGET = _NodeBudget()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.execution import fresh_folder
-from fairnight.models import cross_validation, evaluation, predictors, scoring
+from fairnight.models import cross_validation, evaluation, importance, predictors, scoring
 from fairnight.models.cross_validation import CrossValidation
 from fairnight.models.predictors import HOLDOUT_FOLD, PREDICTION, TARGET
 from fairnight.models.preprocessing import fit_preprocessors
@@ -79,6 +79,11 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.compare_models(CrossValidation(tables.training_table(spark, folder)), Workspace.fresh(spark))
 
 
+def predictor_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each price model's holdout error grows when one predictor is shuffled."""
+    return importance.predictor_importance(tables.training_table(spark, folder))
+
+
 def predict_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing scored out of fold by the best of the three price models."""
     result = pricing.predict_prices(tables.workspace_with_model_table(spark, folder))

@@ -17,23 +17,23 @@ class PriceEstimateStream:
     """A saved ridge model, and the growing table of its estimates."""
 
     NAME = "price_estimates"
+    MODEL = "price_model"
 
     def __init__(self, workspace: Workspace, training: Training = Training()) -> None:
         self._workspace = workspace
         self._training = training
-        self._model = workspace.document("price_model.json")
         self._path = f"{workspace.root}/tables/{self.NAME}"
 
     def train(self, rows: DataFrame) -> None:
         """Fit preprocessing and model on all but the holdout of a stored training table, and save them."""
-        self._model.write(holdout_ridge(with_folds(rows, self._training), self._training).to_json())
+        holdout_ridge(with_folds(rows, self._training), self._training).save(self._workspace, self.MODEL)
 
     def start(self, listings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, pricing a stream of listings with ``id``, ``effective_price`` and the predictors.
 
         Nothing is refitted or shuffled. The file sink's own log keeps each row exactly once across restarts.
         """
-        predicted = RidgeModel.from_json(self._model.read()).predict(with_folds(listings, self._training))
+        predicted = RidgeModel.load(self._workspace, self.MODEL).predict(with_folds(listings, self._training))
         gaps = with_price_gaps(predicted.withColumn(TARGET, F.log1p("effective_price")))
         estimates = gaps.select("id", "is_holdout", "effective_price", PREDICTION, "predicted_price", "price_gap")
         return resumable_writer(estimates, self._workspace, self.NAME, interval).format("parquet").start(self._path)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fairnight.errors import InputError, MissingColumnError
 from fairnight.execution import checkpoint, small_table
-from fairnight.models import cross_validation, evaluation, preprocessing, ridge, scoring, trees
+from fairnight.models import cross_validation, evaluation, ridge, scoring, trees
+from fairnight.models.importance import predictor_importance
 from fairnight.models.predictors import PREDICTION, TARGET, select_predictors, with_folds
 from fairnight.models.preprocessing import CategoryRule, NumericRule, fit_preprocessors
 from fairnight.settings import Training
@@ -67,17 +68,43 @@ def test_out_of_fold_ridge_equals_the_closed_form(listings, any_size):
     assert_same_rows(cross_validation.ridge_out_of_fold(listings).select("id", PREDICTION).collect(), expected)
 
 
-def test_the_route_for_many_categories_finds_the_same_model(listings, monkeypatch):
-    monkeypatch.setattr(ridge, "DIRECT_TERMS", 0)
-    monkeypatch.setattr(preprocessing, "SEARCHED_CATEGORIES", 0)
-    frame = listings.toPandas()
-    predicted = cross_validation.holdout_ridge(listings).predict(listings).select("id", PREDICTION)
-    assert_same_rows(predicted.collect(), zip(frame.id, closed_form(frame[~frame.is_holdout], frame)), tolerance=1e-5)
+def many_categories(spark, rows, categories):
+    return with_folds(
+        spark.range(rows, numPartitions=4).selectExpr(
+            "string(id) AS key",
+            "id % 7 AS accommodates",
+            "40.7D + id % 13 / 1e4 AS latitude",
+            "if(id % 5 = 0, NULL, double(id % 4)) AS bedrooms",
+            "1D AS beds",
+            "double(id % 3) AS bathrooms",
+            "if(id % 11 = 0, NULL, string(id % 30)) AS room_type",
+            f"string(id % {categories}) AS property_type",
+            f"5 + id % 7 / 9 + sin(id % {categories}) + sin(id) / 9 AS {TARGET}",
+        ).withColumnRenamed("key", "id")
+    )
+
+
+def test_ridge_on_thousands_of_categories_equals_the_closed_form(spark):
+    rows = many_categories(spark, 6000, 3000)
+    frame = rows.toPandas()
+    predicted = cross_validation.holdout_ridge(rows).predict(rows).select("id", PREDICTION)
+    assert_same_rows(predicted.collect(), zip(frame.id, closed_form(frame[~frame.is_holdout], frame)))
+
 
+def test_no_number_of_categories_stops_a_fit(spark):
+    rows = many_categories(spark, 300_000, 270_000)
+    model = cross_validation.holdout_ridge(rows)
+    weights = model.coefficients(spark).where("feature LIKE 'property_type=%'")
+    count, total = weights.agg(F.count("*"), F.sum("coefficient")).first()
+    assert count > 200_000 and abs(total) < 1e-6
+    errors = model.predict(rows.where("NOT is_holdout")).selectExpr(f"avg({PREDICTION} - {TARGET})")
+    assert abs(errors.first()[0]) < 1e-10
 
-def test_a_saved_model_loads_unchanged(listings):
+
+def test_a_saved_model_loads_unchanged(listings, workspace):
     model = cross_validation.holdout_ridge(listings)
-    assert ridge.RidgeModel.from_json(model.to_json()) == model
+    model.save(workspace, "model")
+    assert ridge.RidgeModel.load(workspace, "model") == model
 
 
 @pytest.mark.parametrize("dropped", [NUMBERS, TEXTS])
@@ -92,7 +119,8 @@ def test_preprocessing_ignores_the_held_out_fold(spark):
     table = table.selectExpr("*", "if(fold = 0, 1D, NULL) AS bedrooms")
     fitted = fit_preprocessors(table, [0])[0]
     assert fitted.numeric == {"beds": pytest.approx(NumericRule(2.5, 3.7, np.std([1, 2, 3, 10, 2.5])))}
-    assert fitted.categorical == {"room_type": CategoryRule("a", ("a", "b"))}
+    assert fitted.categorical == {"room_type": CategoryRule("a", 2)}
+    assert tuples(fitted.categories) == [("room_type", "room_type=a"), ("room_type", "room_type=b")]
 
     arriving = small_table(spark, [(1, 3.7, "c"), (2, 3.7, None)], "id int, beds double, room_type string")
     features = fitted.long_features(arriving, ["id"])
@@ -118,12 +146,55 @@ def test_listings_of_a_single_fold_cannot_be_predicted(listings):
         cross_validation.ridge_out_of_fold(listings.where("fold = 2"))
 
 
-def test_the_forest_beats_the_mean_and_ignores_row_order(listings):
-    predicted = cross_validation.CrossValidation(listings).holdout(cross_validation.RANDOM_FOREST)
-    assert tuples(predicted, "id") == tuples(listings.where("is_holdout"), "id")
-    assert evaluation.regression_metrics(predicted).first().r2 > 0.3
-    shuffled = cross_validation.CrossValidation(listings.repartition(5, "latitude"))
-    assert_same_rows(shuffled.holdout(cross_validation.RANDOM_FOREST).collect(), predicted.collect())
+def test_the_forest_beats_the_mean_and_ignores_row_order_and_cluster_size(spark, listings, monkeypatch):
+    monkeypatch.setattr(trees, "PARTITION_ROWS", 150)
+    settings, predictions = spark._jsc.sc().conf(), []
+    try:
+        for cores, rows in (("2", listings), ("40", listings.repartition(5, "latitude"))):
+            settings.set("spark.default.parallelism", cores)
+            assert spark.sparkContext.defaultParallelism == int(cores)
+            predictions.append(cross_validation.CrossValidation(rows).holdout(cross_validation.RANDOM_FOREST))
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert tuples(predictions[0], "id") == tuples(listings.where("is_holdout"), "id")
+    assert evaluation.regression_metrics(predictions[0]).first().r2 > 0.3
+    assert_same_rows(*(predicted.collect() for predicted in predictions))
+
+
+def test_parts_of_a_forest_share_a_budget_of_nodes(spark, listings, monkeypatch):
+    full_part = trees.random_forest(Training(full_forest=True))[0]
+    assert trees.most_nodes(full_part, 10**12) < 5_300_000 and trees.most_nodes(full_part, 100) == 2000
+
+    alive, most_alive = [], []
+
+    class Watched(DecisionTreeRegressor):
+        def fit(self, rows):
+            alive.append(self)
+            most_alive.append(len(alive))
+            model = super().fit(rows)
+            alive.remove(self)
+            return model
+
+    monkeypatch.setattr(trees, "NODE_BUDGET", 20)
+    encoded = trees.EncodedRows(fit_preprocessors(listings, [0])[0], listings, listings)
+    encoded.fit_and_predict([Watched(maxDepth=2) for _ in range(6)])
+    assert len(most_alive) == 6 and max(most_alive) <= 2
+
+
+def test_importance_is_the_error_after_moving_one_predictor_along(listings):
+    frame = listings.toPandas()
+    training, holdout = frame[~frame.is_holdout], frame[frame.is_holdout]
+    holdout = holdout.iloc[np.argsort([hashlib.md5(f"42:{key}".encode()).hexdigest() for key in holdout.id])]
+
+    def error(rows):
+        return np.sqrt(np.mean((closed_form(training, rows) - rows[TARGET].to_numpy()) ** 2))
+
+    shuffled = {name: error(holdout.assign(**{name: np.roll(holdout[name], -1)})) for name in NUMBERS + TEXTS}
+    found = predictor_importance(listings, models=[cross_validation.RIDGE, cross_validation.RANDOM_FOREST]).collect()
+    expected = [("Ridge", name, error(holdout), rmse, rmse / error(holdout)) for name, rmse in shuffled.items()]
+    assert_same_rows([row for row in found if row.model == "Ridge"], expected)
+    of_forest = {row.predictor: row.importance for row in found if row.model == "RandomForest"}
+    assert min(of_forest["accommodates"], of_forest["room_type"]) > 1.2 and of_forest["beds"] == pytest.approx(1)
 
 
 def test_all_models_beat_the_mean_on_odd_rows_and_the_best_comes_first(listings):
@@ -155,7 +226,7 @@ def test_forest_modes(spark, full, expected):
 def test_a_part_of_the_full_forest_beats_the_mean(listings):
     part = trees.random_forest(Training(full_forest=True))[-1]
     training, holdout = listings.where("NOT is_holdout"), listings.where("is_holdout")
-    predicted = trees.fit_and_predict([part], fit_preprocessors(listings, [0])[0], training, holdout)
+    predicted = trees.EncodedRows(fit_preprocessors(listings, [0])[0], training, holdout).fit_and_predict([part])
     assert evaluation.regression_metrics(predicted).first().r2 > 0.3
 
 
