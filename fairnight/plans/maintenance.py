@@ -1,31 +1,41 @@
 """Keeping the stored complaints, and the listings' incident counts, current as deliveries of complaints come in."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
-from fairnight.execution import checkpoint, in_background
+from fairnight.execution import checkpoint, in_background, no_larger_than
 from fairnight.operators import cleaning, surroundings
 from fairnight.operators.joins import lookup_join
 from fairnight.plans.ingestion import read_feed_pages
 from fairnight.settings import Study, StudyWindow
 from fairnight.sources.columns import conform, without_missing_marks
-from fairnight.sources.feeds import merge_feeds
+from fairnight.sources.feeds import NUMBER_KEY, PRECEDENCE, latest_records
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import INCIDENTS
 from fairnight.sources.workspace import Workspace
 
-COMPLAINT_KEY = "cmplnt_num"
+RECORD_KEY = "record_key"
+_STORED_ROW_WINS = "coalesce(precedence >= offered, false)"
+
+
+def _as_records(complaints: DataFrame) -> DataFrame:
+    """Complaints with a key and a precedence. Those that come from no feed have only their number to go by."""
+    records = conform(complaints, {**INCIDENTS, RECORD_KEY: "string", "precedence": PRECEDENCE})
+    return records.withColumn(RECORD_KEY, F.coalesce(RECORD_KEY, F.expr(NUMBER_KEY)))
 
 
 class Delivery:
     """New and revised complaints, at most one per number, under a ``tag`` by which a repeat is recognised.
 
-    Without a tag, one is derived from the content, whatever the order of the rows.
+    Without a tag, one is derived from the content, whatever the order of the rows. Records from feed pages also
+    keep their place, which tells whether a later delivery brings the same record again or an outdated one.
     """
 
     def __init__(self, complaints: DataFrame, tag: str | None = None) -> None:
-        self.rows = checkpoint(conform(complaints, INCIDENTS))
+        self.rows = checkpoint(_as_records(complaints))
         self.tag = tag or self._content_tag()
 
     @classmethod
@@ -33,7 +43,7 @@ class Delivery:
         cls, pages: DataFrame, workspace: Workspace, window: StudyWindow = StudyWindow(), tag: str | None = None
     ) -> "Delivery":
         """The complaints in a table of feed pages. Unreadable pages are reported in the workspace."""
-        return cls(merge_feeds(read_feed_pages(pages, workspace, window)), tag)
+        return cls(latest_records(read_feed_pages(pages, workspace, window)), tag)
 
     def _content_tag(self) -> str:
         row_hash = "CAST(xxhash64(to_json(struct(*))) AS decimal(20, 0))"
@@ -44,7 +54,8 @@ class ComplaintStore:
     """The stored complaint table. A merge writes only its delivery, and counts in full or not at all."""
 
     def __init__(self, workspace: Workspace) -> None:
-        self._table = workspace.table("complaints", key=COMPLAINT_KEY)
+        self._table = workspace.table("complaints", key=RECORD_KEY)
+        self._effects: WeakKeyDictionary[Delivery, tuple[DataFrame, DataFrame]] = WeakKeyDictionary()
 
     def exists(self) -> bool:
         """Whether the table has been loaded."""
@@ -52,17 +63,29 @@ class ComplaintStore:
 
     def load(self, raw: DataFrame) -> None:
         """Start the table afresh from raw complaints."""
-        rows = without_missing_marks(conform(raw, INCIDENTS))
+        rows = _as_records(without_missing_marks(conform(raw, INCIDENTS)))
         self._table.replace(rows.selectExpr("*", "string(NULL) AS action", "string(NULL) AS delivery"))
+        self._effects.clear()
 
-    def read(self, before: Delivery | None = None) -> DataFrame:
-        """The complaints now, or as they were before a delivery."""
-        return self._table.read(before and before.tag).select(*INCIDENTS)
+    def read(self) -> DataFrame:
+        """The current complaints."""
+        return self._table.read().select(*INCIDENTS)
+
+    def effect_of(self, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        """The rows that the delivery adds, with their ``action``, and the stored ones that it replaces.
 
-    def replaced_by(self, delivery: Delivery) -> DataFrame:
-        """The stored rows that the delivery replaces, or has replaced."""
-        numbers = delivery.rows.select(COMPLAINT_KEY).dropna()
-        return lookup_join(self.read(before=delivery), numbers, [COMPLAINT_KEY], "left_semi")
+        A record that is stored already, or that a stored one takes precedence over, does neither. The answer is the
+        same before and after the merge.
+        """
+        if delivery not in self._effects:
+            offers = no_larger_than(delivery.rows, delivery.rows.selectExpr(RECORD_KEY, "precedence AS offered"))
+            stored = self._table.read(delivery.tag).dropna(subset=RECORD_KEY)
+            met = checkpoint(lookup_join(stored, offers, [RECORD_KEY]).withColumn("stays", F.expr(_STORED_ROW_WINS)))
+            known = no_larger_than(met, met.select(RECORD_KEY, "stays").distinct())
+            added = lookup_join(delivery.rows, known, [RECORD_KEY], "left").where("stays IS NOT TRUE")
+            added = added.selectExpr("* EXCEPT (stays)", "if(stays IS NULL, 'inserted', 'updated') AS action")
+            self._effects[delivery] = added, met.where("NOT stays").select(*INCIDENTS)
+        return self._effects[delivery]
 
     def has_merged(self, delivery: Delivery) -> bool:
         """Whether the delivery is in the table already."""
@@ -70,11 +93,10 @@ class ComplaintStore:
 
     def merge(self, delivery: Delivery) -> None:
         """Replace all stored rows of each delivered number and add the rest. A repeated delivery does nothing."""
-        if self.has_merged(delivery):
-            return
-        known = self.replaced_by(delivery).select(COMPLAINT_KEY).distinct().withColumn("action", F.lit("updated"))
-        changes = lookup_join(delivery.rows, known, [COMPLAINT_KEY], "left").fillna("inserted", ["action"])
-        self._table.merge(changes.withColumn("delivery", F.lit(delivery.tag)), delivery.tag)
+        if not self.has_merged(delivery):
+            added, removed = self.effect_of(delivery)
+            self._table.merge(added.withColumn("delivery", F.lit(delivery.tag)), delivery.tag)
+            self._effects = WeakKeyDictionary({delivery: (added, removed)})
 
     def with_actions(self, delivery: Delivery) -> DataFrame:
         """The complaints, each with what the delivery did to it: ``updated``, ``inserted`` or ``kept``."""
@@ -117,7 +139,7 @@ class IncidentFeatureStore:
         self._complaints.merge(delivery)
 
     def _updated_rows(self, delivery: Delivery) -> DataFrame:
-        added, removed = self._clean(delivery.rows), self._clean(self._complaints.replaced_by(delivery))
+        added, removed = map(self._clean, self._complaints.effect_of(delivery))
         changes = surroundings.incident_count_changes(self._listings, added, removed).withColumn("moves", F.lit(True))
         # The rows that the last refresh changed are written too, to reset their mark.
         touched = lookup_join(self.read(), changes, ["id"], "left").where("moves OR changed")

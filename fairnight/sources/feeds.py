@@ -10,8 +10,12 @@ from fairnight.settings import StudyWindow
 from fairnight.sources.schemas import INCIDENTS
 
 CURRENT_FEED = "current"
+PRECEDENCE = "struct<is_current: boolean, page_id: bigint, position: int>"
+# SQL for the record key of a complaint that has a number.
+NUMBER_KEY = "concat('number ', cmplnt_num)"
 
 _RECORD = f"struct<{', '.join(f'{name}: string' for name in INCIDENTS)}>"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,26 +23,35 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     """Each page's ``page_id`` and ``feed`` with either its ``records`` or the ``problem`` that it has.
 
     Spark's JSON reader takes a lone object for an array and ignores whatever follows the first value. So the
-    body is parsed inside an envelope, whose last member is only reached if the body is one complete value.
+    body is parsed as the middle one of three values, between two seals. A seal holds a digest of the body, which the
+    body cannot contain, so the three are found together only if the body is one complete value.
     """
-    envelope = F.expr("""concat('{"values":[', body, '],"end_of_page":', page_id, '}')""")
+    seal = F.expr("""concat('[{"cmplnt_num":"', md5(body), '"}]')""")
+    envelope = F.concat(F.lit('{"values":['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
 
-    def is_whole(page: Column) -> Column:
-        return page["malformed"].isNull() & (page["end_of_page"] == F.col("page_id")) & (F.size(page["values"]) == 1)
+    def elements(element_type: str, sealing: Column) -> Column:
+        def is_whole(page: Column) -> Column:
+            first, last = (F.get(F.get(page["values"], place), 0) for place in (0, 2))
+            return page["malformed"].isNull() & (F.size(page["values"]) == 3) & (first == last) & (first == sealing)
 
-    def elements(element_type: str) -> Column:
-        schema = f"values array<array<{element_type}>>, end_of_page bigint, malformed string"
+        schema = f"values array<array<{element_type}>>, malformed string"
         parsed = F.from_json(envelope, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "malformed"})
         # Testing the page as the element of an array keeps Spark from parsing it again for each field.
-        return F.get(F.filter(F.array(parsed), is_whole), 0)["values"][0]
+        return F.get(F.filter(F.array(parsed), is_whole), 0)["values"][1]
 
-    # The slower second reading rescues the records of an array that also holds other values.
-    one_by_one = F.transform(elements("string"), lambda element: F.from_json(element, _RECORD, _STRICT_JSON))
+    def if_object(element: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("{"), F.from_json(element, _RECORD, _STRICT_JSON))
+
+    # The slower second reading rescues the records of an array that also holds other values. It gives objects and
+    # strings alike as text, so they are told apart in a copy of the body whose strings are emptied.
+    as_records, as_texts = (elements(kind, F.from_json(seal, f"array<{kind}>")[0]) for kind in (_RECORD, "string"))
+    shapes = F.from_json(F.regexp_replace("body", _JSON_STRING, '""'), "array<string>")
+    one_by_one = F.zip_with(as_texts, shapes, if_object)
     is_array = F.col("body").rlike(r"\A\s*+\[") & F.expr(r"endswith(rtrim(' \t\r\n', body), ']')")
     decoded = pages.select(
         "page_id",
         "feed",
-        F.when(is_array, F.coalesce(elements(_RECORD), one_by_one)).alias("records"),
+        F.when(is_array, F.coalesce(as_records, one_by_one)).alias("records"),
         F.expr("if(body IS NULL, 'no body', 'not one complete JSON array') AS problem"),
     )
     return decoded.withColumn("problem", F.expr("if(records IS NULL, problem, NULL)"))
@@ -70,7 +83,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"nullif({name}, '') AS {name}" for name in INCIDENTS)
     keyed = records.selectExpr(
-        "if(cmplnt_num <> '', concat('number ', cmplnt_num), concat('page ', page_id, ':', position)) AS record_key",
+        f"if(cmplnt_num <> '', {NUMBER_KEY}, concat('page ', page_id, ':', position)) AS record_key",
         f"struct(struct(feed = '{CURRENT_FEED}' AS is_current, page_id, position) AS precedence, {fields}) AS record",
     )
     return keyed.groupBy("record_key").agg(F.expr("max(record) AS record")).select("record_key", "record.*")

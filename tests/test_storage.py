@@ -1,14 +1,16 @@
 """Stored tables, and merging complaints into them. The complaints are made up for the tests."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
 
 from fairnight.errors import InputError, MissingInputError
-from fairnight.execution import shared_folder, small_table
+from fairnight.execution import at_most, checkpoint, no_larger_than, row_count, shared_folder, small_table
+from fairnight.operators.joins import lookup_join
 from fairnight.plans.maintenance import ComplaintStore, Delivery, IncidentFeatureStore
 from fairnight.sources import files, schemas, stored_table
-from tests.support import raw_table, tuples
+from tests.support import assert_same_rows, count_jobs, raw_table, tuples
 
 
 def pairs(spark, *rows):
@@ -25,6 +27,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_known_sizes_need_no_job(spark):
+    rows = checkpoint(spark.range(30))
+    view = no_larger_than(rows, rows.where("id < 5"))
+    assert count_jobs(spark, lambda: (row_count(rows), at_most(view, 30), lookup_join(rows, view, ["id"]))) == 0
+    assert (row_count(rows), at_most(view, 5), at_most(view, 4), row_count(checkpoint(view.limit(0)))) == (30, 1, 0, 0)
+
+
 def test_a_half_written_version_is_never_read(spark, workspace, monkeypatch):
     table = workspace.table("pairs")
     with pytest.raises(MissingInputError, match="pairs"):
@@ -108,3 +117,50 @@ def test_features_refuse_a_delivery_that_bypassed_them(spark, store, features):
     store.merge(delivery)
     with pytest.raises(InputError, match="monday"):
         features.refresh(delivery)
+
+
+def feed_pages(spark, numbers):
+    def record(number, latitude):
+        return {"cmplnt_num": number, "cmplnt_fr_dt": "2025-05-01", "latitude": latitude, "longitude": "-73.9"}
+
+    pages = {
+        1: ("historic", [record(None, "40.5"), record("", "40.5"), record("2", "40.5")]),
+        2: ("current", [record(None, "40.5"), record("2", "40.7")]),
+        3: ("historic", [record("2", "40.6"), record("4", "40.6")]),
+    }
+    rows = [(number, pages[number][0], json.dumps(pages[number][1])) for number in numbers]
+    return small_table(spark, rows, "page_id bigint, feed string, body string")
+
+
+@pytest.mark.parametrize("deliveries", [[[1, 2, 3]], [[1], [1, 2, 3]], [[2], [3, 1]]], ids=["once", "growing", "late"])
+def test_pages_count_once_however_they_are_delivered(spark, workspace, store, features, deliveries):
+    for numbers in deliveries:
+        features.refresh(Delivery.from_pages(feed_pages(spark, numbers), workspace))
+    expected = [*[(None, "40.5")] * 3, (None, "40.6"), ("1", "40.5"), ("1", "40.5"), ("2", "40.7"), ("4", "40.6")]
+    assert_same_rows(tuples(store.read(), "cmplnt_num", "latitude"), expected)
+    assert {key: count for key, (_, count, _) in counts(features).items()} == {"south": 5, "middle": 2, "north": 1}
+
+
+@pytest.mark.parametrize("key", ["key", None])
+def test_small_merges_are_rolled_up_without_rewriting_a_large_table(spark, workspace, monkeypatch, key):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    table = workspace.table("pairs", key=key)
+    table.replace(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    for number in (1, 2, 3):
+        table.merge(pairs(spark, ("a", number), (None, number)), f"delivery-{number}")
+    base, *later = (files.signature(spark, commit.path).size for commit in table.commits())
+    assert sum(later) < base / 10
+
+    current = workspace.table("pairs").read()
+    newest = [("a", 3)] if key else [("a", 1), ("a", 2), ("a", 3)]
+    assert tuples(current.where("value > 0")) == [(None, 1), (None, 2), (None, 3), *newest]
+    assert len({path.rpartition("/")[0] for path in current.inputFiles()}) == 2
+
+
+def test_a_withdrawn_table_is_gone_until_it_is_written_again(spark, workspace):
+    table = workspace.table("pairs")
+    table.replace(pairs(spark, ("a", 1)))
+    table.withdraw()
+    assert not table.exists()
+    table.merge(pairs(spark, ("b", 2)), "next")
+    assert tuples(table.read()) == [("b", 2)]
