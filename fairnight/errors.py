@@ -11,3 +11,7 @@ class MissingInputError(InputError):
 
 class MissingColumnError(InputError):
     """A table lacks a required column."""
+
+
+class DamagedInputError(InputError):
+    """A file cannot be read without losing or misplacing values."""

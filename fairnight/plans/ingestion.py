@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from fairnight.operators.cleaning import INCIDENT_DATE_ALIASES
 from fairnight.settings import StudyWindow
 from fairnight.sources import feeds
 from fairnight.sources.columns import first_alias, with_iso_dates
-from fairnight.sources.csv_files import read_csv
+from fairnight.sources.csv_files import read_csv, reporting_damage
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import INCIDENTS, OPTIONAL_TABLES, RAW_TABLES
 from fairnight.sources.workspace import Workspace
@@ -21,15 +22,17 @@ log = logging.getLogger(__name__)
 
 COMPLAINT_FILE = "complaints"
 UNREADABLE_PAGES = "unreadable_pages"
+# The raw tables whose dates matter, and the names that the column may have.
+DATED_TABLES = {"listing_calendar": ("date",), "listing_reviews": ("date",), "incidents": INCIDENT_DATE_ALIASES}
 
 
 def land_csv_files(
-    paths: Mapping[str, str], workspace: Workspace, incident_date_format: str | None = None
+    paths: Mapping[str, str], workspace: Workspace, date_formats: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
     """Store each raw CSV input, given by table name, as a typed table that replaces any earlier one.
 
-    All files are opened first, so a missing or empty one stops the job before any table changes. Police exports
-    often have local dates, which later jobs cannot read unless their ``incident_date_format`` is given here.
+    A missing, empty or damaged file stops the job before any table changes. Later jobs read only ISO dates, so give
+    the pattern, like ``MM/dd/yyyy``, of each table in ``DATED_TABLES`` that has others in ``date_formats``.
     """
     unknown = paths.keys() - RAW_TABLES.keys()
     if unknown:
@@ -41,12 +44,20 @@ def land_csv_files(
 
     def open_file(name: str) -> DataFrame:
         rows = read_csv(spark, paths[name], RAW_TABLES[name])
-        dates = first_alias(rows, INCIDENT_DATE_ALIASES) if name == "incidents" and incident_date_format else None
-        return with_iso_dates(rows, dates, incident_date_format) if dates else rows
+        pattern = (date_formats or {}).get(name)
+        dates = first_alias(rows, DATED_TABLES[name]) if pattern else None
+        return with_iso_dates(rows, dates, pattern) if dates else rows
 
     opened = concurrently(spark, (partial(open_file, name) for name in paths))
-    writes = (partial(workspace.table(name).replace, rows) for name, rows in zip(paths, opened))
-    return dict(zip(paths, concurrently(spark, writes)))
+    return replace_together(dict(zip(paths, opened)), workspace)
+
+
+def replace_together(tables: Mapping[str, DataFrame], workspace: Workspace) -> dict[str, DataFrame]:
+    """Replace several tables, none of them before all are written, and return them as stored."""
+    with ExitStack() as commits, reporting_damage():
+        folders = {name: commits.enter_context(workspace.table(name).replacement()) for name in tables}
+        concurrently(workspace.spark, (partial(rows.write.parquet, folders[name]) for name, rows in tables.items()))
+    return {name: workspace.spark.read.schema(rows.schema).parquet(folders[name]) for name, rows in tables.items()}
 
 
 def read_feed_pages(pages: DataFrame, workspace: Workspace, window: StudyWindow = StudyWindow()) -> DataFrame:

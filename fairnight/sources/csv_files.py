@@ -4,13 +4,19 @@ Files with quoted line breaks or gzip cannot be split, so each is read by one ta
 """
 
 import itertools
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairnight.errors import MissingInputError
-from fairnight.execution import with_computed
+from fairnight.errors import DamagedInputError, MissingInputError
+from fairnight.execution import checkpoint, row_count, with_computed
 from fairnight.functions.parsing import parse_integer, parse_number
+from fairnight.operators.joins import lookup_join
 from fairnight.sources import files
 from fairnight.sources.columns import without_missing_marks
 from fairnight.sources.commits import CommitLog
@@ -25,6 +31,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _BYTE_ORDER_MARK = "\ufeff"
+# A line that ends inside a quoted field, if it begins outside of one.
+_INSIDE_QUOTES = r'"(?:[^"]++|"")*+'
+_LEAVES_QUOTE_OPEN = rf'''\A(?:(?:{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+{_INSIDE_QUOTES}\z'''
+_MALFORMED = "_malformed_record"
+_COMPLAINT = "The CSV file %s has a row with too many or too few fields, or with a stray quote"
+_PARSER_FAILURE = r"(?s)while reading file (\S+?)\.\s.*TextParsingException"
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
 # Parsing more columns in one step would generate a method that is too long for the JVM to compile.
 _COLUMNS_PER_STEP = 4
@@ -35,6 +47,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: b
 
     Columns are matched to ``schema`` by name, and any others stay text. An empty field is null, and so are the
     other missing marks unless ``missing_marks`` is off.
+
+    Damage is an error that names the file: a quote that is never closed at once, and a row that does not fit the
+    header when the rows are used. See ``reporting_damage``.
     """
     text = _read_text_columns(spark, str(path))
     typed = {}
@@ -50,6 +65,45 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: b
     return rows.selectExpr(*map(quoted, text.columns))
 
 
+def write_csv(rows: DataFrame, folder: str, *, gzip: bool = False) -> None:
+    """Write CSV files into a new folder. An empty table still gets its header."""
+    rows.write.options(**_DIALECT, compression="gzip" if gzip else "none").csv(folder)
+
+
+@contextmanager
+def reporting_damage() -> Iterator[None]:
+    """Turn the failure of a job that meets a damaged CSV row into a ``DamagedInputError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        message = str(error)
+        if found := re.search(_COMPLAINT % "(.*?)", message) or re.search(_PARSER_FAILURE, message):
+            raise DamagedInputError(_COMPLAINT % found[1]) from error
+        raise
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Also fails if a file ends inside quotes, where the parser would take all its remaining rows for one value.
+
+    Most lines with quotes *settle* whether a quoted field is open after them, however they began. A few *flip* it.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains('"'))
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").rlike(_LEAVES_QUOTE_OPEN).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN).alias("stays_open"),
+    )
+    lines = checkpoint(lines.where("opens OR NOT stays_open"))
+    if not row_count(lines) or lines.where("opens").isEmpty():
+        return False
+    settled = lines.groupBy("file").agg(F.expr("max(if(opens = stays_open, place, NULL)) AS settled"))
+    since_settled = lookup_join(lines.where("opens"), settled, ["file"], where="(place < settled) IS NOT TRUE")
+    if damaged := since_settled.groupBy("file").count().where("count % 2 = 1").first():
+        raise DamagedInputError(f"The CSV file {damaged.file} has a quote that is never closed")
+    return True
+
+
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise MissingInputError(f"The CSV input at {path} is missing")
@@ -58,7 +112,13 @@ def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInputError(f"The CSV input at {path} is empty")
     # Left to detect CR LF line ends, the parser would also rewrite CR LF inside quoted values. So lines always
     # end at LF, and the CR before it is taken off the last column.
-    text = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False).csv(path)
+    multi_line = _has_quoted_line_breaks(spark, path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, lineSep="\n", enforceSchema=False)
+    schema = reader.csv(path).schema.add(_MALFORMED, "string")
+    text = reader.csv(path, schema, unescapedQuoteHandling="RAISE_ERROR", columnNameOfCorruptRecord=_MALFORMED)
+    complaint = F.raise_error(F.format_string(_COMPLAINT, "_metadata.file_path"))
+    is_blank = (text[0] == "\r") & ~F.col(_MALFORMED).contains(",")
+    text = text.where(F.when(F.isnull(_MALFORMED), True).when(is_blank, False).otherwise(complaint)).drop(_MALFORMED)
     if header.value.endswith("\r"):
         last = text.columns[-1]
         text = text.withColumn(last, F.nullif(F.regexp_replace(quoted(last), r"\r\z", ""), F.lit("")))
@@ -69,9 +129,9 @@ class CsvExport(CommitLog):
     """A table published as CSV files. Each export supersedes the one before."""
 
     def write(self, rows: DataFrame, *, gzip: bool = False) -> str:
-        """Export ``rows`` and return the folder of the files. An empty table still gets its header."""
+        """Export ``rows`` and return the folder of the files."""
         with self.commit("csv") as folder:
-            rows.write.options(**_DIALECT, compression="gzip" if gzip else "none").csv(folder)
+            write_csv(rows, folder, gzip=gzip)
         return folder
 
     def read(self, schema: Schema, *, missing_marks: bool = True) -> DataFrame:

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from fairnight.errors import MissingInputError
+from fairnight.__main__ import main
+from fairnight.errors import DamagedInputError, MissingInputError
 from fairnight.execution import small_table
 from fairnight.plans import ingestion
+from fairnight.plans.snapshot_landing import SNAPSHOT_FILES, land_snapshots, rows_by_day
 from fairnight.sources import feeds, schemas, snapshots
 from fairnight.sources.csv_files import read_csv
 from tests.support import tuples
@@ -72,11 +74,72 @@ def test_landing_opens_all_files_first_and_replaces_tables(workspace, tmp_path):
         assert tuples(ingestion.study_inputs(workspace)["stations"]) == [(station, None)]
 
 
-def test_local_complaint_dates_are_respelled_on_landing(workspace, tmp_path):
-    (tmp_path / "any.csv").write_text("CMPLNT_FR_DT\n04/30/2025\n2025-05-01\n31/31/2025\n4/3/2025\n04/30/2025 noon\n")
-    landed = ingestion.land_csv_files(dict.fromkeys(schemas.RAW_TABLES, tmp_path / "any.csv"), workspace, "M/d/yyyy")
+def test_local_dates_are_respelled_on_landing(workspace, tmp_path):
+    days = ["04/30/2025", "2025-05-01", "31/31/2025", "4/3/2025", "04/30/2025 noon"]
+    (tmp_path / "any.csv").write_text("CMPLNT_FR_DT,date\n" + "".join(f"{day},{day}\n" for day in days))
+    paths = dict.fromkeys(schemas.RAW_TABLES, tmp_path / "any.csv")
+    landed = ingestion.land_csv_files(paths, workspace, dict.fromkeys(["incidents", "listing_calendar"], "M/d/yyyy"))
     respelled = ["04/30/2025 noon", "2025-04-03", "2025-04-30", "2025-05-01", "31/31/2025"]
-    assert [day for day, in tuples(landed["incidents"])] == respelled
+    assert [day for day, in tuples(landed["incidents"], "CMPLNT_FR_DT")] == respelled
+    assert [day for day, in tuples(landed["listing_calendar"], "date")] == respelled
+    assert [day for day, in tuples(landed["listing_reviews"], "date")] == sorted(days)
+
+
+DAMAGED_FILES = {
+    "surplus field": "id,name\n1,a\n2,b,c\n3,d\n",
+    "surplus field among line breaks": 'id,name\n1,"a\nb"\n2,b,\n',
+    "cut off": "id,name\n1,a\n2",
+    "unclosed quote": 'id,name\n1,a\n2,"b\n3,c\n4,d\n',
+    "unclosed quote before other quotes": 'id,name\n1,"a\n2,"b"\n3,c\n',
+    "unclosed quote after a bare one": 'id,name\n1,5" nail\n2,"b\n3,""\n',
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGED_FILES)
+def test_a_damaged_file_is_named_and_replaces_no_table(spark, workspace, tmp_path, damage):
+    (tmp_path / "sound.csv").write_text("id\n1\n")
+    (tmp_path / "broken.csv").write_text(DAMAGED_FILES[damage])
+    workspace.table("listings").replace(small_table(spark, [("old",)], "id string"))
+    paths = {**dict.fromkeys(schemas.RAW_TABLES, tmp_path / "sound.csv"), "stations": tmp_path / "broken.csv"}
+    with pytest.raises(DamagedInputError, match="broken.csv"):
+        ingestion.land_csv_files(paths, workspace)
+    assert tuples(workspace.table("listings").read()) == [("old",)] and not workspace.table("incidents").exists()
+
+
+@pytest.mark.parametrize("note", ["one line", '"two\nlines"'])
+def test_bare_quotes_and_blank_lines_are_no_damage(spark, tmp_path, note):
+    (tmp_path / "notes.csv").write_bytes(f'id,note\r\n1,5" nail\r\n\r\n2,{note}\r\n\r\n'.encode())
+    notes = read_csv(spark, tmp_path / "notes.csv", NOTES)
+    assert tuples(notes) == [(1, '5" nail'), (2, note.strip('"'))] and notes.count() == 2
+
+
+def test_snapshots_land_with_fallback_and_their_own_day_spelling(spark, workspace, tmp_path, caplog):
+    contents = {
+        "2025-03-31/listings.csv.gz": "id\nmarch\n",
+        "2025-04-30/listings.csv.gz": "id\napril\n",
+        "2025-04-01/calendar.csv.gz": "listing_id,date\n1,04/05/2025\n1,04/05/2025\n2,2025-04-06\n",
+        "2025-04-01/reviews.csv.gz": "listing_id,date\n1,04/05/2025\n2, 31/03/2026 10:00:00\n3,soon\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(content.encode()))
+    landed = land_snapshots(tmp_path, dict.fromkeys(SNAPSHOT_FILES, date(2025, 4, 1)), workspace)
+    assert "of 2025-04-01; taking that of 2025-04-30" in caplog.text
+    assert tuples(rows_by_day(landed)) == [
+        ("listing_calendar", "2025-04-05", "2025-04-01", "exact", "MM/dd/yyyy", 2, 2),
+        ("listing_calendar", "none", "2025-04-01", "exact", "MM/dd/yyyy", 1, 0),
+        ("listing_reviews", "2025-05-04", "2025-04-01", "exact", "dd/MM/yyyy", 1, 1),
+        ("listing_reviews", "2026-03-31", "2025-04-01", "exact", "dd/MM/yyyy", 1, 0),
+        ("listing_reviews", "none", "2025-04-01", "exact", "dd/MM/yyyy", 1, 0),
+        ("listings", "none", "2025-04-30", "fallback", None, 1, 0),
+    ]
+
+    (tmp_path / "2025-04-01/reviews.csv.gz").write_bytes(gzip.compress(b"listing_id,date\n1,04/05/2025,surplus\n"))
+    command = ["land-snapshots", "--archive", str(tmp_path), "--output", workspace.root]
+    assert main([*command, "--listings-date", "2025-03-31"]) == 1
+    assert tuples(workspace.table("listings").read()) == [("april",)]
+    with pytest.raises(MissingInputError, match="calendar.csv.gz"):
+        land_snapshots(tmp_path / "elsewhere", {"listing_calendar": date(2025, 4, 1)}, workspace)
 
 
 def record(number, day="2025-05-01", **fields):
@@ -93,7 +156,7 @@ def test_only_one_complete_array_is_readable(spark):
     unreadable = [
         None, "", "null", whole, f"[{whole}", f"[{whole},{whole[:-5]}", f"[{whole}] tail", f"[{whole}][{whole}]",
         f"[{whole}]]", f"[{whole},]", f'[{whole}],"more":[]', f"[{whole}]}} []", f"[{whole}]".replace('"', "'"),
-        "<html>Busy</html>", f'[{whole},{{"nested":[1]',
+        "<html>Busy</html>", f'[{whole},{{"nested":[1]', f'[{whole}]],"x":[[1]', f'[]],"values":[[],[{whole}]',
     ]
     readable = ["[]", f" \n[{whole}]\r\n"]
     landed = [(page, "current", body) for page, body in enumerate(unreadable + readable)]
@@ -111,6 +174,7 @@ def test_positions_count_before_filtering_and_the_last_day_is_whole(spark):
         record("b", "2026-03-31T23:59:59.000", ofns_desc=" N/A", desk={"cmplnt_num": "inner"}),
         record("c", "2026-03-31T23:59:59.5"),
         record("", latitude=None),
+        json.dumps(record("only text")),
     ]
     records = feeds.page_records(feeds.decode_pages(pages(spark, (1, "current", body))))
     assert tuples(records, "position", "cmplnt_num", "ofns_desc") == [(4, "b", " N/A"), (6, "", None)]
