@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint
+from fairnight.execution import checkpoint, no_larger_than, row_count, union_all
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.spatial.geometry import (
     AXES,
@@ -33,6 +33,8 @@ MARGIN_KM = 1e-7
 # Cells are counted from a corner outside the globe, so that one cell of a coarse level holds it all.
 _CORNER_KM = 6400
 _BITS_PER_AXIS = 21
+# A search for the depth counts this many levels per job.
+_CENSUS_LEVELS = 3
 # Down to this side, about 6 m, the three indices of a cell fit into one long.
 SMALLEST_PACKED_SIDE_KM = 2 * _CORNER_KM / 2**_BITS_PER_AXIS
 
@@ -172,8 +174,36 @@ class PointGrid:
 
     def leaf_level(self, capacity: int, start: int = 0) -> int:
         """The first level from ``start`` on whose cells hold no more than ``capacity`` positions."""
-        levels = range(start, DEEPEST_LEVEL)
-        return next((level for level in levels if self.census(level).fullest <= capacity), DEEPEST_LEVEL)
+        for level in range(start, DEEPEST_LEVEL):
+            if level not in self._censuses:
+                self.take_census(range(level, level + _CENSUS_LEVELS))
+            if self.census(level).fullest <= capacity:
+                return level
+        return DEEPEST_LEVEL
+
+    def contents(self, capacity: int, prefix: str) -> list[DataFrame]:
+        """For each level from 0 on, what opening one of its cells, ``PREFIX_parent``, reveals.
+
+        That is its positions, as cells without spread, if it has no more than ``capacity``, and otherwise its cells
+        of the next level. Only those have content there.
+        """
+        count = row_count(self._positions)
+        depth = 0 if count <= capacity else self.leaf_level(capacity)
+
+        def as_cells(positions: DataFrame, level: int) -> DataFrame:
+            return self._as_content(positions, level, prefix).selectExpr("*", f"0D AS {prefix}_spread")
+
+        levels, remaining = [], self._positions
+        for level in range(depth):
+            placed = remaining.selectExpr("*", f"{cell_of('at', self.side(level))} AS cell")
+            crowded = placed.groupBy("cell").count().where(f"count > {capacity}")
+            placed = checkpoint(lookup_join(placed, crowded, ["cell"], "left", lookup_rows=count // capacity))
+            remaining = placed.where("count IS NOT NULL").drop("cell", "count")
+            leaves = as_cells(placed.where("count IS NULL"), level)
+            cells = boxed_cells(remaining, "at", prefix, self.side(level + 1), self.side(level), self.totals)
+            levels.append(union_all([leaves, cells.select(*leaves.columns, f"{prefix}_cell")]))
+        levels.append(as_cells(remaining, depth))
+        return [no_larger_than(self._positions, content.sortWithinPartitions(f"{prefix}_parent")) for content in levels]
 
     def cells(self, level: int, prefix: str, parent_level: int | None = None) -> DataFrame:
         """The occupied cells of a level, as described by ``boxed_cells``."""
@@ -194,12 +224,15 @@ class PointGrid:
         self, rows: DataFrame, level: int, prefix: str, where: str = "true", how: str = "inner"
     ) -> DataFrame:
         """Pair each row with the positions inside ``PREFIX_parent``, which is a cell of ``level``."""
-        positions = self._positions.selectExpr(
+        positions = self._as_content(self._positions, level, prefix)
+        return _join_inside(rows, positions, row_count(self._positions), prefix, where, how)
+
+    def _as_content(self, positions: DataFrame, level: int, prefix: str) -> DataFrame:
+        return positions.selectExpr(
             f"{cell_of('at', self.side(level))} AS {prefix}_parent",
             *(f"at_{axis} AS {prefix}_{axis}" for axis in AXES),
             *(f"{name} AS {prefix}_{name}" for name in self.totals),
         )
-        return _join_inside(rows, positions, self.census(level).positions, prefix, where, how)
 
 
 def _join_inside(rows: DataFrame, content: DataFrame, count: int, prefix: str, where: str, how: str) -> DataFrame:

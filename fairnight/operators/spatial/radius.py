@@ -1,12 +1,13 @@
 """Exact counts of the points within given distances of each centre."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import spread, union_all
+from fairnight.execution import spread
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.spatial.geometry import chord_km, in_space, point_columns, squared_distance
 from fairnight.operators.spatial.grid import SURROUNDING_CELLS, PointGrid, reach_side, reachable_cells, with_cell
@@ -27,7 +28,8 @@ class RadiusCounter:
     """Points (``latitude``, ``longitude``) prepared for counting around any number of centres.
 
     Where the points are dense, a cell that lies wholly inside or outside each circle is counted by its total,
-    and only cells on a rim are opened. The work per centre then follows the rim, not the area.
+    and only cells on a rim are opened. The work per centre then follows the rim, not the area. A cell with few
+    positions gives them up at once, so only the centres near a crowded spot go on to the finer levels.
     """
 
     def __init__(self, points: DataFrame, counts: Mapping[str, Within]) -> None:
@@ -37,7 +39,10 @@ class RadiusCounter:
         self._reach_km = max(chord for chord, _ in self._counts.values())
         weighted = points.selectExpr("latitude", "longitude", *(f"{sql} AS {name}" for sql, name in names.items()))
         self.grid = PointGrid(weighted, reach_side(self._reach_km), dict.fromkeys(names.values(), "sum"))
-        self._depth = self.grid.leaf_level(LEAF_POSITIONS)
+
+    @cached_property
+    def _levels(self) -> list[DataFrame]:
+        return self.grid.contents(LEAF_POSITIONS, "near")
 
     def around(self, centres: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``keys`` of each centre, which must be unique, with its counts; zeros if nothing is near."""
@@ -45,20 +50,18 @@ class RadiusCounter:
         probes = reachable_cells(located, "centre", self._reach_km, "near_parent")
         chords = sorted({chord for chord, _ in self._counts.values()})
         on_rim = " OR ".join(f"abs(sqrt({_SQUARED_DISTANCE}) - {chord}D) < near_spread" for chord in chords)
-
-        # Outer joins keep a row for the centres that meet nothing.
-        parts = []
-        for level in range(1, self._depth + 1):
-            in_reach = f"sqrt({_SQUARED_DISTANCE}) <= {self._reach_km}D + near_spread"
-            met = self.grid.join_cells(probes, level, "near", in_reach, "left")
-            parts.append(self._add_up(met.where(f"({on_rim}) IS NOT TRUE"), keys))
-            probes = met.where(on_rim).selectExpr(*keys, *point_columns("centre"), "near_cell AS near_parent")
-        in_reach = f"{_SQUARED_DISTANCE} <= {self._reach_km ** 2}D"
-        parts.append(self._add_up(self.grid.join_positions(probes, self._depth, "near", in_reach, "left"), keys))
-
-        if len(parts) == 1:
-            return parts[0]
-        return union_all(parts).groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._counts))
+        in_reach = f"{_SQUARED_DISTANCE} <= pow({self._reach_km}D + near_spread, 2)"
+
+        # One join per level. Outer joins carry along the rows that only hold counts, which have no cell to open.
+        rows = probes.withColumns(dict.fromkeys(self._counts, F.lit(0)))
+        to_open = F.expr(f"if({on_rim}, near_cell, NULL) AS near_parent")
+        for content in self._levels:
+            met = lookup_join(rows, content, ["near_parent"], "left", where=in_reach)
+            if content is self._levels[-1]:
+                rows = self._add_up(met, keys, "false")
+            else:
+                rows = self._add_up(met, [*keys, *point_columns("centre"), to_open], on_rim)
+        return rows
 
     def within_reach(self, centres: DataFrame) -> DataFrame:
         """Drop the centres that clearly have no point near. It needs no shuffle if the points are few."""
@@ -67,9 +70,10 @@ class RadiusCounter:
         most = self.grid.census(0).cells * SURROUNDING_CELLS
         return lookup_join(homes, reached.toDF("_home"), ["_home"], "left_semi", lookup_rows=most).drop("_home")
 
-    def _add_up(self, met: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _add_up(self, met: DataFrame, keys: Sequence[Column | str], is_undecided: str) -> DataFrame:
         sums = (
-            F.expr(f"sum(if(_distance <= {chord ** 2}D, near_{weight}, 0)) AS {name}")
+            F.expr(f"sum({name} + if(_distance <= {chord ** 2}D, near_{weight}, 0)) AS {name}")
             for name, (chord, weight) in self._counts.items()
         )
-        return met.withColumn("_distance", F.expr(_SQUARED_DISTANCE)).groupBy(*keys).agg(*sums)
+        decided = met.withColumn("_distance", F.expr(f"if({is_undecided}, NULL, {_SQUARED_DISTANCE})"))
+        return decided.groupBy(*keys).agg(*sums)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fairnight.execution import in_background
-from fairnight.operators import activity, cleaning, peers, surroundings
+from fairnight.operators import activity, cleaning, comparables, peers, surroundings, trends
 from fairnight.operators.model_table import model_table
 from fairnight.operators.spatial.dbscan import dbscan
+from fairnight.queries import tables
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
 
@@ -78,3 +79,14 @@ def cheapest_peer_quartile(spark: SparkSession, folder: str) -> DataFrame:
     """The listings in the cheapest quarter of their neighbourhood and room type, ties included."""
     columns = ["id", "comparison_group", "effective_price", "group_price_q25"]
     return model_table(Inputs(spark, folder), columns=columns).where("effective_price <= group_price_q25")
+
+
+def nearest_comparables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's price against the median of its ten nearest listings of the same room type."""
+    return comparables.nearest_comparables(tables.model_columns(spark, folder, comparables.COMPARED_COLUMNS))
+
+
+def monthly_market_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each neighbourhood's prices, availability and reviews by month, with a like-for-like price movement."""
+    inputs = Inputs(spark, folder)
+    return trends.monthly_trends(inputs["listings"], inputs["listing_calendar"], inputs["listing_reviews"])

@@ -197,3 +197,41 @@ CHEAPEST_PEER_QUARTILE = statement(
        FROM model_table WHERE effective_price <= group_price_q25""",
     model_table=MODEL_TABLE,
 )
+
+NEAREST_COMPARABLES = statement(
+    f"""SELECT id, effective_price, count(other) AS comparable_count,
+               string_agg(other, ' | ' ORDER BY place) AS comparable_ids, max(km) AS farthest_km,
+               {median("other_price")} AS comparable_price, comparable_price / effective_price AS price_ratio
+        FROM offered LEFT JOIN nearest USING (id) GROUP BY id, effective_price""",
+    model_table=MODEL_TABLE,
+    offered="SELECT id, room_type, latitude, longitude, effective_price FROM model_table WHERE effective_price > 0",
+    nearest=f"""
+        SELECT a.id, b.id AS other, b.effective_price AS other_price,
+               {haversine("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS km,
+               row_number() OVER (PARTITION BY a.id ORDER BY round(km * 1e6), b.id) AS place
+        FROM offered a JOIN offered b ON a.room_type = b.room_type AND a.id <> b.id QUALIFY place <= 10""",
+)
+
+MONTHLY_TRENDS = statement(
+    f"""SELECT neighbourhood_cleansed, neighbourhood_group_cleansed, months.month,
+               count(this.month) AS listing_count, avg(this.available) AS available_rate,
+               {median("this.price")} AS median_price, count(this.price / before.price) AS matched_listings,
+               {median("(this.price / before.price)")} AS price_ratio, coalesce(sum(reviews), 0)::BIGINT AS review_count
+        FROM homes CROSS JOIN months
+        LEFT JOIN listing_months this ON id = this.listing_id AND this.month = months.month
+        LEFT JOIN listing_months before ON id = before.listing_id AND before.month = months.month - INTERVAL 1 MONTH
+        LEFT JOIN review_months r ON id = r.listing_id AND r.month = months.month
+        GROUP BY 1, 2, 3""",
+    clean_listings=CLEAN_LISTINGS,
+    clean_calendar=ingestion_sql.CLEAN_CALENDAR,
+    clean_reviews=ingestion_sql.CLEAN_REVIEWS,
+    homes=f"SELECT id, {_FILLED_CATEGORIES} FROM clean_listings",
+    months="SELECT range::DATE AS month FROM range(DATE '2025-04-01', DATE '2026-04-01', INTERVAL 1 MONTH)",
+    listing_months=f"""
+        SELECT listing_id, date_trunc('month', date)::DATE AS month, count(*) FILTER (is_available = 1) / count(*)
+               AS available, nullif(greatest({median("calendar_price")}, 0), 0) AS price
+        FROM clean_calendar GROUP BY 1, 2""",
+    review_months="""
+        SELECT listing_id, date_trunc('month', moment)::DATE AS month, count(*) AS reviews
+        FROM clean_reviews GROUP BY 1, 2""",
+)

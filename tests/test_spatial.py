@@ -5,9 +5,10 @@ import pytest
 
 from fairnight.execution import small_table
 from fairnight.operators import estimates, surroundings
+from fairnight.operators.comparables import nearest_comparables
 from fairnight.operators.spatial.dbscan import dbscan
 from fairnight.operators.spatial.nearest import NearestFinder
-from fairnight.operators.spatial.radius import RadiusCounter, Within
+from fairnight.operators.spatial.radius import LEAF_POSITIONS, RadiusCounter, Within
 from fairnight.settings import Density
 from tests.support import assert_same_rows, by_key, haversine_km, physical_plan, tuples
 
@@ -52,6 +53,33 @@ def test_radius_counts(spark, density):
     assert "NestedLoop" not in physical_plan(result) and "Cartesian" not in physical_plan(result)
 
 
+def test_one_crowded_spot_costs_one_join_per_level(spark):
+    rng = np.random.default_rng(5)
+    points = [*blob(rng, 40.7, -73.9, 5, 2000), *blob(rng, 40.7, -73.9, 0.0003, 600)]
+    centres = [*blob(rng, 40.7, -73.9, 1, 100), (40.7 + KM, -73.9), (40.7 - KM / 2, -73.9)]
+    counter = RadiusCounter(table(spark, points), COUNTS)
+    result = counter.around(table(spark, centres), ["id"])
+    assert 5 <= physical_plan(result).count("Join") == counter.grid.leaf_level(LEAF_POSITIONS) + 1 <= 8
+    assert_same_rows(result.collect(), expected_counts(centres, points))
+
+
+def test_nearest_comparables_equal_sorting_all_pairs(spark, any_size):
+    positions = awkward_positions(7, 200)
+    kinds = ["alone", "pair", "pair", *("ab"[number % 3 == 0] for number in range(len(positions) - 3))]
+    rows = [(str(number), kinds[number], *place, 50.0 + number % 37) for number, place in enumerate(positions)]
+    schema = "id string, room_type string, latitude double, longitude double, effective_price double"
+    found = nearest_comparables(small_table(spark, [*rows, ("free", "a", 40.71, -73.9, 0.0)], schema))
+
+    expected = []
+    for (key, kind, *_, price), km in zip(rows, haversine_km(positions, positions)):
+        others = (row for row in rows if row[1] == kind and row[0] != key)
+        nearest = sorted(others, key=lambda row: (round(km[int(row[0])] * 1e6), row[0]))[:10]
+        ids, middle = [row[0] for row in nearest], nearest and float(np.median([row[-1] for row in nearest]))
+        figures = (" | ".join(ids), km[list(map(int, ids))].max(), middle, middle / price) if ids else [None] * 4
+        expected.append((key, price, len(ids), *figures))
+    assert_same_rows(found.collect(), expected)
+
+
 def test_radius_counts_without_broadcasts(spark, as_if_huge):
     centres, points = awkward_positions(3, 100), awkward_positions(4, 400)
     result = RadiusCounter(table(spark, points), COUNTS).around(table(spark, centres), ["id"])
