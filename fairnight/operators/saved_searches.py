@@ -1,14 +1,14 @@
 """Running a whole table of saved searches at once. A null setting means the form's default.
 
-Searches meet listings through an equi-join on borough and room type. A search has a key for each pair that it
-ticks, with null for "any", and a listing has the four keys that can match it. The recommended listings are
-read several times, so they should be stored or checkpointed.
+Searches with equal settings are run once, and only against the listings that pass the loosest thresholds of all.
+They meet through an equi-join on borough and room type, whose rows are aggregated as they come and never stored.
+The recommended listings are read several times, so they should be stored or checkpointed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, union_all
+from fairnight.execution import checkpoint, row_count, union_all
 from fairnight.operators import views
 from fairnight.operators.clusters import CLUSTER
 from fairnight.operators.joins import lookup_join
@@ -38,40 +38,103 @@ _MEETS_THRESHOLDS = """effective_price <= max_price
     AND coalesce(number_of_reviews, 0) >= min_reviews
     AND (undervalued_candidate = 1 OR NOT only_candidates)"""
 _MATCHES = f"{_MEETS_THRESHOLDS} AND (clusters IS NULL OR {CLUSTER} IS NULL OR array_contains(clusters, {CLUSTER}))"
-_DEFAULTED = ("min_rating", "min_discount", "min_reviews", "only_candidates", "top_n")
-
-
-def matches(ranked: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each search, with its settings filled in, beside each listing that passes all of its filters."""
-    return _in_scope(ranked, _with_defaults(ranked, searches), _MATCHES)
+_DEFAULTED = ("min_rating", "min_discount", "min_reviews", "only_candidates")
+_LISTS = ("boroughs", "room_types", "clusters")
+_SEGMENT = [BOROUGH, "room_type"]
+_FILTERED = ("effective_price", "review_scores_rating", "discount_pct", "number_of_reviews", "undervalued_candidate")
+
+
+class _Searches:
+    """Saved searches with their defaults filled in. Equal ones share a ``setting``: the smallest of their ids."""
+
+    def __init__(self, ranked: DataFrame, searches: DataFrame) -> None:
+        self._ranked = ranked
+        prices = checkpoint(ranked.groupBy(*_SEGMENT, "effective_price").count())
+        self.segments = checkpoint(prices.select(*_SEGMENT).distinct())
+        filled = checkpoint(self._with_defaults(searches, prices))
+        settings = [name for name in filled.columns if name not in ("search_id", "top_n")]
+        self._settings = checkpoint(filled.groupBy(*settings).agg(F.min("search_id").alias("setting")))
+        self._members = lookup_join(filled, self._settings, settings).select("search_id", "top_n", "setting")
+
+    def hopeful_listings(self, *columns: str) -> DataFrame:
+        """The listings that pass the loosest of each threshold, with what the filters need and further columns."""
+        loosest = (F.min(name).alias(name) for name in _DEFAULTED)
+        limits = self._settings.agg(F.max("max_price").alias("max_price"), *loosest).first().asDict()
+        listings = self._ranked.select(*dict.fromkeys([*_SEGMENT, *_FILTERED, CLUSTER, *columns]))
+        limited = listings.withColumns({name: F.lit(limit) for name, limit in limits.items()})
+        return checkpoint(limited.where(_MEETS_THRESHOLDS).drop(*limits))
+
+    def matches(self, listings: DataFrame, condition: str = _MATCHES) -> DataFrame:
+        """Each ``setting`` beside each of the listings that meet ``condition`` under it."""
+        return lookup_join(listings, self.in_scope(self._settings), _SEGMENT, where=condition)
+
+    def for_each_search(self, by_setting: DataFrame, how: str = "inner") -> DataFrame:
+        """Repeat the rows of each ``setting`` for every ``search_id`` that has it."""
+        return lookup_join(self._members, by_setting, ["setting"], how).drop("setting")
+
+    def in_scope(self, searches: DataFrame) -> DataFrame:
+        """Repeat each search for the existing pairs of borough and room type that it ticks.
+
+        A search has a key for each pair that it ticks, with null for "any", and a pair the four keys that match it.
+        """
+
+        def ticked(options: str) -> str:
+            return f"explode(if({options} IS NULL, array(NULL), array_distinct(array_compact({options}))))"
+
+        def own_or_any(column: str) -> str:
+            return f"explode(if({column} IS NULL, array(NULL), array({column}, NULL)))"
+
+        scopes = searches.selectExpr("* EXCEPT (boroughs)", f"{ticked('boroughs')} AS borough_key")
+        scopes = scopes.selectExpr("* EXCEPT (room_types)", f"{ticked('room_types')} AS room_key")
+        keyed = self.segments.selectExpr("*", f"{own_or_any(BOROUGH)} AS borough_key")
+        keyed = keyed.selectExpr("*", f"{own_or_any('room_type')} AS room_key")
+        keys = ["borough_key", "room_key"]
+        return lookup_join(scopes, keyed, keys, lookup_rows=4 * row_count(self.segments)).drop(*keys)
+
+    def _with_defaults(self, searches: DataFrame, prices: DataFrame) -> DataFrame:
+        """The default price cap is worked out once per distinct choice of lists, from a tally of the prices."""
+        scope = ["boroughs", "room_types"]
+        as_sets = {name: F.array_sort(F.array_distinct(F.array_compact(name))) for name in _LISTS}
+        searches = searches.withColumns(as_sets).withColumn("scope", F.to_json(F.struct(*scope)))
+        uncapped = searches.where("max_price IS NULL").select("scope", *scope).distinct()
+        measures = {"high_price": Quantile("effective_price", PRICE_CAP_QUANTILE, "count")}
+        caps = summarize(lookup_join(prices, self.in_scope(uncapped), _SEGMENT), ["scope"], measures, row_count(prices))
+        return lookup_join(searches, caps, ["scope"], "left").select(
+            "search_id",
+            *_LISTS,
+            F.expr(f"coalesce(max_price, greatest(floor(high_price), {LOWEST_PRICE_CAP})) AS max_price"),
+            *(F.coalesce(name, F.lit(getattr(Search, name))).alias(name) for name in (*_DEFAULTED, "top_n")),
+        )
 
 
 def overview(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The headline figures of every search, also of one without matches."""
-    found = matches(ranked, searches).select("search_id", "undervalued_candidate", *views.HEADLINE_MEDIANS.values())
-    figures = views.overview(checkpoint(found), ["search_id"])
-    of_all = searches.select("search_id").join(figures, "search_id", "left")
-    return of_all.fillna(0, ["listings_shown", "flagged_deals"])
+    saved = _Searches(ranked, searches)
+    listings = saved.hopeful_listings(*views.HEADLINE_MEDIANS.values())
+    figures = views.overview(saved.matches(listings), ["setting"], row_count(listings))
+    return saved.for_each_search(figures, "left").drop("top_n").fillna(0, ["listings_shown", "flagged_deals"])
 
 
 def recommendations(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The best ``top_n`` matches of every search, ranked."""
+    saved = _Searches(ranked, searches)
     shown = ["id", "display_name", "effective_price", "discount_pct", "recommendation_score"]
-    found = matches(ranked, searches).select("search_id", "top_n", *shown)
-    best = top_rows_per_group(found, ["search_id"], best_first(), MAX_TOP_N)
+    found = saved.matches(saved.hopeful_listings(*shown)).select("setting", *shown)
+    best = saved.for_each_search(top_rows_per_group(found, ["setting"], best_first(), MAX_TOP_N))
     return best.where(f"rank <= greatest(top_n, {MIN_TOP_N})").select("search_id", "rank", *shown)
 
 
 def facet_values(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The options that each search's form offers, in order. A list shows what the filters above it leave."""
-    segments = checkpoint(ranked.select(BOROUGH, "room_type").distinct())
+    saved = _Searches(ranked, searches)
     any_room = searches.selectExpr("search_id", "boroughs", "CAST(NULL AS array<string>) AS room_types")
     anything = any_room.withColumn("boroughs", F.col("room_types"))
-    clustered = _in_scope(ranked.dropna(subset=CLUSTER), _with_defaults(ranked, searches), _MEETS_THRESHOLDS)
+    found = saved.matches(saved.hopeful_listings().dropna(subset=CLUSTER), _MEETS_THRESHOLDS)
+    clustered = saved.for_each_search(found.select("setting", CLUSTER).distinct())
     options = union_all(
         [
-            _in_scope(segments, anything).selectExpr("search_id", "'borough' AS facet", f"{BOROUGH} AS facet_value"),
-            _in_scope(segments, any_room).selectExpr("search_id", "'room_type' AS facet", "room_type AS facet_value"),
+            saved.in_scope(anything).selectExpr("search_id", "'borough' AS facet", f"{BOROUGH} AS facet_value"),
+            saved.in_scope(any_room).selectExpr("search_id", "'room_type' AS facet", "room_type AS facet_value"),
             clustered.selectExpr("search_id", "'cluster' AS facet", f"string({CLUSTER}) AS facet_value", CLUSTER),
         ]
     )
@@ -84,37 +147,3 @@ def opened_listings(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The details of the listing that each search has open, whatever its filters say."""
     opened = searches.selectExpr("search_id", "selected_id AS id")
     return opened.join(ranked, "id").select("search_id", *DETAIL_COLUMNS)
-
-
-def _in_scope(listings: DataFrame, searches: DataFrame, condition: str = "true") -> DataFrame:
-    """Pair each search with the listings of its boroughs and room types that meet ``condition``."""
-
-    def ticked(options: str) -> str:
-        return f"explode(if({options} IS NULL, array(NULL), array_distinct(array_compact({options}))))"
-
-    def own_or_any(column: str) -> str:
-        return f"explode(if({column} IS NULL, array(NULL), array({column}, NULL)))"
-
-    scopes = searches.selectExpr("* EXCEPT (boroughs)", f"{ticked('boroughs')} AS borough_key")
-    scopes = scopes.selectExpr("* EXCEPT (room_types)", f"{ticked('room_types')} AS room_key")
-    keyed = listings.selectExpr("*", f"{own_or_any(BOROUGH)} AS borough_key")
-    keyed = keyed.selectExpr("*", f"{own_or_any('room_type')} AS room_key")
-    keys = ["borough_key", "room_key"]
-    return lookup_join(keyed, scopes, keys, where=condition).drop(*keys)
-
-
-def _with_defaults(ranked: DataFrame, searches: DataFrame) -> DataFrame:
-    """Fill in the null settings. The default price cap is worked out once per distinct choice of lists."""
-    searches = searches.selectExpr("*", "to_json(struct(array_sort(boroughs), array_sort(room_types))) AS scope")
-    uncapped = searches.where("max_price IS NULL").select("scope", "boroughs", "room_types").dropDuplicates(["scope"])
-    prices = ranked.groupBy(BOROUGH, "room_type", "effective_price").count()
-    prices = checkpoint(_in_scope(prices, uncapped).select("scope", "effective_price", "count"))
-    caps = summarize(prices, ["scope"], {"high_price": Quantile("effective_price", PRICE_CAP_QUANTILE, "count")})
-    return lookup_join(searches, caps, ["scope"], "left").select(
-        "search_id",
-        "boroughs",
-        "room_types",
-        "clusters",
-        F.expr(f"coalesce(max_price, greatest(floor(high_price), {LOWEST_PRICE_CAP})) AS max_price"),
-        *(F.coalesce(name, F.lit(getattr(Search, name))).alias(name) for name in _DEFAULTED),
-    )

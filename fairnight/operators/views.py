@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.execution import no_larger_than
 from fairnight.operators.distributions import box_stats
 from fairnight.operators.model_table import BOROUGH
 from fairnight.operators.quantiles import median, quantile_of, summarize
@@ -59,9 +60,16 @@ HEADLINE_MEDIANS = {
     "median_predicted_price": "predicted_price",
     "median_discount": "discount_pct",
 }
+MODEL_ERROR_COLUMNS = {"model": "string", "mae": "double", "rmse": "double", "r2": "double"}
 
 
-def overview(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def model_errors(comparison: DataFrame) -> DataFrame:
+    """The models of a stored comparison, ranked by their error. A metric that it lacks is null."""
+    ranked = rank_rows(conform(comparison, MODEL_ERROR_COLUMNS), [F.asc_nulls_last("rmse"), "model"])
+    return ranked.select("rank", *MODEL_ERROR_COLUMNS)
+
+
+def overview(results: DataFrame, keys: Sequence[str] = (), max_group_rows: int | None = None) -> DataFrame:
     """The headline figures: how many listings and flagged deals there are, and their typical prices."""
     types = {key: dict(results.dtypes)[key] for key in keys}
     columns = {**types, "undervalued_candidate": "int", **dict.fromkeys(HEADLINE_MEDIANS.values(), "double")}
@@ -70,7 +78,7 @@ def overview(results: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         "flagged_deals": F.expr("count_if(undervalued_candidate = 1)"),
         **{name: median(column) for name, column in HEADLINE_MEDIANS.items()},
     }
-    return summarize(conform(results, columns), keys, measures)
+    return summarize(no_larger_than(results, conform(results, columns)), keys, measures, max_group_rows)
 
 
 def top_recommendations(results: DataFrame, top_n: int = Search.top_n) -> DataFrame:
@@ -96,7 +104,7 @@ def borough_discount(results: DataFrame) -> DataFrame:
         "median_price": median("effective_price"),
         "listings": F.count("*"),
     }
-    boroughs = summarize(results.dropna(subset=BOROUGH), [BOROUGH], measures)
+    boroughs = summarize(no_larger_than(results, results.dropna(subset=BOROUGH)), [BOROUGH], measures)
     return rank_rows(boroughs, [F.desc("median_discount"), BOROUGH])
 
 
