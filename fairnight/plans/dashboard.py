@@ -6,10 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fairnight.errors import MissingInputError
 from fairnight.execution import checkpoint, concurrently
 from fairnight.operators import clusters, views
 from fairnight.operators.recommendations import with_recommendation_scores
 from fairnight.operators.search import Search, search_listings
+from fairnight.plans.pricing import MODEL_COMPARISON
 from fairnight.sources.columns import present
 from fairnight.sources.workspace import SCORED_TABLE, Workspace
 
@@ -19,7 +21,8 @@ log = logging.getLogger(__name__)
 def write_dashboard(workspace: Workspace, search: Search = Search()) -> DataFrame:
     """Store the views of a search of the stored scored table under ``dashboard/``, and return the overview.
 
-    The cluster views describe the whole market, whatever the search.
+    The cluster views and the model errors describe the whole market, whatever the search. A view that cannot be
+    made is withdrawn, so that no older one passes for current.
     """
     scored = workspace.table(SCORED_TABLE).read()
     found = search_listings(with_recommendation_scores(scored), search)
@@ -34,6 +37,8 @@ def write_dashboard(workspace: Workspace, search: Search = Search()) -> DataFram
             store("top_clusters", clusters.top_clusters, store("cluster_summary", clusters.cluster_summary, scored))
         else:
             log.warning("The scored table is not clustered, so the dashboard has no cluster views")
+            for name in ("cluster_summary", "top_clusters"):
+                workspace.table(f"dashboard/{name}").withdraw()
 
     overview, *_ = concurrently(
         workspace.spark,
@@ -45,6 +50,21 @@ def write_dashboard(workspace: Workspace, search: Search = Search()) -> DataFram
             partial(store, "chart_sample", views.chart_sample),
             partial(store, "room_type_price_boxes", views.room_type_price_boxes),
             store_cluster_views,
+            partial(write_model_errors, workspace),
         ],
     )
     return overview
+
+
+def write_model_errors(workspace: Workspace) -> DataFrame | None:
+    """Store the view of the exported model comparison, and return it. Without a comparison there is no view."""
+    view = workspace.table("dashboard/model_errors")
+    try:
+        comparison = workspace.export(MODEL_COMPARISON).read(views.MODEL_ERROR_COLUMNS)
+    except MissingInputError:
+        comparison = None
+    if comparison is None or comparison.isEmpty():
+        log.warning("No model comparison is stored, so the dashboard does not show the models' errors")
+        view.withdraw()
+        return None
+    return view.replace(views.model_errors(comparison))

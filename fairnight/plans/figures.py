@@ -95,7 +95,8 @@ FIGURES = {
 def export_figure_tables(workspace: Workspace) -> DataFrame:
     """Store one table per figure from the stored model table, and list their ``row_count`` and ``location``.
 
-    A figure whose columns are absent is skipped with a warning; it is listed without rows or location.
+    A figure whose columns are absent is skipped with a warning. Its older table is withdrawn, and it is listed
+    without rows or location.
     """
     spark = workspace.spark
     table = workspace.table(MODEL_TABLE).read()
@@ -106,9 +107,10 @@ def export_figure_tables(workspace: Workspace) -> DataFrame:
     results = dict(zip(analyses, concurrently(spark, (partial(analysis, table) for analysis in analyses))))
 
     def store(number: int, figure: Figure) -> tuple[int, int, str | None]:
+        target = workspace.table(f"figures/{number:02d}_{figure.name}")
         if number not in drawable:
+            target.withdraw()
             return number, 0, None
-        target = workspace.table(f"figures/{number:02d}_{figure.name}")
         return number, target.replace(figure.part(results[figure.analysis])).count(), target.latest().path
 
     written = concurrently(spark, (partial(store, number, figure) for number, figure in FIGURES.items()))

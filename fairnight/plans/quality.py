@@ -4,18 +4,15 @@ import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from fairnight.errors import MissingInputError
+from fairnight.execution import small_table, union_all
 from fairnight.operators import profiling
-from fairnight.operators.ranking import top_rows_per_group
 from fairnight.plans import markdown
 from fairnight.plans.preparation import PROVENANCE
 from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE, Workspace
 
 QUALITY_REPORT = "quality_report"
-# The document shows this many of a label's most frequent values. The stored table has them all.
-SHOWN_VALUES = 100
 
 CAVEATS = (
     "The calendar shows what hosts offered on the day of the scrape. A closed night need not be a booked one.",
@@ -36,24 +33,28 @@ def write_quality_report(workspace: Workspace) -> DataFrame:
         raise MissingInputError(f"{workspace.root} has neither a scored table nor a model table to report on")
     report = workspace.table(QUALITY_REPORT).replace(profiling.quality_report(workspace.table(subject).read()))
 
-    shown = top_rows_per_group(report, ["section", "field"], [F.desc("value"), "item"], SHOWN_VALUES).collect()
+    # These sections have a fixed number of figures, while labels such as the cluster may have any number of values.
+    figures = report.where("section <> 'values'").collect()
 
     def section(name: str) -> list[Row]:
-        return [row for row in shown if row.section == name]
+        return [row for row in figures if row.section == name]
 
-    labels = sorted((row.field, row.rank, row.item, row.value) for row in section("values"))
     sections = {
         "Subject": markdown.bullets([f"Table: {subject}", *_provenance(workspace)]),
         "Shape": _pivot(section("shape"), ["rows", "columns"]),
         "Coverage": _pivot(section("coverage"), ["listings"]),
         "Missing values": _pivot(section("missing"), ["missing_count", "missing_pct"]),
-        f"Labels (up to {SHOWN_VALUES} values each)": markdown.table(
-            ["field", "value", "listings"], ((field, item, count) for field, _, item, count in labels)
-        ),
         "Statistics": _pivot(section("stats"), profiling.STATISTICS),
         "How to read the data": markdown.bullets(CAVEATS),
+        "Labels": markdown.table(["field", "value", "listings"], []),
     }
-    workspace.document(f"{QUALITY_REPORT}.md").write(markdown.document("Data quality report", sections))
+    text = markdown.document("Data quality report", sections).strip()
+    opening = small_table(workspace.spark, [[text]], "line string")
+    labels = report.where("section = 'values'").selectExpr(
+        "field", "try_cast(item AS int) AS label", "format_string('| %s | %s | %d |', field, item, bigint(value)) line"
+    )
+    lines = union_all([opening, labels]).orderBy("field", "label").select("line")
+    workspace.document(f"{QUALITY_REPORT}.md").write_lines(lines)
     return report
 
 

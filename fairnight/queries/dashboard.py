@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairnight.models.cross_validation import CrossValidation
 from fairnight.operators import clusters, recommendations, saved_searches, views
 from fairnight.operators.model_table import BOROUGH
 from fairnight.operators.search import search_listings
-from fairnight.plans.dashboard import write_dashboard
+from fairnight.plans.dashboard import write_dashboard, write_model_errors
+from fairnight.plans.pricing import compare_models
 from fairnight.queries import tables
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.workspace import SCORED_TABLE, Workspace
@@ -30,6 +32,13 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     return write_dashboard(workspace)
 
 
+def dashboard_model_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a comparison of the price models, and give the dashboard's view of that file."""
+    workspace = Workspace.fresh(spark)
+    compare_models(CrossValidation(tables.training_table(spark, folder)), workspace)
+    return write_model_errors(workspace)
+
+
 def recommendation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every scored listing's discount, recommendation score with its inputs, and display name."""
     return tables.ranked_table(spark, folder).select(

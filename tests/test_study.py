@@ -106,21 +106,45 @@ def test_searching_from_the_command_line(run):
     best = run.workspace.table("dashboard/top_recommendations").read().collect()
     assert len(best) == 7 and all(row.effective_price <= 120 for row in best)
     assert run.workspace.table("dashboard/top_clusters").exists()
+    assert tuples(run.workspace.table("dashboard/model_errors").read(), "rank") == [(1,), (2,), (3,)]
 
 
-def test_the_dashboard_goes_on_without_clusters(run, workspace):
+def test_the_dashboard_goes_on_without_clusters_or_comparison_and_leaves_no_old_view(spark, run, workspace):
+    skipped = [workspace.table(f"dashboard/{name}") for name in ("cluster_summary", "top_clusters", "model_errors")]
+    for view in skipped:
+        view.replace(spark.range(1))
     workspace.table(SCORED_TABLE).replace(run.workspace.table(SCORED_TABLE).read().drop("undervalued_cluster"))
     overview = dashboard.write_dashboard(workspace).first()
     assert overview.listings_shown == workspace.table("dashboard/map_points").read().count()
-    assert not workspace.table("dashboard/cluster_summary").exists()
+    assert not any(view.exists() for view in skipped)
 
 
-def test_figures_without_their_columns_are_skipped(run, workspace, caplog):
+def test_the_model_view_ranks_the_stored_comparison(spark, workspace):
+    rows = small_table(spark, [("b", 1 / 3), ("c", None), ("a", 1 / 3), ("d", 1e-9)], "model string, rmse double")
+    workspace.export(pricing.MODEL_COMPARISON).write(rows)
+    assert tuples(dashboard.write_model_errors(workspace)) == [
+        (1, "d", None, 1e-9, None), (2, "a", None, 1 / 3, None), (3, "b", None, 1 / 3, None), (4, "c", None, None, None)
+    ]
+    workspace.export(pricing.MODEL_COMPARISON).write(rows.limit(0))
+    assert dashboard.write_model_errors(workspace) is None and not workspace.table("dashboard/model_errors").exists()
+
+
+def test_the_written_report_lists_every_cluster(spark, workspace):
+    scored = spark.range(301).selectExpr("string(id) AS id", "if(id = 300, NULL, int(id % 150)) AS undervalued_cluster")
+    workspace.table(SCORED_TABLE).replace(scored)
+    quality.write_quality_report(workspace)
+    lines = ["| undervalued_cluster | null | 1 |", *(f"| undervalued_cluster | {label} | 2 |" for label in range(150))]
+    assert workspace.document("quality_report.md").read().splitlines()[-152:] == ["| --- | --- | --- |", *lines]
+
+
+def test_figures_without_their_columns_are_skipped(spark, run, workspace, caplog):
+    outdated = workspace.table("figures/09_price_against_crime_intensity")
+    outdated.replace(spark.range(1))
     workspace.table(MODEL_TABLE).replace(run.workspace.table(MODEL_TABLE).read().drop("crime_intensity_log_1000m"))
     listed = by_key(figures.export_figure_tables(workspace), "figure")
     assert sorted(listed) == list(range(1, 20))
     assert [number for number, row in listed.items() if row.location is None] == [9, 15, 19]
-    assert "Skipping figure 15" in caplog.text
+    assert "Skipping figure 15" in caplog.text and not outdated.exists()
     assert [listed[number].row_count for number in (1, 2, 10, 15)] == [20, 60, 18 * 18, 0]
     assert workspace.spark.read.parquet(listed[7].location).count() == listed[7].row_count
 
