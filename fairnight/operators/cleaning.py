@@ -113,10 +113,24 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     are decided in one aggregation, so even a very frequent id is reduced before the shuffle, and columns that
     the caller does not select are not shuffled at all.
     """
-    usable = parse_listings(raw).where(listing_defect().isNull()).withColumn("_print", listing_fingerprint())
-    values = (F.expr(f"min({name}) AS {name}") for name in LISTING_COLUMNS if name != "id")
-    merged = usable.groupBy("id").agg(*values, F.expr("min(_print) = max(_print) AS _agree"))
-    return merged.where("_agree").drop("_agree")
+    return agreed_listings(tally_listings(raw))
+
+
+def tally_listings(raw: DataFrame) -> DataFrame:
+    """One row per usable id, with the least and the greatest fingerprint of its rows."""
+    usable = parse_listings(raw).where(listing_defect().isNull()).withColumn("_least_print", listing_fingerprint())
+    return combine_listing_tallies(usable.withColumn("_greatest_print", F.col("_least_print")))
+
+
+def combine_listing_tallies(stacked: DataFrame) -> DataFrame:
+    """Merge stacked listing tallies into one."""
+    values = (F.expr(f"min({name}) AS {name}") for name in (*LISTING_COLUMNS, "_least_print") if name != "id")
+    return stacked.groupBy("id").agg(*values, F.expr("max(_greatest_print) AS _greatest_print"))
+
+
+def agreed_listings(tally: DataFrame) -> DataFrame:
+    """The listings of a tally whose rows are all equal."""
+    return tally.where("_least_print = _greatest_print").drop("_least_print", "_greatest_print")
 
 
 def listing_positions(raw: DataFrame) -> DataFrame:
