@@ -5,17 +5,20 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, timedelta
 
 from fairnight.errors import InputError
 from fairnight.execution import session_builder
-from fairnight.operators import audit
+from fairnight.operators import audit, comparables, trends
 from fairnight.operators.cleaning import listing_positions
 from fairnight.operators.search import Search
 from fairnight.plans import dashboard, figures, ingestion, maintenance, preparation, pricing
+from fairnight.plans.live_model_table import LiveModelTable, movements
+from fairnight.plans.snapshot_landing import SNAPSHOT_FILES, land_snapshots
 from fairnight.plans.study import STAGES, StudyRun
 from fairnight.settings import BoundingBox, CandidateRule, Density, Study, StudyWindow, Training
 from fairnight.sources import schemas
+from fairnight.sources.inputs import Inputs
 from fairnight.sources.schemas import OPTIONAL_TABLES, RAW_TABLES
 from fairnight.sources.workspace import MODEL_TABLE, SCORED_TABLE
 from fairnight.streaming.activity import calendar_stream, review_stream
@@ -73,7 +76,40 @@ def _stage(run: StudyRun, options: argparse.Namespace) -> None:
 
 def _land(run: StudyRun, options: argparse.Namespace) -> None:
     paths = {name: getattr(options, name) for name in RAW_TABLES if getattr(options, name)}
-    ingestion.land_csv_files(paths, run.workspace, options.incident_date_format)
+    formats = options.calendar_date_format, options.review_date_format, options.incident_date_format
+    ingestion.land_csv_files(paths, run.workspace, dict(zip(ingestion.DATED_TABLES, formats)))
+
+
+def _land_snapshots(run: StudyRun, options: argparse.Namespace) -> None:
+    window = run.study.window
+    days = options.listings_date, options.calendar_date, options.reviews_date
+    usual = window.start, window.start, window.end + timedelta(days=1)
+    requested = {name: day or default for name, day, default in zip(SNAPSHOT_FILES, days, usual)}
+    for name, landed in land_snapshots(options.archive, requested, run.workspace).items():
+        print(name, landed.snapshot_date, landed.status, landed.date_format or "")
+
+
+def _update(run: StudyRun, options: argparse.Namespace) -> None:
+    table = run.workspace.table(MODEL_TABLE)
+    earlier = table.read() if table.exists() else None
+    later = LiveModelTable(run.workspace, run.study).apply(Inputs(run.workspace.spark, options.input), options.delivery)
+    if earlier is not None:
+        run.workspace.table("model_table_movements").replace(movements(earlier, later))
+
+
+def _importance(run: StudyRun, options: argparse.Namespace) -> None:
+    pricing.store_importance(run.workspace, run.study).orderBy("importance", ascending=False).show(truncate=False)
+
+
+def _comparables(run: StudyRun, options: argparse.Namespace) -> None:
+    found = comparables.nearest_comparables(run.workspace.table(MODEL_TABLE).read(), options.count)
+    run.workspace.table("comparables").replace(found)
+
+
+def _trends(run: StudyRun, options: argparse.Namespace) -> None:
+    inputs = run.inputs()
+    raw = inputs["listings"], inputs["listing_calendar"], inputs["listing_reviews"]
+    run.workspace.table("monthly_trends").replace(trends.monthly_trends(*raw, run.study.window))
 
 
 def _validate(run: StudyRun, options: argparse.Namespace) -> None:
@@ -128,12 +164,21 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", _land, "store raw CSV files as typed tables")
     for name in RAW_TABLES:
         land.add_argument(f"--{name.replace('_', '-')}", required=name not in OPTIONAL_TABLES, metavar="PATH")
-    land.add_argument("--incident-date-format", metavar="PATTERN", help="like MM/dd/yyyy, if the dates are not ISO")
+    for kind in ("calendar", "review", "incident"):
+        land.add_argument(f"--{kind}-date-format", metavar="PATTERN", help="like MM/dd/yyyy, if the dates are not ISO")
+    snapshots = command("land-snapshots", _land_snapshots, "store the nearest snapshots of an archive as typed tables")
+    snapshots.add_argument("--archive", required=True, metavar="FOLDER", help="with one folder yyyy-MM-dd per snapshot")
+    for kind, default in (("listings", "--start"), ("calendar", "--start"), ("reviews", "the day after --end")):
+        snapshots.add_argument(f"--{kind}-date", type=date.fromisoformat, help=f"by default {default}")
     command("validate", _validate, "show which raw rows cleaning drops, and why")
     run = command("run", _run, "run the stages that are not finished yet")
     run.add_argument("--no-feeds", action="store_true", help="skip the feeds and use the complaints on hand, if any")
     command("stage", _stage, "run one stage").add_argument("name", choices=STAGES)
     command("figures", _figures, "store the data behind the exploratory figures")
+    command("importance", _importance, "store which predictors the price models rely on")
+    command("trends", _trends, "store each neighbourhood's prices, availability and reviews by month")
+    nearest = command("comparables", _comparables, "price each listing against its nearest ones of the same room type")
+    nearest.add_argument("--count", type=int, default=10)
 
     search = command("search", _search, "store the dashboard views of a search")
     search.add_argument("--boroughs", nargs="*")
@@ -148,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "merge feed pages into the stored complaints and incident counts")
     refresh.add_argument("--delivery", help="a name by which a repeat of this delivery is recognised")
+    update = command("update", _update, "absorb the raw rows in --input into the stored model table")
+    update.add_argument("--delivery", required=True, help="a name by which a repeat of this delivery is recognised")
     stream = command("stream", _stream, "keep a live table current from arriving Parquet files")
     stream.add_argument("table", choices=_STREAMS, help="the raw table that the files belong to")
     stream.add_argument("--arrivals", required=True, metavar="FOLDER")

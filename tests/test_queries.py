@@ -2,6 +2,7 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +21,8 @@ from fairnight.queries import (
     profiles_sql,
 )
 from fairnight.queries.sql import statement
-from tests.support import assert_matches_sql, assert_near_quantile, by_key, run_sql
+from tests.query_columns import COLUMNS
+from tests.support import assert_matches_sql, assert_near_quantile, by_key, data_folder, run_sql
 
 STATEMENTS = {
     ingestion.listings_csv_round_trip: ingestion_sql.LISTINGS_WITHOUT_MISSING_MARKS,
@@ -48,6 +50,8 @@ STATEMENTS = {
     features.peer_quantiles: features_sql.PEER_QUANTILES,
     features.value_labels: features_sql.VALUE_LABELS,
     features.cheapest_peer_quartile: features_sql.CHEAPEST_PEER_QUARTILE,
+    features.nearest_comparables: features_sql.NEAREST_COMPARABLES,
+    features.monthly_market_trends: features_sql.MONTHLY_TRENDS,
     profiles.quality_report_early: profiles_sql.MODEL_TABLE_QUALITY,
     profiles.quality_report_final: profiles_sql.FINAL_TABLE_QUALITY,
     profiles.integration_summary: profiles_sql.INTEGRATION_SUMMARY,
@@ -102,7 +106,28 @@ def results(request, spark, small_folder):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_equals_its_statement(results, small_folder, query):
-    assert_matches_sql(results[query].result(), STATEMENTS[query], small_folder)
+    result = results[query].result()
+    assert_matches_sql(result, STATEMENTS[query], small_folder)
+    if columns := COLUMNS.get(query.__name__):
+        assert result.dtypes == [tuple(column.split()) for column in columns.split(",")]
+
+
+def test_queries_equal_their_statements_on_nulls_and_repeats(spark):
+    folder = data_folder("odd")
+    if not Path(folder).exists():
+        pytest.skip("There are no sample tables with nulls and repeats")
+    queries = [
+        ingestion.validate_inputs,
+        ingestion.resolve_snapshots,
+        features.nearest_comparables,
+        features.monthly_market_trends,
+        pricing.undervalued_candidates,
+        dashboard.saved_search_overview,
+        maintenance.refresh_incident_features,
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for query, result in zip(queries, pool.map(lambda query: query(spark, folder), queries)):
+            assert_matches_sql(result, STATEMENTS[query], folder)
 
 
 def select(sql, folder, **sources):
@@ -167,3 +192,9 @@ def test_tree_models_clearly_beat_the_training_mean(spark, medium_folder, query)
     assert rows.keys() == {key for key, fold, _ in targets if fold == 0}
     _, actual, predicted = zip(*rows.values())
     assert math.dist(actual, predicted) <= 0.85 * math.dist(actual, [sum(training) / len(training)] * len(rows))
+
+
+def test_out_of_fold_prices_clearly_beat_the_mean(spark, medium_folder):
+    frame = pricing.predict_prices(spark, medium_folder).toPandas()
+    assert len(frame) >= 2000 and frame.model.nunique() == 1
+    assert math.sqrt((frame.price_residual_log**2).mean(skipna=False)) <= 0.85 * frame.log_effective_price.std(ddof=0)
