@@ -202,7 +202,7 @@ def _weigh(regions: list[Region]) -> None:
             region.parent.titled |= region.titled
     for region in regions[1:]:
         # A wrapper of the whole page may be a form, or be called "with-sidebar".
-        wraps_page = region.titled and 2 * region.prose > root.prose
+        wraps_page = region.titled == root.titled and region.prose > (0.5 if region.titled else 0.9) * root.prose
         if region.parent.weight == FURNITURE_WEIGHT or region.declared or (region.hinted and not wraps_page):
             region.weight = FURNITURE_WEIGHT
 

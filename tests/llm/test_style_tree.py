@@ -77,6 +77,7 @@ def test_only_articles_remain(spark, any_size):
     cases += [(f"//same.example/{n}", f"<div>{body(1)}</div><nav>{n}</nav><p>Bye", article(1)) for n in range(5)]
     cases += [
         (None, marked_page(7), article(7)),
+        (None, "<div class='post has-comments'>Without a title</div>", ["Without a title"]),
         ("no host", "just text", ["just text"]),
         ("https://plain.example/null", None, []),
         ("https://plain.example/empty", "", []),
