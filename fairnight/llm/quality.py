@@ -42,8 +42,9 @@ class QualityRules:
     order: int = 5
     # On the scale of log-perplexity, a band reaches this many interquartile ranges beyond its quartiles ...
     fence: float = 3.0
-    # ... and always includes the median perplexity divided and multiplied by this.
-    min_band_factor: float = 2.0
+    # ... and always spans these multiples of the median perplexity. There is more room below, since a sound text
+    # with thousands of near copies is predicted unusually well.
+    least_band: tuple[float, float] = (1 / 3, 2.0)
     # A language with fewer examples has no band of its own and takes that of all languages together.
     min_band_examples: int = 20
 
@@ -140,7 +141,7 @@ def _score(block: pa.RecordBatch, lookup: Lookup, rules: QualityRules) -> Column
 
 def _bands(examples: DataFrame, keys: list[str], name: str, rules: QualityRules) -> DataFrame:
     quartiles = {f"q{number}": Quantile("bits", number / 4) for number in (1, 2, 3)}
-    reach, margin = f"{rules.fence}D * (q3 - q1)", f"log2({rules.min_band_factor}D)"
-    band = f"struct(least(q1 - {reach}, q2 - {margin}) AS low, greatest(q3 + {reach}, q2 + {margin}) AS high)"
+    reach, (low, high) = f"{rules.fence}D * (q3 - q1)", (f"q2 + log2({factor}D)" for factor in rules.least_band)
+    band = f"struct(least(q1 - {reach}, {low}) AS low, greatest(q3 + {reach}, {high}) AS high)"
     summary = summarize(examples, keys, {"examples": F.count("*"), **quartiles})
     return summary.where(f"examples >= {rules.min_band_examples}").selectExpr(*keys, f"{band} AS {name}")
