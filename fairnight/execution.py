@@ -1,6 +1,7 @@
 """How work is run: sessions, reliable checkpoints, size checks and concurrent jobs."""
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -19,6 +20,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_EVENT_SECONDS = 10
 # The row counts of the tables that were computed here, and upper bounds for views of them.
 _CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _ROW_BOUNDS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -65,18 +67,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if rows in _CHECKPOINT_ROWS:
         return rows
     shared_folder(rows.sparkSession)
-    observation = Observation()
-    kept = rows.observe(observation, F.expr("count(*) AS rows")).checkpoint()
-    _CHECKPOINT_ROWS[kept] = observation.get["rows"]
-    return kept
+    return _counted(rows, lambda observed: observed.checkpoint())
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Like ``checkpoint``, but as a new Parquet table inside ``folder``: compact, and readable by column."""
-    path, observation = f"{folder}/{uuid.uuid4().hex}", Observation()
-    rows.observe(observation, F.expr("count(*) AS rows")).write.parquet(path, compression="zstd")
-    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _CHECKPOINT_ROWS[kept] = observation.get["rows"]
+
+    def write(observed: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        observed.write.parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _counted(rows, write)
+
+
+def _counted(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The count comes as an event, which a very busy cluster may drop. The kept rows are then counted again."""
+    observation, figures = Observation(), {}
+    kept = keep(rows.observe(observation, F.expr("count(*) AS rows")))
+    waiting = threading.Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_EVENT_SECONDS)
+    _CHECKPOINT_ROWS[kept] = figures["rows"] if figures else kept.count()
     return kept
 
 
