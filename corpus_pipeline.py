@@ -5,10 +5,12 @@ All but the last return the columns of their input, whatever further columns it
 none, are judged by their own texts.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairnight.execution import fresh_folder
+from fairnight.execution import fresh_folder, session_builder
 from fairnight.llm import bpe
 from fairnight.llm.decontamination import drop_contaminated
 from fairnight.llm.jaccard import Similarity, drop_near_duplicates
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--input", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
