@@ -35,7 +35,10 @@ from fairnight.sources.files import temporary_folder
 CROWD = 4
 # A text that is compared with more than this many others is sent to several tasks.
 TASK_PAIRS = 500
-_SIGNATURES = "doc_id bigint, version int, size int, content binary, outline binary, prefix array<bigint>"
+_ENDS = ("source", "target")
+_SIGNATURES = (
+    "doc_id bigint, version int, size int, content binary, outline binary, prefix array<bigint>, histogram array<int>"
+)
 # The length and position filters in one: ``reach`` is the size of the largest set that a set can be similar to, if
 # they share none of its shingles before this one.
 _WITHIN_REACH = "size <= other.reach AND other.size <= reach"
@@ -100,7 +103,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
-    """Each document's set as a 128-bit ``content``, its prefix and size as an ``outline``, and a ``row`` number."""
+    """Each document's set as a 128-bit ``content``, its prefix and size as an ``outline``, and a ``row`` number.
+
+    The ``histogram`` counts its shingles by the first byte of their hash.
+    """
     counters = shingle_counters(texts, similarity.shingle_words, similarity.counter_bits)
     shared = texts.sparkSession.sparkContext.broadcast(counters)
     signed = map_slices(texts, partial(_sign, similarity=similarity, counters=shared), _SIGNATURES)
@@ -119,6 +125,7 @@ def _sign(texts: pa.RecordBatch, similarity: Similarity, counters: Broadcast) ->
         "content": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         "outline": [xxhash.xxh3_128_digest(prefix, seed=len(shingles)) for prefix, shingles in zip(prefixes, sets)],
         "prefix": list_array(np.concatenate(prefixes).view(np.int64), offsets_of([len(part) for part in prefixes])),
+        "histogram": [np.bincount((shingles >> np.uint64(56)).view(np.int64), minlength=256) for shingles in sets],
     }
 
 
@@ -175,7 +182,7 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
     met = salted_join(hopeful, strays, ["shingle"], where=f"{once} AND {_WITHIN_REACH}")
     sides = "struct(leader, component), struct(other.leader AS leader, other.component AS component)"
     pairs = met.selectExpr(f"least({sides}) AS source", f"greatest({sides}) AS target").distinct()
-    for end in ("source", "target"):
+    for end in _ENDS:
         nodes = members.selectExpr(f"struct(leader, component) AS {end}", "node")
         pairs = lookup_join(pairs, nodes, [end], lookup_rows=bound).drop(end).withColumnRenamed("node", end)
     return pairs
@@ -186,16 +193,34 @@ def _links(
 ) -> DataFrame:
     """The pairs of nodes whose texts are similar. Sets are larger than their texts, so they are made again here."""
     pairs = store(pairs.distinct(), scratch)
-    bound = 2 * row_count(pairs)
-    if not bound:
+    if row_count(pairs):
+        pairs = store(_with_close_histograms(pairs, signatures, similarity), scratch)
+    if not row_count(pairs):
         return pairs
-    needed = pairs.selectExpr("explode(array(source, target)) AS row").distinct()
-    keys = lookup_join(signatures.select("row", *KEY), needed, ["row"], "left_semi", lookup_rows=bound)
-    texts = store(lookup_join(texts, keys, KEY, lookup_rows=bound).select("row", "text"), scratch)
-    # Centres are sources. Joining them last spares the shuffle a copy of their text for every pair.
-    for end in ("target", "source"):
-        pairs = salted_join(pairs, texts.toDF(end, f"{end}_text"), [end], shard_rows=TASK_PAIRS)
-    return map_slices(pairs, partial(_verify, similarity=similarity), "source bigint, target bigint")
+    keys = _of_paired(signatures.select("row", *KEY), pairs)
+    texts = store(lookup_join(texts, keys, KEY, lookup_rows=2 * row_count(pairs)).select("row", "text"), scratch)
+    return map_slices(_on_both_ends(pairs, texts), partial(_verify, similarity=similarity), "source long, target long")
+
+
+def _with_close_histograms(pairs: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two sets differ at least as much as their histograms, which spares chance meetings the shuffle of their texts."""
+    above, below = similarity.ratio
+    histograms = _of_paired(signatures.select("row", "histogram"), pairs)
+    excess = f"(a, b) -> {below}L * least(a, b) - {above}L * greatest(a, b)"
+    total = f"aggregate(zip_with(source_histogram, target_histogram, {excess}), 0L, (a, b) -> a + b)"
+    return _on_both_ends(pairs, histograms).where(f"{total} >= 0").select(*_ENDS)
+
+
+def _of_paired(signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+    paired = pairs.selectExpr("explode(array(source, target)) AS row").distinct()
+    return lookup_join(signatures, paired, ["row"], "left_semi", lookup_rows=2 * row_count(pairs))
+
+
+def _on_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Centres are sources. Joining them last spares the shuffle a copy of their value for every pair."""
+    for end in reversed(_ENDS):
+        pairs = salted_join(pairs, values.toDF(end, f"{end}_{values.columns[1]}"), [end], shard_rows=TASK_PAIRS)
+    return pairs
 
 
 def _verify(pairs: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -206,7 +231,7 @@ def _verify(pairs: pa.RecordBatch, similarity: Similarity) -> Columns:
     for first, second in zip(*np.split(texts.indices.to_numpy(), 2)):
         common = len(np.intersect1d(sets[first], sets[second], assume_unique=True))
         similar.append(below * common >= above * (len(sets[first]) + len(sets[second]) - common))
-    return {end: pairs[end].filter(similar) for end in ("source", "target")}
+    return {end: pairs[end].filter(similar) for end in _ENDS}
 
 
 def _name_classes(signatures: DataFrame, classes: DataFrame) -> DataFrame:
