@@ -29,7 +29,7 @@ _START = 0xFF
 # The discounts of counts 1, 2 and more, where there is too little text to estimate them.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 # A task hands its counts over to Spark once it holds this many.
-_TASK_GRAMS = 2_000_000
+_TASK_GRAMS = 1_000_000
 
 
 def ngrams(data: np.ndarray, offsets: np.ndarray, models: np.ndarray, order: int) -> np.ndarray:

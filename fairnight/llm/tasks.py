@@ -34,6 +34,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.Table.from_pydict(columns, arrow_schema).to_batches()
+        # The worker lives on beside the JVM, which may need the memory for the next stage.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
