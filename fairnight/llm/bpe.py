@@ -1,5 +1,6 @@
 """Byte-pair encoding and decoding with a vocabulary in the JSON format of the ``tokenizers`` library."""
 
+import itertools
 import json
 import os
 import re
@@ -20,7 +21,9 @@ from fairnight.llm.tasks import Columns, map_partitions, slices
 from fairnight.sources import files
 
 # The words of this much text are merged together, each distinct one once.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+# A worker remembers chunks of text and their tokens in this much memory.
+MEMO_BYTES = 20 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 # The bytes that white space can begin with in UTF-8.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -125,13 +128,15 @@ class Vocabulary:
         if model["type"] != "BPE" or unsupported:
             raise ValueError(f"Only plain BPE is supported, not {', '.join(unsupported) or model['type']}")
 
-        self._stages = Tokenizer.from_str(definition)
+        self._stages = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = self._stages.normalizer, self._stages.pre_tokenizer
         self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        if self._splitter is None or self._words("a, b") != self._words("a,") + self._words(" b"):
+        if self._splitter is None or not self._can_cut_before(" "):
             raise ValueError("The vocabulary must begin a new word at a blank")
+        self._opens_chunk = np.isin(np.arange(256), [ord(space) for space in " \n" if self._can_cut_before(space)])
+        self._memo = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
         self._ids: dict[str, int] = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
@@ -142,13 +147,13 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, offsets = flat_bytes(texts)
-        # A chunk is a word or so. It starts at the last blank of some white space, which no word reaches across.
+        # A chunk is a word or so. It starts at the last byte of some white space, where no word reaches across.
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[: max(len(data) - 1, 0)] = (data[:-1] == 32) & ~_SPACE_LEADS[data[1:]]
+        cuts[: max(len(data) - 1, 0)] = self._opens_chunk[data[:-1]] & ~_SPACE_LEADS[data[1:]]
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         chunks = binary_array(data, cuts).dictionary_encode()
-        tokens = self._encode_chunks(chunks.dictionary.cast(pa.large_string())).take(chunks.indices)
+        tokens = self._recall_or_encode(chunks.dictionary).take(chunks.indices)
         return list_array(tokens.values, tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -172,6 +177,24 @@ class Vocabulary:
         normal = self._normalizer.normalize_str(text) if self._normalizer is not None else text
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
+    def _can_cut_before(self, space: str) -> bool:
+        cuts = itertools.product(("a", "a,", "1", "a ", "a\n"), (f"{space}b", f"{space},", f"{space}1"))
+        return all(self._words(left + right) == self._words(left) + self._words(right) for left, right in cuts)
+
+    def _recall_or_encode(self, chunks: pa.Array) -> pa.ListArray:
+        """The tokens of some distinct chunks. A full memo keeps its older half, which has the common ones."""
+        known, tokens = self._memo
+        asked_as = pc.index_in(known, chunks).fill_null(-1).to_numpy()
+        places, recalled = np.full(len(chunks), -1), np.flatnonzero(asked_as >= 0)
+        places[asked_as[recalled]] = recalled
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        known = pa.concat_arrays([known, new])
+        tokens = pa.concat_arrays([tokens, self._encode_chunks(new.cast(pa.large_string()))])
+        kept = len(known) if known.nbytes + tokens.nbytes <= MEMO_BYTES else (len(known) - len(new)) // 2
+        self._memo = known[:kept], tokens[:kept]
+        return tokens.take(places)
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """The tokens of each chunk. Its parts are numbered: first the special tokens, then the distinct words."""
         specials = {token: number for number, token in enumerate(self._special)}
@@ -216,10 +239,9 @@ def _share(spark: SparkSession, path: str) -> Broadcast:
 def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast, with_decoded: bool) -> Iterator[Columns]:
     vocabulary = _load(definition.value)
     for batch in slices(batches, BATCH_BYTES):
-        encoded = batch.append_column("ids", vocabulary.encode(batch["text"]))
-        for part in slices([encoded]):
-            decoded = {"decoded": vocabulary.decode(part["ids"])} if with_decoded else {}
-            yield {"doc_id": part["doc_id"], "token_ids": part["ids"], **decoded}
+        ids = vocabulary.encode(batch["text"])
+        decoded = {"decoded": vocabulary.decode(ids)} if with_decoded else {}
+        yield {"doc_id": batch["doc_id"], "token_ids": ids, **decoded}
 
 
 def _decode(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[Columns]:

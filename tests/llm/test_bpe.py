@@ -48,6 +48,12 @@ def test_merges_may_be_ranked_in_any_order(merges, text):
     assert_like_library(bpe.Vocabulary(library.to_str()), library, [text, "abababaaaaaa"])
 
 
+def test_a_full_memo_forgets_without_changing_results(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_BYTES", 60)
+    for seed in (1, 2, 1):
+        assert_like_library(*both(NAMES[0]), [prose(seed, 40)])
+
+
 def test_odd_rows_make_the_round_trip(spark):
     rows = [(1, prose(1, 200_000)), (2, "x" * 50_000), *odd_rows("It's <|endoftext|> ÉTÉ\r\n")]
     path, (_, library) = bpe.tokenizer_file(NAMES[1]), both(NAMES[1])
