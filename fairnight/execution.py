@@ -21,6 +21,7 @@ T = TypeVar("T")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _EVENT_SECONDS = 10
+_TINY_ROWS = 10_000
 # The row counts of the tables that were computed here, and upper bounds for views of them.
 _CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _ROW_BOUNDS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -88,7 +89,11 @@ def _counted(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFra
     waiting = threading.Thread(target=lambda: figures.update(observation.get), daemon=True)
     waiting.start()
     waiting.join(_EVENT_SECONDS)
-    _CHECKPOINT_ROWS[kept] = figures["rows"] if figures else kept.count()
+    count = figures["rows"] if figures else kept.count()
+    if count <= _TINY_ROWS and kept.rdd.getNumPartitions() == 1:
+        # This moves no row. It lets Spark know that there is one partition, which saves shuffling it for each grouping.
+        kept = kept.coalesce(1)
+    _CHECKPOINT_ROWS[kept] = count
     return kept
 
 

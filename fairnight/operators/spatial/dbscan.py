@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, concurrently, spread, union_all
+from fairnight.execution import checkpoint, row_count, spread, union_all
 from fairnight.operators.components import connected_components
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.ranking import rank_rows, top_rows_per_group
@@ -49,7 +49,7 @@ def dbscan(points: DataFrame, density: Density = Density()) -> DataFrame:
     if side < SMALLEST_PACKED_SIDE_KM:
         raise ValueError(f"The radius must be at least {SMALLEST_PACKED_SIDE_KM * math.sqrt(3):.3f} km")
     points = checkpoint(points.select("id", "latitude", "longitude").dropna())
-    count = points.count()
+    count = row_count(points)
 
     neighbours = _with_neighbours(_in_sparse_cells(points, side, density.min_points), points.drop("id"), reach, count)
     lonely = neighbours.groupBy("id").count().where(f"count < {density.min_points}").selectExpr("id", "true AS lonely")
@@ -87,20 +87,21 @@ def _in_sparse_cells(points: DataFrame, side: float, min_points: int) -> DataFra
 def _with_cluster_ids(cores: DataFrame, side: float, reach: float) -> DataFrame:
     """Give the cores their ``cluster_id``. As a node of the graph, a cell goes by its smallest id."""
     grid = PointGrid(cores, side, {"id": "min"})
-    boxes, census = concurrently(cores.sparkSession, [lambda: checkpoint(grid.cells(0, "a")), lambda: grid.census(0)])
-    components = connected_components(_linked_cells(grid, boxes, reach), max_edges=_max_links(grid))
-    join = partial(lookup_join, lookup_rows=census.cells)
+    boxes = checkpoint(grid.cells(0, "a"))
+    components = connected_components(_linked_cells(grid, boxes, reach), max_edges=_max_links(boxes))
+    count = row_count(boxes)
+    join = partial(lookup_join, lookup_rows=count)
 
     cells = join(boxes.selectExpr("a_cell AS cell", "a_id AS node"), components, ["node"], "left")
     cells = checkpoint(cells.withColumn("component", F.coalesce("component", "node")))
     clusters = cells.groupBy("component").agg(F.expr("min(node) AS first_id"))
-    numbers = rank_rows(clusters, ["first_id"], max_rows=census.cells).selectExpr("component", "rank - 1 AS cluster_id")
-    numbered = checkpoint(join(cells, numbers, ["component"]).select("cell", "cluster_id"))
+    numbers = rank_rows(clusters, ["first_id"], max_rows=count).selectExpr("component", "rank - 1 AS cluster_id")
+    numbered = join(cells, numbers, ["component"]).select("cell", "cluster_id")
     return join(with_cell(cores, side, "cell"), numbered, ["cell"]).drop("cell")
 
 
-def _max_links(grid: PointGrid) -> int:
-    return grid.census(0).cells * len(_FORWARD_STEPS)
+def _max_links(boxes: DataFrame) -> int:
+    return row_count(boxes) * len(_FORWARD_STEPS)
 
 
 def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
@@ -112,7 +113,7 @@ def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
     limit = f"{reach ** 2}D"
     possible = f"{squared_gap(box('a'), box('b'))} <= {limit}"
     certain = f"{squared_span(box('a'), box('b'))} <= {limit}"
-    count = grid.census(0).cells
+    count = row_count(boxes)
     depth = grid.leaf_level(LEAF_POSITIONS)
 
     def as_parents(pairs: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _linked_cells(grid: PointGrid, boxes: DataFrame, reach: float) -> DataFrame:
     for level in range(1, depth + 1):
         pairs = grid.join_cells(grid.join_cells(undecided, level, "a"), level, "b", possible)
         links.append(checkpoint(pairs.where(certain).select("source", "target").distinct()))
-        unlinked = lookup_join(pairs, links[-1], ["source", "target"], "left_anti", lookup_rows=_max_links(grid))
+        unlinked = lookup_join(pairs, links[-1], ["source", "target"], "left_anti", lookup_rows=_max_links(boxes))
         undecided = checkpoint(as_parents(unlinked))
 
     in_reach = f"{squared_distance('a', 'b')} <= {limit}"

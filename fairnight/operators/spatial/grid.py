@@ -174,6 +174,8 @@ class PointGrid:
 
     def leaf_level(self, capacity: int, start: int = 0) -> int:
         """The first level from ``start`` on whose cells hold no more than ``capacity`` positions."""
+        if row_count(self._positions) <= capacity:
+            return start
         for level in range(start, DEEPEST_LEVEL):
             if level not in self._censuses:
                 self.take_census(range(level, level + _CENSUS_LEVELS))
@@ -187,8 +189,7 @@ class PointGrid:
         That is its positions, as cells without spread, if it has no more than ``capacity``, and otherwise its cells
         of the next level. Only those have content there.
         """
-        count = row_count(self._positions)
-        depth = 0 if count <= capacity else self.leaf_level(capacity)
+        count, depth = row_count(self._positions), self.leaf_level(capacity)
 
         def as_cells(positions: DataFrame, level: int) -> DataFrame:
             return self._as_content(positions, level, prefix).selectExpr("*", f"0D AS {prefix}_spread")
