@@ -77,17 +77,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         signatures = _signatures(texts, similarity, scratch)
         verify = partial(_links, texts=texts, signatures=signatures, similarity=similarity, scratch=scratch)
         filled = signatures.where("size > 0")
-        nodes = store(filled.groupBy("content", "outline").agg(F.min("row").alias("node")), scratch)
-        groups = nodes.groupBy("outline").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        members = store(lookup_join(nodes, groups, ["outline"], lookup_rows=row_count(nodes)).drop("outline"), scratch)
+        members = _members(filled, scratch)
         entries = _shared_entries(filled, members, similarity, scratch)
 
         labels = connected_components(verify(_pairs_with_centres(entries, members)), scratch)
-        members = store(relabel(members.withColumn("component", F.col("node")), "component", labels), scratch)
-        links = verify(_pairs_across_components(entries, members, scratch))
+        members = relabel(members.withColumn("component", F.col("node")), "component", labels)
+        attached = store(members.where("members > 1 OR component <> node"), scratch)
+        links = verify(_pairs_across_components(entries, attached, scratch))
         bridges = relabel(relabel(links, "source", labels), "target", labels)
         classes = relabel(members, "component", connected_components(bridges, scratch)).select("content", "component")
-        return checkpoint(_name_classes(signatures, classes))
+        return checkpoint(_name_classes(signatures, classes, scratch))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -129,12 +128,19 @@ def _sign(texts: pa.RecordBatch, similarity: Similarity, counters: Broadcast) ->
     }
 
 
+def _members(signatures: DataFrame, scratch: str) -> DataFrame:
+    """Each distinct set as a ``node``, with the ``leader`` of its group and the number of its ``members``."""
+    nodes = store(signatures.groupBy("content", "outline").agg(F.min("row").alias("node")), scratch)
+    groups = nodes.groupBy("outline").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
+    return store(salted_join(nodes, groups, ["outline"]).drop("outline"), scratch)
+
+
 def _shared_entries(signatures: DataFrame, members: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """One row per group and prefix ``shingle`` that another group has too, with the number of such ``groups``."""
     above, below = similarity.ratio
-    leaders = members.where("node = leader").select("leader")
     outlines = signatures.selectExpr("row AS leader", "size", "prefix")
-    outlines = lookup_join(outlines, leaders, ["leader"], "left_semi", lookup_rows=row_count(members))
+    followers = outlines.select("leader").join(members.where("node = leader"), "leader", "left_anti")
+    outlines = lookup_join(outlines, followers, ["leader"], "left_anti")
     entries = outlines.selectExpr("leader", "size", "posexplode(prefix) AS (position, shingle)")
     shared = entries.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
     reach = f"bigint(size - position) * {above + below} DIV {above} - size AS reach"
@@ -154,11 +160,13 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
     """All pairs of nodes in different components whose groups pass the filters.
 
     A *part* is the members of a group that lie in one component. In each list, only the parts outside its largest
-    component look for partners, so the work does not grow with the square of that component.
+    component look for partners, so the work does not grow with the square of that component. ``members`` may leave
+    out the nodes that are a group and a component by themselves.
     """
     bound = row_count(members)
     parts = members.select("leader", "component", "members").distinct()
-    listed = lookup_join(entries.drop("position", "groups"), parts.drop("members"), ["leader"], lookup_rows=bound)
+    listed = lookup_join(entries, parts.drop("members"), ["leader"], "left", lookup_rows=bound)
+    listed = listed.drop("position", "groups").withColumn("component", F.coalesce("component", "leader"))
     # The parts of one group meet in a list of their own.
     inner = parts.where("members > 1").selectExpr("leader", "component", "leader AS shingle", "0 size", "0L reach")
     listed = listed.unionByName(inner)
@@ -184,7 +192,8 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
     pairs = met.selectExpr(f"least({sides}) AS source", f"greatest({sides}) AS target").distinct()
     for end in _ENDS:
         nodes = members.selectExpr(f"struct(leader, component) AS {end}", "node")
-        pairs = lookup_join(pairs, nodes, [end], lookup_rows=bound).drop(end).withColumnRenamed("node", end)
+        expanded = lookup_join(pairs, nodes, [end], "left", lookup_rows=bound)
+        pairs = expanded.withColumn(end, F.coalesce("node", f"{end}.leader")).drop("node")
     return pairs
 
 
@@ -234,11 +243,10 @@ def _verify(pairs: pa.RecordBatch, similarity: Similarity) -> Columns:
     return {end: pairs[end].filter(similar) for end in _ENDS}
 
 
-def _name_classes(signatures: DataFrame, classes: DataFrame) -> DataFrame:
-    bound = row_count(signatures)
-    rows = lookup_join(signatures.drop("prefix", "outline"), classes, ["content"], "left", lookup_rows=bound)
-    rows = rows.withColumn("component", F.coalesce("component", "row")).drop("content")
+def _name_classes(signatures: DataFrame, classes: DataFrame, scratch: str) -> DataFrame:
+    rows = salted_join(signatures.select(*KEY, "row", "size", "content"), classes, ["content"], "left")
+    rows = store(rows.withColumn("component", F.coalesce("component", "row")).drop("content"), scratch)
     heads = rows.groupBy("component").agg(F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, version, row)) head"))
-    return lookup_join(rows, heads, ["component"], lookup_rows=bound).selectExpr(
+    return salted_join(rows, heads, ["component"]).selectExpr(
         *KEY, "bigint(size) AS n_shingles", "head.doc_id AS component_id", "row = head.row AS representative"
     )
