@@ -3,7 +3,8 @@
 Nothing else in the library depends on this package. Unless its docstring says more, every operator
 
 * reads only the columns it names, so further columns do no harm whatever they are called;
-* takes a null text as an empty one, and reads every text to its end;
+* expects integer ids, and takes a null text as an empty one;
+* reads every text to its end;
 * returns one row for each input row, also for rows that repeat or whose id is null or shared;
 * returns no rows for an empty table.
 """

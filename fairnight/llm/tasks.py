@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -19,6 +20,7 @@ from fairnight.sources import files
 # Text is worked on in slices of about this size, which keeps NumPy's temporaries small and close to the processor.
 SLICE_BYTES = 1 << 20
 _LIBRARY_ARCHIVE = "fairnight-library.zip"
+_SHIPPING = threading.Lock()
 
 Columns = dict[str, object]
 
@@ -27,7 +29,8 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on the batches of each partition. It yields the columns of ``schema`` as arrays or lists."""
-    _ship_library(rows.sparkSession)
+    with _SHIPPING:
+        _ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

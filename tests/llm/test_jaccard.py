@@ -3,8 +3,6 @@
 import itertools
 import random
 
-import pytest
-
 from fairnight.execution import small_table
 from fairnight.llm import components, jaccard
 from fairnight.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes

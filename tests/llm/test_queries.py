@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
+from fairnight.execution import checkpoint
 from fairnight.llm import queries, queries_sql
 from fairnight.llm.licenses import scan_licenses
 from fairnight.llm.quality import MEASURES
@@ -42,6 +43,19 @@ def texts(medium_folder):
     return run_sql("SELECT doc_id, text FROM documents", medium_folder)[1]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, small_folder, medium_folder):
+    """The queries run a few at a time, since on so few rows each of them leaves most cores idle."""
+    folders = {queries.toxicity_scores: data_folder("sf0.1"), queries.repeated_passages: small_folder}
+
+    def run(query):
+        return checkpoint(query(spark, folders.get(query, medium_folder)))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {query: pool.submit(run, query) for query in COLUMNS}
+        yield lambda query: futures[query].result()
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -51,54 +65,54 @@ def texts(medium_folder):
     ],
     ids=["contamination", "archives", "similarity"],
 )
-def test_query_equals_its_statement(spark, medium_folder, query, sql):
-    assert_matches_sql(query(spark, medium_folder), sql, medium_folder)
+def test_query_equals_its_statement(result_of, medium_folder, query, sql):
+    assert_matches_sql(result_of(query), sql, medium_folder)
 
 
-def test_held_out_toxic_documents_are_found(spark):
+def test_held_out_toxic_documents_are_found(result_of):
     folder = data_folder("sf0.1")
-    scores = by_key(queries.toxicity_scores(spark, folder), "doc_id")
+    scores = by_key(result_of(queries.toxicity_scores), "doc_id")
     assert all(row.held_out == (zlib.crc32(str(key).encode()) % 5 == 0) for key, row in scores.items())
     labels = run_sql("SELECT doc_id, toxic FROM labels", folder)[1]
     outcomes = [(toxic, scores[key].predicted) for key, toxic in labels if scores[key].held_out]
     assert outcomes.count((1, 1)) >= 9 * max(outcomes.count((1, 0)), outcomes.count((0, 1)), 1)
 
 
-def test_quality_verdicts_agree_with_the_labels(spark, medium_folder, texts):
-    verdicts = by_key(queries.quality_verdicts(spark, medium_folder), "doc_id")
+def test_quality_verdicts_agree_with_the_labels(result_of, medium_folder, texts):
+    verdicts = by_key(result_of(queries.quality_verdicts), "doc_id")
     assert [tuple(verdicts[key][name] for name in MEASURES) for key, _ in texts] == [counted(text) for _, text in texts]
     labels = run_sql("SELECT doc_id, quality FROM labels", medium_folder)[1]
     agrees = [verdicts[key].kept == quality for key, quality in labels if not verdicts[key].base_failed]
     assert sum(agrees) >= 0.99 * len(agrees)
 
 
-def test_repeated_passages(spark, small_folder):
+def test_repeated_passages(result_of, small_folder):
     expected = without_repeats(run_sql("SELECT doc_id, text FROM documents", small_folder)[1], 400)
     digests = [(key, size, size - len(kept), len(spans), sha256(kept)) for key, size, spans, kept in expected]
-    assert_same_rows(queries.repeated_passages(spark, small_folder).collect(), digests)
+    assert_same_rows(result_of(queries.repeated_passages).collect(), digests)
 
 
-def test_page_main_text(spark, medium_folder):
+def test_page_main_text(result_of, medium_folder):
     def article(page):
         parts = re.split(r"<[^>]*>", re.search(r"(?s)<article>.*</article>", page)[0])
         return "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
 
     pages = run_sql("SELECT page_id, url, html FROM pages", medium_folder)[1]
     expected = [(key, url, article(page), len(article(page))) for key, url, page in pages]
-    assert_same_rows(queries.page_main_text(spark, medium_folder).collect(), expected)
+    assert_same_rows(result_of(queries.page_main_text).collect(), expected)
 
 
-def test_token_round_trip(spark, medium_folder, texts):
+def test_token_round_trip(result_of, medium_folder, texts):
     _, library = both(queries.VOCABULARY)
     encoded = [(key, library.encode(text, add_special_tokens=False).ids) for key, text in texts]
     expected = [
         (key, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False))) for key, ids in encoded
     ]
-    assert_same_rows(queries.token_round_trip(spark, medium_folder).collect(), expected)
+    assert_same_rows(result_of(queries.token_round_trip).collect(), expected)
 
 
-def test_secret_findings(spark, medium_folder, texts):
-    findings = by_key(queries.secret_findings(spark, medium_folder), "doc_id")
+def test_secret_findings(result_of, medium_folder, texts):
+    findings = by_key(result_of(queries.secret_findings), "doc_id")
     for key, text in texts:
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in by_patterns(text))
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
