@@ -194,3 +194,32 @@ COLUMNS = {
         property_crime_count_1000m bigint, felony_count_1000m bigint, misdemeanor_count_1000m bigint,
         violation_count_1000m bigint, crime_intensity_log_1000m double, previous_count_1000m bigint, changed boolean""",
 }
+
+# For the queries that have a row per field of the model table: the column that names it, and the fields.
+FIELDS = {
+    "missing_summary": (
+        "field",
+        """price, effective_price, review_scores_rating, review_scores_value, review_scores_location,
+        distance_to_nearest_subway_km, calendar_available_rate, crime_count_1000m, violent_crime_count_1000m,
+        crime_intensity_log_1000m, log_effective_price, predicted_log_price, predicted_price, price_residual_log,
+        price_gap, undervaluation_ratio, undervalued_candidate, undervalued_cluster, host_response_rate,
+        host_acceptance_rate, bedrooms, beds, bathrooms""",
+    ),
+    "summary_stats": (
+        "field",
+        """price, effective_price, review_scores_rating, distance_to_nearest_subway_km, calendar_available_rate,
+        crime_count_1000m, crime_intensity_log_1000m, log_effective_price, predicted_price, price_gap,
+        undervaluation_ratio""",
+    ),
+    "correlation_matrix": (
+        "feature_a",
+        """effective_price, log_effective_price, accommodates, bedrooms, beds, bathrooms, amenity_count,
+        review_scores_rating, review_scores_value, review_scores_cleanliness, calendar_available_rate,
+        calendar_price_volatility, weekend_price_premium, reviews_in_window, distance_to_nearest_subway_km,
+        subway_stations_within_500m, crime_intensity_log_1000m, host_response_rate, host_acceptance_rate""",
+    ),
+    "price_relationship_points": (
+        "feature",
+        """distance_to_nearest_subway_km, review_scores_rating, crime_intensity_log_1000m""",
+    ),
+}

@@ -21,7 +21,7 @@ from fairnight.queries import (
     profiles_sql,
 )
 from fairnight.queries.sql import statement
-from tests.query_columns import COLUMNS
+from tests.query_columns import COLUMNS, FIELDS
 from tests.support import assert_matches_sql, assert_near_quantile, by_key, data_folder, run_sql
 
 STATEMENTS = {
@@ -110,6 +110,9 @@ def test_query_equals_its_statement(results, small_folder, query):
     assert_matches_sql(result, STATEMENTS[query], small_folder)
     if columns := COLUMNS.get(query.__name__):
         assert result.dtypes == [tuple(column.split()) for column in columns.split(",")]
+    if query.__name__ in FIELDS:
+        column, fields = FIELDS[query.__name__]
+        assert {row[column] for row in result.collect()} == set(map(str.strip, fields.split(",")))
 
 
 def test_queries_equal_their_statements_on_nulls_and_repeats(spark):
