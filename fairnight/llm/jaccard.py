@@ -207,7 +207,8 @@ def _links(
     if not row_count(pairs):
         return pairs
     keys = _of_paired(signatures.select("row", *KEY), pairs)
-    texts = store(lookup_join(texts, keys, KEY, lookup_rows=2 * row_count(pairs)).select("row", "text"), scratch)
+    fetched = lookup_join(texts, keys, KEY, lookup_rows=2 * row_count(pairs))
+    texts = store(fetched.select("row", "text").distinct(), scratch)
     return map_slices(_on_both_ends(pairs, texts), partial(_verify, similarity=similarity), "source long, target long")
 
 
