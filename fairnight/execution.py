@@ -1,7 +1,6 @@
 """How work is run: sessions, reliable checkpoints, size checks and concurrent jobs."""
 
 import math
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -20,7 +19,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_EVENT_SECONDS = 10
+# Each poll for an observed figure waits up to a tenth of a second.
+_EVENT_POLLS = 100
 _TINY_ROWS = 10_000
 # The row counts of the tables that were computed here, and upper bounds for views of them.
 _CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -84,12 +84,10 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
 
 def _counted(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The count comes as an event, which a very busy cluster may drop. The kept rows are then counted again."""
-    observation, figures = Observation(), {}
+    observation = Observation()
     kept = keep(rows.observe(observation, F.expr("count(*) AS rows")))
-    waiting = threading.Thread(target=lambda: figures.update(observation.get), daemon=True)
-    waiting.start()
-    waiting.join(_EVENT_SECONDS)
-    count = figures["rows"] if figures else kept.count()
+    has_arrived = any(observation._jo.getRowOrEmpty().isDefined() for _ in range(_EVENT_POLLS))
+    count = observation.get["rows"] if has_arrived else kept.count()
     if count <= _TINY_ROWS and kept.rdd.getNumPartitions() == 1:
         # This moves no row. It lets Spark know that there is one partition, which saves shuffling it for each grouping.
         kept = kept.coalesce(1)
