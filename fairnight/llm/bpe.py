@@ -121,13 +121,8 @@ class Vocabulary:
     """A tokenizer definition. Its own normaliser and splitter find the words; the merging is done here."""
 
     def __init__(self, definition: str) -> None:
-        settings = json.loads(definition)
+        settings = _supported_settings(definition)
         model, added = settings["model"], settings["added_tokens"]
-        unsupported = [name for name in _UNSUPPORTED_MODEL if model.get(name)]
-        unsupported += [name for name in _UNSUPPORTED_TOKEN if any(token[name] for token in added)]
-        if model["type"] != "BPE" or unsupported:
-            raise ValueError(f"Only plain BPE is supported, not {', '.join(unsupported) or model['type']}")
-
         self._stages = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = self._stages.normalizer, self._stages.pre_tokenizer
         self._special = {token["content"]: token["id"] for token in added}
@@ -224,6 +219,16 @@ class Vocabulary:
         return list_array(symbols.astype(np.int32), np.searchsorted(of_word, np.arange(len(words) + 1)))
 
 
+def _supported_settings(definition: str) -> dict:
+    settings = json.loads(definition)
+    model, added = settings["model"], settings["added_tokens"]
+    unsupported = [name for name in _UNSUPPORTED_MODEL if model.get(name)]
+    unsupported += [name for name in _UNSUPPORTED_TOKEN if any(token[name] for token in added)]
+    if model["type"] != "BPE" or unsupported:
+        raise ValueError(f"Only plain BPE is supported, not {', '.join(unsupported) or model['type']}")
+    return settings
+
+
 @lru_cache(maxsize=1)
 def _load(definition: str) -> Vocabulary:
     return Vocabulary(definition)
@@ -232,7 +237,7 @@ def _load(definition: str) -> Vocabulary:
 def _share(spark: SparkSession, path: str) -> Broadcast:
     """Send the definition, a few megabytes whatever the corpus, to the executors, unless it is unsupported."""
     definition = files.read_text(spark, str(path))
-    _load(definition)
+    _supported_settings(definition)
     return spark.sparkContext.broadcast(definition)
 
 

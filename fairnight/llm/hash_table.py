@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fairnight.execution import checkpoint, union_all
 from fairnight.llm.arrays import changes, list_array, run_starts
 from fairnight.llm.hashing import mix
-from fairnight.llm.tasks import Columns, map_partitions, map_slices
+from fairnight.llm.tasks import Columns, map_partitions, map_slices, release_memory
 
 # An entry takes 12 bytes. No table of more entries than this is broadcast.
 BROADCAST_ENTRIES = 8_000_000
@@ -92,6 +92,7 @@ class HashTable:
         """
         if self.size <= BROADCAST_ENTRIES:
             arrays = rows.sparkSession.sparkContext.broadcast(SortedArrays.of(self.shards.toArrow()))
+            release_memory()
             return map_slices(rows, lambda block: work(block, arrays.value.lookup), schema, BLOCK_BYTES)
 
         blocks = map_slices(rows, _freeze, "content binary", BLOCK_BYTES)

@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
 import io
+import itertools
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -34,11 +35,12 @@ def map_partitions(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
+    def as_batches(columns: Columns) -> list[pa.RecordBatch]:
+        return pa.Table.from_pydict(columns, arrow_schema).to_batches()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield from pa.Table.from_pydict(columns, arrow_schema).to_batches()
-        # The worker lives on beside the JVM, which may need the memory for the next stage.
-        pa.default_memory_pool().release_unused()
+        yield from itertools.chain.from_iterable(map(as_batches, work(batches)))
+        release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -62,6 +64,12 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. This process lives on beside a JVM that may need it for its next stage."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there."""
     context = spark.sparkContext
