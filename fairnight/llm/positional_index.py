@@ -13,6 +13,8 @@ from fairnight.operators.joins import lookup_join, null_safe_join
 
 # Every ASCII character but letters and digits. Java matches a list of single characters faster than ranges.
 _WORD_BREAK = "[" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+# Sorting postings takes about ten times the memory of their text, so a task gets less text than a scan would give it.
+_SEGMENTS_PER_SPLIT = 4
 
 
 def words_of(text: Column) -> Column:
@@ -35,17 +37,23 @@ def term_of(word: Column) -> Column:
 class PositionalIndex:
     """``postings`` has the ``term``, document key and ``position`` of every word, counted from 0.
 
-    Each file is a segment that covers some documents and is sorted by term. Building needs no shuffle, and the
-    list of a very common word is spread over all segments. A document ends with a posting of the empty word.
+    Each file is a segment that covers some documents and is sorted by term. Only the texts are shuffled, never the
+    far larger postings, and the list of a very common word is spread over all segments. A document ends with a
+    posting of the empty word.
     """
 
     postings: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str) -> Self:
-        """Index every word of the documents (``doc_id``, ``text``) in a new folder."""
+    def build(cls, documents: DataFrame, folder: str, segment_bytes: int | None = None) -> Self:
+        """Index every word of the documents (``doc_id``, ``text``) in a new folder.
+
+        Whole documents are dealt out to segments of about ``segment_bytes`` of text, however the input is
+        partitioned. The default is a quarter of ``spark.sql.files.maxPartitionBytes``.
+        """
+        texts = _in_segments(keyed_texts(documents), segment_bytes)
         words = F.concat(words_of(F.col("text")), F.array(F.lit("")))
-        tokens = keyed_texts(documents).select(*KEY, F.posexplode(words).alias("position", "word"))
+        tokens = texts.select(*KEY, F.posexplode(words).alias("position", "word"))
         postings = tokens.select(term_of(F.col("word")).alias("term"), *KEY, "position")
         postings.sortWithinPartitions("term").write.parquet(folder, compression="zstd")
         return cls.open(documents.sparkSession, folder)
@@ -101,6 +109,16 @@ class PositionalIndex:
         return found.selectExpr("phrase", *KEY, origins).distinct()
 
 
+def _in_segments(texts: DataFrame, segment_bytes: int | None) -> DataFrame:
+    if segment_bytes is None:
+        split_bytes = texts.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        segment_bytes = split_bytes // _SEGMENTS_PER_SPLIT
+    if segment_bytes < 1:
+        raise ValueError("A segment needs room for at least one byte")
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return texts.repartition(text_bytes // segment_bytes + 1)
+
+
 def _postings_of(postings: DataFrame, terms: DataFrame, max_terms: int) -> DataFrame:
     # A key that cannot be null makes this a join on one plain integer, the fastest kind.
     terms = terms.withColumn("term", F.coalesce("term", F.lit(0)))

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from fairnight.llm.decontamination import drop_contaminated, find_contamination
@@ -68,6 +69,22 @@ def test_an_empty_benchmark_hits_nothing(spark, benchmark):
     assert tuples(found, "doc_id", "n_words", "n_hit") == [(1, 20, 0)]
 
 
+def test_segments_are_small_sorted_and_hold_whole_documents(spark, tmp_path):
+    rows = [*((number, prose(number, 100)) for number in range(60)), *[(None, ITEM)] * 30, *odd_rows(ITEM)]
+    index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"), segment_bytes=10_000)
+    segments = [pq.read_table(path).to_pydict() for path in (tmp_path / "index").glob("*.parquet")]
+    sizes = [len(segment["term"]) for segment in segments]
+    assert len(segments) == sum(len((text or "").encode()) for _, text in rows) // 10_000 + 1 > 2
+    assert sum(sizes) == sum(len(split(text)) + 1 for _, text in rows) and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert all(segment["term"] == sorted(segment["term"]) for segment in segments)
+    assert all(sum(number in segment["doc_id"] for segment in segments) == 1 for number in range(60))
+    assert_same_rows(tuples(index.lengths(), "doc_id", "n_words"), [(key, len(split(text))) for key, text in rows])
+
+
+def test_an_empty_corpus_gives_no_rows(spark, benchmark):
+    assert find_contamination(documents(spark, []), benchmark).collect() == []
+
+
 @pytest.mark.parametrize("slop", [0, 1, 2])
 def test_proximity_search_equals_trying_all_placements(spark, tmp_path, slop):
     rng = random.Random(slop)
