@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fairnight.execution import checkpoint, fresh_folder
 from fairnight.llm import kneser_ney
-from fairnight.llm.arrays import flat_bytes, sums
+from fairnight.llm.arrays import flat_bytes, list_array, sums
 from fairnight.llm.corpus import KEY, keyed_texts, without
 from fairnight.llm.hash_table import Lookup
 from fairnight.llm.hashing import Hashes, chain, is_space, mix, window_hashes, word_hashes
@@ -23,9 +23,12 @@ from fairnight.operators.quantiles import Quantile, summarize
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WIDTH = 3
+# Near copies share a key made of min-hashes of their shingles. An edit changes any one key too often for a large
+# group to hold together, so each text has several.
+_SHINGLE_WORDS, _COPY_KEYS, _HASHES_PER_KEY = 5, 8, 4
 _SCORED = (
     f"doc_id bigint, version int, lang string, {', '.join(f'{name} bigint' for name in MEASURES)}, "
-    "base_failed boolean, exemplary boolean, half int, bits double"
+    "base_failed boolean, exemplary boolean, half int, bits double, copy_keys array<bigint>"
 )
 
 
@@ -45,7 +48,7 @@ class QualityRules:
     # ... and always spans these multiples of the median perplexity. There is more room below, since a sound text
     # with thousands of near copies is predicted unusually well.
     least_band: tuple[float, float] = (1 / 3, 2.0)
-    # A language with fewer examples has no band of its own and takes that of all languages together.
+    # A language with fewer examples, near copies counting once, takes the band of all languages together.
     min_band_examples: int = 20
 
 
@@ -56,7 +59,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     with symbols. Junk is left out because a model that has learnt it finds it likely. The examples are dealt into
     two halves by a hash of their text, and a document is scored by the model of the other half, which has seen
     neither it nor its exact copies. Each language gets a band from the exact quartiles of its examples' scores.
-    Above the band lies noise, below it boilerplate.
+    A group of near copies, as min-hashes find it, counts once there, so that it cannot stretch the band; each of its
+    rows is still scored and judged. Above the band lies noise, below it boilerplate.
 
     Returns the key, ``lang``, the ``MEASURES``, ``base_failed``, ``perplexity`` (per byte), ``lower_band``,
     ``upper_band`` and ``kept``. A perplexity on the edge of the band is inside. Null is a language like any other.
@@ -136,12 +140,36 @@ def _score(block: pa.RecordBatch, lookup: Lookup, rules: QualityRules) -> Column
     sizes = np.diff(offsets)
     bits = kneser_ney.text_bits(grams, offsets, rules.order, lookup) / np.maximum(sizes, 1)
     carried = {name: block[name] for name in (*KEY, "lang", "half")}
-    return {**carried, **measure(block["text"], rules), "bits": pa.array(bits, mask=sizes == 0)}
+    scores = {"bits": pa.array(bits, mask=sizes == 0), "copy_keys": _copy_keys(data, offsets)}
+    return {**carried, **measure(block["text"], rules), **scores}
+
+
+def _copy_keys(data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """The keys of each text. One that is too short for a shingle is known by its words."""
+    words = word_hashes(data, offsets, ~is_space(data))
+    (hashes, starts), _ = window_hashes(words, _SHINGLE_WORDS)
+    filled = np.flatnonzero(np.diff(starts))
+    least = sums(words.values.view(np.int64), words.offsets).view(np.uint64)
+    keys = np.tile(mix(np.arange(_COPY_KEYS)), (len(least), 1))
+    for key in np.repeat(np.arange(_COPY_KEYS), _HASHES_PER_KEY):
+        hashes = mix(hashes)
+        least[filled] = np.minimum.reduceat(hashes, starts[filled])
+        keys[:, key] = chain(keys[:, key], least)
+    return list_array(keys.view(np.int64).ravel(), np.arange(len(offsets)) * _COPY_KEYS)
+
+
+def _one_per_group(examples: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``bits`` of the examples that come first, by the hash of their text, under every one of their copy keys."""
+    keyed = examples.selectExpr(*keys, "xxhash64(version, bits) AS example", "bits", "explode(copy_keys) AS copy_key")
+    firsts = keyed.groupBy(*keys, "copy_key").agg(
+        F.expr("min(example) AS example"), F.expr("min_by(bits, example) AS bits")
+    )
+    return firsts.groupBy(*keys, "example", "bits").count().where(f"count >= {_COPY_KEYS}").select(*keys, "bits")
 
 
 def _bands(examples: DataFrame, keys: list[str], name: str, rules: QualityRules) -> DataFrame:
     quartiles = {f"q{number}": Quantile("bits", number / 4) for number in (1, 2, 3)}
     reach, (low, high) = f"{rules.fence}D * (q3 - q1)", (f"q2 + log2({factor}D)" for factor in rules.least_band)
     band = f"struct(least(q1 - {reach}, {low}) AS low, greatest(q3 + {reach}, {high}) AS high)"
-    summary = summarize(examples, keys, {"examples": F.count("*"), **quartiles})
+    summary = summarize(checkpoint(_one_per_group(examples, keys)), keys, {"examples": F.count("*"), **quartiles})
     return summary.where(f"examples >= {rules.min_band_examples}").selectExpr(*keys, f"{band} AS {name}")

@@ -140,6 +140,30 @@ def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(corpus, verdicts
     assert_same_rows(assess_quality(corpus).collect(), verdicts)
 
 
+def test_near_copies_are_all_scored_and_kept(spark):
+    # A third of the rows are one sound text with one word changed. The noise is made up for the test.
+    sound = words("copied", 60)
+    copies = [" ".join([*sound[: n % 60], f"edit{n}", *sound[n % 60 + 1 :]]) for n in range(160)]
+    good = [(text, "aa") for text in (*(prose(number, 120) for number in range(300)), *copies)]
+    noise = [(prose(number, 120)[::-1], lang) for number, lang in enumerate(("aa", "aa", "rare", None))]
+    noise = [(f"{prose(text, 150)} {text} {'#' * 30}", lang) for text, lang in noise]
+    rows = [(number, *row) for number, row in enumerate(good + noise)]
+    verdicts = assess_quality(table(spark, rows, SCHEMA)).collect()
+    assert len(verdicts) == len(rows) and all(row.perplexity and not row.base_failed for row in verdicts)
+    assert sorted(row.doc_id for row in verdicts if not row.kept) == list(range(len(good), len(rows)))
+
+
+def test_near_copies_do_not_stretch_the_bands(spark):
+    # A third of the rows are near copies, which score far below the others. The noise is made up for the test.
+    sound = lettered("copied", 60).split()
+    copies = [" ".join([*sound[: n % 60], lettered(f"edit{n}", 1), *sound[n % 60 + 1 :]]) for n in range(160)]
+    noise = [f"{lettered(f'noise{n}', 80)} {lettered(n, 40).lower()} {'#' * 20}" for n in range(6)]
+    texts = [*(lettered(n, 120) for n in range(300)), *noise, *copies]
+    verdicts = assess_quality(table(spark, [(n, text, "bb") for n, text in enumerate(texts)], SCHEMA))
+    judged = tuples(verdicts.where("doc_id < 306"), "doc_id", "base_failed", "kept")
+    assert judged == [(n, False, n < 300) for n in range(306)]
+
+
 def test_a_tiny_corpus_has_no_bands(spark):
     verdicts = assess_quality(table(spark, [(1, prose(1, 60), None), (2, "few words", None)], SCHEMA))
     assert tuples(verdicts, "doc_id", "upper_band", "kept") == [(1, None, True), (2, None, False)]
