@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, row_count
+from fairnight.execution import checkpoint, row_count, with_computed
 from fairnight.llm.corpus import text_of
 from fairnight.llm.license_templates import RESERVED, standard_templates
 from fairnight.operators.joins import lookup_join
@@ -21,8 +21,8 @@ class LicenseRules:
 
     # The least cosine similarity between a passage and a template.
     min_similarity: float = 0.6
-    # A passage is compared only if it matches this pattern. Every built-in template does.
-    legal_words: str = r"(?i)licen[cs]e|rights|permission|distribut|released|public domain"
+    # A pattern that a statement must match as well. The empty one rules out nothing.
+    legal_words: str = ""
     # The names of files that state the licence of their directory.
     license_files: str = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*)?(\.(txt|md|rst|lesser|lib))?$"
 
@@ -51,9 +51,7 @@ def scan_licenses(
     files = files.withColumns({"is_license_file": is_license_file, "content": F.unhex(F.md5("text"))})
     templates = standard_templates(files.sparkSession) if templates is None else templates
 
-    # Copies of a text, as licence files mostly are, are compared once.
-    legal = files.where(F.col("text").rlike(rules.legal_words)).select(*_TEXT, "text").distinct()
-    verdicts = _best_matches(_passages(legal, rules), templates, rules.min_similarity)
+    verdicts = _best_matches(_passages(files, rules), templates, rules.min_similarity)
     stated = lookup_join(files.drop("text"), verdicts, _TEXT, "left").drop("content")
     return _inherit(checkpoint(stated))
 
@@ -66,9 +64,34 @@ def _passages(files: DataFrame, rules: LicenseRules) -> DataFrame:
     return files.select(*_TEXT, F.posexplode(F.array_distinct(legal)).alias("passage", "text"))
 
 
+def _terms() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+
+
+def _within_reach(passages: DataFrame, idf: dict[str, float], unknown_idf: Column, min_similarity: float) -> DataFrame:
+    """Leave out, before any shuffle, only passages that cannot be similar enough to any template.
+
+    A term that no template has adds to the length of a passage's vector but to no product. So no cosine exceeds the
+    length of the known terms' part over that of the whole. Counting each unknown term once only raises this bound.
+    """
+    idf_of = F.map_from_arrays(F.lit(list(idf)).cast("array<string>"), F.lit(list(idf.values())).cast("array<double>"))
+
+    def add_square(total: Column, term: Column) -> Column:
+        uses = F.size("known") - F.size(F.array_remove("known", term))
+        return total + F.pow((1 + F.ln(uses)) * idf_of[term], 2)
+
+    termed = with_computed(passages, {"terms": _terms()})
+    termed = with_computed(termed, {"known": F.filter("terms", lambda term: term.isin(list(idf)))})
+    known = F.aggregate(F.array_distinct("known"), F.lit(0.0), add_square)
+    unknown = (F.size(F.array_distinct("terms")) - F.size(F.array_distinct("known"))) * F.pow(unknown_idf, 2)
+    # A cosine may be rounded up to the limit.
+    share = max(min_similarity - 1e-9, 0) ** 2
+    return termed.where((1 - share) * known >= share * unknown).select(*passages.columns)
+
+
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     """The sublinear frequency ``tf`` of each ``term`` in each text."""
-    terms = texts.select(*keys, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)).alias("term"))
+    terms = texts.select(*keys, F.explode(_terms()).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
@@ -89,6 +112,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         norm = f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(keys)}))"
         return weighted.selectExpr(*keys, "term", f"weight / {norm} AS {name}", f"{norm} AS {name}_norm")
 
+    # Copies of a text, as licence files mostly are, are compared once.
+    passages = _within_reach(passages, dict(rarities.collect()), rarity(F.lit(0)), min_similarity).distinct()
     # One shuffle of the passages serves all the grouping of their terms.
     found = unit_vectors(_term_frequencies(passages.repartition(*_PASSAGE), _PASSAGE), _PASSAGE, "found")
     known = unit_vectors(of_templates, ["template", "license"], "known")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from fairnight.llm import licenses
 from fairnight.llm.license_templates import RESERVED, TEMPLATES
 from fairnight.llm.licenses import LicenseRules, scan_licenses
 from tests.llm.support import prose, table
@@ -67,3 +68,28 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     own = table(spark, [*templates.items(), (None, "nameless")], "license string, text string")
     found = scan_licenses(table(spark, [(1, "r", "x", passage)], FILES), own, LicenseRules(0.1, legal_words="")).first()
     assert (found.license, found.similarity) == ("Free", pytest.approx(cosine))
+
+
+def test_a_notice_needs_no_particular_word(spark):
+    notices = [
+        ("CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("This work is available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ]
+    rows = [(n, "r", f"{n}.txt", f"{prose(n, 200)}\n{notice}") for n, (notice, _) in enumerate(notices)]
+    found = scan_licenses(table(spark, [*rows, (3, "r", "LICENSE", MIT_FILE)], FILES))
+    assert tuples(found, "doc_id", "license") == list(enumerate([*(name for _, name in notices), "MIT"]))
+
+    own = table(spark, [("Free", "take it freely")], "license string, text string")
+    assert scan_licenses(table(spark, [(1, "r", "x", "Take it freely!")], FILES), own).first().license == "Free"
+
+
+def test_the_scan_equals_one_that_compares_every_passage(spark, monkeypatch):
+    wordings = [text.split() for _, text in TEMPLATES]
+    wordings += [part for whole in wordings for part in (whole[len(whole) // 2 :], whole * 3)]
+    texts = [f"{' '.join(wording)} {prose(count, count)}" for wording in wordings for count in (0, 2, 4, 7, 20, 90)]
+    files = table(spark, [(number, "r", f"{number}.txt", text) for number, text in enumerate(texts)], FILES)
+    found = scan_licenses(files).collect()
+    assert {row.origin for row in found} == {"header", "none"}
+    monkeypatch.setattr(licenses, "_within_reach", lambda passages, *_: passages)
+    assert_same_rows(found, scan_licenses(files).collect())
