@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fairnight.execution import checkpoint
 from fairnight.llm.corpus import KEY, keyed_rows, keyed_texts, merge_spans, with_lists
 from fairnight.llm.randomness import discoveries, with_randomness
+from fairnight.operators.joins import null_safe_join
 
 # Spans that start at the same place are listed in this order.
 KINDS = ("assign", "access", "hex", "random")
@@ -16,6 +17,9 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_NUMBER = r"[0-9a-f]{16,}"
 MIN_ASSIGNED_CHARS = 12
+# What the parts of a token are made of. Either pair of separators may belong to a key, but never both.
+_PART_ALPHABETS = {"base62": "[A-Za-z0-9]", "base64": "[A-Za-z0-9+/]", "base64url": "[A-Za-z0-9_-]"}
+_SPAN = (*KEY, "kind", "start", "end", "secret_start", "secret_end")
 
 
 @dataclass(frozen=True)
@@ -31,18 +35,21 @@ def find_secrets(documents: DataFrame, rule: RandomnessRule = RandomnessRule())
 
     The kinds ``assign``, ``access`` and ``hex`` are leftmost, non-overlapping matches of a pattern. ``random`` is
     any other long token that passes the tests of ``randomness``, whose cutoffs follow from all tokens of the corpus.
+    A token that fits no alphabet or fails as a whole, such as a path with a key in it, is split at its separators and
+    its long parts are tested. Random parts that overlap are one secret, which may thus take in a key's neighbours.
     Kinds may overlap, but a token that lies wholly in a match of a pattern is not reported again.
 
     Returns the key, ``kind``, ``start`` and exclusive ``end`` in code points from 0, and ``secret_start`` and
     ``secret_end``, which are in UTF-8 bytes and leave out the name in an assignment.
     """
-    patterns = (ASSIGNMENT, ACCESS_KEY, HEX_NUMBER, f"[A-Za-z0-9+/_-]{{{rule.min_chars},}}={{0,2}}")
+    patterns = (ASSIGNMENT, ACCESS_KEY, HEX_NUMBER, _token_pattern("[A-Za-z0-9+/_-]", rule))
     matches = checkpoint(_matches(keyed_texts(documents), dict(zip(KINDS, patterns))))
-    tokens = matches.where("kind = 'random'").withColumn("token", F.expr("trim(TRAILING '=' FROM secret)"))
-    random = discoveries(checkpoint(with_randomness(tokens.drop("secret"))), rule.false_discovery_rate)
+    tokens = matches.where("kind = 'random'")
+    wholes = checkpoint(_random_spans(tokens, rule))
+    others = null_safe_join(tokens, wholes.select(*KEY, "start").hint("merge"), [*KEY, "start"], "left_anti")
+    parts = _united(_random_spans(_parts(others, rule), rule))
 
-    columns = [*KEY, "kind", "start", "end", "secret_start", "secret_end"]
-    found = matches.where("kind <> 'random'").select(*columns).unionByName(random.select(*columns))
+    found = matches.where("kind <> 'random'").select(*_SPAN).unionByName(wholes).unionByName(parts)
     reach = f"max(if(kind = 'random', 0, end)) OVER (PARTITION BY {', '.join(KEY)} ORDER BY start) AS reach"
     return found.selectExpr("*", reach).where("kind <> 'random' OR end > reach").drop("reach")
 
@@ -83,6 +90,50 @@ def mask_secrets(
     return listed.select(row.alias("row")).select("row.*")
 
 
+def _token_pattern(alphabet: str, rule: RandomnessRule) -> str:
+    return f"{alphabet}{{{rule.min_chars},}}={{0,2}}"
+
+
+def _random_spans(candidates: DataFrame, rule: RandomnessRule) -> DataFrame:
+    tokens = candidates.selectExpr(*_SPAN, "trim(TRAILING '=' FROM secret) AS token")
+    return discoveries(checkpoint(with_randomness(tokens)), rule.false_discovery_rate).select(*_SPAN)
+
+
+def _parts(tokens: DataFrame, rule: RandomnessRule) -> DataFrame:
+    """The long stretches of each token that keep to one alphabet, other than the whole token.
+
+    In a path, segments in lower case at either end of a stretch are parts of their own, so they cannot pass with a key.
+    """
+    occurrences = (_occurrences(name, _token_pattern(alphabet, rule)) for name, alphabet in _PART_ALPHABETS.items())
+    texts = tokens.selectExpr(*_SPAN, "secret AS text", "secret RLIKE '^[a-z0-9]*/' AS is_path")
+    found = texts.select(*KEY, "start", "end", "secret_start", "is_path", F.inline(F.concat(*occurrences)))
+    so_far = f"OVER (PARTITION BY {', '.join(KEY)}, start, kind ORDER BY number ROWS UNBOUNDED PRECEDING)"
+    plain = "if(is_path, length(regexp_extract({}, '^[a-z0-9/]*/', 0)), 0)"
+    lead, trail = plain.format("found"), plain.format("reverse(found)")
+    placed = found.where("found IS NOT NULL").selectExpr(
+        "*",
+        f"substring(found, {lead} + 1, length(found) - {lead} - {trail}) AS secret",
+        f"sum(gap_chars + length(found)) {so_far} - {trail} AS through",
+    )
+    parts = placed.where(f"length(secret) BETWEEN {rule.min_chars} AND end - start - 1")
+    return parts.selectExpr(
+        *KEY,
+        "'random' AS kind",
+        "secret",
+        "start + through - length(secret) AS start",
+        "start + through AS end",
+        "secret_start + through - length(secret) AS secret_start",
+        "secret_start + through AS secret_end",
+    ).distinct()
+
+
+def _united(parts: DataFrame) -> DataFrame:
+    """One span for parts that overlap. Tokens are ASCII, so it has as many bytes as characters."""
+    starts = parts.select(*KEY, "kind", "start", "secret_start").distinct()
+    united = null_safe_join(merge_spans(parts), starts.hint("merge"), [*KEY, "start"])
+    return united.withColumn("secret_end", F.expr("secret_start + end - start"))
+
+
 def _occurrences(kind: str, pattern: str) -> Column:
     """The matches in ``text``, each with the size of the gap since the one before."""
     found, gaps = F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern)
