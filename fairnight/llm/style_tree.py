@@ -39,8 +39,6 @@ class StyleSettings:
     min_importance: float = 0.5
     # Each further layout of a node multiplies by this what its presentation cannot make up for.
     attenuation: float = 0.9
-    # Entropy is measured against this many pages at most. Text on so many is template, however large the site.
-    template_pages: int = 16
 
 
 def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings()) -> DataFrame:
@@ -127,9 +125,9 @@ def _tree(parsed: DataFrame, skeletons: DataFrame, settings: StyleSettings) -> D
         F.expr("sum(uses * ln(uses)) FILTER (WHERE chars = 0) AS layout_logs"),
         F.expr("sum(uses * chars) AS volume"),
         F.expr("try_divide(sum(uses * link_chars), sum(uses * chars)) AS link_share"),
-        F.expr(f"try_divide(sum(chars * ln(least(uses, {settings.template_pages}))), sum(chars)) AS text_entropy"),
+        F.expr("try_divide(sum(chars * ln(uses)), sum(chars)) AS text_entropy"),
     )
-    most_entropy = f"ln(greatest(least(pages, {settings.template_pages}), 2))"
+    most_entropy = "ln(greatest(pages, 2))"
     measured = sums.selectExpr(
         "node",
         "pages",

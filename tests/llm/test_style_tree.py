@@ -97,3 +97,14 @@ def test_importance_follows_entropy(spark):
     tree = site_style_tree(pages).where("chars > 0")
     expected = [("div.fixed", 4, 0.0), ("div.own", 4, 1.0), ("div.rotating", 4, 0.5)]
     assert_same_rows(tuples(tree, "label", "pages", "importance"), expected)
+
+
+def test_articles_crawled_several_times_keep_all_their_parts(spark):
+    html = (
+        "<div class='motto'>Always the same</div><div class='ad'>Offer {}</div><article><header><h1>{}</h1></header>"
+        "<p class='lead'>{}</p><div class='story'>{}</div><p class='caption'>{}</p><p class='q'>Tell a friend</article>"
+    )
+    parts = [[prose((seed, count), count) for count in (5, 20, 80, 8)] for seed in range(60)]
+    rows = [(n, f"https://large.example/{n}", html.format(n, *parts[n % 60])) for n in range(5 * 60)]
+    found = extract_main_text(table(spark, rows, PAGES))
+    assert tuples(found, "page_id", "text") == [(n, "\n".join(parts[n % 60])) for n in range(5 * 60)]
