@@ -9,6 +9,8 @@ from fairnight.operators.joins import lookup_join, null_safe_join
 
 # ``version`` is a hash of the text. It tells apart rows that share an id, or have none, but differ in text.
 KEY = ("doc_id", "version")
+# Stands for a null id where ids are put in order, and so makes it the last.
+NO_ID = 2**63 - 1
 
 
 def text_of(column: str) -> Column:

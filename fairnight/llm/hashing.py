@@ -51,19 +51,28 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def is_alphanumeric(lowered: np.ndarray) -> np.ndarray:
+    """True for digits, the letters a to z, and the bytes of all characters beyond ASCII."""
+    return (lowered - np.uint8(48) < 10) | (lowered - np.uint8(97) < 26) | (lowered > 127)
+
+
 def ascii_lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case."""
     return data | (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Hashes:
-    """Hash the words of each text, a word being a longest run of bytes that are ``in_word``."""
-    joined = np.zeros(len(data) + 1, bool)
+def word_places(offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each word, a word being a longest run of bytes of one text that are ``in_word``."""
+    joined = np.zeros(len(in_word) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
-    lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
+    return starts, np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
 
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Hashes:
+    """Hash the words of each text, as ``word_places`` finds them."""
+    starts, lengths = word_places(offsets, in_word)
     blocks = eight_bytes(data)
     hashes = mix((blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * _FIRST)
     for done in range(8, _SHORT_WORD, 8):

@@ -5,11 +5,14 @@ import itertools
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +27,7 @@ _LIBRARY_ARCHIVE = "fairnight-library.zip"
 _SHIPPING = threading.Lock()
 
 Columns = dict[str, object]
+T = TypeVar("T")
 
 
 def map_partitions(
@@ -64,6 +68,29 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             yield batch.slice(start, end - start)
 
 
+def lots(parts: Iterable[T], size: Callable[[T], int], enough: int) -> Iterator[list[T]]:
+    """Gather consecutive parts until their sizes add up to ``enough``. The last lot may be smaller."""
+    lot, total = [], 0
+    for part in parts:
+        lot.append(part)
+        total += size(part)
+        if total >= enough:
+            yield lot
+            lot, total = [], 0
+    if lot:
+        yield lot
+
+
+@contextmanager
+def broadcasting(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
+    """Share a value of bounded size with the tasks of the jobs that run in this block, and then free all its copies."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. This process lives on beside a JVM that may need it for its next stage."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
