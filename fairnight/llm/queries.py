@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from fairnight.execution import fresh_folder
 from fairnight.llm import bpe, web_archives
 from fairnight.llm.decontamination import find_contamination
+from fairnight.llm.difference_cover import Windows
+from fairnight.llm.hashed_features import FeatureSpace
 from fairnight.llm.jaccard import Similarity, near_duplicate_classes
+from fairnight.llm.lexical_search import BM25, LexicalIndex
 from fairnight.llm.quality import MEASURES, assess_quality
 from fairnight.llm.repeats import remove_repeats
+from fairnight.llm.resampling import Draw, resample
 from fairnight.llm.secret_scan import scan_secrets
 from fairnight.llm.style_tree import extract_main_text
+from fairnight.llm.substring_dedup import remove_later_repeats
 from fairnight.llm.toxicity import fit_toxicity
+from fairnight.sources.files import temporary_folder
 from fairnight.sources.inputs import Inputs
 
 VOCABULARY = "word_bpe_49k.json"
@@ -113,3 +119,26 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         f"{listing('spans')} AS spans",
         count("random"),
     )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble those of the benchmark, and its rank if it is in the tenth drawn."""
+    inputs = Inputs(spark, folder)
+    space, draw = FeatureSpace(max_words=1, buckets=10_000), Draw(percent=10, min_words=20, seed=2024)
+    sample = resample(inputs["documents"], inputs["benchmark"], space, draw)
+    return sample.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that are left of each document without the 20-word sequences that occur earlier in the corpus."""
+    words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    remains = remove_later_repeats(Inputs(spark, folder)["documents"], Windows(words=20))
+    return remains.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    inputs = Inputs(spark, folder)
+    with temporary_folder(spark, "lexical-index") as scratch:
+        index = LexicalIndex.build(inputs["documents"], f"{scratch}/index")
+        return index.search(inputs["benchmark"], limit=10, bm25=BM25(k1_tenths=8, b_percent=75))

@@ -56,3 +56,42 @@ SIMILARITY_CLASSES = r"""
         SELECT doc_id, doc_id AS one FROM documents
         UNION SELECT doc_id, other FROM reached JOIN links USING (one))
     SELECT doc_id, size AS n_shingles, min(one) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL"""
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+FIRST_OCCURRENCES = r"""
+    WITH worded AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+    windows AS (
+        SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
+               unnest([array_to_string(words[i : i + 19], ' ') FOR i IN range(1, len(words) - 18)]) AS run
+        FROM worded),
+    later AS (
+        SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1),
+    kept AS (
+        SELECT doc_id, count(*) AS size, string_agg(word, ' ' ORDER BY place) AS text
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+        ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later) USING (doc_id, place)
+        GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, n_words - coalesce(size, 0) AS n_removed,
+           sha256(coalesce(text, '')) AS kept_sha256
+    FROM worded LEFT JOIN kept USING (doc_id)"""
+
+BENCHMARK_SEARCH = f"""
+    WITH postings AS MATERIALIZED (
+        SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL),
+    lengths AS (
+        SELECT doc_id, sum(tf)::BIGINT AS n, count(*) OVER () AS documents, sum(n) OVER ()::BIGINT AS terms
+        FROM postings GROUP BY doc_id),
+    scores AS (
+        SELECT item_id, doc_id, sum(
+            floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * documents // terms))))::BIGINT AS score
+        FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+        JOIN (SELECT term, count(*) AS df FROM postings GROUP BY term) USING (term)
+        JOIN postings USING (term) JOIN lengths USING (doc_id)
+        GROUP BY ALL)
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 10"""

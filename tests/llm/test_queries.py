@@ -11,13 +11,16 @@ import pytest
 import corpus_pipeline
 from fairnight.execution import checkpoint
 from fairnight.llm import queries, queries_sql
+from fairnight.llm.hashed_features import FeatureSpace
 from fairnight.llm.licenses import scan_licenses
 from fairnight.llm.quality import MEASURES
+from fairnight.llm.resampling import Draw
 from fairnight.sources.inputs import Inputs
 from tests.llm.support import odd_rows, prose, table, words
 from tests.llm.test_bpe import both
 from tests.llm.test_quality import counted
 from tests.llm.test_repeats import without_repeats
+from tests.llm.test_resampling import resampled
 from tests.llm.test_secret_scan import by_patterns
 from tests.support import assert_matches_sql, assert_same_rows, by_key, data_folder, run_sql, tuples
 
@@ -31,6 +34,9 @@ COLUMNS = {
     queries.page_main_text: "page_id:bigint url:string text:string n_chars:bigint",
     queries.token_round_trip: "doc_id:bigint n_tokens:bigint ids_sha256:string decoded_sha256:string",
     queries.secret_findings: "doc_id:bigint n_assign:bigint n_access:bigint n_hex:bigint base_sha256:string",
+    queries.benchmark_like_sample: "doc_id:bigint n_features:bigint weight:bigint score:bigint rank:bigint",
+    queries.first_occurrences: "doc_id:bigint n_words:bigint n_removed:bigint kept_sha256:string",
+    queries.benchmark_search: "item_id:bigint rank:int doc_id:bigint score:bigint",
 }
 
 
@@ -62,8 +68,10 @@ def result_of(spark, small_folder, medium_folder):
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.web_archive_round_trip, queries_sql.ARCHIVED_PAGES),
         (queries.similar_documents, queries_sql.SIMILARITY_CLASSES),
+        (queries.first_occurrences, queries_sql.FIRST_OCCURRENCES),
+        (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH),
     ],
-    ids=["contamination", "archives", "similarity"],
+    ids=["contamination", "archives", "similarity", "first occurrences", "search"],
 )
 def test_query_equals_its_statement(result_of, medium_folder, query, sql):
     assert_matches_sql(result_of(query), sql, medium_folder)
@@ -119,6 +127,12 @@ def test_secret_findings(result_of, medium_folder, texts):
         assert findings[key][1:] == (*counts, sha256(listed), listed, 0)
 
 
+def test_benchmark_like_sample(result_of, medium_folder, texts):
+    target = [text for (text,) in run_sql("SELECT text FROM benchmark", medium_folder)[1]]
+    expected = resampled(texts, target, FeatureSpace(max_words=1, buckets=10_000), Draw(10, 20, 2024))
+    assert_same_rows(result_of(queries.benchmark_like_sample).collect(), expected)
+
+
 def test_empty_tables_give_no_rows_but_all_columns(spark, small_folder, tmp_path):
     for name in ("documents", "pages", "benchmark", "labels"):
         Inputs(spark, small_folder)[name].limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
