@@ -1,5 +1,6 @@
 """Solving the normal equations of a ridge model with a few numbers and any number of indicators."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +17,8 @@ class NormalEquations:
     """A symmetric matrix, to whose diagonal ``alpha`` is added except for the intercept, which comes first.
 
     ``dense`` holds its first columns in full. The rest, the products among the indicators, is given as ``counts`` at
-    ``rows`` and ``columns``, which count from the first indicator. Repeated places add up.
+    ``rows`` and ``columns``, which count from the first indicator. Repeated places add up. Those that are too many to
+    hold are kept ``elsewhere``, which multiplies the weights of the indicators by them. None is on the diagonal.
     """
 
     dense: np.ndarray
@@ -24,15 +26,17 @@ class NormalEquations:
     columns: np.ndarray
     counts: np.ndarray
     alpha: float
+    elsewhere: Callable[[np.ndarray], np.ndarray] = np.zeros_like
 
     def solve(self, right_side: np.ndarray) -> np.ndarray:
         """Refine by conjugate gradients until the recomputed residual is within the tolerance."""
-        magnitudes = replace(self, dense=np.abs(self.dense))
+        magnitudes = replace(self, dense=np.abs(self.dense))._times(np.ones_like(right_side))
         solution = self._conjugate_gradients(right_side)
+        residual = right_side - self._times(solution)
         for _ in range(_REFINEMENTS):
-            solution += self._conjugate_gradients(right_side - self._times(solution))
-            sizes = magnitudes._times(np.full_like(solution, np.abs(solution).max())) + np.abs(right_side)
-            if (np.abs(right_side - self._times(solution)) <= TOLERANCE * sizes).all():
+            solution += self._conjugate_gradients(residual)
+            residual = right_side - self._times(solution)
+            if (np.abs(residual) <= TOLERANCE * (magnitudes * np.abs(solution).max() + np.abs(right_side))).all():
                 return solution
         raise ArithmeticError("The ridge equations could not be solved; check the predictors for infinite values")
 
@@ -41,6 +45,7 @@ class NormalEquations:
         product = self.dense @ vector[:width]
         product[:width] += vector[width:] @ self.dense[width:]
         product[width:] += np.bincount(self.rows, self.counts * vector[width:][self.columns], len(vector) - width)
+        product[width:] += self.elsewhere(vector[width:])
         product[1:] += self.alpha * vector[1:]
         return product
 

@@ -1,5 +1,6 @@
 """What the price models learn from, and how listings are split into folds."""
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -50,6 +51,18 @@ PREDICTORS = (
     "calendar_price_volatility",
     "weekend_price_premium",
 )
+# What the predictors are about, each group from its first one up to the next group.
+_GROUP_STARTS = {
+    "listing": "room_type",
+    "location": "neighbourhood_cleansed",
+    "transit": "distance_to_nearest_subway_km",
+    "crime": "crime_intensity_log_1000m",
+    "host": "host_is_superhost",
+    "review": "review_scores_rating",
+    "calendar": "calendar_available_rate",
+}
+_GROUP_SPANS = itertools.pairwise([*map(PREDICTORS.index, _GROUP_STARTS.values()), len(PREDICTORS)])
+PREDICTOR_GROUPS = {group: PREDICTORS[start:end] for group, (start, end) in zip(_GROUP_STARTS, _GROUP_SPANS)}
 
 
 class Predictors(NamedTuple):

@@ -3,12 +3,15 @@
 Every encoded feature is a linear combination of a row's plain terms: a constant, its numbers, which of them
 are missing, and its categories. So Spark sums the products of those terms once per fold, and the normal
 equations of each training set, with its own fill values and scaling, follow from the sums. Products of two
-categories are kept only where they occur together, so the equations grow with the model, not with its square.
+categories are kept only where they occur together. Their number can still grow with the table, so unless they are few
+they stay in Spark, where each step of the solver joins them to its vector. The solver itself then holds a fixed number
+of figures for each weight of the model.
 """
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +21,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
-from fairnight.execution import concurrently, small_table
+from fairnight.execution import at_most, checkpoint, concurrently, small_table
 from fairnight.models.normal_equations import NormalEquations
-from fairnight.models.predictors import PREDICTION, TARGET
+from fairnight.models.predictors import PREDICTION, PREDICTORS, TARGET
 from fairnight.models.preprocessing import NumericRule, Preprocessor, indicator_name, join_by_indicator
+from fairnight.operators.joins import lookup_join
 from fairnight.sources.workspace import Workspace
 
 INTERCEPT = "(intercept)"
+# The most counts of pairs that are ever fetched, at about 100 bytes each.
+LOCAL_PAIRS = 500_000
+_TWO_CATEGORIES = "(category <> other_category) IS TRUE"
 _CATEGORY_WEIGHTS = pa.schema([("feature", pa.string()), ("coefficient", pa.float64())])
 
 
@@ -38,10 +45,12 @@ class RidgeModel:
     # What stands in for a null category, and the ``coefficient`` of each indicator ``feature``.
     category_fills: Mapping[str, str]
     category_weights: pa.Table
+    # What each categorical predictor adds to the average training row.
+    category_means: Mapping[str, float] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the predicted log price. This works on a stream too."""
-        return _predict(rows, [self], F.lit(0))
+        return _explain(rows, [self], F.lit(0)).drop("base", "effects")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weight of each feature, and the intercept."""
@@ -81,7 +90,16 @@ def fit_ridge(rows: DataFrame, preprocessors: Mapping[int, Preprocessor], alpha:
 
 def predict_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel]) -> DataFrame:
     """Predict each row with the model that held its fold out, all in one pass."""
-    return _predict(rows, list(models.values()), F.array_position(F.lit(list(models)), F.col("fold")).cast("int") - 1)
+    return explain_by_fold(rows, models).drop("base", "effects")
+
+
+def explain_by_fold(rows: DataFrame, models: Mapping[int, RidgeModel]) -> DataFrame:
+    """Like ``predict_by_fold``, with the terms that the prediction is the sum of.
+
+    ``base`` is the model's mean training target. ``effects`` has, for each of the ``PREDICTORS``, what its value adds
+    compared with the average training row; 0 if the model does not have it.
+    """
+    return _explain(rows, list(models.values()), F.array_position(F.lit(list(models)), F.col("fold")).cast("int") - 1)
 
 
 class _Sums(NamedTuple):
@@ -96,6 +114,8 @@ class _Sums(NamedTuple):
     pair_folds: np.ndarray
     pairs: np.ndarray
     pair_counts: np.ndarray
+    # If they are too many, the pairs of different categories are here: ``fold``, ``one``, ``other``, ``count``.
+    stored_pairs: DataFrame | None
 
 
 class _Terms:
@@ -132,7 +152,7 @@ class _Terms:
             .groupBy("fold", "term", "category", "other_term", "other_category")
             .count()
         )
-        singles, pairs = concurrently(rows.sparkSession, [with_dense.toArrow, among_marks.toArrow])
+        singles, (pairs, rest) = concurrently(rows.sparkSession, [with_dense.toArrow, partial(_fetch, among_marks)])
         categories = singles["category"].drop_null().unique().sort()
 
         def numbers(table: pa.Table, prefix: str = "") -> np.ndarray:
@@ -147,6 +167,7 @@ class _Terms:
             pairs["fold"].to_numpy(),
             np.stack([numbers(pairs), numbers(pairs, "other_")]),
             pairs["count"].to_numpy(),
+            None if rest is None else _numbered(rest, categories),
         )
 
     def encoding(self, preprocessor: Preprocessor) -> np.ndarray:
@@ -176,6 +197,30 @@ class _Terms:
         )
 
 
+def _fetch(pairs: DataFrame) -> tuple[pa.Table, DataFrame | None]:
+    """All pairs if they are few. Otherwise those of which each category has a fixed number, and the rest in Spark."""
+    pairs = checkpoint(pairs)
+    if at_most(pairs, LOCAL_PAIRS) or at_most(pairs.where(_TWO_CATEGORIES), LOCAL_PAIRS):
+        return pairs.toArrow(), None
+    return pairs.where(f"NOT {_TWO_CATEGORIES}").toArrow(), pairs.where(_TWO_CATEGORIES)
+
+
+def _numbered(pairs: DataFrame, categories: pa.Array) -> DataFrame:
+    numbers = pairs.sparkSession.createDataFrame(pa.table({"name": categories, "number": np.arange(len(categories))}))
+    for name, number in (("category", "one"), ("other_category", "other")):
+        pairs = lookup_join(pairs, numbers.toDF(name, number), [name], lookup_rows=len(categories))
+    return checkpoint(pairs.select("fold", "one", "other", "count"))
+
+
+def _times_pairs(weights: np.ndarray, pairs: DataFrame, features: np.ndarray) -> np.ndarray:
+    """Multiply the weights of the indicators by stored pairs of categories, which have the indicators ``features``."""
+    used = np.flatnonzero(features >= 0)
+    vector = pairs.sparkSession.createDataFrame(pa.table({"other": used, "weight": weights[features[used]]}))
+    products = lookup_join(pairs, vector, ["other"], lookup_rows=len(used))
+    sums = products.groupBy("one").agg(F.expr("sum(count * weight) AS product")).toArrow()
+    return np.bincount(features[sums["one"].to_numpy()] + 1, sums["product"].to_numpy(), len(weights) + 1)[1:]
+
+
 def _solve(sums: _Sums, held_out: int, terms: _Terms, preprocessor: Preprocessor, alpha: float) -> RidgeModel:
     """Solve the normal equations of all folds but one."""
     fills = {name: rule.fill for name, rule in preprocessor.categorical.items()}
@@ -193,10 +238,17 @@ def _solve(sums: _Sums, held_out: int, terms: _Terms, preprocessor: Preprocessor
     encoding = terms.encoding(preprocessor)
     with_features = np.vstack([encoding @ with_numeric[:first], with_numeric[first:-1]])
     sparse = left[has_categories] - first, right[has_categories] - first, counts[has_categories]
-    solution = NormalEquations(with_features @ encoding.T, *sparse, alpha).solve(with_features[:, terms.TARGET])
+    equations = NormalEquations(with_features @ encoding.T, *sparse, alpha)
+    if sums.stored_pairs is not None:
+        stored, places = sums.stored_pairs.where(f"fold <> {held_out}"), np.maximum(renumbered[first:] - first, -1)
+        equations = replace(equations, elsewhere=partial(_times_pairs, pairs=stored, features=places))
+    solution = equations.solve(with_features[:, terms.TARGET])
+
     (intercept, *numeric), of_categories = solution[: len(encoding)].tolist(), solution[len(encoding) :]
     weights = pa.table([features, of_categories], schema=_CATEGORY_WEIGHTS)
-    return RidgeModel(intercept, preprocessor.numeric, dict(zip(preprocessor.numeric, numeric)), fills, weights)
+    shares = of_categories * with_numeric[first:-1, terms.CONSTANT] / with_numeric[terms.CONSTANT, terms.CONSTANT]
+    means = {name: float(shares[np.asarray(pc.starts_with(features, f"{name}="))].sum()) for name in fills}
+    return RidgeModel(intercept, preprocessor.numeric, dict(zip(preprocessor.numeric, numeric)), fills, weights, means)
 
 
 def _indicators(
@@ -213,33 +265,35 @@ def _indicators(
     return categories.take(seen), np.concatenate([np.arange(first), numbers])
 
 
-def _predict(rows: DataFrame, models: Sequence[RidgeModel], choice: Column) -> DataFrame:
-    """Predict each row with ``models[choice]``."""
-    numbers = list(dict.fromkeys(name for model in models for name in model.numeric))
+def _explain(rows: DataFrame, models: Sequence[RidgeModel], choice: Column) -> DataFrame:
+    """Add the ``base``, ``effects`` and prediction of each row by ``models[choice]``."""
+    numbers = {name for model in models for name in model.numeric}
     texts = list(dict.fromkeys(name for model in models for name in model.category_fills))
 
     def chosen(per_model: Iterable, dtype: str) -> Column:
         return F.from_json(F.lit(json.dumps(list(per_model))), f"array<{dtype}>")[choice]
 
-    def number_rules(model: RidgeModel) -> list[list[float]]:
-        """Fill, mean and slope of each number."""
+    def rules(model: RidgeModel) -> list[list[float]]:
+        """Fill, mean and slope of each predictor. The value of a categorical one is the weight of its category."""
         weights = model.numeric_weights
         fitted = {name: [rule.fill, rule.mean, weights[name] / rule.scale] for name, rule in model.numeric.items()}
-        return [fitted.get(name, [0, 0, 0]) for name in numbers]
+        fitted |= {name: [0, model.category_means.get(name, 0), 1] for name in model.category_fills}
+        return [fitted.get(name, [0, 0, 0]) for name in PREDICTORS]
+
+    def value(name: str) -> Column:
+        return F.col(f"{name}_weights")[choice] if name in texts else F.col(name) if name in numbers else F.lit(0)
 
     effects = F.zip_with(
-        F.expr(f"CAST(array({', '.join(numbers)}) AS array<double>)"),
-        chosen(map(number_rules, models), "array<array<double>>"),
+        F.array(*(value(name).cast("double") for name in PREDICTORS)),
+        chosen(map(rules, models), "array<array<double>>"),
         lambda value, rule: (F.coalesce(value, rule[0]) - rule[1]) * rule[2],
     )
-    prediction = F.aggregate(effects, chosen((model.intercept for model in models), "double"), lambda a, b: a + b)
-    for name in texts:
-        prediction += F.coalesce(F.col(f"{name}_weights")[choice], F.lit(0.0))
-
+    base = chosen((model.intercept + sum(model.category_means.values()) for model in models), "double")
     weights = _side_by_side([model.category_weights for model in models])
     fills = {name: chosen((model.category_fills.get(name) for model in models), "string") for name in texts}
     joined = join_by_indicator(rows, fills, rows.sparkSession.createDataFrame(weights), "weights", len(weights))
-    return joined.withColumn(PREDICTION, prediction).drop(*(f"{name}_weights" for name in texts))
+    explained = joined.withColumns({"base": base, "effects": effects}).drop(*(f"{name}_weights" for name in texts))
+    return explained.withColumn(PREDICTION, F.aggregate("effects", "base", lambda total, effect: total + effect))
 
 
 def _side_by_side(tables: Sequence[pa.Table]) -> pa.Table:
