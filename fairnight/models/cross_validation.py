@@ -1,6 +1,5 @@
 """Comparing the price models on a holdout, and predicting every listing by a model that never saw it."""
 
-import threading
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fairnight.errors import InputError
 from fairnight.execution import checkpoint, concurrently, union_all
-from fairnight.models import ridge, trees
+from fairnight.models import ridge
+from fairnight.models.boosting import Boosting
 from fairnight.models.evaluation import regression_metrics
+from fairnight.models.forest import Forest
 from fairnight.models.predictors import HOLDOUT_FOLD, PREDICTION, TARGET
 from fairnight.models.preprocessing import Preprocessor, fit_preprocessors
 from fairnight.operators.ranking import top_rows
@@ -20,7 +21,7 @@ RIDGE = "Ridge"
 RANDOM_FOREST = "RandomForest"
 GRADIENT_BOOSTING = "GradientBoosting"
 MODEL_NAMES = (RIDGE, RANDOM_FOREST, GRADIENT_BOOSTING)
-ENSEMBLES = {RANDOM_FOREST: trees.random_forest, GRADIENT_BOOSTING: trees.gradient_boosting}
+ENSEMBLES = {RANDOM_FOREST: Forest.of, GRADIENT_BOOSTING: Boosting.of}
 
 
 def holdout_ridge(rows: DataFrame, training: Training = Training()) -> ridge.RidgeModel:
@@ -28,16 +29,21 @@ def holdout_ridge(rows: DataFrame, training: Training = Training()) -> ridge.Rid
     return ridge.fit_ridge(rows, fit_preprocessors(rows, [HOLDOUT_FOLD]), training.ridge_alpha)[HOLDOUT_FOLD]
 
 
+def ridge_by_fold(rows: DataFrame, training: Training = Training()) -> dict[int, ridge.RidgeModel]:
+    """For each fold of a stored training table, the ridge model of the other folds."""
+    preprocessors = fit_preprocessors(rows, range(training.folds), for_other_rows=False)
+    return ridge.fit_ridge(rows, preprocessors, training.ridge_alpha)
+
+
 def ridge_out_of_fold(rows: DataFrame, training: Training = Training()) -> DataFrame:
     """Add to a stored training table with folds the ridge prediction of each row from the other folds."""
-    preprocessors = fit_preprocessors(rows, range(training.folds), for_other_rows=False)
-    return ridge.predict_by_fold(rows, ridge.fit_ridge(rows, preprocessors, training.ridge_alpha))
+    return ridge.predict_by_fold(rows, ridge_by_fold(rows, training))
 
 
 class FoldModels:
     """The models of all rows but one fold, and their predictions for some ``questions``, which ``keys`` identify.
 
-    Each model is fitted at most once, and the ensembles share one encoding of the rows.
+    Each model is fitted at most once.
     """
 
     def __init__(
@@ -52,8 +58,6 @@ class FoldModels:
         self._rows, self._fold, self._questions, self._keys = rows.where(f"fold <> {fold}"), fold, questions, keys
         self._preprocessor, self._training = preprocessor, training
         self._predictions: dict[str, DataFrame] = {}
-        self._encoded: trees.EncodedRows | None = None
-        self._encoding = threading.Lock()
 
     def predict(self, model: str) -> DataFrame:
         """The keys, target and prediction of the questions."""
@@ -65,10 +69,8 @@ class FoldModels:
         if model == RIDGE:
             fitted = ridge.fit_ridge(self._rows, {self._fold: self._preprocessor}, self._training.ridge_alpha)
             return fitted[self._fold].predict(self._questions)
-        with self._encoding:
-            if self._encoded is None:
-                self._encoded = trees.EncodedRows(self._preprocessor, self._rows, self._questions, self._keys)
-        return self._encoded.fit_and_predict(ENSEMBLES[model](self._training))
+        ensemble = ENSEMBLES[model](self._training)
+        return ensemble.fit_and_predict(self._preprocessor, self._rows, self._questions, self._keys)
 
 
 class CrossValidation:

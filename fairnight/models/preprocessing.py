@@ -84,6 +84,13 @@ class Preprocessor:
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
         return assembled.select(*rows.columns, "features")
 
+    def with_arrays(self, rows: DataFrame) -> DataFrame:
+        """Add the scaled ``numbers``, and as ``categories`` the place of each among those of training, or -1."""
+        numbers = ", ".join(f"{name}_scaled" for name in self.numeric)
+        places = ", ".join(f"coalesce({name}_indicator.rank, 0) - 1" for name in self.categorical)
+        arrays = f"CAST(array({numbers}) AS array<double>) numbers", f"CAST(array({places}) AS array<int>) categories"
+        return self._encoded(rows).selectExpr(*rows.columns, *arrays)
+
     def _encoded(self, rows: DataFrame) -> DataFrame:
         scaled = (
             f"(coalesce({name}, {rule.fill}D) - {rule.mean}D) / {rule.scale}D AS {name}_scaled"

@@ -5,12 +5,14 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from fairnight.errors import InputError, MissingColumnError
 from fairnight.execution import checkpoint, small_table
-from fairnight.models import cross_validation, evaluation, ridge, scoring, trees
+from fairnight.models import cross_validation, evaluation, ridge, scoring
+from fairnight.models.boosting import Boosting
+from fairnight.models.explanations import explain_estimates
+from fairnight.models.forest import Forest
 from fairnight.models.importance import predictor_importance
 from fairnight.models.predictors import PREDICTION, TARGET, select_predictors, with_folds
 from fairnight.models.preprocessing import CategoryRule, NumericRule, fit_preprocessors
@@ -101,6 +103,32 @@ def test_no_number_of_categories_stops_a_fit(spark):
     assert abs(errors.first()[0]) < 1e-10
 
 
+def test_pairs_of_categories_that_stay_in_spark_give_the_same_model(listings, monkeypatch):
+    fetched, fetch = [], ridge._fetch
+    monkeypatch.setattr(ridge, "LOCAL_PAIRS", 3)
+    monkeypatch.setattr(ridge, "_fetch", lambda pairs: fetched.append(fetch(pairs)) or fetched[-1])
+    frame, predicted = listings.toPandas(), cross_validation.holdout_ridge(listings).predict(listings)
+    assert_same_rows(tuples(predicted, "id", PREDICTION), zip(frame.id, closed_form(frame[~frame.is_holdout], frame)))
+    ((local, stored),) = fetched
+    assert stored.count() > 3 and all(row["category"] == row["other_category"] for row in local.drop_null().to_pylist())
+
+
+def test_a_factor_compares_a_listing_with_the_training_rows(listings):
+    frame, expected = listings.toPandas(), []
+    for fold, rows in frame.groupby("fold"):
+        training = frame[frame.fold != fold]
+        predicted, base = closed_form(training, rows), training[TARGET].mean()
+        location = predicted - closed_form(training, rows.assign(latitude=training.latitude.mean()))
+        factors = np.exp([predicted - base - location, location])
+        expected += zip(rows.id, np.expm1(predicted), [np.expm1(base)] * len(rows), *factors, [1.0] * len(rows))
+    scoring_inputs = "9D AS effective_price", "5D AS review_scores_rating", "true AS has_enough_reviews"
+    explained = checkpoint(explain_estimates(listings.selectExpr("*", *scoring_inputs)))
+    shown = "id", "predicted_price", "base_price", "listing_factor", "location_factor", "crime_factor"
+    assert_same_rows(tuples(explained, *shown), expected)
+    for_eight = explained.join(listings.where("accommodates = 8"), "id", "left_semi")
+    assert tuples(for_eight.select("top_predictor").distinct()) == [("accommodates",)]
+
+
 def test_a_saved_model_loads_unchanged(listings, workspace):
     model = cross_validation.holdout_ridge(listings)
     model.save(workspace, "model")
@@ -146,14 +174,15 @@ def test_listings_of_a_single_fold_cannot_be_predicted(listings):
         cross_validation.ridge_out_of_fold(listings.where("fold = 2"))
 
 
-def test_the_forest_beats_the_mean_and_ignores_row_order_and_cluster_size(spark, listings, monkeypatch):
-    monkeypatch.setattr(trees, "PARTITION_ROWS", 150)
+@pytest.mark.parametrize("model", [cross_validation.RANDOM_FOREST, "FewStages"])
+def test_trees_beat_the_mean_and_ignore_row_order_and_cluster_size(spark, listings, monkeypatch, model):
+    monkeypatch.setitem(cross_validation.ENSEMBLES, "FewStages", lambda _: Boosting(stages=3))
     settings, predictions = spark._jsc.sc().conf(), []
     try:
         for cores, rows in (("2", listings), ("40", listings.repartition(5, "latitude"))):
             settings.set("spark.default.parallelism", cores)
             assert spark.sparkContext.defaultParallelism == int(cores)
-            predictions.append(cross_validation.CrossValidation(rows).holdout(cross_validation.RANDOM_FOREST))
+            predictions.append(cross_validation.CrossValidation(rows).holdout(model))
     finally:
         settings.remove("spark.default.parallelism")
     assert tuples(predictions[0], "id") == tuples(listings.where("is_holdout"), "id")
@@ -161,26 +190,6 @@ def test_the_forest_beats_the_mean_and_ignores_row_order_and_cluster_size(spark,
     assert_same_rows(*(predicted.collect() for predicted in predictions))
 
 
-def test_parts_of_a_forest_share_a_budget_of_nodes(spark, listings, monkeypatch):
-    full_part = trees.random_forest(Training(full_forest=True))[0]
-    assert trees.most_nodes(full_part, 10**12) < 5_300_000 and trees.most_nodes(full_part, 100) == 2000
-
-    alive, most_alive = [], []
-
-    class Watched(DecisionTreeRegressor):
-        def fit(self, rows):
-            alive.append(self)
-            most_alive.append(len(alive))
-            model = super().fit(rows)
-            alive.remove(self)
-            return model
-
-    monkeypatch.setattr(trees, "NODE_BUDGET", 20)
-    encoded = trees.EncodedRows(fit_preprocessors(listings, [0])[0], listings, listings)
-    encoded.fit_and_predict([Watched(maxDepth=2) for _ in range(6)])
-    assert len(most_alive) == 6 and max(most_alive) <= 2
-
-
 def test_importance_is_the_error_after_moving_one_predictor_along(listings):
     frame = listings.toPandas()
     training, holdout = frame[~frame.is_holdout], frame[frame.is_holdout]
@@ -208,7 +217,7 @@ def test_all_models_beat_the_mean_on_odd_rows_and_the_best_comes_first(listings)
 
 
 def test_a_listing_never_trains_the_trees_that_predict_it(listings, monkeypatch):
-    monkeypatch.setitem(cross_validation.ENSEMBLES, "Tree", lambda _: [DecisionTreeRegressor(maxDepth=12, seed=1)])
+    monkeypatch.setitem(cross_validation.ENSEMBLES, "Tree", lambda _: Forest(trees=3, all_features=True))
     altered = listings.withColumn(TARGET, F.expr(f"if(id = '7', 100, {TARGET})"))
     before, after = (by_key(cross_validation.CrossValidation(rows).out_of_fold("Tree")) for rows in (listings, altered))
     unchanged = {key for key in before if before[key][PREDICTION] == pytest.approx(after[key][PREDICTION])}
@@ -216,20 +225,6 @@ def test_a_listing_never_trains_the_trees_that_predict_it(listings, monkeypatch)
     assert "7" in unchanged and len(unchanged) < 300
 
 
-@pytest.mark.parametrize(("full", "expected"), [(False, (80, 18, "sqrt")), (True, (300, 30, "all"))])
-def test_forest_modes(spark, full, expected):
-    parts = trees.random_forest(Training(full_forest=full))
-    assert sum(part.getNumTrees() for part in parts) == expected[0]
-    assert {(part.getMaxDepth(), part.getFeatureSubsetStrategy()) for part in parts} == {expected[1:]}
-
-
-def test_a_part_of_the_full_forest_beats_the_mean(listings):
-    part = trees.random_forest(Training(full_forest=True))[-1]
-    training, holdout = listings.where("NOT is_holdout"), listings.where("is_holdout")
-    predicted = trees.EncodedRows(fit_preprocessors(listings, [0])[0], training, holdout).fit_and_predict([part])
-    assert evaluation.regression_metrics(predicted).first().r2 > 0.3
-
-
 def test_metrics(spark):
     rows = [("varied", 1.0, 2.0), ("varied", 3.0, 0.0), ("constant", 0.1, 0.1), ("constant", 0.1, 0.1)]
     predicted = small_table(spark, rows, f"key string, {TARGET} double, {PREDICTION} double")
