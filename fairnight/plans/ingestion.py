@@ -1,7 +1,7 @@
 """Bringing downloaded files and feed pages into a workspace."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from contextlib import ExitStack
 from functools import partial
 
@@ -27,23 +27,39 @@ DATED_TABLES = {"listing_calendar": ("date",), "listing_reviews": ("date",), "in
 
 
 def land_csv_files(
-    paths: Mapping[str, str], workspace: Workspace, date_formats: Mapping[str, str] | None = None
+    paths: Mapping[str, str],
+    workspace: Workspace,
+    date_formats: Mapping[str, str] | None = None,
+    keep_short: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Store each raw CSV input, given by table name, as a typed table that replaces any earlier one.
 
     A missing, empty or damaged file stops the job before any table changes. Later jobs read only ISO dates, so give
     the pattern, like ``MM/dd/yyyy``, of each table in ``DATED_TABLES`` that has others in ``date_formats``.
+
+    A record with too few fields is damage, since it often marks a download that was cut off. The tables named in
+    ``keep_short`` keep it instead, with nulls, and get a column that counts the fields it lacked.
     """
-    unknown = paths.keys() - RAW_TABLES.keys()
-    if unknown:
-        raise ValueError(f"There is no raw table called {', '.join(sorted(unknown))}")
     absent = RAW_TABLES.keys() - OPTIONAL_TABLES - paths.keys()
     if absent:
         raise MissingInputError(f"No file was given for {', '.join(sorted(absent))}")
+    return land_tables(paths, workspace, date_formats, keep_short)
+
+
+def land_tables(
+    paths: Mapping[str, str],
+    workspace: Workspace,
+    date_formats: Mapping[str, str] | None = None,
+    keep_short: Collection[str] = (),
+) -> dict[str, DataFrame]:
+    """Like ``land_csv_files``, for any of the raw tables. The others stay as they are."""
+    unknown = {*paths, *keep_short} - RAW_TABLES.keys()
+    if unknown:
+        raise ValueError(f"There is no raw table called {', '.join(sorted(unknown))}")
     spark = workspace.spark
 
     def open_file(name: str) -> DataFrame:
-        rows = read_csv(spark, paths[name], RAW_TABLES[name])
+        rows = read_csv(spark, paths[name], RAW_TABLES[name], keep_short=name in keep_short)
         pattern = (date_formats or {}).get(name)
         dates = first_alias(rows, DATED_TABLES[name]) if pattern else None
         return with_iso_dates(rows, dates, pattern) if dates else rows

@@ -1,6 +1,7 @@
 """CSV as other tools write and read it: UTF-8, a header, and quotes doubled inside quoted fields.
 
-Files with quoted line breaks or gzip cannot be split, so each is read by one task. Land them as Parquet once.
+A large plain file is read by many tasks, also if it has quoted line breaks (see ``csv_records``). Gzip cannot be split,
+so one task unpacks each such file. Land them as Parquet once.
 """
 
 import itertools
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import DamagedInputError, MissingInputError
-from fairnight.execution import checkpoint, row_count, with_computed
+from fairnight.execution import with_computed
 from fairnight.functions.parsing import parse_integer, parse_number
-from fairnight.operators.joins import lookup_join
-from fairnight.sources import files
+from fairnight.sources import csv_records, files
 from fairnight.sources.columns import without_missing_marks
 from fairnight.sources.commits import CommitLog
+from fairnight.sources.csv_records import BYTE_ORDER_MARK, COMPLAINT
 from fairnight.sources.schemas import Schema, quoted
 
+# The column that tells how many fields a record lacked, where short records are kept.
+ABSENT_FIELDS = "absent_fields"
 # Spark's defaults escape with a backslash and trim values on writing.
 _DIALECT = {
     "header": True,
@@ -30,28 +33,28 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_BYTE_ORDER_MARK = "\ufeff"
-# A line that ends inside a quoted field, if it begins outside of one.
-_INSIDE_QUOTES = r'"(?:[^"]++|"")*+'
-_LEAVES_QUOTE_OPEN = rf'''\A(?:(?:{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+{_INSIDE_QUOTES}\z'''
 _MALFORMED = "_malformed_record"
-_COMPLAINT = "The CSV file %s has a row with too many or too few fields, or with a stray quote"
 _PARSER_FAILURE = r"(?s)while reading file (\S+?)\.\s.*TextParsingException"
+_CUT_OFF = r"(?s)while reading file (\S+?)\.\s.*(?:EOFException|ZipException)"
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
 # Parsing more columns in one step would generate a method that is too long for the JVM to compile.
 _COLUMNS_PER_STEP = 4
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, *, missing_marks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, *, missing_marks: bool = True, keep_short: bool = False
+) -> DataFrame:
     """Read a plain or gzipped CSV file, or a folder of them.
 
     Columns are matched to ``schema`` by name, and any others stay text. An empty field is null, and so are the
-    other missing marks unless ``missing_marks`` is off.
+    other missing marks unless ``missing_marks`` is off. With ``keep_short``, a record with too few fields fills the
+    first columns, and the further column ``ABSENT_FIELDS`` counts what each record lacked.
 
-    Damage is an error that names the file: a quote that is never closed at once, and a row that does not fit the
-    header when the rows are used. See ``reporting_damage``.
+    Damage is an error that names the file: a gzip file that is cut off or a quote that is never closed at once, and a
+    row that does not fit the header when the rows are used. See ``reporting_damage``.
     """
-    text = _read_text_columns(spark, str(path))
+    with reporting_damage():
+        text = _read_text_columns(spark, str(path), keep_short)
     typed = {}
     for name, dtype in schema.items():
         if name in text.columns and dtype != "string":
@@ -77,34 +80,14 @@ def reporting_damage() -> Iterator[None]:
         yield
     except (PySparkException, Py4JJavaError) as error:
         message = str(error)
-        if found := re.search(_COMPLAINT % "(.*?)", message) or re.search(_PARSER_FAILURE, message):
-            raise DamagedInputError(_COMPLAINT % found[1]) from error
+        if found := re.search(COMPLAINT % "(.*?)", message) or re.search(_PARSER_FAILURE, message):
+            raise DamagedInputError(COMPLAINT % found[1]) from error
+        if found := re.search(_CUT_OFF, message):
+            raise DamagedInputError(f"The compressed file {found[1]} is cut off or corrupt") from error
         raise
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Also fails if a file ends inside quotes, where the parser would take all its remaining rows for one value.
-
-    Most lines with quotes *settle* whether a quoted field is open after them, however they began. A few *flip* it.
-    """
-    lines = spark.read.text(path, lineSep="\n").where(F.col("value").contains('"'))
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").rlike(_LEAVES_QUOTE_OPEN).alias("opens"),
-        F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN).alias("stays_open"),
-    )
-    lines = checkpoint(lines.where("opens OR NOT stays_open"))
-    if not row_count(lines) or lines.where("opens").isEmpty():
-        return False
-    settled = lines.groupBy("file").agg(F.expr("max(if(opens = stays_open, place, NULL)) AS settled"))
-    since_settled = lookup_join(lines.where("opens"), settled, ["file"], where="(place < settled) IS NOT TRUE")
-    if damaged := since_settled.groupBy("file").count().where("count % 2 = 1").first():
-        raise DamagedInputError(f"The CSV file {damaged.file} has a quote that is never closed")
-    return True
-
-
-def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+def _read_text_columns(spark: SparkSession, path: str, keep_short: bool) -> DataFrame:
     if not files.exists(spark, path):
         raise MissingInputError(f"The CSV input at {path} is missing")
     header = spark.read.text(path, lineSep="\n").first()
@@ -112,17 +95,33 @@ def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInputError(f"The CSV input at {path} is empty")
     # Left to detect CR LF line ends, the parser would also rewrite CR LF inside quoted values. So lines always
     # end at LF, and the CR before it is taken off the last column.
-    multi_line = _has_quoted_line_breaks(spark, path)
+    multi_line, by_records = (True, True) if keep_short else _line_breaks(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, lineSep="\n", enforceSchema=False)
-    schema = reader.csv(path).schema.add(_MALFORMED, "string")
+    schema = reader.csv(path).schema
+    names = [name.removeprefix(BYTE_ORDER_MARK).removesuffix("\r") for name in schema.names]
+    if by_records:
+        fields = csv_records.read_fields(spark, path, names, allow_short=keep_short)
+        columns = [f"nullif(get(fields, {place}), '') AS {quoted(name)}" for place, name in enumerate(names)]
+        return fields.selectExpr(*columns, *[f"{len(names)} - size(fields) AS {ABSENT_FIELDS}"] * keep_short)
+
+    schema = schema.add(_MALFORMED, "string")
     text = reader.csv(path, schema, unescapedQuoteHandling="RAISE_ERROR", columnNameOfCorruptRecord=_MALFORMED)
-    complaint = F.raise_error(F.format_string(_COMPLAINT, "_metadata.file_path"))
+    complaint = F.raise_error(F.format_string(COMPLAINT, "_metadata.file_path"))
     is_blank = (text[0] == "\r") & ~F.col(_MALFORMED).contains(",")
     text = text.where(F.when(F.isnull(_MALFORMED), True).when(is_blank, False).otherwise(complaint)).drop(_MALFORMED)
     if header.value.endswith("\r"):
         last = text.columns[-1]
         text = text.withColumn(last, F.nullif(F.regexp_replace(quoted(last), r"\r\z", ""), F.lit("")))
-    return text.toDF(*(name.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r") for name in text.columns))
+    return text.toDF(*names)
+
+
+def _line_breaks(spark: SparkSession, path: str) -> tuple[bool, bool]:
+    """Whether any value has a line break, and if so whether Spark's parser would give a task more than its share."""
+    states = csv_records.chunk_states(csv_records.read_lines(spark, path))
+    csv_records.require_closed_quotes(states)
+    share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    has_breaks, is_large = states.selectExpr("any(opens)", f"any(file_size > {share} AND file NOT LIKE '%.gz')").first()
+    return has_breaks, has_breaks and is_large
 
 
 class CsvExport(CommitLog):
