@@ -6,8 +6,9 @@ few buckets that hold a wanted rank keep their values, and each stretch between
 value. That leaves every wanted rank on the same value, so the quantiles are still exact.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,13 +155,29 @@ def _summarize_large(rows: DataFrame, keys: Sequence[str], measures: Measures) -
 
 def _condense(values: DataFrame, series: Sequence[str], shares: str, resolution: int) -> DataFrame:
     """Shrink each series of weighted values without changing its quantiles at ``shares``."""
-    # The offset exceeds the exponent range of doubles, which keeps buckets in the order of their values.
+    bucketed = with_buckets(values, resolution)
+    buckets = bucketed.groupBy(*series, "_bucket").agg(F.expr("min(_value) _value"), F.expr("sum(_weight) _weight"))
+    values_in = partial(lookup_join, bucketed, on=[*series, "_bucket"], how="left_semi")
+    return condense_buckets(buckets, series, shares, values_in)
+
+
+def with_buckets(values: DataFrame, resolution: int = RESOLUTIONS[0]) -> DataFrame:
+    """Add the ``_bucket`` of each ``_value``. Buckets are in the order of their values."""
+    # The offset exceeds the exponent range of doubles.
     bucket = f"coalesce(signum(_value) * floor((log2(abs(_value)) + 1100) * {resolution}), 0D)"
-    bucketed = values.withColumn("_bucket", F.expr(bucket))
+    return values.withColumn("_bucket", F.expr(bucket))
+
+
+def condense_buckets(
+    buckets: DataFrame, series: Sequence[str], shares: str, values_in: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Few weighted values for each series that have the same quantiles at ``shares`` as all of its values.
+
+    ``buckets`` has the least ``_value`` and the ``_weight`` of each series and ``_bucket``. ``values_in`` is given the
+    few of those that hold a wanted rank, and returns their weighted values.
+    """
     buckets = checkpoint(
-        bucketed.groupBy(*series, "_bucket")
-        .agg(F.expr("min(_value) AS _value"), F.expr("sum(_weight) AS _weight"))
-        .selectExpr("*", *_running_totals(series, "_bucket", "_weight", "_bucket"))
+        buckets.selectExpr("*", *_running_totals(series, "_bucket", "_weight", "_bucket"))
         .withColumn("_positions", F.expr(f"transform({shares}, share -> (_bucket_total - 1) * share)"))
         .withColumn("_ranks", F.expr("flatten(transform(_positions, p -> array(floor(p), ceil(p))))"))
         .selectExpr(
@@ -172,8 +189,7 @@ def _condense(values: DataFrame, series: Sequence[str], shares: str, resolution:
             "size(filter(_ranks, r -> r < _bucket_through)) AS _stretch",
         )
     )
-    wanted = buckets.where("_wanted").select(*series, "_bucket")
-    kept = lookup_join(bucketed, wanted, [*series, "_bucket"], "left_semi")
+    kept = values_in(buckets.where("_wanted").select(*series, "_bucket"))
     stretches = (
         buckets.where("NOT _wanted")
         .groupBy(*series, "_stretch")

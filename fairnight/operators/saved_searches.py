@@ -5,15 +5,17 @@ They meet through an equi-join on borough and room type, whose rows are aggregat
 The recommended listings are read several times, so they should be stored or checkpointed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairnight.execution import checkpoint, row_count, union_all
-from fairnight.operators import views
+from fairnight.operators import quantiles, views
 from fairnight.operators.clusters import CLUSTER
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.model_table import BOROUGH
-from fairnight.operators.quantiles import Quantile, summarize
+from fairnight.operators.quantiles import Quantile, median, summarize
 from fairnight.operators.ranking import rank_rows, top_rows_per_group
 from fairnight.operators.recommendations import best_first
 from fairnight.operators.search import LOWEST_PRICE_CAP, MAX_TOP_N, MIN_TOP_N, PRICE_CAP_QUANTILE, Search
@@ -68,6 +70,11 @@ class _Searches:
         """Each ``setting`` beside each of the listings that meet ``condition`` under it."""
         return lookup_join(listings, self.in_scope(self._settings), _SEGMENT, where=condition)
 
+    def matches_at(self, listings: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Like ``matches``, where a ``setting`` meets only the listings that agree with one of its ``wanted`` rows."""
+        keys = [*_SEGMENT, *(name for name in wanted.columns if name != "setting")]
+        return lookup_join(listings, self.in_scope(self._settings).join(wanted, "setting"), keys, where=_MATCHES)
+
     def for_each_search(self, by_setting: DataFrame, how: str = "inner") -> DataFrame:
         """Repeat the rows of each ``setting`` for every ``search_id`` that has it."""
         return lookup_join(self._members, by_setting, ["setting"], how).drop("setting")
@@ -111,10 +118,36 @@ def overview(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The headline figures of every search, also of one without matches."""
     saved = _Searches(ranked, searches)
     listings = saved.hopeful_listings(*views.HEADLINE_MEDIANS.values())
-    figures = views.overview(saved.matches(listings), ["setting"], row_count(listings))
+    if row_count(listings) <= quantiles.GROUP_ROWS:
+        figures = views.overview(saved.matches(listings), ["setting"], row_count(listings))
+    else:
+        figures = _figures_from_buckets(saved, listings)
     return saved.for_each_search(figures, "left").drop("top_n").fillna(0, ["listings_shown", "flagged_deals"])
 
 
+def _figures_from_buckets(saved: _Searches, listings: DataFrame) -> DataFrame:
+    """The same figures where the matches of one search are too many for a task.
+
+    Searches and listings still meet only once, and their matches are counted in narrow buckets of each figure. Then
+    each search fetches the values of just the buckets that hold its medians.
+    """
+    series, columns = ["setting", "figure"], ", ".join(map("double({})".format, views.HEADLINE_MEDIANS.values()))
+
+    def by_figure(rows: DataFrame) -> DataFrame:
+        values = rows.selectExpr("*", f"posexplode(array({columns})) AS (figure, _value)", "1L AS _weight")
+        return quantiles.with_buckets(values)
+
+    counts = ["min(_value) AS _value", "count(_value) AS _weight"]
+    counts += ["count(*) AS shown", "count_if(undervalued_candidate = 1) AS deals"]
+    buckets = checkpoint(by_figure(saved.matches(listings)).groupBy(*series, "_bucket").agg(*map(F.expr, counts)))
+    values_in = partial(saved.matches_at, by_figure(listings).where("_value IS NOT NULL"))
+    values = quantiles.condense_buckets(buckets.where("_weight > 0"), series, "array(0.5D)", values_in)
+    medians = summarize(checkpoint(values), series, {"median": median("_value", "_weight")})
+    of_series = (f"max(if(figure = {at}, median, NULL)) AS {name}" for at, name in enumerate(views.HEADLINE_MEDIANS))
+    figures = "sum(shown) AS listings_shown", "sum(deals) AS flagged_deals", *of_series
+    return union_all([buckets.where("figure = 0"), medians]).groupBy("setting").agg(*map(F.expr, figures))
+
+
 def recommendations(ranked: DataFrame, searches: DataFrame) -> DataFrame:
     """The best ``top_n`` matches of every search, ranked."""
     saved = _Searches(ranked, searches)

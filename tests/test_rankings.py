@@ -7,7 +7,7 @@ import statistics
 import pytest
 
 from fairnight.execution import checkpoint, small_table
-from fairnight.operators import clusters, neighbourhoods, saved_searches, views
+from fairnight.operators import clusters, neighbourhoods, quantiles, saved_searches, views
 from tests.support import assert_same_rows, tuples
 
 
@@ -94,3 +94,29 @@ def test_a_thousand_searches_equal_filtering_one_by_one_and_store_no_pairs(spark
 
     assert_same_rows(result.collect(), [(search[0], *figures(*search[1:5])) for search in searches])
     assert max(table.count() for table in stored) <= len(listings)
+
+
+def test_searches_with_too_many_matches_for_a_task_meet_the_listings_once(spark, monkeypatch):
+    listings = spark.range(3000, numPartitions=3).selectExpr(
+        "string(id % 3) AS neighbourhood_group_cleansed",
+        "if(id % 7 = 0, NULL, string(id % 2)) AS room_type",
+        "double(50 + id % 4 * 25) AS effective_price",
+        "if(id % 5 = 0 OR id % 3 = 2, NULL, 30 * abs(sin(id))) AS discount_pct",
+        "150D + id / 1e6 AS predicted_price",
+        "4.9D AS review_scores_rating",
+        "id % 20 AS number_of_reviews",
+        "int(id % 9 = 0) AS undervalued_candidate",
+        "if(id % 9 = 0, int(id % 4), NULL) AS undervalued_cluster",
+    )
+    searches = small_table(
+        spark,
+        [(1, None, None, 99, 0), (2, ["2"], ["1"], 200, 0), (3, ["0", "1"], None, 200, 21), (4, [], None, 99, 0)],
+        "search_id bigint, boroughs array<string>, room_types array<string>, max_price int, min_discount int",
+    ).selectExpr("*", "array(1, 2) AS clusters", "5 min_reviews", "5 top_n", "4D min_rating", "false only_candidates")
+    expected = saved_searches.overview(listings, searches).collect()
+
+    joins, matches = [], saved_searches._Searches.matches
+    monkeypatch.setattr(quantiles, "GROUP_ROWS", 400)
+    monkeypatch.setattr(saved_searches._Searches, "matches", lambda *given: joins.append(given) or matches(*given))
+    assert_same_rows(saved_searches.overview(listings, searches).collect(), expected, tolerance=1e-14)
+    assert len(joins) == 1
