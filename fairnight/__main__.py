@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from fairnight.errors import InputError
 from fairnight.execution import session_builder
-from fairnight.operators import audit, comparables, trends
+from fairnight.operators import audit, comparables, hotspots, stays, trends
 from fairnight.operators.cleaning import listing_positions
 from fairnight.operators.search import Search
 from fairnight.plans import dashboard, figures, ingestion, maintenance, preparation, pricing
@@ -77,7 +77,7 @@ def _stage(run: StudyRun, options: argparse.Namespace) -> None:
 def _land(run: StudyRun, options: argparse.Namespace) -> None:
     paths = {name: getattr(options, name) for name in RAW_TABLES if getattr(options, name)}
     formats = options.calendar_date_format, options.review_date_format, options.incident_date_format
-    ingestion.land_csv_files(paths, run.workspace, dict(zip(ingestion.DATED_TABLES, formats)))
+    ingestion.land_csv_files(paths, run.workspace, dict(zip(ingestion.DATED_TABLES, formats)), options.keep_short)
 
 
 def _land_snapshots(run: StudyRun, options: argparse.Namespace) -> None:
@@ -101,6 +101,20 @@ def _importance(run: StudyRun, options: argparse.Namespace) -> None:
     pricing.store_importance(run.workspace, run.study).orderBy("importance", ascending=False).show(truncate=False)
 
 
+def _explain(run: StudyRun, options: argparse.Namespace) -> None:
+    pricing.store_explanations(run.workspace, run.study)
+
+
+def _stays(run: StudyRun, options: argparse.Namespace) -> None:
+    scored, calendar = run.workspace.table(SCORED_TABLE).read(), run.inputs()["listing_calendar"]
+    run.workspace.table("stays").replace(stays.cheapest_stays(scored, calendar, options.nights, run.study.window))
+
+
+def _hotspots(run: StudyRun, options: argparse.Namespace) -> None:
+    found = hotspots.deal_hotspots(run.workspace.table(SCORED_TABLE).read(), options.cluster_radius_km, options.score)
+    run.workspace.table("hotspots").replace(found)
+
+
 def _comparables(run: StudyRun, options: argparse.Namespace) -> None:
     found = comparables.nearest_comparables(run.workspace.table(MODEL_TABLE).read(), options.count)
     run.workspace.table("comparables").replace(found)
@@ -147,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--start", type=date.fromisoformat, default=StudyWindow.start, help="first day of the study")
     shared.add_argument("--end", type=date.fromisoformat, default=StudyWindow.end, help="last day of the study")
     shared.add_argument("--city", type=float, nargs=4, default=(), metavar=("SOUTH", "NORTH", "WEST", "EAST"))
-    shared.add_argument("--full-forest", action="store_true", help="train 300 trees of the greatest depth")
+    shared.add_argument("--full-forest", action="store_true", help="train 300 trees of any depth on all features")
     shared.add_argument("--residual-quantile", type=float, default=CandidateRule.residual_quantile)
     shared.add_argument("--candidate-rating", type=float, default=CandidateRule.min_rating)
     shared.add_argument("--cluster-radius-km", type=float, default=Density.radius_km)
@@ -166,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
         land.add_argument(f"--{name.replace('_', '-')}", required=name not in OPTIONAL_TABLES, metavar="PATH")
     for kind in ("calendar", "review", "incident"):
         land.add_argument(f"--{kind}-date-format", metavar="PATTERN", help="like MM/dd/yyyy, if the dates are not ISO")
+    short_help = "tables whose records with too few fields are kept, with nulls"
+    land.add_argument("--keep-short", nargs="+", default=(), choices=RAW_TABLES, metavar="TABLE", help=short_help)
     snapshots = command("land-snapshots", _land_snapshots, "store the nearest snapshots of an archive as typed tables")
     snapshots.add_argument("--archive", required=True, metavar="FOLDER", help="with one folder yyyy-MM-dd per snapshot")
     for kind, default in (("listings", "--start"), ("calendar", "--start"), ("reviews", "the day after --end")):
@@ -176,6 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     command("stage", _stage, "run one stage").add_argument("name", choices=STAGES)
     command("figures", _figures, "store the data behind the exploratory figures")
     command("importance", _importance, "store which predictors the price models rely on")
+    command("explain", _explain, "store what raises and lowers each listing's ridge estimate")
+    bookable = command("stays", _stays, "store each listing's cheapest bookable stays")
+    bookable.add_argument("--nights", type=int, nargs="+", default=stays.STAY_LENGTHS)
+    zones = command("hotspots", _hotspots, "store the zones where deals are unusually common")
+    zones.add_argument("--score", type=float, default=hotspots.HOT_SCORE, help="the least z-score of a hot listing")
     command("trends", _trends, "store each neighbourhood's prices, availability and reviews by month")
     nearest = command("comparables", _comparables, "price each listing against its nearest ones of the same room type")
     nearest.add_argument("--count", type=int, default=10)

@@ -96,17 +96,17 @@ STATION_CATCHMENTS = statement(
 )
 
 
-def density_clusters_of(points: str) -> str:
+def density_clusters_of(points: str, min_points: int = 5) -> str:
     """DBSCAN by its definition, over a statement that gives ``id``, ``latitude`` and ``longitude``."""
     return statement(
-        """SELECT p.id, coalesce(min(cluster_id), -1)::INT AS cluster_id,
-                  CASE WHEN count(*) >= 5 THEN 'core' WHEN count(cluster_id) > 0 THEN 'border' ELSE 'noise' END AS role
-           FROM neighbours p LEFT JOIN core_clusters c ON p.other = c.id GROUP BY p.id""",
+        f"""SELECT p.id, coalesce(min(cluster_id), -1)::INT AS cluster_id,
+                   if(count(*) >= {min_points}, 'core', if(count(cluster_id) > 0, 'border', 'noise')) AS role
+            FROM neighbours p LEFT JOIN core_clusters c ON p.other = c.id GROUP BY p.id""",
         points=points,
         neighbours=f"""
             SELECT a.id, b.id AS other FROM points a, points b
             WHERE {haversine("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.8""",
-        cores="SELECT id FROM neighbours GROUP BY id HAVING count(*) >= 5",
+        cores=f"SELECT id FROM neighbours GROUP BY id HAVING count(*) >= {min_points}",
         core_links="FROM neighbours WHERE id IN (FROM cores) AND other IN (FROM cores)",
         reached="""
             SELECT id AS origin, id FROM core_links GROUP BY id HAVING min(other) = id

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.execution import fresh_folder
-from fairnight.models import cross_validation, evaluation, importance, predictors, scoring
+from fairnight.models import cross_validation, evaluation, explanations, importance, predictors, scoring
 from fairnight.models.cross_validation import CrossValidation
 from fairnight.models.predictors import HOLDOUT_FOLD, PREDICTION, TARGET
 from fairnight.models.preprocessing import fit_preprocessors
-from fairnight.operators import clusters
+from fairnight.operators import clusters, hotspots, stays
 from fairnight.operators.model_table import BOROUGH, model_table
 from fairnight.plans import clustering, pricing
 from fairnight.plans.study import run_study
 from fairnight.queries import tables
+from fairnight.settings import Training
 from fairnight.sources.inputs import Inputs
 from fairnight.sources.workspace import SCORED_TABLE, Workspace
 
@@ -69,6 +70,12 @@ def random_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return CrossValidation(tables.training_table(spark, folder)).holdout(cross_validation.RANDOM_FOREST)
 
 
+def full_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdout predictions of 300 trees of any depth on all features, to judge whether that forest is worth it."""
+    validation = CrossValidation(tables.training_table(spark, folder), Training(full_forest=True))
+    return validation.holdout(cross_validation.RANDOM_FOREST)
+
+
 def gradient_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The gradient-boosted model's predictions for the holdout listings."""
     return CrossValidation(tables.training_table(spark, folder)).holdout(cross_validation.GRADIENT_BOOSTING)
@@ -102,6 +109,22 @@ def score_listings(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scored_table(spark, folder)
 
 
+def explain_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each group of predictors raises or lowers each listing's out-of-fold ridge estimate."""
+    return explanations.explain_estimates(tables.training_table(spark, folder, scoring.SCORING_INPUTS))
+
+
+def cheapest_bookable_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's cheapest stay of two nights, a week and a month, against the price that the model expects."""
+    calendar = Inputs(spark, folder)["listing_calendar"]
+    return stays.cheapest_stays(tables.scored_table(spark, folder, ["maximum_nights"]), calendar)
+
+
+def deal_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """How common deals are around each listing, and the zones where they are more so than chance explains."""
+    return hotspots.deal_hotspots(tables.scored_table(spark, folder, ["latitude", "longitude"]))
+
+
 def prediction_errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The out-of-fold ridge errors overall and by fold, borough and room type."""
     return evaluation.errors_by_segment(cross_validation.ridge_out_of_fold(tables.training_table(spark, folder)))

@@ -1,9 +1,10 @@
 """The results of the pricing queries, stated in DuckDB SQL. The tree models have no such statement."""
 
-from fairnight.models.predictors import PREDICTORS
+from fairnight.models.predictors import PREDICTOR_GROUPS, PREDICTORS
 from fairnight.operators.model_table import CATEGORIES
 from fairnight.queries.features_sql import MODEL_TABLE, density_clusters_of
-from fairnight.queries.sql import median, quantile, statement, union_of
+from fairnight.queries.ingestion_sql import CLEAN_CALENDAR
+from fairnight.queries.sql import haversine, median, quantile, statement, union_of
 
 PRICED = statement(
     "SELECT *, (('0x' || md5('42:' || id)[:8])::BIGINT % 5)::INT AS fold FROM model_table WHERE effective_price > 0",
@@ -114,6 +115,60 @@ LISTING_SCORES = statement(
     scored=SCORED_TABLE,
 )
 
+_GROUP_FACTORS = ", ".join(
+    f"exp(sum(if(predictor IN {names}, effect, 0))) AS {group}_factor" for group, names in PREDICTOR_GROUPS.items()
+)
+PRICE_FACTORS = statement(
+    f"""SELECT id, undervalued_candidate, predicted_price, exp(mean_target) - 1 AS base_price, {_GROUP_FACTORS},
+               arg_max(predictor, effect) AS top_predictor, exp(max(effect)) AS top_factor
+        FROM scored JOIN effects USING (id) JOIN training_sets ON fold = held_out GROUP BY ALL""",
+    scored=SCORED_TABLE,
+    training_sets="""
+        SELECT held_out, count(*) AS size, avg(log_effective_price) AS mean_target
+        FROM priced JOIN fits ON fold <> held_out GROUP BY held_out""",
+    feature_means="""
+        SELECT held_out, feature, sum(value / size) AS mean
+        FROM encoded JOIN training_sets USING (held_out) WHERE fold <> held_out GROUP BY ALL""",
+    effects="""
+        SELECT id, split_part(feature, '=', 1) AS predictor, sum(coefficient * (coalesce(value, 0) - mean)) AS effect
+        FROM (SELECT id, fold AS held_out FROM priced) JOIN feature_means USING (held_out)
+        JOIN weights USING (held_out, feature) LEFT JOIN encoded USING (held_out, id, feature) GROUP BY ALL""",
+)
+
+CHEAPEST_STAYS = statement(
+    """SELECT id, nights, undervalued_candidate, count(total) AS stay_count,
+              first(date ORDER BY round(total, 2), date) AS check_in,
+              first(total ORDER BY round(total, 2), date) AS total_price,
+              nights * predicted_price / total_price AS stay_ratio
+       FROM wishes LEFT JOIN runs USING (id, nights) GROUP BY id, nights, undervalued_candidate, predicted_price""",
+    scored=SCORED_TABLE,
+    clean_calendar=CLEAN_CALENDAR,
+    wishes="SELECT id, maximum_nights, undervalued_candidate, predicted_price, unnest([2, 7, 30]) nights FROM scored",
+    offers="""
+        SELECT id, nights, date, min(calendar_price) AS price FROM wishes JOIN clean_calendar ON id = listing_id
+        WHERE is_available = 1 AND calendar_price > 0
+          AND nights BETWEEN coalesce(minimum_nights, nights) AND coalesce(maximum_nights, nights)
+        GROUP BY ALL""",
+    runs="""
+        SELECT id, nights, a.date, sum(b.price) AS total FROM offers a JOIN offers b USING (id, nights)
+        WHERE b.date - a.date BETWEEN 0 AND nights - 1 GROUP BY id, nights, a.date HAVING count(*) = nights""",
+)
+
+_DEALS_NEARBY = statement(
+    """SELECT id, k AS nearby_listings, c AS nearby_candidates, c / nullif(k * p, 0) AS deal_lift,
+              (c - k * p) / sqrt(nullif(p * (1 - p) * k * (n - k), 0) / (n - 1)) AS z_score
+       FROM surroundings, (SELECT count(*) AS n, avg(undervalued_candidate) AS p FROM scored)""",
+    scored=SCORED_TABLE,
+    surroundings=f"""
+        SELECT a.id, count(*) AS k, sum(b.undervalued_candidate)::BIGINT AS c FROM scored a, scored b
+        WHERE {haversine("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.8 GROUP BY a.id""",
+)
+_HOT_LISTINGS = statement("FROM scored JOIN rated USING (id) WHERE z_score >= 1.96", rated=_DEALS_NEARBY)
+DEAL_HOTSPOTS = statement(
+    "SELECT rated.*, cluster_id AS zone_id FROM rated LEFT JOIN zones USING (id)",
+    zones=density_clusters_of(_HOT_LISTINGS, min_points=1),
+)
+
 ERRORS_BY_SEGMENT = statement(
     """SELECT dimension, segment, count(*) AS listing_count, avg(abs(price_residual_log)) AS mae,
               sqrt(avg(price_residual_log ** 2)) AS rmse,

@@ -174,6 +174,15 @@ COLUMNS = {
     "room_type_price_boxes": """
         room_type string, listing_count bigint, q25 double, median double, q75 double, whisker_low double,
         whisker_high double, outlier_count bigint, axis_max double""",
+    "explain_price_estimates": """
+        id string, undervalued_candidate int, predicted_price double, base_price double, listing_factor double,
+        location_factor double, transit_factor double, crime_factor double, host_factor double, review_factor double,
+        calendar_factor double, top_predictor string, top_factor double""",
+    "cheapest_bookable_stays": """
+        id string, nights int, undervalued_candidate int, stay_count bigint, check_in date, total_price double,
+        stay_ratio double""",
+    "deal_hotspots": """
+        id string, nearby_listings bigint, nearby_candidates bigint, deal_lift double, z_score double, zone_id int""",
     "saved_search_overview": """
         search_id bigint, listings_shown bigint, flagged_deals bigint, median_observed_price double,
         median_predicted_price double, median_discount double""",

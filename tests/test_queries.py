@@ -74,6 +74,9 @@ STATEMENTS = {
     pricing.ridge_coefficients: pricing_sql.RIDGE_COEFFICIENTS,
     pricing.ridge_out_of_fold: pricing_sql.RIDGE_OUT_OF_FOLD,
     pricing.score_listings: pricing_sql.LISTING_SCORES,
+    pricing.explain_price_estimates: pricing_sql.PRICE_FACTORS,
+    pricing.cheapest_bookable_stays: pricing_sql.CHEAPEST_STAYS,
+    pricing.deal_hotspots: pricing_sql.DEAL_HOTSPOTS,
     pricing.prediction_errors_by_segment: pricing_sql.ERRORS_BY_SEGMENT,
     pricing.rule_and_model_agreement: pricing_sql.RULE_AND_MODEL_AGREEMENT,
     pricing.cluster_summary: pricing_sql.CLUSTER_SUMMARY,
@@ -125,6 +128,8 @@ def test_queries_equal_their_statements_on_nulls_and_repeats(spark):
         features.nearest_comparables,
         features.monthly_market_trends,
         pricing.undervalued_candidates,
+        pricing.cheapest_bookable_stays,
+        pricing.deal_hotspots,
         dashboard.saved_search_overview,
         maintenance.refresh_incident_features,
     ]
@@ -187,7 +192,9 @@ def test_candidates_under_an_estimated_threshold(spark, small_folder):
         assert row.undervalued_candidate == (is_good and row.price_residual_log >= row.threshold)
 
 
-@pytest.mark.parametrize("query", [pricing.random_forest_holdout, pricing.gradient_boosting_holdout])
+@pytest.mark.parametrize(
+    "query", [pricing.random_forest_holdout, pricing.full_forest_holdout, pricing.gradient_boosting_holdout]
+)
 def test_tree_models_clearly_beat_the_training_mean(spark, medium_folder, query):
     targets = select("SELECT id, fold, log_effective_price FROM priced", medium_folder, priced=pricing_sql.PRICED)
     training = [target for _, fold, target in targets if fold != 0]
