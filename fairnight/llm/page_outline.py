@@ -27,14 +27,19 @@ FURNITURE_WORDS = frozenset(
     " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share"
     " sidebar social sponsor sponsored subscribe widget".split()
 )
-# How much the markup alone lets a region matter: as furniture, and outside the article that the page marks.
-FURNITURE_WEIGHT, OUTSIDE_WEIGHT = 0.0, 0.25
+# Words that only say where such furniture is or what form it has, as in "top-banner" and "related-posts".
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content global inner item items left links list main"
+    " page panel post posts reader right section site slot stories text thread top unit user wrap wrapper".split()
+)
+HEADINGS = frozenset("caption dt h1 h2 h3 h4 h5 h6 th".split())
+# How much the markup alone lets a region matter: as furniture by its tag or role; as a form, a reader's comment or by
+# its whole name; outside the article that the page marks; and with a name that merely has a word of furniture in it.
+FURNITURE_WEIGHT, NAMED_WEIGHT, OUTSIDE_WEIGHT, SUSPECT_WEIGHT = 0.0, 0.1, 0.25, 0.75
 
 # What a start tag ends, if that is the innermost open block.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
-# Deeper elements belong to the region at this depth, and later namesakes to this one. Their text is kept.
-_MAX_DEPTH, _MAX_NAMESAKES = 40, 8
 _WHITE_SPACE = re.compile(r"\s+")
 
 
@@ -46,11 +51,9 @@ class Region:
     parent: "Region | None" = None
     # ``article`` or ``main`` if the element says so.
     landmark: str | None = None
-    # Whether the element is furniture by its tag or role, or only by its name or as a form.
-    declared: bool = False
-    hinted: bool = False
-    depth: int = 0
-    in_article: bool = False
+    # The weight that the element itself suggests, and the landmarks that it lies in, itself included.
+    hint: float = 1.0
+    within: frozenset[str] = frozenset()
     children: dict[str, "Region"] = field(default_factory=dict)
     namesakes: Counter = field(default_factory=Counter)
     layout: list[str] = field(default_factory=list)
@@ -66,6 +69,7 @@ class Block(NamedTuple):
     region: Region
     text: str
     link_chars: int
+    is_heading: bool
 
 
 class _Element(NamedTuple):
@@ -152,7 +156,8 @@ class _Reader(HTMLParser):
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            block = Block(self._open[-1].region, text, min(self._link_chars, len(text)))
+            is_heading = self._open[self._open[-1].block].tag in HEADINGS
+            block = Block(self._open[-1].region, text, min(self._link_chars, len(text)), is_heading)
             block.region.prose += len(text) - block.link_chars
             self.blocks.append(block)
         self._parts, self._link_chars = [], 0
@@ -160,22 +165,19 @@ class _Reader(HTMLParser):
     def _region_of(self, tag: str, attributes: dict[str, str], parent: Region) -> Region:
         names, role = _names(attributes), attributes.get("role", "").strip().lower()
         landmark = next((kind for kind in ("article", "main") if kind in (tag, role)), None)
-        # The header of an article holds its title.
-        exempt = {"header"} if parent.in_article else set()
-        declared = tag in FURNITURE_TAGS and tag not in exempt or role in FURNITURE_ROLES
-        hinted = tag == "form" or not FURNITURE_WORDS.isdisjoint(names - exempt)
-        label = ".".join([tag, *sorted(names)]) + (f"[{role}]" if role else "")
+        hint = _hint(tag, role, names, parent.within)
+        label = ".".join([tag, *sorted(set().union(*names))]) + (f"[{role}]" if role else "")
         parent.layout.append(label)
 
-        stands_out = names or landmark or declared or hinted or (tag in CONTAINERS and not parent.in_article)
-        if not stands_out or parent.depth >= _MAX_DEPTH + (declared or hinted):
+        # A paragraph or heading is part of the region around it, whatever its class, unless that marks furniture.
+        lays_out = tag in CONTAINERS and (names or "article" not in parent.within)
+        if not (lays_out or landmark or hint < SUSPECT_WEIGHT):
             return parent
         parent.namesakes[label] += 1
         if not names or landmark:
-            label += f":{min(parent.namesakes[label], _MAX_NAMESAKES)}"
+            label += f":{parent.namesakes[label]}"
         if label not in parent.children:
-            in_article = parent.in_article or landmark == "article"
-            parent.children[label] = Region(label, parent, landmark, declared, hinted, parent.depth + 1, in_article)
+            parent.children[label] = Region(label, parent, landmark, hint, parent.within | {landmark} - {None})
             self.regions.append(parent.children[label])
         return parent.children[label]
 
@@ -185,28 +187,40 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _names(attributes: dict[str, str]) -> set[str]:
-    """The words in an element's class and id. Numbers are left out, since they vary from page to page."""
+def _names(attributes: dict[str, str]) -> list[set[str]]:
+    """The words of an element's id and of each class. Numbers are left out, since they vary from page to page."""
     if not attributes:
-        return set()
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return {word.lower() for word in words}
+        return []
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    return [words for name in names if (words := {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)})]
+
+
+def _hint(tag: str, role: str, names: list[set[str]], within: frozenset[str]) -> float:
+    # The header of an article, or of the main part of a page, holds its title.
+    exempt = {"header"} if within else set()
+    if tag in FURNITURE_TAGS and tag not in exempt or role in FURNITURE_ROLES:
+        return FURNITURE_WEIGHT
+    suspect = [words for words in names if not FURNITURE_WORDS.isdisjoint(words - exempt)]
+    is_named = tag not in HEADINGS and any(words - FURNITURE_WORDS <= LAYOUT_WORDS for words in suspect)
+    # HTML marks a comment as an article inside another.
+    if is_named or tag == "form" or (tag == "article" and "article" in within):
+        return NAMED_WEIGHT
+    return SUSPECT_WEIGHT if suspect else 1.0
 
 
 def _weigh(regions: list[Region]) -> None:
-    """Give each region the weight that the markup suggests."""
+    """Give each region the least weight that the markup suggests for it or for a region around it."""
     root = regions[0]
     for region in reversed(regions[1:]):
-        if not region.declared:
+        if region.hint > FURNITURE_WEIGHT:
             region.parent.prose += region.prose
             region.parent.titled |= region.titled
     for region in regions[1:]:
         # A wrapper of the whole page may be a form, or be called "with-sidebar".
         wraps_page = region.titled == root.titled and region.prose > (0.5 if region.titled else 0.9) * root.prose
-        if region.parent.weight == FURNITURE_WEIGHT or region.declared or (region.hinted and not wraps_page):
-            region.weight = FURNITURE_WEIGHT
+        region.weight = min(region.parent.weight, 1.0 if wraps_page and region.hint else region.hint)
 
-    landmarks = (region for region in regions if region.landmark and region.weight)
+    landmarks = (region for region in regions if region.landmark and region.weight > NAMED_WEIGHT)
     if marked := [region for region in landmarks if region.titled or 3 * region.prose > root.prose]:
         inside = {max(marked, key=lambda region: (region.titled, region.landmark == "article", region.prose))}
         for region in regions:

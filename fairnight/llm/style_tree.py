@@ -7,11 +7,13 @@ template supplies looks and reads alike on many pages, so a node matters as far
 * ``presentation`` is the entropy of its layouts, which counts for more the more layouts there are.
 
 Variety cannot tell an article from reader comments or rotating adverts, nor anything on a site with one page. So a
-node's importance is also multiplied by the weight that its markup suggests; see ``page_outline``.
+node's importance is also multiplied by the weight that its markup suggests; see ``page_outline``. The single blocks of
+text are the *leaves* of the tree, and one is *fixed* if its own entropy is within a bit of the greatest possible.
 
 The tree is a table with one row per node, made by grouped counting, so no host is ever gathered in one place.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,17 +21,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, fresh_folder, row_count, store
+from fairnight.batches import Columns, map_partitions
+from fairnight.execution import checkpoint, fresh_folder, row_count, store, with_computed
 from fairnight.llm.corpus import text_of
-from fairnight.llm.page_outline import outline
-from fairnight.llm.tasks import Columns, map_slices
+from fairnight.llm.page_outline import Block, outline
+from fairnight.llm.tasks import map_slices
 from fairnight.operators import joins
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PARSED = """page_id bigint, url string, host string, page bigint, skeleton bigint,
-    regions array<struct<node: bigint, ancestors: array<bigint>, label: string, weight: double>>,
-    features array<struct<node: bigint, feature: bigint, chars: int, link_chars: int>>,
-    blocks array<struct<region: int, text: string>>"""
+    regions array<struct<node: bigint, parent: bigint, label: string, weight: double, layout: bigint>>,
+    blocks array<struct<region: int, leaf: bigint, chars: int, link_chars: int, introduces: int, text: string>>"""
 
 
 @dataclass(frozen=True)
@@ -39,14 +41,19 @@ class StyleSettings:
     min_importance: float = 0.5
     # Each further layout of a node multiplies by this what its presentation cannot make up for.
     attenuation: float = 0.9
+    # A fixed leaf also needs this much entropy in bits, since two or three pages may agree by chance.
+    min_fixed_entropy: float = 2.0
+    # If more of a page's main text than this is fixed, the page is one of many copies and keeps it all.
+    max_fixed_share: float = 0.75
 
 
 def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings()) -> DataFrame:
-    """The ``page_id``, ``url`` and main ``text`` of each page (``page_id``, ``url``, ``html``).
+    """The ``page_id``, ``url`` and main ``text`` of each page (``page_id``, ``url``, ``html``), at any depth or width.
 
     A page loses the nodes of low importance, and whole branches whose composite importance is low. The node that
     brings it the most important text always stays, with the branches that lead to it, so that a site of equal
-    articles keeps them. A tie for that place goes to the earlier node. The remaining blocks are joined by line feeds.
+    articles keeps them. A tie for that place goes to the earlier node. The nodes that stay then lose their fixed
+    leaves, other than the headings of text that stays. The remaining blocks are joined by line feeds.
 
     Null html gives the empty text. A page whose address is null or has no host is a site of its own. Repeated rows
     and other exact copies count once in the tree, and all get the same text.
@@ -54,18 +61,23 @@ def extract_main_text(pages: DataFrame, settings: StyleSettings = StyleSettings(
     parsed = _parse(pages)
     skeletons = _skeletons(parsed)
     verdicts = checkpoint(_verdicts(skeletons, _tree(parsed, skeletons, settings), settings.min_importance))
-    texts = parsed.select("page_id", "url", "skeleton", "blocks")
-    # The verdicts hold one flag for each row of the skeletons.
-    join = joins.lookup_join if row_count(skeletons) <= joins.BROADCAST_ROWS else joins.salted_join
-    kept = "filter(blocks, block -> kept[block.region]).text"
-    return join(texts, verdicts, ["skeleton"]).selectExpr("page_id", "url", f"array_join({kept}, '\\n') AS text")
+    entries = verdicts.selectExpr("coalesce(sum(size(kept) + size(fixed)), 0)").first()[0]
+    join = joins.lookup_join if entries <= joins.BROADCAST_ROWS else joins.salted_join
+    judged = join(parsed.select("page_id", "url", "skeleton", "blocks"), verdicts, ["skeleton"])
+    judged = with_computed(judged, {"varies": F.expr("transform(blocks, b -> NOT array_contains(fixed, b.leaf))")})
+
+    share = f"(b, at) -> if(kept[b.region], b.chars * (int(NOT varies[at]) - {settings.max_fixed_share}D), 0)"
+    judged = with_computed(judged, {"is_copy": F.expr(f"reduce(transform(blocks, {share}), 0D, (a, b) -> a + b) > 0")})
+    stays = "kept[blocks[{0}].region] AND (varies[{0}] OR is_copy)".format
+    texts = f"filter(blocks, (b, at) -> {stays('at')} OR {stays('at + b.introduces')}).text"
+    return judged.selectExpr("page_id", "url", f"array_join({texts}, '\\n') AS text")
 
 
 def site_style_tree(pages: DataFrame, settings: StyleSettings = StyleSettings()) -> DataFrame:
     """The tree behind ``extract_main_text``, one row per node.
 
-    It has ``host``, ``node``, ``ancestors`` (from the root to the node itself), ``label``, ``weight``, ``pages``,
-    ``chars`` (per page), ``content``, ``presentation``, ``importance`` and ``branch_importance``.
+    It has ``host``, ``node``, ``parent``, ``label``, ``weight``, ``pages``, ``chars`` (per page), ``content``,
+    ``presentation``, ``importance``, and the hashes of its ``fixed`` leaves.
     """
     parsed = _parse(pages)
     return _tree(parsed, _skeletons(parsed), settings)
@@ -84,89 +96,130 @@ def _parse(pages: DataFrame) -> DataFrame:
 
 def _parse_batch(pages: pa.RecordBatch) -> Columns:
     parsed = [_parse_page(host, html) for host, html in zip(pages["host"].to_pylist(), pages["html"].to_pylist())]
-    columns = dict(zip(("page", "skeleton", "regions", "features", "blocks"), map(list, zip(*parsed))))
+    columns = dict(zip(("page", "skeleton", "regions", "blocks"), map(list, zip(*parsed))))
     return {**{name: pages[name] for name in ("page_id", "url", "host")}, **columns}
 
 
-def _parse_page(host: str, html: str) -> tuple[int, int, list, list, list]:
-    """A feature is the text of a block or, without characters, the layout of a region."""
+def _parse_page(host: str, html: str) -> tuple[int, int, list, list]:
+    """A node is known by a hash of its path, and a leaf by a hash of its node and text."""
     regions, blocks = outline(html)
-    paths = {None: []}
+    nodes = {}
     for region in regions:
-        above = paths[region.parent]
-        seed = above[-1] if above else _hash(host or html)
-        paths[region] = [*above, _hash(f"{region.label} {region.weight}", seed)]
+        nodes[region] = _hash(f"{region.label} {region.weight}", nodes.get(region.parent) or _hash(host or html))
     places = {region: place for place, region in enumerate(regions)}
-
-    features = [(paths[region][-1], _hash(" ".join(region.layout)), 0, 0) for region in regions]
-    features += dict.fromkeys((paths[b.region][-1], _hash(b.text), len(b.text), b.link_chars) for b in blocks)
+    layouts = [_hash(" ".join(region.layout), node) for region, node in nodes.items()]
+    leaves = [_hash(block.text, nodes[block.region]) for block in blocks]
     return (
-        _hash(repr(features)),
-        _hash(repr([paths[region][-1] for region in regions])),
-        [(paths[region][-1], paths[region], region.label, region.weight) for region in regions],
-        features,
-        [(places[block.region], block.text) for block in blocks],
+        _hash(repr([*layouts, *dict.fromkeys(leaves)])),
+        _hash(repr(list(nodes.values()))),
+        [(nodes[r], nodes.get(r.parent), r.label, r.weight, layout) for r, layout in zip(regions, layouts)],
+        [
+            (places[block.region], leaf, len(block.text), block.link_chars, distance, block.text)
+            for block, leaf, distance in zip(blocks, leaves, _introduced(blocks))
+        ],
     )
 
 
+def _introduced(blocks: list[Block]) -> list[int]:
+    """How far on the text lies that each heading introduces, within its region or its article. Otherwise 0."""
+    distances, following = [0] * len(blocks), None
+    for place in reversed(range(len(blocks))):
+        own = blocks[place].region
+        if not blocks[place].is_heading:
+            following = place
+        elif following is not None:
+            other = blocks[following].region
+            if own is other or ("article" in own.within & other.within and own.weight >= other.weight):
+                distances[place] = following - place
+    return distances
+
+
 def _skeletons(parsed: DataFrame) -> DataFrame:
     """A *skeleton* is a page's list of nodes. Pages share few of them, and all pages of one are pruned alike."""
-    distinct = parsed.select("host", "skeleton", "regions").distinct()
-    regions = distinct.selectExpr("host", "skeleton", "posexplode(regions) AS (place, region)")
+    nodes = "transform(regions, r -> struct(r.node node, r.parent parent, r.label label, r.weight weight)) AS nodes"
+    distinct = parsed.selectExpr("host", "skeleton", nodes).distinct()
+    regions = distinct.selectExpr("host", "skeleton", "posexplode(nodes) AS (place, region)")
     return checkpoint(regions.select("host", "skeleton", "place", "region.*"))
 
 
 def _tree(parsed: DataFrame, skeletons: DataFrame, settings: StyleSettings) -> DataFrame:
-    features = parsed.select("page", "features").distinct().selectExpr("inline(features)")
-    spread = features.groupBy("node", "feature", "chars", "link_chars").agg(F.count("*").alias("uses"))
+    """A feature is a leaf or, without characters, the layout of a node."""
+    parts = "regions.node", "regions.layout", *(f"blocks.{name}" for name in ("region", "leaf", "chars", "link_chars"))
+    layouts = "transform(node, (n, i) -> struct(n node, layout[i] feature, 0 chars, 0 links))"
+    leaves = "transform(leaf, (l, i) -> struct(node[region[i]] node, l feature, chars[i] chars, link_chars[i] links))"
+    # Sorting finds a page's repeated leaves, which ``array_distinct`` would do by comparing all pairs.
+    listed = with_computed(parsed.select("page", *parts).distinct(), {"leaves": F.expr(f"sort_array({leaves})")})
+    once = "filter(leaves, (l, at) -> NOT l.feature <=> get(leaves, at - 1).feature)"
+    spread = listed.selectExpr(f"inline(concat({layouts}, {once}))").groupBy("node", "feature", "chars")
+    spread = spread.agg(F.count("*").alias("uses"), F.sum("links").alias("links"))
     sums = spread.groupBy("node").agg(
         F.expr("sum(uses) FILTER (WHERE chars = 0) AS pages"),
         F.expr("count_if(chars = 0) AS layouts"),
         F.expr("sum(uses * ln(uses)) FILTER (WHERE chars = 0) AS layout_logs"),
         F.expr("sum(uses * chars) AS volume"),
-        F.expr("try_divide(sum(uses * link_chars), sum(uses * chars)) AS link_share"),
+        F.expr("try_divide(sum(links), sum(uses * chars)) AS link_share"),
         F.expr("try_divide(sum(chars * ln(uses)), sum(chars)) AS text_entropy"),
     )
     most_entropy = "ln(greatest(pages, 2))"
     measured = sums.selectExpr(
         "node",
         "pages",
-        "volume",
+        "volume / pages AS chars",
         f"(1 - text_entropy / {most_entropy}) * (1 - link_share) AS content",
         f"""least((ln(pages) - layout_logs / pages) / {most_entropy}, 1)
             * (1 - pow({settings.attenuation}D, layouts)) AS presentation""",
     )
     nodes = checkpoint(skeletons.drop("skeleton", "place").distinct().join(measured, "node"))
 
-    lineage = nodes.selectExpr("explode(ancestors) AS node", "volume * weight AS share", "content")
-    below = lineage.groupBy("node").agg(F.expr("try_divide(sum(share * content), sum(share)) AS content_below"))
-
-    def importance(content: str) -> str:
-        return f"weight * coalesce({content} + (1 - {content}) * presentation, 0)"
-
-    return nodes.join(below, "node").selectExpr(
-        *("host", "node", "ancestors", "label", "weight", "pages", "volume / pages AS chars"),
-        *("content", "presentation"),
-        f"{importance('content')} AS importance",
-        f"{importance('content_below')} AS branch_importance",
+    # A fixed leaf is on most pages of its node, so a node has at most twice as many as its average page has blocks.
+    frequent = spread.where(f"chars > 0 AND uses >= {2**settings.min_fixed_entropy}D").drop("chars")
+    fixed = joins.lookup_join(frequent, nodes.select("node", "pages"), ["node"], lookup_rows=row_count(nodes))
+    fixed = fixed.where("2 * uses > pages").groupBy("node").agg(F.collect_list("feature").alias("fixed"))
+    return nodes.join(fixed.hint("merge"), "node", "left").selectExpr(
+        *("host", "node", "parent", "label", "weight", "pages", "chars", "content", "presentation"),
+        "weight * coalesce(content + (1 - content) * presentation, 0) AS importance",
+        "coalesce(fixed, array()) AS fixed",
     )
 
 
 def _verdicts(skeletons: DataFrame, tree: DataFrame, limit: float) -> DataFrame:
-    """For each skeleton, whether each of its nodes is ``kept``."""
-    ratings = tree.selectExpr(
-        "node",
-        f"round(importance, 9) >= {limit}D AS strong",
-        f"round(branch_importance, 9) < {limit}D AS weak_branch",
-        # Where all text is repeated, its amount still picks out the article.
-        "round((importance + weight / 20) * chars, 6) AS merit",
-    )
-    rated = joins.lookup_join(skeletons, ratings, ["node"], lookup_rows=row_count(skeletons))
-    gathered = rated.groupBy("skeleton").agg(
-        F.expr("sort_array(collect_list(struct(place, node, strong, ancestors))) AS nodes"),
-        F.expr("collect_list(node) FILTER (WHERE weak_branch) AS weak"),
-        F.expr("max(struct(merit, -place, node, ancestors)) AS main"),
-    )
-    is_kept = "(n.node = main.node AND main.merit > 0) OR (n.strong AND NOT arrays_overlap(n.ancestors, cut))"
-    with_cuts = gathered.selectExpr("*", "explode(array(array_except(weak, main.ancestors))) AS cut")
-    return with_cuts.selectExpr("skeleton", f"transform(nodes, n -> {is_kept}) AS kept")
+    """For each skeleton, whether each of its nodes is ``kept``, and the ``fixed`` leaves of those that are."""
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            kept, fixed = zip(*(_pruned(nodes.as_py(), limit) for nodes in batch["nodes"]))
+            yield {"skeleton": batch["skeleton"], "kept": kept, "fixed": fixed}
+
+    figures = "node", "parent", "weight", "chars", "content", "presentation", "importance", "fixed"
+    rated = joins.salted_join(skeletons.select("skeleton", "place", "node"), tree.select(*figures), ["node"])
+    gathered = rated.groupBy("skeleton").agg(F.sort_array(F.collect_list(F.struct("place", *figures))).alias("nodes"))
+    return map_partitions(gathered, prune, "skeleton bigint, kept array<boolean>, fixed array<bigint>")
+
+
+def _pruned(nodes: list[dict], limit: float) -> tuple[list[bool], list[int]]:
+    """Parents come before their children, so one pass goes up the tree and one down."""
+    by_id = {node["node"]: node | {"volume": 0.0, "varying": 0.0} for node in nodes}
+    # Where all text is repeated, its amount still picks out the article.
+    merits = [round((node["importance"] + node["weight"] / 20) * node["chars"], 6) for node in nodes]
+    standings = [(merit > 0 and node["weight"] >= limit, merit) for node, merit in zip(nodes, merits)]
+    main = standings.index(max(standings)) if any(merits) else None
+    leads_to_main = set() if main is None else {nodes[main]["node"]}
+
+    for node in reversed(by_id.values()):
+        node["volume"] += node["weight"] * node["chars"]
+        node["varying"] += node["weight"] * node["chars"] * (node["content"] or 0)
+        if parent := by_id.get(node["parent"]):
+            parent["volume"] += node["volume"]
+            parent["varying"] += node["varying"]
+        if node["node"] in leads_to_main:
+            leads_to_main.add(node["parent"])
+
+    standing = {None}
+    for node in by_id.values():
+        content = node["varying"] / (node["volume"] or 1)
+        composite = round(node["weight"] * (content + (1 - content) * node["presentation"]), 9)
+        if node["node"] in leads_to_main or (node["parent"] in standing and composite >= limit):
+            standing.add(node["node"])
+    strong = (round(node["importance"], 9) >= limit and node["node"] in standing for node in nodes)
+    kept = [place == main or is_strong for place, is_strong in enumerate(strong)]
+    return kept, [leaf for node, stays in zip(nodes, kept) if stays for leaf in node["fixed"]]

@@ -1,5 +1,8 @@
 """Main-text extraction from made-up sites."""
 
+import math
+from collections import Counter, defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,12 +46,12 @@ def test_any_markup_is_accepted(html):
 
 
 def article(seed):
-    return [prose((seed, "title"), 4), *(prose((seed, part), 30) for part in range(2 + seed % 3)), "The End"]
+    return [prose((seed, "title"), 4), "In short", *(prose((seed, part), 30) for part in range(2 + seed % 3))]
 
 
 def body(seed):
-    title, *paragraphs = article(seed)
-    return f"<h1>{title}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    title, heading, *paragraphs = article(seed)
+    return f"<h1>{title}</h1><h2>{heading}</h2>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
 
 
 def unmarked_page(seed):
@@ -108,3 +111,69 @@ def test_articles_crawled_several_times_keep_all_their_parts(spark):
     rows = [(n, f"https://large.example/{n}", html.format(n, *parts[n % 60])) for n in range(5 * 60)]
     found = extract_main_text(table(spark, rows, PAGES))
     assert tuples(found, "page_id", "text") == [(n, "\n".join(parts[n % 60])) for n in range(5 * 60)]
+
+
+# The page of each site. Its numbered parts differ from page to page, and it should keep all of them up to the second,
+# and of its other text only the headings.
+SITES = {
+    "sections named like furniture": (
+        "<article><h1>{0}</h1><section id='related-work'><h2>Heading</h2><p>{1}</section>"
+        "<h2 id='social-history'>Heading</h2><p>{2}<div class='related-posts'>{3}</div></article>"
+    ),
+    "title in a header": "<header><h1>Site</h1></header><main><header><h1>{0}</h1></header><p>{1}<p>{2}</main>",
+    "blocks with classes": (
+        "<article><p class='lead'><a href='/x'>{0}</a></p><h2 class='title'>Heading</h2><p>{1}"
+        "<div class='band'><h2>Heading</h2></div><p>{2}</article>"
+    ),
+    "many siblings": "".join(f"<div>Fixed {n}</div>" for n in range(12)) + "<div><p>{0}<p>{1}<p>{2}</div><div>Fixed",
+    "deep": "<div>" * 3000 + f"<div>{prose('motto', 900)}</div>" + "<div><p>{0}<p>{1}<p>{2}</div>",
+    "fixed paragraphs": "<p><a href='/'>Home</a> <a href='/a'>About</a><h1>{0}</h1><p>{1}<p>{2}<p>Copyright Nobody",
+    "fixed notice": "<article><h1>{0}</h1><div>We use cookies</div><p>{1}<p>{2}<h3>Legal</h3><p>Small print</article>",
+    "comments": (
+        "<article><h1>{0}</h1><p>{1}<p>{2}<section id='discussion'><h2>Replies</h2><article><p>{3}</article>"
+        "<article><p>{4}</article></section></article>"
+    ),
+}
+
+
+def test_entropy_keeps_all_of_an_article_and_nothing_of_its_template(spark):
+    rows, expected = [], []
+    for host, page in enumerate(SITES.values()):
+        kept = [text for text in blocks(page) if text in ("{0}", "{1}", "{2}", "Heading")]
+        for number in range(30):
+            parts = [prose((number, count), count) for count in (8, 40, 50, 30, 2000)]
+            expected.append((len(rows), "\n".join(kept).format(*parts)))
+            rows.append((len(rows), f"https://site{host}.example/{number}", page.format(*parts)))
+    assert_same_rows(tuples(extract_main_text(table(spark, rows, PAGES)), "page_id", "text"), expected)
+
+
+def test_of_equally_good_nodes_the_first_is_the_main_one(spark):
+    html = "<div class='b'>first</div><div class='a'>other</div><nav>{}</nav>"
+    pages = table(spark, [(number, "//tie.example", html.format(number)) for number in range(6)], PAGES)
+    assert tuples(extract_main_text(pages), "text") == [("first",)] * 6
+
+
+def test_importance_equals_that_of_a_plain_style_tree(spark):
+    pages = [write(seed) for seed in range(9) for write in (unmarked_page, marked_page)]
+    layouts, leaves = defaultdict(Counter), defaultdict(Counter)
+    for regions, found in map(outline, pages):
+        paths = {None: ()}
+        for region in regions:
+            paths[region] = (*paths[region.parent], (region.label, region.weight))
+            layouts[paths[region]][tuple(region.layout)] += 1
+        for block in set(found):
+            leaves[paths[block.region]][block.text, block.link_chars] += 1
+
+    def importance(path):
+        count, texts = layouts[path].total(), leaves[path].items()
+        if not texts:
+            return 0.0
+        entropy = sum(len(text) * math.log(uses, count) for (text, _), uses in texts)
+        linked = sum(links * uses for (_, links), uses in texts) / sum(len(text) * uses for (text, _), uses in texts)
+        content = (1 - entropy / sum(len(text) for (text, _), _ in texts)) * (1 - linked)
+        variety = -sum(uses / count * math.log(uses / count, count) for uses in layouts[path].values())
+        return path[-1][1] * (content + (1 - content) * variety * (1 - 0.9 ** len(layouts[path])))
+
+    tree = site_style_tree(table(spark, [(0, "//one.example", page) for page in pages], PAGES))
+    expected = [(path[-1][0], layouts[path].total(), importance(path)) for path in layouts]
+    assert_same_rows(tuples(tree, "label", "pages", "importance"), expected)
