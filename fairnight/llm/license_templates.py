@@ -1,10 +1,16 @@
 """Wordings by which common licences are granted: their own short texts, their standard headers and usual notices."""
 
+import re
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairnight.execution import small_table
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# A licence that is worded like a template but has another name or version.
+UNKNOWN = "LicenseRef-Unknown"
 
 # SPDX identifiers, and the names by which notices refer to each licence.
 _NAMES = {
@@ -50,10 +56,7 @@ this software, even if advised of the possibility of such damage."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
-required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
-BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
-language governing permissions and limitations under the License."""
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
@@ -61,29 +64,62 @@ Public License as published by the Free Software Foundation, either version {ver
 option) any later version."""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
-_TEXTS = (
-    ("MIT", _MIT),
-    ("ISC", _ISC),
-    ("BSD-2-Clause", _BSD.format("")),
-    ("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
-    ("Apache-2.0", _APACHE),
-    ("MPL-2.0", _MOZILLA),
-    ("GPL-2.0", _GNU.format(name="General", version="2")),
-    ("GPL-3.0", _GNU.format(name="General", version="3")),
-    ("LGPL-2.1", _GNU.format(name="Lesser General", version="2.1")),
-    ("LGPL-3.0", _GNU.format(name="Lesser General", version="3")),
-    ("AGPL-3.0", _GNU.format(name="Affero General", version="3")),
-    ("Unlicense", _UNLICENSE),
-    (RESERVED, "All rights reserved."),
-)
+# The kind, version and date of each GNU licence.
+_GNU_EDITIONS = {
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+_GNU_TITLE = "GNU {name} Public License\nVersion {version}, {date}"
+
+
+class Template(NamedTuple):
+    """A wording of a licence, and the ``marks``, its name and version, that a statement of this licence must have."""
+
+    license: str
+    text: str
+    marks: tuple[str, ...] = ()
+
+
+def _marks(name: str) -> tuple[str, ...]:
+    """The title and the version in a name."""
+    parts = re.match(r"(?i)(?:the |a )?(.+?)(?: License)?(?:,?(?: version)? (\d[\d.]*)(?: .*)?)?$", name).groups()
+    return tuple(filter(None, parts))
+
+
+def _notices(name: str) -> list[str]:
+    """The name alone is a notice too, unless it is a single word."""
+    bare = re.sub("^(the|a) ", "", name)
+    return [notice.format(name) for notice in _NOTICES] + [bare] * (" " in bare)
+
 
 TEMPLATES = (
-    *_TEXTS,
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
+    Template("MIT", _MIT),
+    Template("ISC", _ISC),
+    Template("BSD-2-Clause", _BSD.format("")),
+    Template("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
+    Template("Apache-2.0", _APACHE, ("Apache", "2.0")),
+    Template("MPL-2.0", _MOZILLA, ("Mozilla Public", "2.0")),
+    Template("Unlicense", _UNLICENSE),
+    Template(RESERVED, "All rights reserved."),
+    *(
+        Template(spdx, wording.format(name=name, version=version, date=date), (f"GNU {name} Public", version))
+        for spdx, (name, version, date) in _GNU_EDITIONS.items()
+        for wording in (_GNU, _GNU_TITLE)
+    ),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}", (spdx,)) for spdx in _NAMES),
+    *(Template(spdx, text, _marks(name)) for spdx in _NAMES for name in _NAMES[spdx] for text in _notices(name)),
 )
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """The built-in templates as ``license`` and ``text``."""
-    return small_table(spark, TEMPLATES, "license string, text string")
+    """The built-in templates as ``license``, ``text`` and ``marks``."""
+    return small_table(spark, TEMPLATES, "license string, text string, marks array<string>")
+
+
+def templates_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole licence texts as templates, from files that are named ``LICENSE_ID.txt`` as in the SPDX licence list."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from fairnight.execution import checkpoint, row_count, with_computed
 from fairnight.llm.corpus import text_of
-from fairnight.llm.license_templates import RESERVED, standard_templates
+from fairnight.llm.license_templates import RESERVED, UNKNOWN, standard_templates
 from fairnight.operators.joins import lookup_join
+from fairnight.sources.columns import conform
 
-_TERM = r"\p{L}[\p{L}\p{N}]*|\p{N}[\p{N}.]*(?<!\.)"
+# A word, or a version number without its "v".
+_TERM = r"(?!v\d)\p{L}[\p{L}\p{N}]*|\p{N}[\p{N}.]*(?<!\.)"
 _TEXT = ["content", "is_license_file"]
 _PASSAGE = [*_TEXT, "passage"]
+# What parts sentences, lines, paragraphs and blocks.
+_GAPS = (r"[.!?] +|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n[ \t]*\n")
+# A row with paths is about as large as this many narrow ones.
+_PATH_ROW_WEIGHT = 10
 
 
 @dataclass(frozen=True)
@@ -21,6 +27,8 @@ class LicenseRules:
 
     # The least cosine similarity between a passage and a template.
     min_similarity: float = 0.6
+    # How many of a template's terms a passage must have, if there are as many. One rare word can reach any cosine.
+    min_terms: int = 3
     # A pattern that a statement must match as well. The empty one rules out nothing.
     legal_words: str = ""
     # The names of files that state the licence of their directory.
@@ -32,13 +40,16 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each file (``doc_id``, ``repository``, ``path``, ``text``).
 
-    Headers and notices are looked for in the whole text: in each line, each paragraph, each comment block, and in
+    Headers and notices are looked for in the whole text: in each sentence, line, paragraph and comment block, and in
     a licence file also the file as a whole. They are compared with the ``templates`` (``license``, ``text``) by the
     cosine of sparse TF-IDF vectors. Terms are weighted by their rarity among the templates, so the verdict on a file
     does not depend on the rest of the corpus. A file that grants no licence itself takes that of the licence file
     in the nearest directory at or above its own, within its repository. A mere "all rights reserved" counts only if
     the file grants nothing, but then it does count: such a file inherits nothing.
 
+    Licences of one family differ in little but name and version, which a template may list as its ``marks``. A passage
+    that resembles only templates whose marks it lacks gives ``UNKNOWN`` if it speaks of a licence, and else nothing.
+
     Returns ``doc_id``, ``repository``, ``path``, ``license``, ``similarity``, ``origin`` (``license_file``,
     ``header``, ``inherited`` or ``none``) and ``license_path``, the file that states the licence. Among a file's
     matches, the one wins whose similarity exceeds the limit most, weighted by the size of its template, so that a
@@ -51,24 +62,32 @@ def scan_licenses(
     files = files.withColumns({"is_license_file": is_license_file, "content": F.unhex(F.md5("text"))})
     templates = standard_templates(files.sparkSession) if templates is None else templates
 
-    verdicts = _best_matches(_passages(files, rules), templates, rules.min_similarity)
+    verdicts = _best_matches(_passages(files, rules), templates, rules)
     stated = lookup_join(files.drop("text"), verdicts, _TEXT, "left").drop("content")
     return _inherit(checkpoint(stated))
 
 
 def _passages(files: DataFrame, rules: LicenseRules) -> DataFrame:
     text = F.regexp_replace("text", r"\r\n?", "\n")
-    lines, paragraphs, blocks = (F.split(text, gap) for gap in (r"\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n[ \t]*\n"))
     whole = F.when(F.col("is_license_file"), F.array(text)).otherwise(F.array())
-    legal = F.filter(F.concat(lines, paragraphs, blocks, whole), lambda passage: passage.rlike(rules.legal_words))
+    passages = F.concat(*(F.split(text, gap) for gap in _GAPS), whole)
+    legal = F.filter(passages, lambda passage: passage.rlike(rules.legal_words)) if rules.legal_words else passages
     return files.select(*_TEXT, F.posexplode(F.array_distinct(legal)).alias("passage", "text"))
 
 
 def _terms() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+    return F.regexp_extract_all(F.expr("replace(lower(text), 'licenc', 'licens')"), F.lit(_TERM), 0)
+
 
+def _spelled(text: Column) -> Column:
+    """The words between single blanks, with "v2.0" as "2", so that one such text can be looked for in another."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\d+(?:\.\d+)*"), 0)
+    return F.regexp_replace(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), r"\.0(?= )| v(?= \d)", "")
 
-def _within_reach(passages: DataFrame, idf: dict[str, float], unknown_idf: Column, min_similarity: float) -> DataFrame:
+
+def _within_reach(
+    passages: DataFrame, idf: dict[str, float], unknown_idf: Column, min_similarity: float, fewest_terms: int
+) -> DataFrame:
     """Leave out, before any shuffle, only passages that cannot be similar enough to any template.
 
     A term that no template has adds to the length of a passage's vector but to no product. So no cosine exceeds the
@@ -86,7 +105,8 @@ def _within_reach(passages: DataFrame, idf: dict[str, float], unknown_idf: Colum
     unknown = (F.size(F.array_distinct("terms")) - F.size(F.array_distinct("known"))) * F.pow(unknown_idf, 2)
     # A cosine may be rounded up to the limit.
     share = max(min_similarity - 1e-9, 0) ** 2
-    return termed.where((1 - share) * known >= share * unknown).select(*passages.columns)
+    is_hopeful = F.when(F.size("known") >= fewest_terms, (1 - share) * known >= share * unknown)
+    return termed.where(is_hopeful).select(*passages.columns)
 
 
 def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,14 +115,15 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    templates = templates.select(F.col("license").cast("string"), text_of("text").alias("text")).dropna().distinct()
-    templates = checkpoint(templates.withColumn("template", F.xxhash64("license", "text")))
+def _best_matches(passages: DataFrame, templates: DataFrame, rules: LicenseRules) -> DataFrame:
+    templates = conform(templates, {"license": "string", "text": "string", "marks": "array<string>"})
+    templates = templates.withColumn("text", text_of("text")).dropna(subset="license").distinct()
+    templates = checkpoint(templates.withColumn("template", F.xxhash64(*templates.columns)))
 
     def rarity(template_count: Column) -> Column:
         return 1 + F.ln((1 + row_count(templates)) / (1 + template_count))
 
-    of_templates = checkpoint(_term_frequencies(templates, ["template", "license"]))
+    of_templates = checkpoint(_term_frequencies(templates, ["template"]))
     bound = row_count(of_templates)
     rarities = of_templates.groupBy("term").agg(rarity(F.count("*")).alias("idf"))
 
@@ -112,16 +133,30 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
         norm = f"sqrt(sum(weight * weight) OVER (PARTITION BY {', '.join(keys)}))"
         return weighted.selectExpr(*keys, "term", f"weight / {norm} AS {name}", f"{norm} AS {name}_norm")
 
+    needed = F.least(F.size(F.array_distinct(_terms())), F.lit(rules.min_terms)).alias("needed")
+    demands = templates.select("template", "license", needed, F.transform("marks", _spelled).alias("marks"))
+    limits = rarity(F.lit(0)), rules.min_similarity, demands.agg(F.min("needed")).first()[0] or 0
     # Copies of a text, as licence files mostly are, are compared once.
-    passages = _within_reach(passages, dict(rarities.collect()), rarity(F.lit(0)), min_similarity).distinct()
+    passages = checkpoint(_within_reach(passages, dict(rarities.collect()), *limits).distinct())
     # One shuffle of the passages serves all the grouping of their terms.
     found = unit_vectors(_term_frequencies(passages.repartition(*_PASSAGE), _PASSAGE), _PASSAGE, "found")
-    known = unit_vectors(of_templates, ["template", "license"], "known")
-    products = lookup_join(found, known, ["term"], lookup_rows=bound).groupBy(*_PASSAGE, "template", "license")
-    cosines = products.agg(F.expr("round(sum(found * known), 9) AS similarity"), F.expr("max(known_norm) AS size"))
-    evidence = f"round((similarity - {min_similarity}D) * size, 6)"
-    rank = f"struct(license = '{RESERVED}' AS reserved, -{evidence} AS doubt, license, similarity)"
-    best = cosines.where(F.col("similarity") >= min_similarity).groupBy(*_TEXT).agg(F.expr(f"min({rank}) AS best"))
+    known = unit_vectors(of_templates, ["template"], "known")
+    products = lookup_join(found, known, ["term"], lookup_rows=bound).groupBy(*_PASSAGE, "template")
+    figures = "round(sum(found * known), 9) AS similarity", "max(known_norm) AS size", "count(*) AS common"
+    similar = products.agg(*map(F.expr, figures)).where(F.col("similarity") >= rules.min_similarity)
+    matches = lookup_join(similar, demands, ["template"], where="common >= needed", lookup_rows=row_count(templates))
+    return _verdicts(matches.join(passages.hint("merge"), _PASSAGE), rules.min_similarity)
+
+
+def _verdicts(matches: DataFrame, min_similarity: float) -> DataFrame:
+    """Each passage goes by its best template whose marks it has, if any, and each text by its best passage."""
+    lacks_mark = F.coalesce(F.exists("marks", lambda mark: ~F.col("words").contains(mark)), F.lit(False))
+    matches = matches.withColumn("words", _spelled(F.col("text"))).withColumn("differs", lacks_mark)
+    evidence, name = f"round((similarity - {min_similarity}D) * size, 6)", f"if(differs, '{UNKNOWN}', license)"
+    rank = f"struct(license = '{RESERVED}' AS reserved, -{evidence} AS doubt, {name} AS license, similarity)"
+    stated = matches.where("NOT differs OR contains(words, ' licen')")
+    of_passages = stated.groupBy(*_PASSAGE).agg(F.expr(f"min(struct(differs, {rank} AS best)).best AS best"))
+    best = of_passages.groupBy(*_TEXT).agg(F.min("best").alias("best"))
     return best.select(*_TEXT, "best.license", "best.similarity")
 
 
@@ -135,9 +170,9 @@ def _inherit(files: DataFrame) -> DataFrame:
 
     ancestors = "explode(transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))) AS ancestor"
     lineage = files.where("directory IS NOT NULL").select(*place).distinct().selectExpr(*place, ancestors)
-    offers = lookup_join(lineage, grants, ["repository", "ancestor"])
+    offers = lookup_join(lineage, grants, ["repository", "ancestor"], row_weight=_PATH_ROW_WEIGHT)
     nearest = offers.groupBy(*place).agg(F.min("above").alias("above"))
-    return lookup_join(files, nearest, place, "left").selectExpr(
+    return lookup_join(files, nearest, place, "left", row_weight=_PATH_ROW_WEIGHT).selectExpr(
         "doc_id",
         "repository",
         "path",

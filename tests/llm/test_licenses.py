@@ -1,19 +1,20 @@
 """Licence detection and inheritance. The repositories and their files are made up."""
 
 import math
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from fairnight.llm import licenses
-from fairnight.llm.license_templates import RESERVED, TEMPLATES
+from fairnight.llm.license_templates import RESERVED, TEMPLATES, UNKNOWN, templates_in
 from fairnight.llm.licenses import LicenseRules, scan_licenses
 from tests.llm.support import prose, table
 from tests.support import assert_same_rows, tuples
 
 FILES = "doc_id bigint, repository string, path string, text string"
-TEXT = {name: text for name, text in reversed(TEMPLATES)}
+TEXT = {name: text for name, text, _ in reversed(TEMPLATES)}
 MIT_FILE = f"MIT License\n\nCopyright (c) 2020 A. Nobody. All rights reserved.\n\n{TEXT['MIT']}"
 
 
@@ -22,9 +23,9 @@ def commented(text):
 
 
 def test_every_template_is_told_from_all_others(spark):
-    rows = [(number, "r", f"{number}.py", commented(text)) for number, (_, text) in enumerate(TEMPLATES)]
+    rows = [(number, "r", f"{number}.py", commented(text)) for number, (_, text, _) in enumerate(TEMPLATES)]
     found = scan_licenses(table(spark, rows, FILES))
-    assert tuples(found, "doc_id", "license") == [(number, name) for number, (name, _) in enumerate(TEMPLATES)]
+    assert tuples(found, "doc_id", "license") == [(number, name) for number, (name, *_) in enumerate(TEMPLATES)]
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark, any_size):
@@ -85,7 +86,7 @@ def test_a_notice_needs_no_particular_word(spark):
 
 
 def test_the_scan_equals_one_that_compares_every_passage(spark, monkeypatch):
-    wordings = [text.split() for _, text in TEMPLATES]
+    wordings = [text.split() for _, text, _ in TEMPLATES]
     wordings += [part for whole in wordings for part in (whole[len(whole) // 2 :], whole * 3)]
     texts = [f"{' '.join(wording)} {prose(count, count)}" for wording in wordings for count in (0, 2, 4, 7, 20, 90)]
     files = table(spark, [(number, "r", f"{number}.txt", text) for number, text in enumerate(texts)], FILES)
@@ -93,3 +94,51 @@ def test_the_scan_equals_one_that_compares_every_passage(spark, monkeypatch):
     assert {row.origin for row in found} == {"header", "none"}
     monkeypatch.setattr(licenses, "_within_reach", lambda passages, *_: passages)
     assert_same_rows(found, scan_licenses(files).collect())
+
+
+def test_a_stray_word_states_nothing_and_another_edition_is_unknown(spark):
+    cases = [
+        ("Mit.", None),
+        ("Nd.", None),
+        ("By the nd of.", None),
+        ("MIT License", "MIT"),
+        (f"{prose(1, 60)}. This work is licensed under the MIT License. {prose(2, 60)}", "MIT"),
+        ("Licensed under the GNU General Public Licence v3.0", "GPL-3.0"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        (TEXT["GPL-3.0"].replace("version 3", "version 1"), UNKNOWN),
+        (TEXT["GPL-2.0"].replace("GNU", "GNU Library"), UNKNOWN),
+        (TEXT["GPL-3.0"].replace("General\nPublic", "Free Documentation"), UNKNOWN),
+        ("Distributed under the terms of the Mozilla Public License, version 1.1.", UNKNOWN),
+    ]
+    rows = [(number, "r", f"{number}/LICENSE", f"{prose(0, 50)}\n\n{text}") for number, (text, _) in enumerate(cases)]
+    found = scan_licenses(table(spark, rows, FILES))
+    assert tuples(found, "doc_id", "license") == [(number, name) for number, (_, name) in enumerate(cases)]
+
+
+def test_the_scan_equals_plain_cosines_and_a_walk_up_the_tree(spark, tmp_path):
+    # Made-up licences, which the files quote in part and with words of their own.
+    rng, wordings = random.Random(4), {f"Own-{number}": prose(f"terms {number}", 40).split() for number in range(5)}
+    for name, wording in wordings.items():
+        (tmp_path / f"{name}.txt").write_text(" ".join(wording))
+
+    def vector(words):
+        rarity = {word: 1 + math.log(6 / (1 + sum(word in other for other in wordings.values()))) for word in words}
+        weights = {word: (1 + math.log(count)) * rarity[word] for word, count in Counter(words).items()}
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    texts, stated, known = {}, {}, {name: vector(wording) for name, wording in wordings.items()}
+    for number in range(150):
+        path = (*rng.choices("abc", k=rng.randrange(1, 5)), rng.choice(["LICENSE", f"{number}.c", f"{number}.h"]))
+        texts[path] = rng.choice([*wordings.values()])[: rng.randrange(40)] + prose(number, 12).split()
+    for path, words in texts.items():
+        cosines = ((sum(x * known[name].get(word, 0) for word, x in vector(words).items()), name) for name in known)
+        if (best := max(cosines))[0] >= 0.6:
+            stated[path] = (*best, "/".join(path))
+
+    def verdict(path):
+        upwards = [path, *((*path[:depth], "LICENSE") for depth in reversed(range(len(path))))]
+        return "/".join(path), *next((stated[place] for place in upwards if place in stated), [None] * 3)
+
+    files = table(spark, [(0, "r", "/".join(path), " ".join(words)) for path, words in texts.items()], FILES)
+    found = scan_licenses(files, templates_in(spark, str(tmp_path)))
+    assert_same_rows(tuples(found, "path", "similarity", "license", "license_path"), map(verdict, texts))
