@@ -117,11 +117,11 @@ def _read_text_columns(spark: SparkSession, path: str, keep_short: bool) -> Data
 
 def _line_breaks(spark: SparkSession, path: str) -> tuple[bool, bool]:
     """Whether any value has a line break, and if so whether Spark's parser would give a task more than its share."""
-    states = csv_records.chunk_states(csv_records.read_lines(spark, path))
-    csv_records.require_closed_quotes(states)
+    lines = csv_records.read_lines(spark, path)
+    if lines.where("opens").isEmpty():
+        return False, False
     share = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    has_breaks, is_large = states.selectExpr("any(opens)", f"any(file_size > {share} AND file NOT LIKE '%.gz')").first()
-    return has_breaks, has_breaks and is_large
+    return True, not csv_records.chunk_states(lines).where(f"file_size > {share} AND file NOT LIKE '%.gz'").isEmpty()
 
 
 class CsvExport(CommitLog):

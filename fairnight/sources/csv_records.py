@@ -49,26 +49,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def chunk_states(lines: DataFrame) -> DataFrame:
     """For each chunk: whether it ``begins_inside`` and ``ends_inside`` quotes, and the first line that closes any.
 
-    It also tells if any line of it ``opens`` quotes, the ``file_size``, and whether it ``is_first`` or ``is_last``.
+    It also tells the ``file_size``, and whether the chunk ``is_first``. A file that ends inside quotes is an error,
+    since all its remaining rows would be taken for one value.
     """
     # Lines that flip the state are so rare that a list of them is short, and a chunk bounds it in any case.
     chunks = lines.groupBy(*_CHUNK, "file_size").agg(
         F.expr("max(if(opens = stays_open, 2 * line + int(opens), NULL)) AS settling"),
         F.expr("collect_list(if(opens AND NOT stays_open, line, NULL)) AS flips"),
         F.expr("min(if(stays_open, NULL, line)) AS first_close"),
-        F.expr("any(opens) AS opens"),
     )
     turns = "size(filter(flips, line -> settling IS NULL OR 2 * line > settling)) + coalesce(settling % 2, 0)"
-    chunks = chunks.selectExpr("*", "settling IS NOT NULL AS settles", f"{turns} AS turns")
+    chunks = chunks.selectExpr("* EXCEPT (flips)", "settling IS NOT NULL AS settles", f"{turns} AS turns")
     neighbours = (f"{side}(file) OVER (PARTITION BY file ORDER BY chunk) IS NULL" for side in ("lag", "lead"))
     ends = dict(zip(("is_first", "is_last"), map(F.expr, neighbours)))
-    return checkpoint(_with_states(chunks, "file", "chunk").withColumns(ends).drop("flips"))
-
-
-def require_closed_quotes(states: DataFrame) -> None:
-    """Fail if a file ends inside quotes, where all its remaining rows would be taken for one value."""
+    states = checkpoint(_with_states(chunks, "file", "chunk").withColumns(ends))
     if damaged := states.where("is_last AND ends_inside").first():
         raise DamagedInputError(f"The CSV file {damaged.file} has a quote that is never closed")
+    return states
 
 
 def read_fields(spark: SparkSession, path: str, names: Sequence[str], *, allow_short: bool) -> DataFrame:
@@ -108,7 +105,6 @@ def _with_states(rows: DataFrame, group: str, order: str) -> DataFrame:
 def _records(lines: DataFrame) -> DataFrame:
     """The ``file`` and text of each ``record`` of some stored lines, and whether it ``is_header``."""
     states = chunk_states(lines)
-    require_closed_quotes(states)
     # A chunk that lies wholly inside one value passes its lines, and those after it, further back.
     earlier = "OVER (PARTITION BY file ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     homes = states.selectExpr("*", "struct(chunk, is_first) AS own").selectExpr(
