@@ -30,7 +30,7 @@ from fairnight.sources.workspace import Workspace
 
 INTERCEPT = "(intercept)"
 # The most counts of pairs that are ever fetched, at about 100 bytes each.
-LOCAL_PAIRS = 500_000
+LOCAL_PAIRS = 1_000_000
 _TWO_CATEGORIES = "(category <> other_category) IS TRUE"
 _CATEGORY_WEIGHTS = pa.schema([("feature", pa.string()), ("coefficient", pa.float64())])
 
