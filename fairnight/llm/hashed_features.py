@@ -19,9 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns, map_partitions
 from fairnight.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from fairnight.llm.hashing import ascii_lower, is_alphanumeric, word_places
-from fairnight.llm.tasks import Columns, broadcasting, lots, map_partitions, slices
+from fairnight.llm.tasks import broadcasting, lots, slices
 
 MAX_ENTRIES = 1_000_000
 # A longer word stays in the tail, which bounds the head in bytes. It is also hashed on its own.
@@ -91,7 +92,8 @@ class Vocabulary:
     @classmethod
     def of(cls, texts: DataFrame, space: FeatureSpace) -> Self:
         """Count the words of every ``text``, then the pairs of frequent words, and keep the most frequent of each."""
-        counts = map_partitions(texts.select("text"), _count_words, "feature binary, count bigint")
+        texts = texts.select("text")
+        counts = map_partitions(texts, _count_words, "feature binary, count bigint")
         words = _most_frequent(counts.where(f"length(feature) <= {_SHORT_WORD}"), space.head_words)
         states = continued_crc(np.zeros(len(words), np.uint32), words)
         head = cls(space, words.cast(pa.large_binary()), states, np.empty(0, np.int64), np.empty(0, np.uint32))
@@ -99,7 +101,7 @@ class Vocabulary:
             return head
 
         with broadcasting(texts.sparkSession, head) as shared:
-            counts = map_partitions(texts.select("text"), partial(_count_pairs, head=shared), "feature long, count long")
+            counts = map_partitions(texts, partial(_count_pairs, head=shared), "feature bigint, count bigint")
             pairs = np.sort(_most_frequent(counts, space.head_pairs).to_numpy())
         crcs = _with_next_word(states[pairs >> 32], words.take(pairs & 0xFFFFFFFF))
         return replace(head, pairs=pairs, pair_buckets=crcs % space.buckets)

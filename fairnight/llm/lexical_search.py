@@ -17,12 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns, map_partitions
 from fairnight.execution import checkpoint, row_count, store
 from fairnight.llm.arrays import flat_bytes, offsets_of, owners, ranges, run_starts
 from fairnight.llm.corpus import NO_ID, text_of
 from fairnight.llm.hashing import Hashes, ascii_lower, is_alphanumeric, word_hashes
 from fairnight.llm.range_maximum import DOCUMENT_BITS, PostingLists, TopHits
-from fairnight.llm.tasks import Columns, broadcasting, lots, map_partitions, map_slices, slices
+from fairnight.llm.tasks import broadcasting, lots, map_slices, slices
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.ranking import top_rows_per_group
 from fairnight.sources.files import temporary_folder
@@ -46,9 +47,9 @@ _ONE_ROW_PER_GROUP = {"parquet.block.size": 1 << 20, "parquet.page.size.row.chec
 class BM25:
     """BM25 in integers, so that scores and ties are the same on any machine.
 
-    A term weighs ``floor(1000 ln((N + 1) / (df + 0.5)))``, where ``N`` counts the documents that have a term. Its impact
-    on a document is ``tf / (tf + k1 (1 - b + b n / mean n))`` in millionths, with the bracket in hundredths and both
-    rounded down. A score is the sum of weight times impact over the terms of a query, repeats included.
+    A term weighs ``floor(1000 ln((N + 1) / (df + 0.5)))``, where ``N`` counts the documents that have a term. Its
+    impact on a document is ``tf / (tf + k1 (1 - b + b n / mean n))`` in millionths, with the bracket in hundredths and
+    both rounded down. A score is the sum of weight times impact over the terms of a query, repeats included.
     """
 
     k1_tenths: int = 8
@@ -154,7 +155,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         ids, lengths, hashes = map(np.concatenate, zip(*lot))
         by_id = np.argsort(ids, kind="stable")
         numbers, terms = pd.factorize(hashes, sort=True)
-        postings, counts = np.unique(numbers << DOCUMENT_BITS | np.repeat(np.argsort(by_id), lengths), return_counts=True)
+        uses = numbers << DOCUMENT_BITS | np.repeat(np.argsort(by_id), lengths)
+        postings, counts = np.unique(uses, return_counts=True)
         lists, documents = np.divmod(postings, 1 << DOCUMENT_BITS)
         narrow = {"lengths": lengths[by_id], "list_sizes": np.bincount(lists), "documents": documents, "counts": counts}
         yield {"ids": [ids[by_id]], "terms": [terms]} | {name: [part.astype(np.int32)] for name, part in narrow.items()}
@@ -197,7 +199,7 @@ def _whole_queries(terms: np.ndarray, queries: np.ndarray, postings: np.ndarray)
 
 
 def _posting_lists(segment: dict[str, np.ndarray], used: np.ndarray, bm25: BM25, size: CorpusSize) -> PostingLists:
-    """Impacts depend on the whole corpus and on the search, so they and their tables are made for the ``used`` lists."""
+    """Impacts depend on the corpus and the search, so they and their tables are made here, for the ``used`` lists."""
     list_sizes = segment["list_sizes"][used]
     postings = ranges(offsets_of(segment["list_sizes"])[used], list_sizes)
     documents, counts = segment["documents"][postings], segment["counts"][postings].astype(np.int64)

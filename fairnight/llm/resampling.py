@@ -18,11 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns, map_partitions
 from fairnight.execution import checkpoint, small_table
 from fairnight.llm.arrays import sums
 from fairnight.llm.corpus import KEY, keyed_rows, keyed_texts, text_of
 from fairnight.llm.hashed_features import FeatureSpace, Vocabulary
-from fairnight.llm.tasks import Columns, broadcasting, map_partitions, map_slices, slices
+from fairnight.llm.tasks import broadcasting, map_slices, slices
 from fairnight.operators.joins import lookup_join
 
 # Spark's increasing ids count the rows of a partition in this many low bits, below the number of the partition.
@@ -89,7 +90,7 @@ def resample(
 def keep_drawn(
     documents: DataFrame, target: DataFrame, space: FeatureSpace = FeatureSpace(), draw: Draw = Draw()
 ) -> DataFrame:
-    """The documents that ``resample`` draws, with all their columns. If a repeated row is drawn, all its copies stay."""
+    """The documents that ``resample`` draws, with all their columns. A drawn row stays with all its repeats."""
     drawn = resample(documents, target, space, draw).where("rank IS NOT NULL").select(*KEY).distinct()
     return lookup_join(keyed_rows(documents), drawn, KEY, "left_semi").select("row.*")
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from fairnight.batches import Columns, map_partitions
 from fairnight.llm.arrays import changes, flat_bytes
 from fairnight.llm.hashing import ascii_lower, is_space, window_hashes, word_hashes
-from fairnight.llm.tasks import Columns, map_partitions, slices
+from fairnight.llm.tasks import slices
 
 _STRIPES = 64
 _STRIPE = "stripe int, counts binary"

@@ -23,9 +23,10 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns, map_partitions
 from fairnight.execution import checkpoint, row_count, spread
 from fairnight.llm.corpus import text_of
-from fairnight.llm.tasks import Columns, map_partitions, slices
+from fairnight.llm.tasks import slices
 from fairnight.llm.warc_records import format_record, parse_record
 from fairnight.llm.zip_directory import DEFLATED, STORED, DamagedArchiveError, members, read_range
 from fairnight.operators.joins import lookup_join, salted_join

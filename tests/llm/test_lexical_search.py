@@ -44,7 +44,7 @@ def ranked(rows, queries, limit, bm25):
         for key, counts, size in corpus:
             damper = bm25.k1_tenths * (100 - bm25.b_percent + bm25.b_percent * size * len(corpus) // total)
             impacts = {term: 10**9 * counts[term] // (1000 * counts[term] + damper) for term in asked.keys() & counts}
-            hits.append((-sum(asked[term] * rarity[term] * impact for term, impact in impacts.items()), key is None, key))
+            hits.append((-sum(asked[term] * rarity[term] * impacts[term] for term in impacts), key is None, key))
         yield from ((item, rank, key, -cost) for rank, (cost, _, key) in enumerate(sorted(hits)[:limit], 1) if cost)
 
 

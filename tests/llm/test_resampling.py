@@ -32,11 +32,11 @@ def resampled(rows, target, space, draw):
     found = Counter(bucket for _, text in rows for bucket in buckets(text))
     wanted = Counter(bucket for text in target for bucket in buckets(text))
     all_found, all_wanted = found.total() + space.buckets, wanted.total() + space.buckets
-    gains = {at: math.floor(1000 * math.log((wanted[at] + 1) * all_found / ((found[at] + 1) * all_wanted))) for at in found}
+    ratios = {bucket: (wanted[bucket] + 1) * all_found / ((found[bucket] + 1) * all_wanted) for bucket in found}
     results = []
     for key, text in rows:
         lot = int(hashlib.sha256(f"{draw.seed}:{'' if key is None else key}".encode()).hexdigest()[:8], 16)
-        weight = sum(gains[bucket] for bucket in buckets(text))
+        weight = sum(math.floor(1000 * math.log(ratios[bucket])) for bucket in buckets(text))
         noise = math.floor(-1000 * math.log(-math.log((lot + 0.5) / 2**32)))
         results.append([key, len(buckets(text)), weight, weight + noise, None])
     eligible = [result for result, (_, text) in zip(results, rows) if len(features(text, 1)) >= draw.min_words]
