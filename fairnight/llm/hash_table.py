@@ -1,6 +1,6 @@
 """A table from 64-bit keys to numbers, kept as shards of sorted hash arrays, that tasks can consult at any size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -11,19 +11,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, union_all
+from fairnight.batches import Columns, map_partitions, release_memory
+from fairnight.execution import checkpoint, row_count, task_count, union_all
 from fairnight.llm.arrays import changes, list_array, run_starts
 from fairnight.llm.hashing import mix
-from fairnight.llm.tasks import Columns, map_partitions, map_slices, release_memory
+from fairnight.llm.tasks import broadcasting, map_slices
 
 # An entry takes 12 bytes. No table of more entries than this is broadcast.
 BROADCAST_ENTRIES = 8_000_000
 SHARD_ENTRIES = 250_000
 # How much text asks the table together. More text shares more of its keys.
 BLOCK_BYTES = 2 << 20
+# A task answers about as many questions as this many blocks ask.
+TASK_BLOCKS = 16
 
 # Takes keys and a default, and gives the value of each key.
 Lookup = Callable[[np.ndarray, float], np.ndarray]
+Keys = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 Work = Callable[[pa.RecordBatch, Lookup], Columns]
 
 
@@ -84,25 +88,37 @@ class HashTable:
         shard_count, size = shards.agg(F.max("shard_count"), F.sum("size")).first()
         return cls(shards.select("shard", *SortedArrays._fields), shard_count or 1, size or 0)
 
-    def apply(self, rows: DataFrame, work: Work, schema: str) -> DataFrame:
-        """Run ``work`` on blocks of ``rows``. Which keys it looks up must not depend on the values it gets.
+    def apply(self, rows: DataFrame, keys: Keys, work: Work, schema: str) -> DataFrame:
+        """Run ``work`` on blocks of ``rows`` now. It may look up what ``keys`` gives for the block.
 
-        A small table is broadcast. A large one stays where it is: each block sends its distinct keys to the shards
-        and is worked on when the answers are back. The result is the same.
+        A small table is broadcast for as long as that takes. A large one stays where it is: each block sends its
+        distinct keys to the shards and is worked on when the answers are back. The result is the same.
         """
         if self.size <= BROADCAST_ENTRIES:
-            arrays = rows.sparkSession.sparkContext.broadcast(SortedArrays.of(self.shards.toArrow()))
-            release_memory()
-            return map_slices(rows, lambda block: work(block, arrays.value.lookup), schema, BLOCK_BYTES)
+            with broadcasting(rows.sparkSession, SortedArrays.of(self.shards.toArrow())) as arrays:
+                release_memory()
+                return checkpoint(map_slices(rows, lambda block: work(block, arrays.value.lookup), schema, BLOCK_BYTES))
 
         blocks = map_slices(rows, _freeze, "content binary", BLOCK_BYTES)
         blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
-        ask = partial(_ask, work=work, shard_count=self.shard_count)
+        at_blocks = union_all([blocks, self.answers(blocks, keys)]).repartition(task_count(blocks), "block")
+        return checkpoint(map_partitions(at_blocks.sortWithinPartitions("block"), partial(_finish, work=work), schema))
+
+    def answers(self, blocks: DataFrame, keys: Keys) -> DataFrame:
+        """The entries that each of some stored blocks asks for.
+
+        The blocks are dealt out to *lanes*, each with its own copy of every shard. So the tasks grow in number with
+        the corpus, and the questions that one of them answers do not.
+        """
+        lanes = row_count(blocks) // (TASK_BLOCKS * self.shard_count) + 1
+        ask = partial(_ask, keys=keys, shard_count=self.shard_count)
         questions = map_partitions(blocks, ask, "block bigint, shard bigint, hashes array<bigint>")
-        at_shards = union_all([self.shards, questions]).repartition("shard").sortWithinPartitions("shard", "block")
-        answers = map_partitions(at_shards, _answer, "block bigint, hashes array<bigint>, values array<float>")
-        at_blocks = union_all([blocks, answers]).repartition("block").sortWithinPartitions("block")
-        return map_partitions(at_blocks, partial(_finish, work=work), schema)
+        questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+        copies = self.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        task = F.expr(f"int(shard * {lanes} + lane)")
+        at_shards = union_all([copies, questions]).repartitionById(self.shard_count * lanes, task)
+        schema = "block bigint, hashes array<bigint>, values array<float>"
+        return map_partitions(at_shards.sortWithinPartitions("shard", "block"), _answer, schema)
 
 
 def _hashes_of(keys: np.ndarray) -> np.ndarray:
@@ -145,23 +161,11 @@ def _thaw(content: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_buffer()).read_next_batch()
 
 
-def _wanted_hashes(block: pa.RecordBatch, work: Work) -> np.ndarray:
-    """The distinct hashes that ``work`` looks up, found by a dry run against an empty table."""
-    asked = [np.empty(0, np.int64)]
-
-    def note(keys: np.ndarray, default: float) -> np.ndarray:
-        asked.append(_hashes_of(keys))
-        return np.full(len(keys), default, np.float64)
-
-    work(block, note)
-    hashes = np.sort(np.concatenate(asked))
-    return hashes[changes(hashes)]
-
-
-def _ask(batches: Iterator[pa.RecordBatch], work: Work, shard_count: int) -> Iterator[Columns]:
+def _ask(batches: Iterator[pa.RecordBatch], keys: Keys, shard_count: int) -> Iterator[Columns]:
     for batch in batches:
         for block, content in zip(batch["block"].to_pylist(), batch["content"]):
-            hashes = _wanted_hashes(_thaw(content), work)
+            hashes = np.sort(np.concatenate([_hashes_of(part) for part in keys(_thaw(content))]))
+            hashes = hashes[changes(hashes)]
             hashes = hashes[np.argsort(hashes % shard_count, kind="stable")]
             starts = run_starts(hashes % shard_count)
             lists = list_array(hashes, np.append(starts, len(hashes)))
@@ -169,7 +173,7 @@ def _ask(batches: Iterator[pa.RecordBatch], work: Work, shard_count: int) -> Ite
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A shard's own row has no block and so comes first. Questions to an empty shard find nothing in another."""
+    """A shard's own row has no block and so comes first. An empty shard has no row."""
     shard = SortedArrays(np.empty(0, np.int64), np.empty(0, np.float32))
     for batch in batches:
         answers: dict[str, list] = {"block": [], "hashes": [], "values": []}

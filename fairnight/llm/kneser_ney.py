@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns
 from fairnight.execution import row_count, store, union_all
 from fairnight.llm.arrays import run_starts, sums
 from fairnight.llm.hash_table import HashTable, Lookup
-from fairnight.llm.tasks import Columns
 from fairnight.sources.files import temporary_folder
 
 MAX_ORDER = 7
@@ -86,9 +86,16 @@ def probabilities(grams: np.ndarray, length: int, lookup: Lookup) -> np.ndarray:
     """The probability of each n-gram's last byte after its others. An empty model gives every byte 1/256."""
     if length == 0:
         return np.full(len(grams), 1 / 256)
-    shorter, places = np.unique((grams & ~(0xFF << 8 * (length - 1))) - (1 << _LENGTH), return_inverse=True)
-    weights = lookup(grams & ~0xFF | 1 << _CONTEXT, 1.0)
-    return lookup(grams, 0.0) + weights * probabilities(shorter, length - 1, lookup)[places]
+    shorter, places = np.unique(_shortened(grams, length), return_inverse=True)
+    return lookup(grams, 0.0) + lookup(_contexts(grams), 1.0) * probabilities(shorter, length - 1, lookup)[places]
+
+
+def table_keys(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """All that ``probabilities`` looks up for these n-grams."""
+    for length in range(order, 0, -1):
+        grams = pa.array(grams).unique().to_numpy()
+        yield from (grams, _contexts(grams))
+        grams = _shortened(grams, length)
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -101,6 +108,14 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return found if min(found) > 0 else _USUAL_DISCOUNTS
 
 
+def _shortened(grams: np.ndarray, length: int) -> np.ndarray:
+    return (grams & ~(0xFF << 8 * (length - 1))) - (1 << _LENGTH)
+
+
+def _contexts(grams: np.ndarray) -> np.ndarray:
+    return grams & ~0xFF | 1 << _CONTEXT
+
+
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     grams, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(grams, kind="stable")

@@ -10,15 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, fresh_folder
+from fairnight.batches import Columns, map_partitions
+from fairnight.execution import checkpoint
 from fairnight.llm import kneser_ney
 from fairnight.llm.arrays import flat_bytes, list_array, sums
 from fairnight.llm.corpus import KEY, keyed_texts, without
 from fairnight.llm.hash_table import Lookup
 from fairnight.llm.hashing import Hashes, chain, is_space, mix, window_hashes, word_hashes
-from fairnight.llm.tasks import Columns, map_partitions, slices
+from fairnight.llm.tasks import slices
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.quantiles import Quantile, summarize
+from fairnight.sources.files import temporary_folder
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,8 +50,9 @@ class QualityRules:
     # ... and always spans these multiples of the median perplexity. There is more room below, since a sound text
     # with thousands of near copies is predicted unusually well.
     least_band: tuple[float, float] = (1 / 3, 2.0)
-    # A language with fewer examples, near copies counting once, takes the band of all languages together.
-    min_band_examples: int = 20
+    # A language's band is the weighted mean of its own, which counts once for each of its examples, and that of all
+    # languages together, which counts this often.
+    common_band_weight: float = 3.0
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -58,32 +61,31 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     Spark counts the byte n-grams of every *example*: each document that passes the base rules and is not riddled
     with symbols. Junk is left out because a model that has learnt it finds it likely. The examples are dealt into
     two halves by a hash of their text, and a document is scored by the model of the other half, which has seen
-    neither it nor its exact copies. Each language gets a band from the exact quartiles of its examples' scores.
-    A group of near copies, as min-hashes find it, counts once there, so that it cannot stretch the band; each of its
-    rows is still scored and judged. Above the band lies noise, below it boilerplate.
+    neither it nor its exact copies. Each language gets a band from the exact quartiles of its examples' scores,
+    drawn towards the band of all languages the more, the fewer examples it has. A group of near copies, as min-hashes
+    find it, counts once there, so that it cannot stretch the band; each of its rows is still scored and judged. Above
+    the band lies noise, below it boilerplate.
 
     Returns the key, ``lang``, the ``MEASURES``, ``base_failed``, ``perplexity`` (per byte), ``lower_band``,
     ``upper_band`` and ``kept``. A perplexity on the edge of the band is inside. Null is a language like any other.
-    An empty or null text has no perplexity and is not kept. If the whole corpus has too few examples there are no
-    bands, and the base rules decide alone. Repeated rows get the same verdict.
+    An empty or null text has no perplexity and is not kept. A half without any example has no bands, and there the
+    base rules decide alone. Repeated rows get the same verdict.
     """
     texts = keyed_texts(documents, F.col("lang").cast("string")).withColumn("half", F.expr("pmod(version, 2)"))
     counts = map_partitions(texts.select("text", "half"), partial(_count, rules=rules), kneser_ney.COUNT_SCHEMA)
-    models = kneser_ney.estimate(counts, rules.order, fresh_folder(documents.sparkSession, "language-models"))
-    scored = checkpoint(models.apply(texts, partial(_score, rules=rules), _SCORED))
+    with temporary_folder(documents.sparkSession, "language-models") as scratch:
+        models = kneser_ney.estimate(counts, rules.order, f"{scratch}/table")
+        scored = models.apply(texts, partial(_table_keys, rules=rules), partial(_score, rules=rules), _SCORED)
 
-    examples = scored.where("exemplary")
-    banded = lookup_join(scored, _bands(examples, ["half", "lang"], "own", rules), ["half", "lang"], "left")
-    banded = lookup_join(banded, _bands(examples, ["half"], "common", rules), ["half"], "left", lookup_rows=2)
-    return banded.withColumn("band", F.coalesce("own", "common")).selectExpr(
+    return _with_bands(scored, rules).selectExpr(
         *KEY,
         "lang",
         *MEASURES,
         "base_failed",
         "pow(2, bits) AS perplexity",
-        "pow(2, band.low) AS lower_band",
-        "pow(2, band.high) AS upper_band",
-        "NOT base_failed AND bits IS NOT NULL AND (band IS NULL OR bits BETWEEN band.low AND band.high) AS kept",
+        "pow(2, low) AS lower_band",
+        "pow(2, high) AS upper_band",
+        "NOT base_failed AND bits IS NOT NULL AND (low IS NULL OR bits BETWEEN low AND high) AS kept",
     )
 
 
@@ -134,11 +136,18 @@ def _count(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[C
     )
 
 
+def _asked_grams(block: pa.RecordBatch, rules: QualityRules) -> np.ndarray:
+    return kneser_ney.ngrams(*flat_bytes(block["text"]), 1 - block["half"].to_numpy(), rules.order)
+
+
+def _table_keys(block: pa.RecordBatch, rules: QualityRules) -> Iterator[np.ndarray]:
+    return kneser_ney.table_keys(_asked_grams(block, rules), rules.order)
+
+
 def _score(block: pa.RecordBatch, lookup: Lookup, rules: QualityRules) -> Columns:
     data, offsets = flat_bytes(block["text"])
-    grams = kneser_ney.ngrams(data, offsets, 1 - block["half"].to_numpy(), rules.order)
     sizes = np.diff(offsets)
-    bits = kneser_ney.text_bits(grams, offsets, rules.order, lookup) / np.maximum(sizes, 1)
+    bits = kneser_ney.text_bits(_asked_grams(block, rules), offsets, rules.order, lookup) / np.maximum(sizes, 1)
     carried = {name: block[name] for name in (*KEY, "lang", "half")}
     scores = {"bits": pa.array(bits, mask=sizes == 0), "copy_keys": _copy_keys(data, offsets)}
     return {**carried, **measure(block["text"], rules), **scores}
@@ -167,9 +176,18 @@ def _one_per_group(examples: DataFrame, keys: list[str]) -> DataFrame:
     return firsts.groupBy(*keys, "example", "bits").count().where(f"count >= {_COPY_KEYS}").select(*keys, "bits")
 
 
+def _with_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the edges ``low`` and ``high`` of each row's band, in bits."""
+    examples = checkpoint(_one_per_group(scored.where("exemplary"), ["half", "lang"]))
+    banded = lookup_join(scored, _bands(examples, ["half", "lang"], "own", rules), ["half", "lang"], "left")
+    banded = lookup_join(banded, _bands(examples, ["half"], "common", rules), ["half"], "left", lookup_rows=2)
+    pull = f"{rules.common_band_weight}D / (own.examples + {rules.common_band_weight}D)"
+    edges = (f"coalesce(own.{at} + (common.{at} - own.{at}) * {pull}, common.{at}) AS {at}" for at in ("low", "high"))
+    return banded.selectExpr("*", *edges)
+
+
 def _bands(examples: DataFrame, keys: list[str], name: str, rules: QualityRules) -> DataFrame:
     quartiles = {f"q{number}": Quantile("bits", number / 4) for number in (1, 2, 3)}
     reach, (low, high) = f"{rules.fence}D * (q3 - q1)", (f"q2 + log2({factor}D)" for factor in rules.least_band)
-    band = f"struct(least(q1 - {reach}, {low}) AS low, greatest(q3 + {reach}, {high}) AS high)"
-    summary = summarize(checkpoint(_one_per_group(examples, keys)), keys, {"examples": F.count("*"), **quartiles})
-    return summary.where(f"examples >= {rules.min_band_examples}").selectExpr(*keys, f"{band} AS {name}")
+    band = f"struct(least(q1 - {reach}, {low}) AS low, greatest(q3 + {reach}, {high}) AS high, examples)"
+    return summarize(examples, keys, {"examples": F.count("*"), **quartiles}).selectExpr(*keys, f"{band} AS {name}")

@@ -22,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns
 from fairnight.execution import fresh_folder, row_count, store, union_all
 from fairnight.llm.arrays import flat_bytes, owners, sums
 from fairnight.llm.corpus import keyed_texts
 from fairnight.llm.hash_table import HashTable, Lookup
 from fairnight.llm.hashing import Hashes, chain, mix, word_hashes
-from fairnight.llm.tasks import Columns, map_slices
+from fairnight.llm.tasks import map_slices
 from fairnight.operators.joins import lookup_join
 from fairnight.sources.files import temporary_folder
 
@@ -73,7 +74,7 @@ class ToxicityModel:
     def log_ratios(self, texts: DataFrame, carried: str) -> DataFrame:
         """The integer column ``carried`` and the ``log_ratio`` of each text."""
         work = partial(_log_ratios, base_ratio=self.base_ratio, carried=carried)
-        return self.ratios.apply(_readable(texts, carried), work, f"{carried} bigint, log_ratio double")
+        return self.ratios.apply(_readable(texts, carried), _block_keys, work, f"{carried} bigint, log_ratio double")
 
 
 def fit_toxicity(
@@ -196,11 +197,18 @@ def _compare_models(bigrams: DataFrame, settings: ToxicitySettings, scratch: str
     return store(union_all(part.toDF("key", "value") for part in entries), scratch), base_ratio
 
 
+def _keys(words: Hashes, previous: np.ndarray) -> tuple[np.ndarray, ...]:
+    return words.values, ~previous, words.values ^ ~previous << np.uint64(1)
+
+
+def _block_keys(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    return _keys(*_words(block["text"]))
+
+
 def _log_ratios(block: pa.RecordBatch, lookup: Lookup, base_ratio: float, carried: str) -> Columns:
     words, previous = _words(block["text"])
-    keys = words.values, ~previous, words.values ^ ~previous << np.uint64(1)
-    counts = np.diff(words.offsets)
-    ratios = base_ratio + sums(sum(lookup(part, 0.0) for part in keys), words.offsets) / np.maximum(counts, 1)
+    counts, gains = np.diff(words.offsets), sum(lookup(part, 0.0) for part in _keys(words, previous))
+    ratios = base_ratio + sums(gains, words.offsets) / np.maximum(counts, 1)
     return {carried: block[carried], "log_ratio": pa.array(ratios, mask=counts == 0)}
 
 

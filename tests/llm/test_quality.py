@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fairnight.execution import small_table
 from fairnight.llm import hash_table, kneser_ney
@@ -135,8 +136,9 @@ def test_every_row_is_measured_whole(corpus, verdicts):
 
 def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(corpus, verdicts, as_if_huge, monkeypatch):
     monkeypatch.setattr(hash_table, "BROADCAST_ENTRIES", 0)
-    monkeypatch.setattr(hash_table, "SHARD_ENTRIES", 20_000)
-    monkeypatch.setattr(hash_table, "BLOCK_BYTES", 30_000)
+    monkeypatch.setattr(hash_table, "SHARD_ENTRIES", 100_000)
+    monkeypatch.setattr(hash_table, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(hash_table, "TASK_BLOCKS", 4)
     assert_same_rows(assess_quality(corpus).collect(), verdicts)
 
 
@@ -164,6 +166,36 @@ def test_near_copies_do_not_stretch_the_bands(spark):
     assert judged == [(n, False, n < 300) for n in range(306)]
 
 
-def test_a_tiny_corpus_has_no_bands(spark):
-    verdicts = assess_quality(table(spark, [(1, prose(1, 60), None), (2, "few words", None)], SCHEMA))
-    assert tuples(verdicts, "doc_id", "upper_band", "kept") == [(1, None, True), (2, None, False)]
+def plain_band(bits):
+    q1, q2, q3 = np.quantile(bits, [0.25, 0.5, 0.75])
+    return np.array([min(q1 - 3 * (q3 - q1), q2 - math.log2(3)), max(q3 + 3 * (q3 - q1), q2 + 1)])
+
+
+@pytest.mark.parametrize("sizes", [(1, 6), (1, 8, 30, 90)], ids=["tiny corpus", "rare and common languages"])
+def test_bands_follow_one_rule_for_any_number_of_examples(spark, sizes):
+    writers = [(size, lettered if size == 8 else prose) for size in sizes]
+    texts = [(write(f"{size} {number}", 60 + number), str(size)) for size, write in writers for number in range(size)]
+    rows = [(number, *text) for number, text in enumerate([*texts, (" | ".join(words("menu", 80)), "no example")])]
+    verdicts = assess_quality(table(spark, rows, SCHEMA)).collect()
+    for row in verdicts:
+        examples = [other for other in verdicts if other.version % 2 == row.version % 2 and other.lang != "no example"]
+        own = np.log2([other.perplexity for other in examples if other.lang == row.lang])
+        common = plain_band(np.log2([other.perplexity for other in examples]))
+        low, high = 2 ** ((len(own) * plain_band(own) + 3 * common) / (len(own) + 3) if len(own) else common)
+        assert (row.lower_band, row.upper_band) == pytest.approx((low, high))
+        assert row.kept == (low <= row.perplexity <= high)
+
+
+def test_a_perplexity_on_the_edge_of_its_band_is_inside(spark):
+    corpus = table(spark, [(1, prose(1, 60), None), (2, "few words", None)], SCHEMA)
+    alone, short = sorted(assess_quality(corpus, QualityRules(least_band=(1, 1))).collect())
+    assert alone.lower_band == alone.perplexity == alone.upper_band and alone.kept and not short.kept
+
+
+def test_the_tasks_that_answer_grow_with_the_corpus(spark, tmp_path):
+    model = hash_table.HashTable.build(spark.range(9).selectExpr("id AS key", "id AS value"), 9, str(tmp_path / "t"))
+    for tasks in (1, 5):
+        block = hash_table._freeze(pa.record_batch({"key": [3, 99]}))["content"][0]
+        blocks = spark.range(tasks * hash_table.TASK_BLOCKS - 1).toDF("block").withColumn("content", F.lit(block))
+        answers = model.answers(blocks, lambda rows: [rows["key"].to_numpy()])
+        assert answers.rdd.getNumPartitions() == tasks and tuples(answers, "values") == [([3.0],)] * blocks.count()

@@ -1,6 +1,10 @@
-"""Toxicity scores, by held-out accuracy. The texts and their insults are made up."""
+"""Toxicity scores, by held-out accuracy and against two plain models. The texts and their insults are made up."""
 
+import itertools
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -62,3 +66,52 @@ def test_nothing_is_learnt_without_texts_of_both_classes(spark, labels):
     corpus = documents(spark, [(1, "grobnik"), (2, None)])
     model = fit_toxicity(corpus, table(spark, labels, LABELS), ToxicitySettings(max_class_documents=1))
     assert tuples(model.score(corpus), "doc_id", "score") == [(1, 0.0), (2, 0.0)]
+
+
+def plain_models(toxic_texts, ordinary_texts):
+    """The probability of a word after another in each class, straight from the formulas, and the vocabulary."""
+
+    def telling(tallies):
+        totals, found = [tally.total() for tally in tallies], set()
+        for key, uses in sum(tallies, Counter()).items():
+            rates = [tally[key] / total for tally, total in zip(tallies, totals)]
+            evidence = sum(2 * t[key] * math.log(rate * sum(totals) / uses) for t, rate in zip(tallies, rates) if rate)
+            found |= {key} if max(rates) >= 3 * min(rates) and evidence >= 10.83 else set()
+        return [Counter({key: max(tally[key] - 0.75, 0) for key in found}) for tally in tallies]
+
+    texts = toxic_texts, ordinary_texts
+    pairs = [Counter(pair for text in side for pair in set(itertools.pairwise(["", *text.split()]))) for side in texts]
+    predecessors = [Counter(word for _, word in side) for side in pairs]
+    contexts = [Counter(previous for previous, _ in side.elements()) for side in pairs]
+    own_pairs, own_words = telling(pairs), telling(predecessors)
+    shared = sum(predecessors, Counter()) - sum(own_words, Counter())
+
+    def probability(side, previous, word):
+        all_words, uses = len(pairs[side]), contexts[side][previous] or 1
+        spare = 1 - own_words[side].total() / all_words
+        lower = own_words[side][word] / all_words + spare * (shared[word] or 1e-9) / shared.total()
+        weight = 1 - sum(count for (first, _), count in own_pairs[side].items() if first == previous) / uses
+        return own_pairs[side][previous, word] / uses + weight * lower
+
+    return probability, list(shared)
+
+
+def test_the_log_ratio_is_that_of_two_models_that_each_sum_to_one(spark):
+    texts = [text(number, number < 60) for number in range(200)]
+    labels = table(spark, [(number, int(number < 60)) for number in range(200)], LABELS)
+    probability, vocabulary = plain_models(texts[:60], texts[60:])
+    for side, previous in itertools.product((0, 1), ("", "get", "ba", "grobnik", "unheard")):
+        assert sum(probability(side, previous, word) for word in vocabulary) == pytest.approx(1)
+
+    def log_ratio(text):
+        pairs = list(itertools.pairwise(["", *text.split()]))
+        return sum(math.log(probability(0, *pair) / probability(1, *pair)) for pair in pairs) / len(pairs)
+
+    asked = [*(text(number, number % 2) for number in range(1000, 1010)), "get lost", "unheard zarfling"]
+    scored = fit_toxicity(documents(spark, enumerate(texts)), labels).score(documents(spark, enumerate(asked)))
+    assert_same_rows(tuples(scored, "doc_id", "log_ratio"), enumerate(map(log_ratio, asked)), tolerance=1e-6)
+
+
+def test_a_score_of_one_half_counts_as_toxic(spark, model):
+    undecided = replace(model, slope=0.0, intercept=0.0).score(documents(spark, [(1, "ba")]))
+    assert tuples(undecided, "score", "predicted") == [(0.5, 1)]
