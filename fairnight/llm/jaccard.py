@@ -9,6 +9,9 @@ Classes need no link between texts that are already connected, so a crowd of nea
 1. Equal sets are one *node*. Each node is compared with its group's leader, and in a crowded list of groups that
    share a shingle, each group with the most central one. That is linear, and connects nearly all of a crowd.
 2. All candidate pairs that still lie in different components are verified. No link is lost.
+
+Texts from one template may all be candidates of each other and yet not similar. Their list is cut into tiles with a
+bounded number of pairs, and a bitmap of each set rules nearly all of those out on the spot (Sandes and others, 2020).
 """
 
 from dataclasses import dataclass
@@ -22,12 +25,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns
 from fairnight.execution import checkpoint, row_count, store
-from fairnight.llm.arrays import list_array, offsets_of
+from fairnight.llm.arrays import list_array, offsets_of, owners
 from fairnight.llm.components import connected_components, relabel
 from fairnight.llm.corpus import KEY, keyed_rows, keyed_texts, without
 from fairnight.llm.shingles import rarest, shingle_counters, shingle_sets
-from fairnight.llm.tasks import Columns, map_slices
+from fairnight.llm.tasks import broadcasting, map_slices
 from fairnight.operators.joins import lookup_join, salted_join
 from fairnight.sources.files import temporary_folder
 
@@ -35,9 +39,13 @@ from fairnight.sources.files import temporary_folder
 CROWD = 4
 # A text that is compared with more than this many others is sent to several tasks.
 TASK_PAIRS = 500
+# A tile of a list pairs about this many groups with as many others.
+TILE_SIDE = 500
 _ENDS = ("source", "target")
+_BITMAP_WORDS = 8
 _SIGNATURES = (
-    "doc_id bigint, version int, size int, content binary, outline binary, prefix array<bigint>, histogram array<int>"
+    "doc_id bigint, version int, size int, content binary, outline binary, prefix array<bigint>, "
+    "histogram array<int>, bitmap array<bigint>"
 )
 # The length and position filters in one: ``reach`` is the size of the largest set that a set can be similar to, if
 # they share none of its shingles before this one.
@@ -83,7 +91,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         labels = connected_components(verify(_pairs_with_centres(entries, members)), scratch)
         members = relabel(members.withColumn("component", F.col("node")), "component", labels)
         attached = store(members.where("members > 1 OR component <> node"), scratch)
-        links = verify(_pairs_across_components(entries, attached, scratch))
+        links = verify(_pairs_across_components(entries, attached, signatures, similarity, scratch))
         bridges = relabel(relabel(links, "source", labels), "target", labels)
         classes = relabel(members, "component", connected_components(bridges, scratch)).select("content", "component")
         return checkpoint(_name_classes(signatures, classes, scratch))
@@ -104,14 +112,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _signatures(texts: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """Each document's set as a 128-bit ``content``, its prefix and size as an ``outline``, and a ``row`` number.
 
-    The ``histogram`` counts its shingles by the first byte of their hash.
+    The ``histogram`` counts its shingles by the first byte of their hash, and each of them flips a bit of ``bitmap``.
     """
     counters = shingle_counters(texts, similarity.shingle_words, similarity.counter_bits)
-    shared = texts.sparkSession.sparkContext.broadcast(counters)
-    signed = map_slices(texts, partial(_sign, similarity=similarity, counters=shared), _SIGNATURES)
-    signatures = store(signed.withColumn("row", F.monotonically_increasing_id()), scratch)
-    shared.destroy()
-    return signatures
+    with broadcasting(texts.sparkSession, counters) as shared:
+        signed = map_slices(texts, partial(_sign, similarity=similarity, counters=shared), _SIGNATURES)
+        return store(signed.withColumn("row", F.monotonically_increasing_id()), scratch)
 
 
 def _sign(texts: pa.RecordBatch, similarity: Similarity, counters: Broadcast) -> Columns:
@@ -125,9 +131,17 @@ def _sign(texts: pa.RecordBatch, similarity: Similarity, counters: Broadcast) ->
         "outline": [xxhash.xxh3_128_digest(prefix, seed=len(shingles)) for prefix, shingles in zip(prefixes, sets)],
         "prefix": list_array(np.concatenate(prefixes).view(np.int64), offsets_of([len(part) for part in prefixes])),
         "histogram": [np.bincount((shingles >> np.uint64(56)).view(np.int64), minlength=256) for shingles in sets],
+        "bitmap": _bitmaps(sets),
     }
 
 
+def _bitmaps(sets: list[np.ndarray]) -> pa.ListArray:
+    bits = 64 * _BITMAP_WORDS
+    places = (np.concatenate(sets) >> np.uint64(32)).view(np.int64) % bits
+    flips = np.bincount(owners(offsets_of(list(map(len, sets)))) * bits + places, minlength=len(sets) * bits)
+    return list_array(np.packbits(flips & 1).view(np.int64), np.arange(len(sets) + 1) * _BITMAP_WORDS)
+
+
 def _members(signatures: DataFrame, scratch: str) -> DataFrame:
     """Each distinct set as a ``node``, with the ``leader`` of its group and the number of its ``members``."""
     nodes = store(signatures.groupBy("content", "outline").agg(F.min("row").alias("node")), scratch)
@@ -156,7 +170,9 @@ def _pairs_with_centres(entries: DataFrame, members: DataFrame) -> DataFrame:
     return across.selectExpr("other.leader AS source", "leader AS target").union(within).where("source <> target")
 
 
-def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: str) -> DataFrame:
+def _pairs_across_components(
+    entries: DataFrame, members: DataFrame, signatures: DataFrame, similarity: Similarity, scratch: str
+) -> DataFrame:
     """All pairs of nodes in different components whose groups pass the filters.
 
     A *part* is the members of a group that lie in one component. In each list, only the parts outside its largest
@@ -178,16 +194,14 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
         F.max_by("component", "parts").alias("largest"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.count("*").alias("components"),
+        F.expr(f"ceil(sum(parts) / {TILE_SIDE}) AS bands"),
+        F.expr(f"ceil((sum(parts) - max(parts)) / {TILE_SIDE}) AS stray_bands"),
     )
-    mixed = lists.where("components > 1")
+    mixed = lists.where("stray_bands > 0")
     hopeful = salted_join(listed, mixed, ["shingle"], where="size <= most_reach AND least_size <= reach")
-    hopeful = hopeful.selectExpr("shingle", "leader", "component", "size", "reach", "component <> largest AS stray")
-    hopeful = store(hopeful, scratch)
-
-    strays = hopeful.where("stray").selectExpr("shingle", "struct(leader, component, size, reach) AS other")
-    once = "(NOT stray OR component < other.component)"
-    met = salted_join(hopeful, strays, ["shingle"], where=f"{once} AND {_WITHIN_REACH}")
+    hopeful = hopeful.selectExpr("* EXCEPT (largest, least_size, most_reach)", "component <> largest AS stray")
+    sketched = hopeful.join(_sketches(signatures, members).hint("merge"), ["leader", "component"])
+    met = _meet_in_tiles(store(sketched, scratch), similarity)
     sides = "struct(leader, component), struct(other.leader AS leader, other.component AS component)"
     pairs = met.selectExpr(f"least({sides}) AS source", f"greatest({sides}) AS target").distinct()
     for end in _ENDS:
@@ -197,6 +211,36 @@ def _pairs_across_components(entries: DataFrame, members: DataFrame, scratch: st
     return pairs
 
 
+def _sketches(signatures: DataFrame, members: DataFrame) -> DataFrame:
+    """For each part: the ``size`` of its largest set, and the bits that are set ``in_all`` and ``in_any`` bitmaps."""
+    bitmaps, placed = signatures.select("row", "size", "bitmap"), members.selectExpr("node row", "leader", "component")
+    nodes = lookup_join(bitmaps, placed, ["row"], "left", lookup_rows=row_count(members))
+    in_all, in_any = (", ".join(f"bit_{how}(bitmap[{word}])" for word in range(_BITMAP_WORDS)) for how in ("and", "or"))
+    sketch = f"struct(max(size) AS size, array({in_all}) AS in_all, array({in_any}) AS in_any) AS sketch"
+    return nodes.groupBy(*(F.coalesce(name, "row").alias(name) for name in ("leader", "component"))).agg(F.expr(sketch))
+
+
+def _meet_in_tiles(parts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each part beside each ``other``, stray part of its list that it may be similar to.
+
+    Both sides are dealt out to bands, and each two bands meet under a key of their own. Two sets differ in at least
+    as many shingles as their bitmaps do in bits.
+    """
+    above, below = similarity.ratio
+
+    def tiles(own: str, others: str) -> list[str]:
+        return [f"pmod(hash(leader, component), {own}s) AS {own}", f"explode(sequence(0, {others}s - 1)) AS {others}"]
+
+    other = "struct(leader, component, size, reach, sketch) AS other"
+    strays = parts.where("stray").selectExpr("shingle", other, *tiles("stray_band", "band"))
+    differing = "sketch.in_all[{0}] & ~other.sketch.in_any[{0}] | other.sketch.in_all[{0}] & ~sketch.in_any[{0}]"
+    distance = " + ".join(f"bit_count({differing.format(word)})" for word in range(_BITMAP_WORDS))
+    too_far = f"({distance}) * {below + above}L > (sketch.size + other.sketch.size) * {below - above}L"
+    parts = parts.selectExpr("*", *tiles("band", "stray_band"))
+    met = parts.join(strays.hint("merge"), ["shingle", "band", "stray_band"])
+    return met.where(f"(NOT stray OR component < other.component) AND {_WITHIN_REACH} AND NOT {too_far}")
+
+
 def _links(
     pairs: DataFrame, texts: DataFrame, signatures: DataFrame, similarity: Similarity, scratch: str
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from fairnight.execution import small_table
 from fairnight.llm import components, jaccard
 from fairnight.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -61,6 +63,7 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_classes_without_broadcasts(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(jaccard, "TASK_PAIRS", 3)
+    monkeypatch.setattr(jaccard, "TILE_SIDE", 3)
     assert_classes(spark, [*enumerate(families(2)), *odd_rows(prose(1, 30))], 5, 80)
 
 
@@ -72,14 +75,29 @@ def test_members_of_one_group_need_not_be_similar(spark):
     assert_classes(spark, list(enumerate(map(" ".join, texts))), 1, 80)
 
 
-def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    compared, links = [], jaccard._links
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of candidate pairs that get as far as being stored."""
+    counts, links = [], jaccard._links
 
     def counting(pairs, **context):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return links(pairs, **context)
 
     monkeypatch.setattr(jaccard, "_links", counting)
+    return counts
+
+
+def test_variants_of_a_template_are_told_apart_in_tiles_by_their_bitmaps(spark, compared, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SIDE", 40)
+    rng, template = random.Random(3), [f"t{place}" for place in range(150)]
+    variants = [[word + rng.choice("ab") * (at % 10 == 5) for at, word in enumerate(template)] for _ in range(400)]
+    assert_classes(spark, list(enumerate(map(" ".join, variants))), 3, 90)
+    with_centres, across_components = compared
+    assert with_centres < 16 * 400 and across_components < 0.05 * 400 * 399 / 2
+
+
+def test_a_crowd_of_near_copies_is_not_paired_up(spark, compared):
     base = words("crowd", 150)
     rows = [(n, " ".join([*base[: n % 150], f"own{n}", *base[n % 150 + 1 :]])) for n in range(600)]
     assert tuples(near_duplicate_classes(documents(spark, rows)).select("component_id").distinct()) == [(0,)]
