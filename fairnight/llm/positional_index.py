@@ -99,11 +99,11 @@ class PositionalIndex:
         """Each ``origin`` at which a phrase would begin, going by its two rarest terms."""
         # Overlapping phrases mostly have the same two rarest terms, and then share one intersection.
         pairs, bound = probes.select("pair", "rarest", "second", "gap").distinct(), row_count(probes)
-        rarest = _postings_of(self.postings, pairs.selectExpr("pair", "rarest AS term"), bound)
-        second = _postings_of(self.postings, pairs.selectExpr("pair", "gap", "second AS term"), bound)
-        within_slop = f"explode(sequence(position - gap - {slop}, position - gap + {slop})) AS position"
-        place = ["pair", *KEY, "position"]
-        both = null_safe_join(rarest.select(*place), second.selectExpr("pair", *KEY, within_slop), place, "left_semi")
+        # Both lists come from one scan. A place counts if the terms in both roles point to it.
+        roles = pairs.selectExpr("pair", f"stack(2, rarest, 0, 0, 1, second, gap, {slop}, 2) (term, gap, slop, role)")
+        within_slop = "explode(sequence(position - gap - slop, position - gap + slop)) AS position"
+        shifted = _postings_of(self.postings, roles, 2 * bound).selectExpr("pair", *KEY, "role", within_slop)
+        both = shifted.groupBy("pair", *KEY, "position").agg(F.bit_or("role").alias("roles")).where("roles = 3")
         found = lookup_join(both, probes.select("pair", "phrase", "slot"), ["pair"], lookup_rows=bound)
         origins = f"explode(sequence(position - slot - {slop}, position - slot)) AS origin"
         return found.selectExpr("phrase", *KEY, origins).distinct()
