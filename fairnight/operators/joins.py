@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import at_most, checkpoint, row_bound
+from fairnight.execution import at_most, checkpoint, row_bound, row_count
 
 # The most rows of a narrow table that are ever broadcast.
 BROADCAST_ROWS = 500_000
@@ -60,13 +60,15 @@ def salted_join(
     every shard. The salt is a hash of a row's content and partition, so it also parts exact copies, and unlike a
     random one it is the same when a task is retried.
     """
-    hot_keys = F.broadcast(checkpoint(_hot_keys(rows, on, shard_rows or SHARD_ROWS)))
-    shards = F.coalesce("_shards", F.lit(1))
+    # The hints rule out a broadcast, which the optimizer might choose from a size estimate that is too low.
+    hot_keys = checkpoint(_hot_keys(rows, on, shard_rows or SHARD_ROWS))
+    if not row_count(hot_keys):
+        return null_safe_join(rows, lookup.hint("merge"), on, how, where)
+    hot_keys, shards = F.broadcast(hot_keys), F.coalesce("_shards", F.lit(1))
     salted = rows.withColumn("_shard", F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)))
     dealt = null_safe_join(salted, hot_keys, on, "left").withColumn("_shard", F.pmod("_shard", shards))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     repeated = null_safe_join(lookup, hot_keys, on, "left").withColumn("_shard", every_shard)
-    # The hint rules out a broadcast, which the optimizer might choose from a size estimate that is too low.
     repeated = repeated.drop("_shards").hint("merge")
     return null_safe_join(dealt.drop("_shards"), repeated, [*on, "_shard"], how, where).drop("_shard")
 
