@@ -2,10 +2,12 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all rows that it is given, and returns none for an empty table.
 All but the last return the columns of their input, whatever further columns it has. Rows that share an id, or have
-none, are judged by their own texts.
+none, are judged by their own texts. A text of any length is read whole; none is cut or skipped for its size.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +19,49 @@ from fairnight.llm.jaccard import Similarity, drop_near_duplicates
 from fairnight.llm.quality import drop_low_quality
 from fairnight.llm.queries import VOCABULARY
 from fairnight.llm.secret_scan import mask_secrets
+from fairnight.llm.tasks import release_session_memory
+from fairnight.sources.files import temporary_folder
 from fairnight.sources.inputs import Inputs
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _stage(work: Stage) -> Stage:
+    """A stage first returns the memory that earlier ones have freed, so that a long session does not grow."""
+
+    @wraps(work)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_session_memory(spark)
+        return work(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_stage
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive texts, null ones included, and those outside their language's perplexity band."""
     return drop_low_quality(docs)
 
 
+@_stage
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each class of near copies. Texts without words all stay."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
+@_stage
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is taken from the benchmark. Texts without words stay."""
     return drop_contaminated(docs, Inputs(spark, sf_dir)["benchmark"])
 
 
+@_stage
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
     return mask_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
+@_stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``doc_id``, ``token_ids`` and ``n_tokens`` of every row. A null text has no tokens."""
     tokens = bpe.encode(docs, bpe.tokenizer_file(VOCABULARY))
@@ -56,11 +78,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs, folder = Inputs(spark, sf_dir)["documents"], fresh_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read again. Only the last one stays there.
+    """
+    docs = Inputs(spark, sf_dir)["documents"]
+    with temporary_folder(spark, "corpus") as scratch:
+        folders = [*(f"{scratch}/{name}" for name, _ in STAGES[:-1]), fresh_folder(spark, "tokens")]
+        for (_, stage), folder in zip(STAGES, folders):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+            docs = spark.read.parquet(folder)
     return docs
 
 

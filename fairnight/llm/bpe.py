@@ -4,20 +4,21 @@ import itertools
 import json
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fairnight.batches import Columns, map_partitions
 from fairnight.llm.arrays import binary_array, changes, flat_bytes, list_array, offsets_of, owners, run_starts
 from fairnight.llm.corpus import keyed_texts
-from fairnight.llm.tasks import Columns, map_partitions, slices
+from fairnight.llm.tasks import slices
 from fairnight.sources import files
 
 # The words of this much text are merged together, each distinct one once.
@@ -230,26 +231,26 @@ def _supported_settings(definition: str) -> dict:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
+def _load(definition: bytes) -> Vocabulary:
+    return Vocabulary(zlib.decompress(definition).decode())
 
 
-def _share(spark: SparkSession, path: str) -> Broadcast:
-    """Send the definition, a few megabytes whatever the corpus, to the executors, unless it is unsupported."""
+def _share(spark: SparkSession, path: str) -> bytes:
+    """The definition, unless it is unsupported. It is packed to travel with the job, and so is freed with it."""
     definition = files.read_text(spark, str(path))
     _supported_settings(definition)
-    return spark.sparkContext.broadcast(definition)
+    return zlib.compress(definition.encode())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: Broadcast, with_decoded: bool) -> Iterator[Columns]:
-    vocabulary = _load(definition.value)
+def _encode(batches: Iterator[pa.RecordBatch], definition: bytes, with_decoded: bool) -> Iterator[Columns]:
+    vocabulary = _load(definition)
     for batch in slices(batches, BATCH_BYTES):
         ids = vocabulary.encode(batch["text"])
         decoded = {"decoded": vocabulary.decode(ids)} if with_decoded else {}
         yield {"doc_id": batch["doc_id"], "token_ids": ids, **decoded}
 
 
-def _decode(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[Columns]:
-    vocabulary = _load(definition.value)
+def _decode(batches: Iterator[pa.RecordBatch], definition: bytes) -> Iterator[Columns]:
+    vocabulary = _load(definition)
     for batch in batches:
         yield {"doc_id": batch["doc_id"], "text": vocabulary.decode(batch["ids"])}

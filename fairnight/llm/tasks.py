@@ -1,54 +1,26 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import itertools
-import threading
-import zipfile
+import gc
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from pathlib import Path
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fairnight.execution import fresh_folder
+from fairnight.batches import Columns, map_partitions, release_memory
 from fairnight.llm.arrays import run_starts
-from fairnight.sources import files
 
 # Text is worked on in slices of about this size, which keeps NumPy's temporaries small and close to the processor.
 SLICE_BYTES = 1 << 20
-_LIBRARY_ARCHIVE = "fairnight-library.zip"
-_SHIPPING = threading.Lock()
 
-Columns = dict[str, object]
 T = TypeVar("T")
 
 
-def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """Run ``work`` on the batches of each partition. It yields the columns of ``schema`` as arrays or lists."""
-    with _SHIPPING:
-        _ship_library(rows.sparkSession)
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
-
-    def as_batches(columns: Columns) -> list[pa.RecordBatch]:
-        return pa.Table.from_pydict(columns, arrow_schema).to_batches()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from itertools.chain.from_iterable(map(as_batches, work(batches)))
-        release_memory()
-
-    return rows.mapInArrow(run, fields)
-
-
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -91,21 +63,20 @@ def broadcasting(spark: SparkSession, value: T) -> Iterator[Broadcast[T]]:
         shared.destroy()
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. This process lives on beside a JVM that may need it for its next stage."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed there."""
-    context = spark.sparkContext
-    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{fresh_folder(spark, 'library')}/{_LIBRARY_ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.full_uri(spark, path))
+def release_session_memory(spark: SparkSession) -> None:
+    """Like ``release_memory``, for this process and the JVM of its session.
+
+    Compiling the code that plans many different queries leaves the JVM's allocator with hundreds of megabytes of freed
+    memory. A JVM that has no command to return it is left as it is.
+    """
+    gc.collect()
+    release_memory()
+    java = spark._jvm.java
+    arguments = spark.sparkContext._gateway.new_array(java.lang.Object, 4)
+    arguments[0] = spark._jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The class of the management beans is hidden, so the call has to go through their public interface.
+    methods = java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    call = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        call.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
