@@ -142,8 +142,8 @@ def _skeletons(parsed: DataFrame) -> DataFrame:
     return checkpoint(regions.select("host", "skeleton", "place", "region.*"))
 
 
-def _tree(parsed: DataFrame, skeletons: DataFrame, settings: StyleSettings) -> DataFrame:
-    """A feature is a leaf or, without characters, the layout of a node."""
+def _tally(parsed: DataFrame, settings: StyleSettings) -> DataFrame:
+    """The ``uses`` of each node's features. A feature is a leaf or, without characters, a layout."""
     parts = "regions.node", "regions.layout", *(f"blocks.{name}" for name in ("region", "leaf", "chars", "link_chars"))
     layouts = "transform(node, (n, i) -> struct(n node, layout[i] feature, 0 chars, 0 links))"
     leaves = "transform(leaf, (l, i) -> struct(node[region[i]] node, l feature, chars[i] chars, link_chars[i] links))"
@@ -152,10 +152,18 @@ def _tree(parsed: DataFrame, skeletons: DataFrame, settings: StyleSettings) -> D
     once = "filter(leaves, (l, at) -> NOT l.feature <=> get(leaves, at - 1).feature)"
     spread = listed.selectExpr(f"inline(concat({layouts}, {once}))").groupBy("node", "feature", "chars")
     spread = spread.agg(F.count("*").alias("uses"), F.sum("links").alias("links"))
-    sums = spread.groupBy("node").agg(
-        F.expr("sum(uses) FILTER (WHERE chars = 0) AS pages"),
-        F.expr("count_if(chars = 0) AS layouts"),
-        F.expr("sum(uses * ln(uses)) FILTER (WHERE chars = 0) AS layout_logs"),
+    # Features that are used equally often are added up, unless they may turn out to be fixed.
+    frequent = F.expr(f"if(chars > 0 AND uses >= {2**settings.min_fixed_entropy}D, feature, NULL) AS leaf")
+    figures = "count_if(chars = 0) AS layouts", "sum(chars) AS chars", "sum(links) AS links"
+    return checkpoint(spread.groupBy("node", "uses", frequent).agg(*map(F.expr, figures)))
+
+
+def _tree(parsed: DataFrame, skeletons: DataFrame, settings: StyleSettings) -> DataFrame:
+    tally = _tally(parsed, settings)
+    sums = tally.groupBy("node").agg(
+        F.expr("sum(layouts * uses) AS pages"),
+        F.expr("sum(layouts) AS layouts"),
+        F.expr("sum(layouts * uses * ln(uses)) AS layout_logs"),
         F.expr("sum(uses * chars) AS volume"),
         F.expr("try_divide(sum(links), sum(uses * chars)) AS link_share"),
         F.expr("try_divide(sum(chars * ln(uses)), sum(chars)) AS text_entropy"),
@@ -172,9 +180,9 @@ def _tree(parsed: DataFrame, skeletons: DataFrame, settings: StyleSettings) -> D
     nodes = checkpoint(skeletons.drop("skeleton", "place").distinct().join(measured, "node"))
 
     # A fixed leaf is on most pages of its node, so a node has at most twice as many as its average page has blocks.
-    frequent = spread.where(f"chars > 0 AND uses >= {2**settings.min_fixed_entropy}D").drop("chars")
-    fixed = joins.lookup_join(frequent, nodes.select("node", "pages"), ["node"], lookup_rows=row_count(nodes))
-    fixed = fixed.where("2 * uses > pages").groupBy("node").agg(F.collect_list("feature").alias("fixed"))
+    leaves = tally.dropna(subset="leaf").select("node", "uses", "leaf")
+    fixed = joins.lookup_join(leaves, nodes.select("node", "pages"), ["node"], lookup_rows=row_count(nodes))
+    fixed = fixed.where("2 * uses > pages").groupBy("node").agg(F.collect_list("leaf").alias("fixed"))
     return nodes.join(fixed.hint("merge"), "node", "left").selectExpr(
         *("host", "node", "parent", "label", "weight", "pages", "chars", "content", "presentation"),
         "weight * coalesce(content + (1 - content) * presentation, 0) AS importance",
