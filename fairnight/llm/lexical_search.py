@@ -88,6 +88,7 @@ class LexicalIndex:
         """Index every term of the documents (``doc_id``, ``text``) in a new folder.
 
         Each row is a document, also one that repeats another. A null or empty text has no terms and is never found.
+        Texts of any length are indexed whole, other columns are ignored, and an empty table gives an empty index.
         """
         doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
         segments = map_partitions(documents.select(doc_id.alias("id"), text_of("text").alias("text")), _index, _SEGMENT)

@@ -49,7 +49,7 @@ def importance_weights(documents: DataFrame, target: DataFrame, space: FeatureSp
     Every feature of both tables is counted, as often as it occurs, and each bucket once more. A bucket gains the log
     of its share of the ``target`` texts over its share of the documents, in thousandths and rounded down. The weight
     is the sum of the gains of a document's features. A null or empty text has none and weighs 0. An empty target is
-    spread evenly over the buckets.
+    spread evenly over the buckets, and an empty corpus gives no rows. Texts count whole; other columns are ignored.
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
     with broadcasting(spark, Vocabulary.of(texts, space)) as vocabulary:

@@ -14,7 +14,8 @@ _FREQUENCIES = [1 / (rank + 3) for rank in range(len(_VOCABULARY))]
 # Names that the operators use for columns of their own.
 CLASHING = (
     "version", "row", "spans", "start", "end", "kept", "score", "size", "node", "term", "position", "content", "kind",
-    "license", "digest", "half", "host", "steps", "_shard", "_right_doc_id", "a.b",
+    "license", "digest", "half", "host", "steps", "_shard", "_right_doc_id", "a.b", "document", "forks", "weight",
+    "rank", "place", "query", "id", "shared",
 )
 
 
