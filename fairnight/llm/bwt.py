@@ -99,12 +99,13 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     return Merged(rows, common_prefix)
 
 
-def interval_weights(merged: Merged, weights: np.ndarray, depth: int) -> np.ndarray:
-    """For each row, the summed ``weights`` of the interval of rows that share its first ``depth`` symbols."""
+def over_intervals(merged: Merged, values: np.ndarray, depth: int, combine: np.ufunc) -> np.ndarray:
+    """For each row, the combined ``values`` of the interval of rows that share its first ``depth`` symbols.
+
+    Both the values and the result are in merged order.
+    """
     starts = np.flatnonzero(merged.common_prefix < depth)
-    totals = np.empty_like(weights)
-    totals[merged.rows] = np.repeat(np.add.reduceat(weights[merged.rows], starts), np.diff(starts, append=len(weights)))
-    return totals
+    return np.repeat(combine.reduceat(values, starts), np.diff(starts, append=len(values)))
 
 
 def _first_symbols_and_successors(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -46,12 +46,12 @@ def with_lists(rows: DataFrame, items: DataFrame, on: Sequence[str], name: str,
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Unite those spans ``start``, ``end`` (exclusive) of a document that overlap or touch."""
-    in_order = f"PARTITION BY {', '.join(KEY)} ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
+def merge_spans(spans: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Unite those spans ``start``, ``end`` (exclusive) of a document, or of other ``keys``, that overlap or touch."""
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
-        spans.selectExpr(*KEY, "start", "end", f"max(end) OVER ({in_order} 1 PRECEDING) AS reached")
-        .selectExpr(*KEY, "end", f"max(if(start <= reached, NULL, start)) OVER ({in_order} CURRENT ROW) AS start")
-        .groupBy(*KEY, "start")
+        spans.selectExpr(*keys, "start", "end", f"max(end) OVER ({in_order} 1 PRECEDING) AS reached")
+        .selectExpr(*keys, "end", f"max(if(start <= reached, NULL, start)) OVER ({in_order} CURRENT ROW) AS start")
+        .groupBy(*keys, "start")
         .agg(F.max("end").alias("end"))
     )

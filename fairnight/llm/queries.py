@@ -64,13 +64,19 @@ def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once in the corpus."""
-    return remove_repeats(Inputs(spark, folder)["documents"], min_bytes=400).selectExpr(
+    """What is left of each document without the 400-byte strings that occur more than once in the corpus.
+
+    A passage of over 50 words may be too short for that. So ``n_shared`` also counts the bytes in 200-byte strings
+    that another document has too, and ``shares_passage`` says whether a run of them is that many words long.
+    """
+    return remove_repeats(Inputs(spark, folder)["documents"], min_bytes=400, shared_bytes=200).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(shared_spans, 0L, (total, s) -> total + s.end - s.start) AS n_shared",
+        "passage_words > 50 AS shares_passage",
     )
 
 

@@ -1,17 +1,18 @@
 """Exact removal of long repeated byte strings, by merging the Burrows-Wheeler transforms of shards of the corpus.
 
-A *window* is a string of the least length that counts as a repeat. Its *anchor* is the lowest hash of its substrings
-of some shorter length, so equal windows have equal anchors. A *piece* is a stretch of consecutive windows with one
+Two lengths are read off the same transforms: a *long window* is removed if it occurs twice anywhere, and a *short
+window* is reported if it occurs in two documents. The *anchor* of either is the lowest hash among some substrings of
+its first short window, so equal windows have equal anchors. A *piece* is a stretch of consecutive windows with one
 anchor. Shuffling pieces by anchor thus brings all occurrences of a window to one task, which transforms its shards,
 merges them and reads the repeats off the common prefixes. No transform of the whole corpus is ever needed.
 
 * An anchor that occurs once cannot be in a repeat, so its piece, and with it most of the corpus, stays where it is.
-* Equal pieces travel once, with their number of copies as a weight.
-* An anchor with too many different pieces for one task has them cut again, by longer anchors. At the last the anchor
-  is the window itself, and all its pieces are equal.
+* Equal pieces travel once, with their number of copies as a weight. If every piece of an anchor is in several
+  documents, there is nothing left to find out, and none travels.
+* An anchor with too many different pieces for one task has them cut into single windows, which only need counting.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,18 +22,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, row_count, store
+from fairnight.batches import Columns, map_partitions
+from fairnight.execution import checkpoint, store, union_all
 from fairnight.llm import bwt
-from fairnight.llm.arrays import flat_bytes, offsets_of, ranges, run_starts, true_runs
-from fairnight.llm.corpus import KEY, keyed_texts, merge_spans, with_lists
+from fairnight.llm.arrays import flat_bytes, offsets_of, owners, ranges, run_starts, true_runs
+from fairnight.llm.corpus import KEY, NO_ID, keyed_texts, merge_spans, with_lists
 from fairnight.llm.hashing import chain, eight_bytes, mix
-from fairnight.llm.tasks import Columns, map_partitions, map_slices
-from fairnight.operators.joins import lookup_join, salted_join
+from fairnight.llm.tasks import map_slices
+from fairnight.operators.joins import salted_join
 from fairnight.sources.files import temporary_folder
 
 MAX_WINDOW_BYTES = 100_000
-# The most bytes of different pieces that one anchor may bring to a task. Merging takes about 200 bytes for each.
-ANCHOR_BYTES = 1 << 20
+# An anchor is crowded if its different pieces exceed an even share of all that is merged, kept within these numbers
+# of bytes. Merging takes about 200 bytes of memory for each.
+ANCHOR_BYTES = (1 << 15, 1 << 20)
 # Whole anchors are gathered until they fill a merge, and dealt out to shards. Small arrays stay in the cache.
 MERGE_BYTES = 1 << 16
 SHARD_BYTES = 1 << 15
@@ -40,117 +43,154 @@ SHARD_BYTES = 1 << 15
 _STRETCH = 1 << 15
 _POSITION_BITS = np.uint64((1 << (_STRETCH + MAX_WINDOW_BYTES).bit_length()) - 1)
 
-# A text is known by two integers: a document by its key, and a piece that is cut again by its own name.
-_TEXT = ["source", "edition"]
 _PIECE = ["anchor", "digest"]
-_PIECES = "source bigint, edition bigint, copies bigint, start int, size int, anchor bigint, digest bigint, hits int"
+_PIECES = "doc_id bigint, version int, start int, size int, windows int, anchor bigint, digest bigint, hits int"
+_FOUND = "anchor bigint, digest bigint, shared boolean, start int, end int"
+
+
+class _Lengths(NamedTuple):
+    long: int
+    short: int
+
+    @property
+    def anchor(self) -> int:
+        return self.short - self.short * 3 // 4
 
 
 class _Piece(NamedTuple):
     anchor: int
     digest: int
     copies: int
+    # The least and the greatest id of the documents that have it.
+    first_owner: int
+    last_owner: int
     data: bytes
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def repeated_spans(documents: DataFrame, min_bytes: int = 400, shared_bytes: int | None = None) -> DataFrame:
     """The longest runs of bytes that are covered by a string of ``min_bytes`` that also starts somewhere else.
 
     Texts count as UTF-8, and a string never reaches across documents. The other occurrence may be in the same
-    document, and may overlap. Returns the document key, ``start`` and exclusive ``end``.
+    document, and may overlap. Returns the document key, ``shared`` as false, ``start`` and exclusive ``end``.
+
+    Further rows, with ``shared`` as true, have the runs that are covered by a string of ``shared_bytes``, by default
+    as many, that also occurs under another id.
     """
-    if not 1 <= min_bytes <= MAX_WINDOW_BYTES:
-        raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW_BYTES}")
-    texts = keyed_texts(documents).selectExpr(
-        "doc_id AS source", "bigint(version) AS edition", "1L AS copies", "binary(text) AS data"
-    )
-    anchor_lengths = sorted({min_bytes - spare for spare in (min_bytes * 3 // 4, min_bytes // 6, min_bytes // 50, 0)})
+    lengths = _Lengths(min_bytes, min_bytes if shared_bytes is None else shared_bytes)
+    if not 1 <= lengths.short <= lengths.long <= MAX_WINDOW_BYTES:
+        raise ValueError(f"shared_bytes must be from 1 to min_bytes, and that at most {MAX_WINDOW_BYTES}")
+    texts = keyed_texts(documents).selectExpr(*KEY, "binary(text) AS data")
     with temporary_folder(documents.sparkSession, "repeats") as scratch:
-        spans = _repeats(texts, min_bytes, anchor_lengths, scratch)
-        return checkpoint(merge_spans(spans.selectExpr("source AS doc_id", "int(edition) AS version", "start", "end")))
+        pieces = store(map_slices(texts, partial(_cut, lengths=lengths), _PIECES), scratch)
+        anchors = pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1").select("anchor")
+        recurring = store(salted_join(pieces.drop("hits"), anchors, ["anchor"], "left_semi"), scratch)
+        found = store(_spans_of_pieces(recurring, texts, lengths, scratch), scratch)
+        located = salted_join(recurring.selectExpr(*KEY, *_PIECE, "start AS base"), found, _PIECE)
+        spans = located.selectExpr(*KEY, "shared", "base + start AS start", "base + end AS end")
+        return checkpoint(merge_spans(spans, [*KEY, "shared"]))
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 400, shared_bytes: int | None = None) -> DataFrame:
     """Cut all occurrences of the ``repeated_spans``, the first included, out of the documents (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes, which may begin or end inside a
-    character. A null text is empty. Repeated rows are copies of each other, and so lose all of a long enough text.
+    character. The ``shared_spans`` are only reported, with ``passage_words``, the most words that one of them touches.
+    A null text is empty. Repeated rows are copies of each other, and so lose all of a long enough text, but having one
+    id they share nothing. Null is an id like any other.
     """
     texts = keyed_texts(documents).selectExpr(*KEY, "binary(text) AS data")
-    marked = with_lists(texts, repeated_spans(documents, min_bytes), KEY, "spans").drop("version")
-    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
-    return map_slices(marked, _cut_out, schema)
-
-
-def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], scratch: str) -> DataFrame:
-    """Spans of the texts, possibly overlapping, that together cover their repeated windows."""
-    pieces = store(map_slices(texts, partial(_cut, window=window, anchor_length=anchor_lengths[0]), _PIECES), scratch)
-    recurring = pieces.groupBy("anchor").agg(F.expr("sum(copies * hits) AS hits")).where("hits > 1").select("anchor")
-    shared = store(salted_join(pieces, recurring, ["anchor"], "left_semi"), scratch)
-    example = F.min(F.struct(*_TEXT, "start", "size")).alias("example")
-    distinct = shared.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), example)
-    distinct = store(distinct.select(*_PIECE, "copies", "example.*"), scratch)
-
-    fetch = "transform(pieces, p -> struct(p.anchor, p.digest, p.copies, substring(data, p.start + 1, p.size)))"
-    contents = with_lists(texts.drop("copies"), distinct, _TEXT, "pieces", "inner")
-    contents = contents.selectExpr(f"inline({fetch}) AS ({', '.join(_Piece._fields)})")
-
-    loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load"))
-    crowded = store(loads.where(F.col("load") > ANCHOR_BYTES).select("anchor"), scratch)
-    if row_count(crowded) and len(anchor_lengths) > 1:
+    marked = with_lists(texts, repeated_spans(documents, min_bytes, shared_bytes), KEY, "found")
+    lists = (
+        f"transform(filter(found, s -> s.shared = {shared}), s -> struct(s.start AS start, s.end AS end)) AS {name}"
+        for name, shared in (("spans", False), ("shared_spans", True))
+    )
+    spans = "array<struct<start: int, end: int>>"
+    schema = f"doc_id bigint, n_bytes bigint, spans {spans}, kept binary, shared_spans {spans}, passage_words bigint"
+    return map_slices(marked.selectExpr("doc_id", "data", *lists), _cut_out, schema)
+
+
+def _spans_of_pieces(pieces: DataFrame, texts: DataFrame, lengths: _Lengths, scratch: str) -> DataFrame:
+    """The spans within each distinct piece that its repeated long windows and its shared short ones cover."""
+    distinct = pieces.groupBy(*_PIECE).agg(
+        F.count("*").alias("copies"),
+        F.expr(f"min(coalesce(doc_id, {NO_ID})) AS first_owner"),
+        F.expr(f"max(coalesce(doc_id, {NO_ID})) AS last_owner"),
+        F.max("windows").alias("windows"),
+        F.min(F.struct(*KEY, "start", "size")).alias("example"),
+    )
+    distinct = store(distinct.select("*", "example.*").drop("example"), scratch)
+    loads = distinct.groupBy("anchor").agg(F.expr("if(any(first_owner = last_owner), sum(size), NULL) AS load"))
+    loads = store(loads.dropna(), scratch)
+    total, heaviest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
+    limit = int(np.clip(total / int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ANCHOR_BYTES))
+
+    copied = distinct.where("first_owner < last_owner").withColumn("shared", F.explode(F.lit([False, True])))
+    found = [copied.where(f"shared OR size >= {lengths.long}").selectExpr(*_PIECE, "shared", "0 start", "size end")]
+    wanted = with_lists(texts, salted_join(distinct, loads, ["anchor"]), KEY, "pieces", "inner")
+    fetch = "inline(transform(pieces, p -> struct(p, substring(data, p.start + 1, p.size)))) AS (piece, data)"
+    contents = wanted.selectExpr(fetch).select("piece.*", "data")
+    if heaviest > limit:
         contents = store(contents, scratch)
-        again = lookup_join(contents, crowded, ["anchor"], "left_semi").withColumnsRenamed(dict(zip(_PIECE, _TEXT)))
-        found = _repeats(again, window, anchor_lengths[1:], scratch).withColumnsRenamed(dict(zip(_TEXT, _PIECE)))
-        found = found.unionByName(_merge_by_anchor(lookup_join(contents, crowded, ["anchor"], "left_anti"), window))
-    else:
-        found = _merge_by_anchor(contents, window)
+        found.append(_count_windows(contents.where(F.col("load") > limit).distinct(), lengths, scratch))
+    return union_all([*found, _merge_by_anchor(contents.where(F.col("load") <= limit), lengths)])
 
-    located = salted_join(shared.selectExpr(*_TEXT, *_PIECE, "start AS base"), store(found, scratch), _PIECE)
-    return located.selectExpr(*_TEXT, "base + start AS start", "base + end AS end")
 
-
-def _anchors(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of the bytes, and its leftmost position. Both take a few doubling steps."""
-    covered = min(anchor_length, 8)
-    hashes = mix(eight_bytes(data)[: len(data) - covered + 1] & np.uint64((1 << 8 * covered) - 1))
-    while step := min(covered, anchor_length - covered):
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each substring of this length, in a few doubling steps."""
+    covered = min(length, 8)
+    hashes = mix(eight_bytes(data)[: max(len(data) - covered + 1, 0)] & np.uint64((1 << 8 * covered) - 1))
+    while step := min(covered, length - covered):
         hashes, covered = chain(hashes[:-step], hashes[step:]), covered + step
-    lowest = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-    while step := min(covered - anchor_length + 1, window - covered):
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    positions = (lowest & _POSITION_BITS).view(np.int64)
-    return hashes[positions].view(np.int64), positions
+    return hashes
+
 
+def _anchors(data: np.ndarray, lengths: _Lengths) -> np.ndarray:
+    """Three rows: the short windows from which on an anchor holds, that anchor, and its leftmost position."""
+    parts = [np.empty((3, 0), np.int64)]
+    for base in range(0, len(data) - lengths.short + 1, _STRETCH):
+        hashes = _substring_hashes(data[base : base + _STRETCH + lengths.short - 1], lengths.anchor)
+        lowest, covered = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), lengths.anchor
+        while step := min(covered - lengths.anchor + 1, lengths.short - covered):
+            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+        firsts = run_starts(lowest)
+        positions = (lowest[firsts] & _POSITION_BITS).view(np.int64)
+        parts.append(np.stack([base + firsts, hashes[positions].view(np.int64), base + positions]))
+    return np.concatenate(parts, axis=1)
 
-def _cut(texts: pa.RecordBatch, window: int, anchor_length: int) -> Columns:
+
+def _cut(texts: pa.RecordBatch, lengths: _Lengths) -> Columns:
     """The pieces of some texts. ``hits`` is 2 if the anchor recurs within the piece, and otherwise 1."""
     data, offsets = flat_bytes(texts["data"])
-    parts = [np.empty((5, 0), np.int64)]
-    for row in np.flatnonzero(np.diff(offsets) >= window):
-        text = data[offsets[row] : offsets[row + 1]]
-        for base in range(0, len(text) - window + 1, _STRETCH):
-            anchors, positions = _anchors(text[base : base + _STRETCH + window - 1], window, anchor_length)
-            # Periodic text keeps one anchor for ever, so a piece also ends after a window's length of windows.
-            runs = run_starts(anchors)
-            counts = (np.diff(runs, append=len(anchors)) - 1) // window + 1
-            firsts = np.repeat(runs, counts) + ranges(np.zeros_like(runs), counts) * window
-            lasts = np.append(firsts[1:], len(anchors)) - 1
-            hits = 1 + (positions[firsts] != positions[lasts])
-            parts.append([np.full(len(firsts), row), base + firsts, lasts - firsts + window, anchors[firsts], hits])
-
-    rows, starts, sizes, anchors, hits = np.concatenate(parts, axis=1)
-    view, places = memoryview(data), zip((offsets[rows] + starts).tolist(), sizes.tolist())
+    since, anchors, positions = _anchors(data, lengths)
+    runs = np.union1d(since[run_starts(anchors)], offsets[offsets < len(data)])
+    rows = np.searchsorted(offsets, runs, side="right") - 1
+    ends = np.minimum(np.append(runs, len(data))[1:], offsets[rows + 1] - lengths.short + 1)
+    # Periodic text keeps one anchor for ever, so a piece also ends after a window's length of windows.
+    counts = np.maximum((ends - runs - 1) // lengths.short + 1, 0)
+    firsts = np.repeat(runs, counts) + ranges(np.zeros_like(runs), counts) * lengths.short
+    rows, windows = np.repeat(rows, counts), np.minimum(np.repeat(ends, counts) - firsts, lengths.short)
+    sizes = np.minimum(windows + lengths.long - 1, offsets[rows + 1] - firsts)
+    at_first, at_last = (np.searchsorted(since, window, side="right") - 1 for window in (firsts, firsts + windows - 1))
+
+    view, places = memoryview(data), zip(firsts.tolist(), sizes.tolist())
     digests = np.array([xxhash.xxh3_64_intdigest(view[start : start + size]) for start, size in places], np.uint64)
-    pieces = {"start": starts, "size": sizes, "anchor": anchors, "digest": digests.view(np.int64), "hits": hits}
-    return {name: texts[name].take(rows) for name in (*_TEXT, "copies")} | pieces
+    return {
+        **{name: texts[name].take(rows) for name in KEY},
+        "start": firsts - offsets[rows],
+        "size": sizes,
+        "windows": windows,
+        "anchor": anchors[at_first],
+        "digest": digests.view(np.int64),
+        "hits": 1 + (positions[at_first] != positions[at_last]),
+    }
 
 
-def _merge_by_anchor(contents: DataFrame, window: int) -> DataFrame:
+def _merge_by_anchor(contents: DataFrame, lengths: _Lengths) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_repeats_among(pieces, window) for pieces in _whole_anchors(batches))
+        return (spans for pieces in _whole_anchors(batches) for spans in _repeats_among(pieces, lengths))
 
-    in_order = contents.repartition("anchor").sortWithinPartitions(*_PIECE)
-    return map_partitions(in_order, work, "anchor bigint, digest bigint, start int, end int")
+    in_order = contents.select(*_Piece._fields).repartition("anchor").sortWithinPartitions(*_PIECE)
+    return map_partitions(in_order, work, _FOUND)
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Piece]]:
@@ -158,7 +198,7 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Piece]]:
     lot: list[_Piece] = []
     size = 0
     for batch in batches:
-        for piece in map(_Piece, *(batch[name].to_pylist() for name in _Piece._fields)):
+        for piece in map(_Piece, *(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)):
             if size >= MERGE_BYTES and piece.anchor != lot[-1].anchor:
                 yield lot
                 lot, size = [], 0
@@ -169,35 +209,63 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Piece]]:
         yield lot
 
 
-def _repeats_among(pieces: list[_Piece], window: int) -> Columns:
-    """The spans of repeated windows: those whose interval in the merged transform weighs more than one copy."""
+def _repeats_among(pieces: list[_Piece], lengths: _Lengths) -> Iterator[Columns]:
+    """A window is repeated if its interval in the merged transform weighs more than one copy, and shared if that has
+    more than one owner."""
     shard_count = min(max(sum(len(piece.data) for piece in pieces) // SHARD_BYTES, 2), len(pieces))
     shards = [pieces[first::shard_count] for first in range(shard_count)]
     transforms = [bwt.transform([piece.data for piece in shard]) for shard in shards]
-    merged = bwt.merge([transform.symbols for transform in transforms], window)
+    merged = bwt.merge([transform.symbols for transform in transforms], lengths.long)
 
-    anchors, digests, copies, contents = zip(*(piece for shard in shards for piece in shard))
+    *figures, contents = zip(*(piece for shard in shards for piece in shard))
+    anchors, digests, copies, first_owners, last_owners = map(np.array, figures)
     offsets = offsets_of([len(content) + 1 for content in contents])
     bases = offsets_of([len(transform.starts) for transform in transforms])
-    positions = np.concatenate([transform.starts + base for transform, base in zip(transforms, bases)])
-    weights, windows = np.zeros(offsets[-1], np.int64), np.diff(offsets) - window
-    weights[ranges(offsets[:-1], windows)] = np.repeat(copies, windows)
-    repeated = np.empty(offsets[-1], bool)
-    repeated[positions] = bwt.interval_weights(merged, weights[positions], window) > 1
-
-    starts, ends = true_runs(repeated)
-    of_piece = np.searchsorted(offsets, starts, side="right") - 1
-    return {
-        "anchor": np.array(anchors)[of_piece],
-        "digest": np.array(digests)[of_piece],
-        "start": starts - offsets[of_piece],
-        "end": ends - offsets[of_piece] + window - 1,
-    }
+    positions = np.concatenate([transform.starts + base for transform, base in zip(transforms, bases)])[merged.rows]
+    of_piece = owners(offsets)
+    of_row = of_piece[positions]
+    room = offsets[1:][of_row] - positions - 1
+
+    is_repeated = bwt.over_intervals(merged, copies[of_row], lengths.long, np.add) > 1
+    first_owner = bwt.over_intervals(merged, first_owners[of_row], lengths.short, np.minimum)
+    is_shared = first_owner < bwt.over_intervals(merged, last_owners[of_row], lengths.short, np.maximum)
+    for shared, window, rows in ((False, lengths.long, is_repeated), (True, lengths.short, is_shared)):
+        marked = np.zeros(offsets[-1], bool)
+        marked[positions[rows & (room >= window)]] = True
+        starts, ends = true_runs(marked)
+        own = of_piece[starts]
+        spans = {"start": starts - offsets[own], "end": ends - offsets[own] + window - 1}
+        yield {"anchor": anchors[own], "digest": digests[own], "shared": np.full(len(own), shared), **spans}
+
+
+def _count_windows(contents: DataFrame, lengths: _Lengths, scratch: str) -> DataFrame:
+    """The spans in the pieces of crowded anchors. Equal windows are added up before they are shuffled."""
+    schema = f"{_FOUND}, content bigint, copies bigint, first_owner bigint, last_owner bigint"
+    windows = store(map_slices(contents, partial(_single_windows, lengths=lengths), schema), scratch)
+    same = ["anchor", "shared", "content"]
+    verdict = F.expr("if(shared, min(first_owner) < max(last_owner), sum(copies) > 1) AS recurs")
+    recurring = windows.groupBy(*same).agg(verdict).where("recurs").select(*same)
+    return merge_spans(salted_join(windows, recurring, same, "left_semi"), [*_PIECE, "shared"])
+
+
+def _single_windows(pieces: pa.RecordBatch, lengths: _Lengths) -> Columns:
+    data, offsets = flat_bytes(pieces["data"])
+    parts = []
+    for shared, window in ((False, lengths.long), (True, lengths.short)):
+        counts = np.clip(np.diff(offsets) - window + 1, 0, pieces["windows"].to_numpy())
+        rows, starts = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
+        contents = _substring_hashes(data, window)[offsets[rows] + starts].view(np.int64)
+        parts.append((rows, np.full(len(rows), shared), starts, starts + window, contents))
+    rows, *columns = map(np.concatenate, zip(*parts))
+    carried = {name: pieces[name].take(rows) for name in _Piece._fields if name != "data"}
+    return carried | dict(zip(("shared", "start", "end", "content"), columns))
 
 
 def _cut_out(texts: pa.RecordBatch) -> Columns:
-    contents, kept = texts["data"].to_pylist(), []
-    for content, spans in zip(contents, texts["spans"].to_pylist()):
+    contents, kept, words = texts["data"].to_pylist(), [], []
+    for content, spans, shared in zip(contents, texts["spans"].to_pylist(), texts["shared_spans"].to_pylist()):
         gaps = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(content)])
         kept.append(b"".join(content[start:end] for start, end in gaps))
-    return {"doc_id": texts["doc_id"], "n_bytes": list(map(len, contents)), "spans": texts["spans"], "kept": kept}
+        words.append(max((len(content[span["start"] : span["end"]].split()) for span in shared), default=0))
+    carried = {name: texts[name] for name in ("doc_id", "spans", "shared_spans")}
+    return carried | {"n_bytes": list(map(len, contents)), "kept": kept, "passage_words": words}

@@ -9,12 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
-from fairnight.execution import checkpoint
+from fairnight.execution import checkpoint, shared_folder
 from fairnight.llm import queries, queries_sql
 from fairnight.llm.hashed_features import FeatureSpace
 from fairnight.llm.licenses import scan_licenses
 from fairnight.llm.quality import MEASURES
 from fairnight.llm.resampling import Draw
+from fairnight.sources import files
 from fairnight.sources.inputs import Inputs
 from tests.llm.support import odd_rows, prose, table, words
 from tests.llm.test_bpe import both
@@ -95,8 +96,11 @@ def test_quality_verdicts_agree_with_the_labels(result_of, medium_folder, texts)
 
 
 def test_repeated_passages(result_of, small_folder):
-    expected = without_repeats(run_sql("SELECT doc_id, text FROM documents", small_folder)[1], 400)
-    digests = [(key, size, size - len(kept), len(spans), sha256(kept)) for key, size, spans, kept in expected]
+    expected = without_repeats(run_sql("SELECT doc_id, text FROM documents", small_folder)[1], 400, 200)
+    digests = [
+        (key, size, size - len(kept), len(spans), sha256(kept), sum(end - start for start, end in shared), words > 50)
+        for key, size, spans, kept, shared, words in expected
+    ]
     assert_same_rows(result_of(queries.repeated_passages).collect(), digests)
 
 
@@ -144,6 +148,22 @@ def test_empty_tables_give_no_rows_but_all_columns(spark, small_folder, tmp_path
             assert " ".join(map(":".join, result.dtypes)).startswith(columns) and result.collect() == []
 
 
+def test_each_stage_takes_odd_rows_as_they_come(spark, tmp_path):
+    # Made-up documents, and a benchmark that none of them leaks.
+    rows = [(1, prose("long", 100_000)), *odd_rows(prose("twice", 90))]
+    docs = table(spark, [(*row, None, None) for row in rows], "doc_id bigint, text string, lang string, n_chars bigint")
+    benchmark = table(spark, odd_rows("unheard of")[:5], "item_id bigint, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda stage: stage[1](spark, docs, str(tmp_path)).collect(), corpus_pipeline.STAGES[1:])
+        distinct, clean, masked, tokens = results
+    assert_same_rows([row[:2] for row in distinct], set(rows[:-1]))
+    assert_same_rows(clean, docs.collect())
+    assert_same_rows(masked, docs.collect())
+    _, library = both(queries.VOCABULARY)
+    assert_same_rows([row[:2] for row in tokens], [(key, library.encode(text or "").ids) for key, text in rows])
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # Made-up documents, one with a made-up password.
     item = prose("item", 30)
@@ -175,3 +195,4 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     _, library = both(queries.VOCABULARY)
     expected = [(row.doc_id, library.encode(row.text).ids) for row in docs.collect()]
     assert_same_rows(tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids"), expected)
+    assert not any(name.startswith("corpus-") for name in files.list_folder(spark, shared_folder(spark)))

@@ -3,13 +3,14 @@
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairnight.llm import bwt, repeats
+from fairnight.llm.repeats import remove_repeats
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -32,23 +33,35 @@ def test_merging_equals_sorting_all_suffixes(shards, depth):
     assert list(merged.common_prefix) == [0, *(len(os.path.commonprefix(pair)) for pair in zip(heads, heads[1:]))]
 
 
-def without_repeats(rows, window):
-    """The id, size, removed spans and remaining bytes of each row."""
-    texts = [(text or "").encode() for _, text in rows]
+def covered(text, window, is_marked):
+    """A flag for each byte that lies in a marked window, and the runs of those."""
+    flags = bytearray(len(text))
+    for start in range(len(text) - window + 1):
+        if is_marked(text[start : start + window]):
+            flags[start : start + window] = b"\1" * window
+    return flags, [found.span() for found in re.finditer(b"\1+", flags)]
+
+
+def without_repeats(rows, window, short):
+    """The id, size, removed spans, remaining bytes, shared spans and most words in one of those, for each row."""
+    texts, holders = [(text or "").encode() for _, text in rows], defaultdict(set)
     uses = Counter(text[start : start + window] for text in texts for start in range(len(text) - window + 1))
     for (doc_id, _), text in zip(rows, texts):
-        removed = bytearray(len(text))
-        for start in range(len(text) - window + 1):
-            if uses[text[start : start + window]] > 1:
-                removed[start : start + window] = b"\1" * window
-        spans = [found.span() for found in re.finditer(b"\1+", removed)]
-        yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
+        for start in range(len(text) - short + 1):
+            holders[text[start : start + short]].add(doc_id)
+    for (doc_id, _), text in zip(rows, texts):
+        removed, spans = covered(text, window, lambda string: uses[string] > 1)
+        _, shared = covered(text, short, lambda string: len(holders[string]) > 1)
+        words = max((len(text[start:end].split()) for start, end in shared), default=0)
+        yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed) if not gone), shared, words
 
 
-def assert_removed(spark, rows, window):
-    result = repeats.remove_repeats(documents(spark, rows), window).collect()
-    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in result]
-    assert_same_rows(found, without_repeats(rows, window))
+def assert_removed(spark, rows, window, short):
+    found = [
+        (doc_id, size, list(map(tuple, spans)), bytes(kept), list(map(tuple, shared)), words)
+        for doc_id, size, spans, kept, shared, words in remove_repeats(documents(spark, rows), window, short).collect()
+    ]
+    assert_same_rows(found, without_repeats(rows, window, short))
 
 
 def test_repeats_of_400_bytes(spark, any_size):
@@ -70,17 +83,17 @@ def test_repeats_of_400_bytes(spark, any_size):
         f"Ф{prose(4, 80)}ö",
         f"{long} {long[31_000:34_000]}",
     ]
-    assert_removed(spark, [*enumerate(texts), *odd_rows(prose(5, 100))], 400)
+    assert_removed(spark, [*enumerate(texts), *odd_rows(prose(5, 100))], 400, 200)
 
 
-@pytest.mark.parametrize("window", [1, 11])
-def test_short_windows_over_two_letters(spark, window):
-    rng = random.Random(window)
-    assert_removed(spark, [(n, "".join(rng.choices("ab", k=n * 3)) + chr(0x100 + 70 * n)) for n in range(20)], window)
+@pytest.mark.parametrize("lengths", [(1, 1), (11, 8)])
+def test_short_windows_over_two_letters(spark, lengths):
+    rng = random.Random(lengths[0])
+    assert_removed(spark, [(n, "".join(rng.choices("ab", k=n * 3)) + chr(0x100 + 70 * n)) for n in range(20)], *lengths)
 
 
 def test_crowded_anchors_are_cut_again_without_loss(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 300)
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", (300, 300))
     common = prose("common", 25)
     texts = [f"{prose(number, 20)}{common[: 60 + 2 * number]}{prose(-number, 20)}" for number in range(1, 40)]
-    assert_removed(spark, [*enumerate(texts), (99, "z" * 500), *odd_rows(common)], 100)
+    assert_removed(spark, [*enumerate(texts), (99, "z" * 500), *odd_rows(common)], 100, 70)
