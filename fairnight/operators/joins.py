@@ -1,15 +1,18 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import at_most, checkpoint, row_bound, row_count
+from fairnight.execution import checkpoint, row_bound, row_count
 
 # The most rows of a narrow table that are ever broadcast.
 BROADCAST_ROWS = 500_000
+# A table with texts or lists is also held to this size. It is measured unless it has less than a row per kilobyte.
+BROADCAST_BYTES = 64 << 20
 # A key with more rows than this is split into shards of about this size.
 SHARD_ROWS = 200_000
 # Only the heaviest keys are split. Any other key holds less than one part in this many of the rows.
@@ -36,11 +39,13 @@ def lookup_join(
     counting the table. A lookup row that holds a list counts as ``row_weight`` narrow ones.
     """
     limit = BROADCAST_ROWS // row_weight
-    small = row_bound(lookup) <= limit or (lookup_rows is not None and lookup_rows <= limit)
-    if not small:
+    bound = min(row_bound(lookup), math.inf if lookup_rows is None else lookup_rows)
+    has_open_width = bool(re.search(r"string|binary|array<|map<|variant", " ".join(dict(lookup.dtypes).values())))
+    unmeasured = min(limit, BROADCAST_BYTES >> 10) if has_open_width else limit
+    if bound > unmeasured:
         lookup = checkpoint(lookup)
-        small = at_most(lookup, limit)
-    if small:
+        bound = row_count(lookup)
+    if bound <= unmeasured or (bound <= limit and _bytes(lookup) <= BROADCAST_BYTES):
         return null_safe_join(rows, F.broadcast(lookup), on, how, where)
     return salted_join(rows, lookup, on, how, where=where)
 
@@ -58,11 +63,11 @@ def salted_join(
 
     The rows of each hot key are dealt out to shards of about ``shard_rows``, and its lookup rows are repeated in
     every shard. The salt is a hash of a row's content and partition, so it also parts exact copies, and unlike a
-    random one it is the same when a task is retried.
+    random one it is the same when a task is retried. A stream cannot be sampled for hot keys, and is joined plainly.
     """
     # The hints rule out a broadcast, which the optimizer might choose from a size estimate that is too low.
-    hot_keys = checkpoint(_hot_keys(rows, on, shard_rows or SHARD_ROWS))
-    if not row_count(hot_keys):
+    hot_keys = None if rows.isStreaming else checkpoint(_hot_keys(rows, on, shard_rows or SHARD_ROWS))
+    if hot_keys is None or not row_count(hot_keys):
         return null_safe_join(rows, lookup.hint("merge"), on, how, where)
     hot_keys, shards = F.broadcast(hot_keys), F.coalesce("_shards", F.lit(1))
     salted = rows.withColumn("_shard", F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)))
@@ -85,6 +90,10 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _bytes(rows: DataFrame) -> int:
+    return rows.selectExpr("sum(octet_length(string(struct(*))))").first()[0]
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
     """The heaviest keys and their number of ``_shards``. An estimate will do: it affects balance, not results."""
     share = min(_PROBES_PER_SHARD / shard_rows, 1.0)

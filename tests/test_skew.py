@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairnight.execution import small_table
-from fairnight.operators import quantiles
+from fairnight.operators import joins, quantiles
 from fairnight.operators.components import connected_components
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.quantiles import Quantile, median, quantile_of, summarize
@@ -108,3 +108,11 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, any_size):
     assert len(labels) == 61 + 41 + 2
     assert all(node[0] == component[0] for node, component in labels)
     assert len({component for _, component in labels}) == 3
+
+
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_lookup_table_with_texts_is_broadcast_by_its_bytes(spark, monkeypatch, width, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    lookup = spark.range(100).selectExpr("id", f"repeat('x', {width}) AS path")
+    joined = lookup_join(spark.range(300), lookup, ["id"], lookup_rows=100)
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast and joined.count() == 100
