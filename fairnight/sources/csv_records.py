@@ -80,12 +80,14 @@ def read_fields(spark: SparkSession, path: str, names: Sequence[str], *, allow_s
     parted = with_computed(records.where("record <> ''"), {"raw": fields})
     unquoted = """if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
     parted = with_computed(parted, {"fields": F.expr(f"transform(raw, field -> {unquoted})")})
+    parted = parted.withColumn("names", F.lit(list(names)))
 
     fewest = 1 if allow_short else len(names)
     fits = F.expr(f"array_join(raw, ',') = record AND size(raw) BETWEEN {fewest} AND {len(names)}")
-    # Spark completes a name that is empty or occurs twice with a number.
-    is_renamed = F.zip_with("fields", F.lit(list(names)), lambda found, name: ~F.lower(name).startswith(F.lower(found)))
-    is_sound = fits & ~(F.col("is_header") & F.coalesce(F.array_contains(is_renamed, True), F.lit(True)))
+    # Spark completes a name that is empty or occurs twice with its place.
+    as_named = "lower(names[place]) IN (lower(field), concat(if(field = '', '_c', lower(field)), place))"
+    is_renamed = F.expr(f"array_contains(transform(fields, (field, place) -> {as_named}), false)")
+    is_sound = F.when(fits, ~F.col("is_header") | (F.size("fields") == len(names)) & ~is_renamed)
     complaint = F.raise_error(F.format_string(COMPLAINT, "file"))
     return parted.where(F.when(is_sound, ~F.col("is_header")).otherwise(complaint)).select("fields")
 
