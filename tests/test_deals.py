@@ -1,14 +1,17 @@
-"""Bookable stays and hotspots of deals, on hand-made listings."""
+"""Bookable stays and hotspots of deals, on hand-made listings and from the command line."""
 
 import math
 from datetime import date
 
 import pytest
 
+from fairnight.__main__ import main
 from fairnight.execution import small_table
 from fairnight.operators.hotspots import deal_hotspots
 from fairnight.operators.stays import cheapest_stays
+from fairnight.queries.tables import workspace_with_scored_table
 from fairnight.sources import schemas
+from fairnight.sources.workspace import SCORED_TABLE
 from tests.support import assert_same_rows, by_key, raw_table, tuples
 
 PLACES = "id string, latitude double, longitude double, undervalued_candidate int"
@@ -57,3 +60,11 @@ def test_a_crowded_place_is_no_hotspot_unless_its_deals_are_more_common(spark):
 def test_a_market_without_deals_has_no_scores(spark):
     found = deal_hotspots(small_table(spark, [("only", 40.0, -74.0, 0)], PLACES))
     assert tuples(found) == [("only", 1, 0, None, None, None)]
+
+
+def test_the_commands_store_a_result_for_every_scored_listing(spark, small_folder):
+    workspace = workspace_with_scored_table(spark, small_folder, clustered=False)
+    ids = tuples(workspace.table(SCORED_TABLE).read(), "id")
+    for command, table in (("explain", "price_explanations"), ("stays --nights 3", "stays"), ("hotspots", "hotspots")):
+        assert main([*command.split(), "--input", small_folder, "--output", workspace.root]) == 0
+        assert tuples(workspace.table(table).read(), "id") == ids
