@@ -6,14 +6,12 @@ window of ``period + anchor_words - 1`` words therefore shares an anchor, at the
 though only about one position in the square root of the period is an anchor.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
-from itertools import accumulate
+from functools import cache, reduce
 
 import numpy as np
 
-from fairnight.llm.arrays import owners, ranges
+from fairnight.llm.arrays import offsets_of, owners, ranges
 from fairnight.llm.hashing import Hashes, chain
 
 MAX_WINDOW_WORDS = 500
@@ -62,40 +60,36 @@ class Windows:
 
 
 class Anchors:
-    """Some anchors of some texts, with their ``hashes``, and what they extend to on either side."""
+    """Some anchors, each given by its text and position, and what they extend to."""
 
     def __init__(self, words: Hashes, texts: np.ndarray, positions: np.ndarray, windows: Windows) -> None:
-        self._windows, self._positions = windows, positions
-        self._last_starts = np.diff(words.offsets)[texts] - windows.words
+        self._windows, self._word_counts = windows, np.diff(words.offsets)
         # Blanks between the texts keep every extension inside its own.
-        gap = windows.period
-        self._words = np.zeros(len(words.values) + gap * len(words.offsets), np.uint64)
-        self._words[np.arange(len(words.values)) + gap * (owners(words.offsets) + 1)] = words.values
-        self._firsts = words.offsets[texts] + gap * (texts + 1) + positions
-        *_, self.hashes = self._reading(range(windows.anchor_words))
-
-    def contexts(self) -> np.ndarray:
-        """A hash of all the words that share a window with each anchor."""
-        (*_, left), (*_, right) = self._extensions()
-        return chain(chain(left, self.hashes), right)
-
-    def extended(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Extend the anchors to windows, by no word to the left, then by one, and so on.
-
-        Each step gives the anchors whose window fits into their text, its start, and two hashes of it.
+        self._bases = words.offsets + windows.period * np.arange(1, len(words.offsets) + 1)
+        self._words = np.zeros(self._bases[-1], np.uint64)
+        self._words[ranges(self._bases[:-1], self._word_counts)] = words.values
+        self._places = self._bases[texts] + positions
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each anchor, and that of its context: all the words that share a window with it."""
+        anchor = self._hash(self._places, range(self._windows.anchor_words))
+        left = self._hash(self._places, range(1 - self._windows.period, 0))
+        right = self._hash(self._places, range(self._windows.anchor_words, self._windows.words))
+        return anchor, chain(chain(left, anchor), right)
+
+    def extended(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Extend each anchor to the length of a window, by no word to its left, by one, and so on.
+
+        Gives the text, the start and two hashes of each window that this reaches, once even if several anchors do.
         """
-        lefts, rights = self._extensions()
-        for shift, (left, right) in enumerate(zip(lefts, reversed(list(rights)))):
-            starts = self._positions - shift
-            fits = np.flatnonzero((starts >= 0) & (starts <= self._last_starts))
-            left, middle, right = left[fits], self.hashes[fits], right[fits]
-            yield fits, starts[fits], chain(chain(left, middle), right), chain(middle, chain(left, ~right))
-
-    def _extensions(self) -> tuple[Iterator[np.ndarray], Iterator[np.ndarray]]:
-        leftwards = range(-1, -self._windows.period, -1)
-        return self._reading(leftwards), self._reading(range(self._windows.anchor_words, self._windows.words))
-
-    def _reading(self, steps: range) -> Iterator[np.ndarray]:
-        """The hashes of the words at none of these steps from each anchor, at the first, at the first two, ..."""
-        words = (self._words[self._firsts + step] for step in steps)
-        return accumulate(words, chain, initial=np.ones(len(self._firsts), np.uint64))
+        reached = np.zeros(len(self._words), bool)
+        for shift in range(self._windows.period):
+            reached[self._places - shift] = True
+        counts = np.maximum(self._word_counts - self._windows.words + 1, 0)
+        places = ranges(self._bases[:-1], counts)
+        texts, places = owners(offsets_of(counts))[reached[places]], places[reached[places]]
+        even, odd = (self._hash(places, range(first, self._windows.words, 2)) for first in (0, 1))
+        return texts, places - self._bases[texts], chain(even, odd), chain(odd, ~even)
+
+    def _hash(self, places: np.ndarray, steps: range) -> np.ndarray:
+        return reduce(chain, (self._words[places + step] for step in steps), np.ones(len(places), np.uint64))

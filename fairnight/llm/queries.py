@@ -136,10 +136,18 @@ def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_occurrences(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that are left of each document without the 20-word sequences that occur earlier in the corpus."""
+    """The words that are left of each document without the 20-word sequences that occur earlier in the corpus.
+
+    ``has_long_repeat`` says whether such sequences cover over 50 words in a row, be it as their first occurrence.
+    """
     words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    remains = remove_later_repeats(Inputs(spark, folder)["documents"], Windows(words=20))
-    return remains.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return remove_later_repeats(Inputs(spark, folder)["documents"], Windows(words=20)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(words, 256).alias("kept_sha256"),
+        F.expr("exists(passages, p -> p.end - p.start > 50) AS has_long_repeat"),
+    )
 
 
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:

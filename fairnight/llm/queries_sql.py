@@ -70,13 +70,18 @@ FIRST_OCCURRENCES = r"""
         FROM worded),
     later AS (
         SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1),
+    repeated AS (
+        SELECT doc_id, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS passage
+        FROM (SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place
+              FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY run) > 1))),
     kept AS (
         SELECT doc_id, count(*) AS size, string_agg(word, ' ' ORDER BY place) AS text
         FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
         ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM later) USING (doc_id, place)
         GROUP BY doc_id)
     SELECT doc_id, len(words) AS n_words, n_words - coalesce(size, 0) AS n_removed,
-           sha256(coalesce(text, '')) AS kept_sha256
+           sha256(coalesce(text, '')) AS kept_sha256,
+           doc_id IN (SELECT doc_id FROM repeated GROUP BY doc_id, passage HAVING count(*) > 50) AS has_long_repeat
     FROM worded LEFT JOIN kept USING (doc_id)"""
 
 BENCHMARK_SEARCH = f"""

@@ -1,5 +1,6 @@
 """Shuffling very many small records as compressed bundles, at a fraction of the size and cost of one row each."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,12 +20,12 @@ def shuffle_records(
     receive: Callable[[np.ndarray], Columns],
     *,
     dtype: np.dtype,
-    buckets: int,
+    tasks: int,
     schema: str,
 ) -> DataFrame:
     """``send`` turns the batches of a partition into records, and ``receive`` all records of a bucket into columns.
 
-    Each bucket has a task of its own. It is for the caller to keep the buckets even and of a size that suits a task.
+    The buckets are dealt out in turn to the ``tasks``, which hold one at a time. The caller has to keep them small.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -36,16 +37,13 @@ def shuffle_records(
             yield {"bucket": addresses[order[starts]], "size": list(map(len, bundles)), "content": contents}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        bundles = [
-            _decompress(content.as_buffer(), size, dtype)
-            for batch in batches
-            for size, content in zip(batch["size"].to_pylist(), batch["content"])
-        ]
-        if bundles:
-            yield receive(np.frombuffer(b"".join(bundles), dtype))
+        bundles = (bundle for batch in batches for bundle in batch.to_pylist())
+        for _, bucket in itertools.groupby(bundles, lambda bundle: bundle["bucket"]):
+            parts = (_decompress(bundle["content"], bundle["size"], dtype) for bundle in bucket)
+            yield receive(np.frombuffer(b"".join(parts), dtype))
 
     bundles = map_partitions(rows, pack, "bucket int, size int, content binary")
-    return map_partitions(bundles.repartitionById(buckets, "bucket"), unpack, schema)
+    return map_partitions(bundles.repartitionById(tasks, "bucket").sortWithinPartitions("bucket"), unpack, schema)
 
 
 def _compress(records: np.ndarray) -> bytes:
@@ -53,5 +51,5 @@ def _compress(records: np.ndarray) -> bytes:
     return pa.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes(), "zstd", asbytes=True)
 
 
-def _decompress(content: pa.Buffer, size: int, dtype: np.dtype) -> bytes:
+def _decompress(content: bytes, size: int, dtype: np.dtype) -> bytes:
     return np.frombuffer(pa.decompress(content, size * dtype.itemsize, "zstd"), np.uint8).reshape(-1, size).T.tobytes()

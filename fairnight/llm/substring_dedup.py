@@ -22,18 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.batches import Columns
 from fairnight.execution import checkpoint, task_count
 from fairnight.llm import arrays
 from fairnight.llm.corpus import NO_ID, keyed_texts
 from fairnight.llm.difference_cover import Anchors, Windows
 from fairnight.llm.hashing import Hashes, is_space, word_hashes, word_places
 from fairnight.llm.records import Addressed, shuffle_records
-from fairnight.llm.tasks import Columns, lots, map_slices, slices
+from fairnight.llm.tasks import lots, map_slices, slices
 
 # About this many occurrences are compared at once, both in a block of text and in a bucket of the shuffle.
 TASK_OCCURRENCES = 500_000
 _BYTES_PER_WORD = 6
-_FORKS_AT_ONCE = 10_000
 
 # Occurrences meet by ``key`` and are equal if their ``digest`` is too. They are ordered by the next three fields.
 _OCCURRENCE = np.dtype(
@@ -41,9 +41,10 @@ _OCCURRENCE = np.dtype(
 )
 _PLACE = ("document", "version", "position")
 _TEXT = ["document", "version"]
-_OPEN, _FORK, _REPEATED = 0, 1, 2
+# The flags of a verdict. Either of the first two settles an occurrence; the third says that there is a later one.
+_FORK, _REPEATED, _COPIED = 1, 2, 4
 
-Finder = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
+Finder = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def remove_later_repeats(documents: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -53,37 +54,41 @@ def remove_later_repeats(documents: DataFrame, windows: Windows = Windows()) ->
     are parted by ASCII white space and compared unchanged, by hashes of at least 96 bits for a window.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` in words with exclusive ends, and the ``text``
-    without those words and the white space after them. A null text is empty. A null id is later than all others, and
-    different texts of one id are ordered by their hash. Of repeated rows none is earlier, so all get the same result.
+    without those words and the white space after them. The ``passages`` are the spans of all windows that also start
+    somewhere else, so they show the first occurrences too.
+
+    A null text is empty. A null id is later than all others, and different texts of one id are ordered by their hash.
+    Of repeated rows none is earlier, so all get the same result. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(documents).selectExpr(f"coalesce(doc_id, {NO_ID}) AS document", "version", "text")
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
-    least_tasks = task_count(texts)
+    tasks = task_count(texts)
 
-    anchors = _compare(texts, partial(_anchors, windows=windows), words / math.sqrt(windows.period), least_tasks)
-    anchors = checkpoint(_positions(anchors, forks=_FORK, contexts=_REPEATED))
+    anchors = _compare(texts, partial(_anchors, windows=windows), words / math.sqrt(windows.period), tasks)
+    anchors = checkpoint(_positions(anchors, forks=_FORK, later_contexts=_REPEATED, first_contexts=_COPIED))
     fork_count = anchors.agg(F.sum(F.size("forks"))).first()[0] or 0
     # The lists grow with the corpus, so they are never broadcast. Both joins read the same shuffle of the texts.
-    forked = texts.join(anchors.drop("contexts").where("size(forks) > 0").hint("merge"), _TEXT)
-    extended = _compare(forked, partial(_extensions, windows=windows), fork_count * windows.period, least_tasks)
-
-    repeats = anchors.drop("forks").join(_positions(extended, starts=_REPEATED).hint("merge"), _TEXT, "left")
-    marked = texts.join(repeats.hint("merge"), _TEXT, "left")
-    marked = marked.selectExpr(f"nullif(document, {NO_ID}) AS doc_id", "text", "contexts", "starts")
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>, text string"
+    forked = texts.join(anchors.select(*_TEXT, "forks").where("size(forks) > 0").hint("merge"), _TEXT)
+    extended = _compare(forked, partial(_extensions, windows=windows), fork_count * windows.period, tasks)
+    extended = _positions(extended, later_windows=_REPEATED, first_windows=_COPIED)
+
+    marked = texts.join(anchors.drop("forks").join(extended.hint("merge"), _TEXT, "left").hint("merge"), _TEXT, "left")
+    marked = marked.withColumn("doc_id", F.nullif("document", F.lit(NO_ID)))
+    spans = "array<struct<start: int, end: int>>"
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, spans {spans}, text string, passages {spans}"
     return map_slices(marked, partial(_cut_out, windows=windows), schema)
 
 
-def _compare(texts: DataFrame, find: Finder, expected: float, least_tasks: int) -> DataFrame:
-    """The place and ``verdict`` of those occurrences that ``find`` gives which are repeated or forks."""
-    buckets = max(math.ceil(expected / TASK_OCCURRENCES), least_tasks)
+def _compare(texts: DataFrame, find: Finder, expected: float, tasks: int) -> DataFrame:
+    """The place and ``verdict`` of those occurrences that ``find`` gives which are forks, repeated or copied."""
+    buckets = tasks * (int(expected / TASK_OCCURRENCES / tasks) + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
-        found = (occurrences for part in slices(batches) for occurrences in find(part))
-        for block in lots(found, len, TASK_OCCURRENCES):
+        for block in lots(map(find, slices(batches)), len, TASK_OCCURRENCES):
             # Two contexts of an anchor are enough to show all other blocks that it forks.
             occurrences = _settle(np.concatenate(block), open_forks=2)
-            is_open = occurrences["verdict"] == _OPEN
+            is_open = occurrences["verdict"] & (_FORK | _REPEATED) == 0
             addresses = np.where(is_open, (occurrences["key"] >> 32).view(np.int64), np.arange(len(is_open)))
             # The address stands in for half of the key, and what is settled needs no hashes at all.
             occurrences["key"] = (occurrences["key"] & 0xFFFFFFFF) * is_open
@@ -91,13 +96,13 @@ def _compare(texts: DataFrame, find: Finder, expected: float, least_tasks: int)
             yield occurrences, (addresses % buckets).astype(np.int32)
 
     def receive(occurrences: np.ndarray) -> Columns:
-        is_open = occurrences["verdict"] == _OPEN
+        is_open = occurrences["verdict"] & (_FORK | _REPEATED) == 0
         settled = _settle(occurrences[is_open], open_forks=0)
-        found = np.concatenate([occurrences[~is_open], settled[settled["verdict"] != _OPEN]])
+        found = np.concatenate([occurrences[~is_open], settled[settled["verdict"] != 0]])
         return {name: found[name].copy() for name in (*_PLACE, "verdict")}
 
     schema = "document bigint, version int, position int, verdict tinyint"
-    return shuffle_records(texts, send, receive, dtype=_OCCURRENCE, buckets=buckets, schema=schema)
+    return shuffle_records(texts, send, receive, dtype=_OCCURRENCE, tasks=tasks, schema=schema)
 
 
 def _settle(occurrences: np.ndarray, open_forks: int) -> np.ndarray:
@@ -113,21 +118,23 @@ def _settle(occurrences: np.ndarray, open_forks: int) -> np.ndarray:
         values = np.where(is_earliest, occurrences[name][order], np.int64(NO_ID))
         is_earliest &= values == np.minimum.reduceat(values, starts)[groups]
     firsts = order[is_earliest][arrays.changes(groups[is_earliest])]
+    verdicts = occurrences["verdict"]
+    verdicts[order[~is_earliest]] = _REPEATED
+    verdicts[firsts[groups[~is_earliest]]] |= _COPIED
 
     firsts = firsts[np.argsort(occurrences["key"][firsts])]
     contexts = np.diff(arrays.run_starts(occurrences["key"][firsts]), append=len(firsts))
     is_fork = np.repeat(contexts > 1, contexts) & (arrays.ranges(np.zeros_like(contexts), contexts) >= open_forks)
-    occurrences["verdict"][firsts[is_fork]] = _FORK
-    occurrences["verdict"][order[~is_earliest]] = _REPEATED
-    counts = occurrences["verdict"] == _REPEATED
-    counts[firsts] = True
-    return occurrences[counts]
+    verdicts[firsts[is_fork]] |= _FORK
+    matters = verdicts == _REPEATED
+    matters[firsts] = True
+    return occurrences[matters]
 
 
-def _positions(verdicts: DataFrame, **lists: int) -> DataFrame:
-    """For each text, its positions with each of some verdicts. No such set is larger than the text."""
-    sets = (F.expr(f"collect_set(if(verdict = {verdict}, position, NULL)) AS {name}") for name, verdict in lists.items())
-    return verdicts.groupBy(*_TEXT).agg(*sets)
+def _positions(verdicts: DataFrame, **flags: int) -> DataFrame:
+    """For each text, its positions with each of some flags. No such set is larger than the text."""
+    sets = (f"collect_set(if(verdict & {flag} > 0, position, NULL)) AS {name}" for name, flag in flags.items())
+    return verdicts.groupBy(*_TEXT).agg(*map(F.expr, sets))
 
 
 def _words(texts: pa.RecordBatch) -> Hashes:
@@ -145,19 +152,14 @@ def _occurrences(
     return occurrences
 
 
-def _anchors(texts: pa.RecordBatch, windows: Windows) -> Iterator[np.ndarray]:
+def _anchors(texts: pa.RecordBatch, windows: Windows) -> np.ndarray:
     words = _words(texts)
-    rows, positions = windows.anchor_places(np.diff(words.offsets))
-    anchors = Anchors(words, rows, positions, windows)
-    yield _occurrences(texts, rows, positions, anchors.hashes, anchors.contexts())
+    places = windows.anchor_places(np.diff(words.offsets))
+    return _occurrences(texts, *places, *Anchors(words, *places, windows).hashes())
 
 
-def _extensions(texts: pa.RecordBatch, windows: Windows) -> Iterator[np.ndarray]:
-    words, forks = _words(texts), np.stack(_listed(texts["forks"]))
-    for first in range(0, forks.shape[1], _FORKS_AT_ONCE):
-        rows, positions = forks[:, first : first + _FORKS_AT_ONCE]
-        for fits, starts, keys, digests in Anchors(words, rows, positions, windows).extended():
-            yield _occurrences(texts, rows[fits], starts, keys, digests)
+def _extensions(texts: pa.RecordBatch, windows: Windows) -> np.ndarray:
+    return _occurrences(texts, *Anchors(_words(texts), *_listed(texts["forks"]), windows).extended())
 
 
 def _listed(positions: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,22 +176,28 @@ def _cut_out(texts: pa.RecordBatch, windows: Windows) -> Columns:
     places = np.insert(word_starts, first_words[1:], offsets[1:])
     bases, word_counts = first_words + np.arange(len(offsets)), np.diff(first_words)
 
-    depth = np.zeros(len(places), np.int64)
-    for name, reach_back in (("contexts", windows.period - 1), ("starts", 0)):
-        rows, positions = _listed(texts[name])
-        np.add.at(depth, bases[rows] + np.maximum(positions - reach_back, 0), 1)
-        np.add.at(depth, bases[rows] + np.minimum(positions + windows.words, word_counts[rows]), -1)
-    starts, ends = arrays.true_runs(np.cumsum(depth) > 0)
-
-    span_offsets = np.searchsorted(starts, bases)
-    own_bases = bases[arrays.owners(span_offsets)]
-    edges = [(edge - own_bases).astype(np.int32) for edge in (starts, ends)]
-    cut_sizes = places[ends] - places[starts]
+    def covered(kind: str) -> np.ndarray:
+        depth = np.zeros(len(places), np.int64)
+        for name, reach_back in ((f"{kind}_contexts", windows.period - 1), (f"{kind}_windows", 0)):
+            rows, positions = _listed(texts[name])
+            np.add.at(depth, bases[rows] + np.maximum(positions - reach_back, 0), 1)
+            np.add.at(depth, bases[rows] + np.minimum(positions + windows.words, word_counts[rows]), -1)
+        return np.cumsum(depth) > 0
+
+    def as_spans(starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        span_offsets = np.searchsorted(starts, bases)
+        edges = [(edge - bases[arrays.owners(span_offsets)]).astype(np.int32) for edge in (starts, ends)]
+        return arrays.list_array(pa.StructArray.from_arrays(edges, ["start", "end"]), span_offsets)
+
+    removed = covered("later")
+    starts, ends = arrays.true_runs(removed)
+    cuts, cut_sizes = np.searchsorted(starts, bases), places[ends] - places[starts]
     kept = np.delete(data, arrays.ranges(places[starts], cut_sizes))
     return {
         "doc_id": texts["doc_id"],
         "n_words": word_counts,
-        "n_removed": arrays.sums(ends - starts, span_offsets),
-        "spans": arrays.list_array(pa.StructArray.from_arrays(edges, ["start", "end"]), span_offsets),
-        "text": arrays.binary_array(kept, offsets - arrays.offsets_of(cut_sizes)[span_offsets]),
+        "n_removed": arrays.sums(ends - starts, cuts),
+        "spans": as_spans(starts, ends),
+        "text": arrays.binary_array(kept, offsets - arrays.offsets_of(cut_sizes)[cuts]),
+        "passages": as_spans(*arrays.true_runs(removed | covered("first"))),
     }

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -12,26 +13,35 @@ from tests.llm.support import documents, odd_rows, prose, words
 from tests.support import assert_same_rows, physical_plan
 
 
+def covered(size, starts, width):
+    flags = bytearray(size)
+    for start in starts:
+        flags[start : start + width] = b"\1" * width
+    return flags, [found.span() for found in re.finditer(b"\1+", flags)]
+
+
 def without_later_repeats(rows, width):
-    """The id, words, removed words, their spans and the remaining text of each row."""
-    seen, results = set(), {}
-    for key, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        lead, *parts = re.split(r"([^ \t-\r]+)", text or "")
-        tokens, gaps = parts[::2], parts[1::2]
-        removed = bytearray(len(tokens))
+    """The id, words, removed words, their spans, the remaining text and the repeated passages of each row."""
+    parts = {row: re.split(r"([^ \t-\r]+)", row[1] or "") for row in rows}
+    places, later, repeated = defaultdict(list), defaultdict(list), defaultdict(list)
+    for row in sorted(parts, key=lambda row: (row[0] is None, row[0])):
+        tokens = parts[row][1::2]
         for start in range(len(tokens) - width + 1):
-            if (window := tuple(tokens[start : start + width])) in seen:
-                removed[start : start + width] = b"\1" * width
-            seen.add(window)
+            places[tuple(tokens[start : start + width])].append((row, start))
+    for occurrences in places.values():
+        for number, (row, start) in enumerate(occurrences):
+            later[row] += [start] * (number > 0)
+            repeated[row] += [start] * (len(occurrences) > 1)
+    for row in rows:
+        lead, tokens, gaps = parts[row][0], parts[row][1::2], parts[row][2::2]
+        removed, spans = covered(len(tokens), later[row], width)
         kept = lead + "".join(token + gap for token, gap, gone in zip(tokens, gaps, removed) if not gone)
-        spans = [found.span() for found in re.finditer(b"\1+", removed)]
-        results[key, text] = (key, len(tokens), sum(removed), spans, kept)
-    return [results[row] for row in rows]
+        yield row[0], len(tokens), sum(removed), spans, kept, covered(len(tokens), repeated[row], width)[1]
 
 
 def assert_removed(spark, rows, windows):
     result = substring_dedup.remove_later_repeats(documents(spark, rows), windows)
-    found = [(*row[:3], list(map(tuple, row.spans)), row.text) for row in result.collect()]
+    found = [(*row[:3], [*map(tuple, row.spans)], row.text, [*map(tuple, row.passages)]) for row in result.collect()]
     assert_same_rows(found, without_later_repeats(rows, windows.words))
     return result
 
@@ -83,7 +93,7 @@ def test_a_hot_anchor_leaves_a_block_as_two_open_occurrences():
     occurrences = np.zeros(3000, substring_dedup._OCCURRENCE)
     occurrences["document"], occurrences["digest"] = np.arange(3000), np.arange(3000) % 1000
     verdicts = substring_dedup._settle(occurrences, open_forks=2)["verdict"]
-    assert np.bincount(verdicts).tolist() == [2, 998, 2000]
+    assert np.bincount(verdicts & ~substring_dedup._COPIED).tolist() == [2, 998, 2000]
 
 
 def test_an_anchor_must_fit_its_window():
