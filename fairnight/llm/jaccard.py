@@ -31,7 +31,7 @@ from fairnight.llm.arrays import list_array, offsets_of, owners
 from fairnight.llm.components import connected_components, relabel
 from fairnight.llm.corpus import KEY, keyed_rows, keyed_texts, without
 from fairnight.llm.shingles import rarest, shingle_counters, shingle_sets
-from fairnight.llm.tasks import broadcasting, map_slices
+from fairnight.llm.tasks import broadcasting, map_slices, release_session_memory
 from fairnight.operators.joins import lookup_join, salted_join
 from fairnight.sources.files import temporary_folder
 
@@ -245,6 +245,8 @@ def _links(
     pairs: DataFrame, texts: DataFrame, signatures: DataFrame, similarity: Similarity, scratch: str
 ) -> DataFrame:
     """The pairs of nodes whose texts are similar. Sets are larger than their texts, so they are made again here."""
+    # Finding the pairs has taken dozens of different plans.
+    release_session_memory(pairs.sparkSession)
     pairs = store(pairs.distinct(), scratch)
     if row_count(pairs):
         pairs = store(_with_close_histograms(pairs, signatures, similarity), scratch)
