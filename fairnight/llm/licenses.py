@@ -1,8 +1,9 @@
 """Licence detection by TF-IDF similarity to templates, and inheritance from the nearest licence file above."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fairnight.execution import checkpoint, row_count, with_computed
@@ -19,6 +20,8 @@ _PASSAGE = [*_TEXT, "passage"]
 _GAPS = (r"[.!?] +|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n[ \t]*\n")
 # A row with paths is about as large as this many narrow ones.
 _PATH_ROW_WEIGHT = 10
+# The largest table of terms by templates that is worth putting into a plan to save work.
+_PLAN_CELLS = 500_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def scan_licenses(
     files = files.withColumns({"is_license_file": is_license_file, "content": F.unhex(F.md5("text"))})
     templates = standard_templates(files.sparkSession) if templates is None else templates
 
-    verdicts = _best_matches(_passages(files, rules), templates, rules)
+    verdicts = _best_matches(files.select(*_TEXT, "text"), templates, rules)
     stated = lookup_join(files.drop("text"), verdicts, _TEXT, "left").drop("content")
     return _inherit(checkpoint(stated))
 
@@ -85,6 +88,39 @@ def _spelled(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), r"\.0(?= )| v(?= \d)", "")
 
 
+def _promising(texts: DataFrame, vectors: list[Row], demands: list[Row], min_similarity: float) -> DataFrame:
+    """Leave out only texts of which no passage can match, so that they are read once instead of in every division.
+
+    No cosine exceeds the length of the part of the template's unit vector that the terms of the whole text cover. A
+    passage also has no more of a template's terms and marks than its text.
+    """
+    if len({row.term for row in vectors}) * len(demands) > _PLAN_CELLS:
+        return texts
+    places = {row.template: place for place, row in enumerate(demands)}
+    shares: dict[str, list[float]] = {}
+    for row in vectors:
+        # The squares add up to at most 1, so the 2 lets the same sum also count the terms.
+        shares.setdefault(row.term, [0.0] * len(demands))[places[row.template]] = 2 + row.known**2
+    words, lowered = [" ".join(row.marks or []).split() for row in demands], F.col("lowered")
+
+    def constant(value: object, dtype: str) -> Column:
+        return F.from_json(F.lit(json.dumps(value)), dtype)
+
+    def add_shares(sums: Column, term: Column) -> Column:
+        return F.zip_with(sums, constant(shares, "map<string, array<double>>")[term], lambda a, b: a + b)
+
+    def may_match(total: Column, place: Column) -> Column:
+        has_terms = total >= 2 * constant([row.needed for row in demands], "array<int>")[place]
+        has_marks = F.forall(constant(words, "array<array<string>>")[place], lambda word: lowered.contains(word))
+        is_covered = total % 2 >= max(min_similarity - 1e-6, 0) ** 2
+        return is_covered & has_terms & (has_marks | lowered.contains("licen"))
+
+    known = F.array_distinct(F.filter(_terms(), lambda term: term.isin(list(shares))))
+    sums = F.aggregate(known, F.array_repeat(F.lit(0.0), len(demands)), add_shares)
+    summed = with_computed(texts, {"sums": sums, "lowered": F.lower("text")})
+    return summed.where(F.array_contains(F.transform("sums", may_match), True)).select(*texts.columns)
+
+
 def _within_reach(
     passages: DataFrame, idf: dict[str, float], unknown_idf: Column, min_similarity: float, fewest_terms: int
 ) -> DataFrame:
@@ -115,7 +151,7 @@ def _term_frequencies(texts: DataFrame, keys: list[str]) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, rules: LicenseRules) -> DataFrame:
+def _best_matches(texts: DataFrame, templates: DataFrame, rules: LicenseRules) -> DataFrame:
     templates = conform(templates, {"license": "string", "text": "string", "marks": "array<string>"})
     templates = templates.withColumn("text", text_of("text")).dropna(subset="license").distinct()
     templates = checkpoint(templates.withColumn("template", F.xxhash64(*templates.columns)))
@@ -135,12 +171,14 @@ def _best_matches(passages: DataFrame, templates: DataFrame, rules: LicenseRules
 
     needed = F.least(F.size(F.array_distinct(_terms())), F.lit(rules.min_terms)).alias("needed")
     demands = templates.select("template", "license", needed, F.transform("marks", _spelled).alias("marks"))
-    limits = rarity(F.lit(0)), rules.min_similarity, demands.agg(F.min("needed")).first()[0] or 0
+    known = unit_vectors(of_templates, ["template"], "known")
+    demanded = demands.collect()
+    passages = _passages(_promising(texts, known.collect(), demanded, rules.min_similarity), rules)
+    limits = rarity(F.lit(0)), rules.min_similarity, min((row.needed for row in demanded), default=0)
     # Copies of a text, as licence files mostly are, are compared once.
     passages = checkpoint(_within_reach(passages, dict(rarities.collect()), *limits).distinct())
     # One shuffle of the passages serves all the grouping of their terms.
     found = unit_vectors(_term_frequencies(passages.repartition(*_PASSAGE), _PASSAGE), _PASSAGE, "found")
-    known = unit_vectors(of_templates, ["template"], "known")
     products = lookup_join(found, known, ["term"], lookup_rows=bound).groupBy(*_PASSAGE, "template")
     figures = "round(sum(found * known), 9) AS similarity", "max(known_norm) AS size", "count(*) AS common"
     similar = products.agg(*map(F.expr, figures)).where(F.col("similarity") >= rules.min_similarity)

@@ -92,7 +92,8 @@ def test_the_scan_equals_one_that_compares_every_passage(spark, monkeypatch):
     files = table(spark, [(number, "r", f"{number}.txt", text) for number, text in enumerate(texts)], FILES)
     found = scan_licenses(files).collect()
     assert {row.origin for row in found} == {"header", "none"}
-    monkeypatch.setattr(licenses, "_within_reach", lambda passages, *_: passages)
+    for bound in ("_promising", "_within_reach"):
+        monkeypatch.setattr(licenses, bound, lambda texts, *_: texts)
     assert_same_rows(found, scan_licenses(files).collect())
 
 
