@@ -63,7 +63,8 @@ def remove_later_repeats(documents: DataFrame, windows: Windows = Windows()) ->
     """
     texts = keyed_texts(documents).selectExpr(f"coalesce(doc_id, {NO_ID}) AS document", "version", "text")
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
-    tasks = task_count(texts)
+    # The anchors of a split of the input are larger than its compressed text.
+    tasks = 2 * task_count(texts)
 
     anchors = _compare(texts, partial(_anchors, windows=windows), words / math.sqrt(windows.period), tasks)
     anchors = checkpoint(_positions(anchors, forks=_FORK, later_contexts=_REPEATED, first_contexts=_COPIED))
