@@ -51,7 +51,7 @@ def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
         return
-    package, content = Path(__file__).parents[1], io.BytesIO()
+    package, content = Path(__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
