@@ -21,7 +21,7 @@ RIDGE = "Ridge"
 RANDOM_FOREST = "RandomForest"
 GRADIENT_BOOSTING = "GradientBoosting"
 MODEL_NAMES = (RIDGE, RANDOM_FOREST, GRADIENT_BOOSTING)
-ENSEMBLES = {RANDOM_FOREST: Forest.of, GRADIENT_BOOSTING: Boosting.of}
+ENSEMBLES = {RANDOM_FOREST: Forest.of, GRADIENT_BOOSTING: lambda _: Boosting()}
 
 
 def holdout_ridge(rows: DataFrame, training: Training = Training()) -> ridge.RidgeModel:

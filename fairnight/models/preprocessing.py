@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +44,11 @@ class Preprocessor:
     # Each ``predictor`` and the name of each of its indicators as ``feature``. There may be any number of them.
     categories: DataFrame
 
+    @property
+    def category_counts(self) -> tuple[int, ...]:
+        """How many categories each categorical predictor had in training."""
+        return tuple(rule.category_count for rule in self.categorical.values())
+
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per predictor with what was learned about it."""
         numeric = [(name, "numeric", *rule, None, None) for name, rule in self.numeric.items()]
@@ -68,22 +72,6 @@ class Preprocessor:
         features = f"CAST(array({', '.join(entries)}) AS array<struct<feature: string, value: double>>)"
         return self._encoded(rows).selectExpr(*keep, f"inline({features})").where("value IS NOT NULL")
 
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the MLlib vector ``features``. A category that training did not see sets no indicator."""
-        encoded = self._encoded(rows)
-        indicators = [f"{name}_indicators" for name in self.categorical]
-        if indicators:
-            # The last slot, which the encoder drops, is that of unseen categories.
-            slots = [f"{name}_slot" for name in self.categorical]
-            for (name, (_, count)), slot in zip(self.categorical.items(), slots):
-                nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-                place = F.expr(f"coalesce({name}_indicator.rank - 1, {count})")
-                encoded = encoded.select("*", place.alias(slot, metadata=nominal))
-            encoded = OneHotEncoder(inputCols=slots, outputCols=indicators).fit(encoded).transform(encoded)
-        parts = [*(f"{name}_scaled" for name in self.numeric), *indicators]
-        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-        return assembled.select(*rows.columns, "features")
-
     def with_arrays(self, rows: DataFrame) -> DataFrame:
         """Add the scaled ``numbers``, and as ``categories`` the place of each among those of training, or -1."""
         numbers = ", ".join(f"{name}_scaled" for name in self.numeric)
@@ -102,7 +90,7 @@ class Preprocessor:
 
     @property
     def _indicator_count(self) -> int:
-        return sum(rule.category_count for rule in self.categorical.values())
+        return sum(self.category_counts)
 
     @cached_property
     def _indicators(self) -> DataFrame:
