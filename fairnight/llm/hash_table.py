@@ -8,6 +8,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from fairnight.llm.arrays import changes, list_array, run_starts
 from fairnight.llm.hashing import mix
 from fairnight.llm.tasks import broadcasting, map_slices
 
-# An entry takes 12 bytes. No table of more entries than this is broadcast.
+# An entry takes 12 bytes. No more entries of a table than these are broadcast.
 BROADCAST_ENTRIES = 8_000_000
 SHARD_ENTRIES = 250_000
 # How much text asks the table together. More text shares more of its keys.
@@ -51,7 +52,7 @@ class SortedArrays(NamedTuple):
         present[present] = self.hashes[places[present]] == hashes[present]
         return present, self.values[places[present]]
 
-    def lookup(self, keys: np.ndarray, default: float) -> np.ndarray:
+    def lookup(self, keys: np.ndarray, default: float | np.ndarray) -> np.ndarray:
         """The value of each key. They are searched in sorted order, which stays in the processor's cache."""
         hashes = _hashes_of(keys)
         order = np.argsort(hashes)
@@ -63,7 +64,10 @@ class SortedArrays(NamedTuple):
 
 @dataclass(frozen=True)
 class HashTable:
-    """A stored table. Each row of ``shards`` has the sorted ``hashes`` and ``values`` of one ``shard``."""
+    """A stored table. Each row of ``shards`` has the sorted ``hashes`` and ``values`` of one ``shard``.
+
+    ``by_use`` lists their places, from the entry that is asked for most often to the rarest.
+    """
 
     shards: DataFrame
     shard_count: int
@@ -71,13 +75,16 @@ class HashTable:
 
     @classmethod
     def build(cls, entries: DataFrame, max_entries: int, folder: str) -> Self:
-        """Store at most ``max_entries`` rows of a unique ``key`` and a ``value`` in a new folder."""
-        shard_count = max_entries // SHARD_ENTRIES + 1
-        hashed = map_slices(entries.selectExpr("key", "float(value) AS value"), _hash_keys, "hash bigint, value float")
+        """Store at most ``max_entries`` rows of a unique ``key`` and a ``value`` in a new folder.
+
+        A further column ``uses`` may say how common each key is. It affects only the cost of lookups.
+        """
+        shard_count, uses = max_entries // SHARD_ENTRIES + 1, "uses" if "uses" in entries.columns else "0"
+        entries = entries.selectExpr("key", "float(value) AS value", f"float({uses}) AS uses")
+        hashed = map_slices(entries, _hash_keys, "hash bigint, value float, uses float")
         in_order = hashed.withColumn("shard", F.pmod("hash", F.lit(shard_count))).repartition("shard")
-        shards = map_partitions(
-            in_order.sortWithinPartitions("shard"), _pack, "shard bigint, hashes array<bigint>, values array<float>"
-        )
+        schema = "shard bigint, hashes array<bigint>, values array<float>, by_use array<int>"
+        shards = map_partitions(in_order.sortWithinPartitions("shard"), _pack, schema)
         shards.selectExpr("*", "size(hashes) AS size", f"{shard_count} AS shard_count").write.parquet(folder)
         return cls.open(entries.sparkSession, folder)
 
@@ -86,23 +93,33 @@ class HashTable:
         """The table that was built in ``folder``."""
         shards = spark.read.parquet(folder)
         shard_count, size = shards.agg(F.max("shard_count"), F.sum("size")).first()
-        return cls(shards.select("shard", *SortedArrays._fields), shard_count or 1, size or 0)
+        return cls(shards.select("shard", *SortedArrays._fields, "by_use"), shard_count or 1, size or 0)
 
     def apply(self, rows: DataFrame, keys: Keys, work: Work, schema: str) -> DataFrame:
         """Run ``work`` on blocks of ``rows`` now. It may look up what ``keys`` gives for the block.
 
-        A small table is broadcast for as long as that takes. A large one stays where it is: each block sends its
-        distinct keys to the shards and is worked on when the answers are back. The result is the same.
+        The ``head`` is broadcast for as long as that takes. If it is not the whole table, the rest stays where it is:
+        each block sends its other keys to the shards and is worked on when the answers are back, with the same result.
         """
-        if self.size <= BROADCAST_ENTRIES:
-            with broadcasting(rows.sparkSession, SortedArrays.of(self.shards.toArrow())) as arrays:
-                release_memory()
-                return checkpoint(map_slices(rows, lambda block: work(block, arrays.value.lookup), schema, BLOCK_BYTES))
-
-        blocks = map_slices(rows, _freeze, "content binary", BLOCK_BYTES)
-        blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
-        at_blocks = union_all([blocks, self.answers(blocks, keys)]).repartition(task_count(blocks), "block")
-        return checkpoint(map_partitions(at_blocks.sortWithinPartitions("block"), partial(_finish, work=work), schema))
+        with broadcasting(rows.sparkSession, self.head()) as head:
+            release_memory()
+            if self.size <= BROADCAST_ENTRIES:
+                return checkpoint(map_slices(rows, lambda block: work(block, head.value.lookup), schema, BLOCK_BYTES))
+
+            blocks = map_slices(rows, _freeze, "content binary", BLOCK_BYTES)
+            blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
+            answers = self.answers(blocks, partial(_beyond_head, keys=keys, head=head))
+            at_blocks = union_all([blocks, answers]).repartition(task_count(blocks), "block")
+            finish = partial(_finish, work=work, head=head)
+            return checkpoint(map_partitions(at_blocks.sortWithinPartitions("block"), finish, schema))
+
+    def head(self) -> SortedArrays:
+        """All entries or, if they are more than ``BROADCAST_ENTRIES``, the most used of each shard up to that many."""
+        shards = self.shards.select(*SortedArrays._fields)
+        if self.size > BROADCAST_ENTRIES:
+            places = f"array_sort(slice(by_use, 1, {max(BROADCAST_ENTRIES // self.shard_count, 0)}))"
+            shards = self.shards.selectExpr(*(f"transform({places}, i -> {name}[i]) {name}" for name in shards.columns))
+        return SortedArrays.of(shards.toArrow())
 
     def answers(self, blocks: DataFrame, keys: Keys) -> DataFrame:
         """The entries that each of some stored blocks asks for.
@@ -114,7 +131,7 @@ class HashTable:
         ask = partial(_ask, keys=keys, shard_count=self.shard_count)
         questions = map_partitions(blocks, ask, "block bigint, shard bigint, hashes array<bigint>")
         questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-        copies = self.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        copies = self.shards.drop("by_use").withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         task = F.expr(f"int(shard * {lanes} + lane)")
         at_shards = union_all([copies, questions]).repartitionById(self.shard_count * lanes, task)
         schema = "block bigint, hashes array<bigint>, values array<float>"
@@ -126,7 +143,7 @@ def _hashes_of(keys: np.ndarray) -> np.ndarray:
 
 
 def _hash_keys(entries: pa.RecordBatch) -> Columns:
-    return {"hash": _hashes_of(entries["key"].to_numpy()), "value": entries["value"]}
+    return {"hash": _hashes_of(entries["key"].to_numpy()), "value": entries["value"], "uses": entries["uses"]}
 
 
 def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
@@ -147,7 +164,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for shard in _groups(batches, "shard"):
         hashes, values = shard["hash"].to_numpy(), shard["value"].to_numpy()
         order = np.argsort(hashes)
-        yield {"shard": shard["shard"][:1], "hashes": [hashes[order]], "values": [values[order]]}
+        by_use = np.argsort(-shard["uses"].to_numpy()[order], kind="stable").astype(np.int32)
+        yield {"shard": shard["shard"][:1], "hashes": [hashes[order]], "values": [values[order]], "by_use": [by_use]}
 
 
 def _freeze(block: pa.RecordBatch) -> Columns:
@@ -161,6 +179,10 @@ def _thaw(content: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_buffer()).read_next_batch()
 
 
+def _beyond_head(block: pa.RecordBatch, keys: Keys, head: Broadcast[SortedArrays]) -> Iterator[np.ndarray]:
+    return (part[np.isnan(head.value.lookup(part, np.nan))] for part in keys(block))
+
+
 def _ask(batches: Iterator[pa.RecordBatch], keys: Keys, shard_count: int) -> Iterator[Columns]:
     for batch in batches:
         for block, content in zip(batch["block"].to_pylist(), batch["content"]):
@@ -188,6 +210,10 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield answers
 
 
-def _finish(batches: Iterator[pa.RecordBatch], work: Work) -> Iterator[Columns]:
+def _finish(batches: Iterator[pa.RecordBatch], work: Work, head: Broadcast[SortedArrays]) -> Iterator[Columns]:
     for parts in _groups(batches, "block"):
-        yield work(_thaw(parts["content"].drop_null()[0]), SortedArrays.of(parts).lookup)
+        yield work(_thaw(parts["content"].drop_null()[0]), partial(_in_either, head.value, SortedArrays.of(parts)))
+
+
+def _in_either(head: SortedArrays, tail: SortedArrays, keys: np.ndarray, default: float) -> np.ndarray:
+    return tail.lookup(keys, head.lookup(keys, default))

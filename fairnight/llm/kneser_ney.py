@@ -66,13 +66,15 @@ def estimate(counts: DataFrame, order: int, folder: str) -> HashTable:
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
     with temporary_folder(counts.sparkSession, "ngrams") as scratch:
-        levels = [store(counts.groupBy("gram").agg(F.sum("count").alias("count")), scratch)]
+        longest = store(counts.groupBy("gram").agg(F.sum("count").alias("count")), scratch)
+        levels = [longest.withColumn("uses", F.col("count"))]
         for length in range(order - 1, 0, -1):
             # Below the top, an n-gram counts once for each different byte that precedes it.
-            shortened = F.col("gram").bitwiseAND(~(0xFF << 8 * length)) - (1 << _LENGTH)
-            levels.append(levels[-1].groupBy(shortened.alias("gram")).count())
-        stored = [levels[0], store(union_all(levels[1:]), scratch)] if order > 1 else levels
-        return HashTable.build(_smooth(union_all(stored)), 2 * sum(map(row_count, stored)), folder)
+            shortened = (F.col("gram").bitwiseAND(~(0xFF << 8 * length)) - (1 << _LENGTH)).alias("gram")
+            levels.append(levels[-1].groupBy(shortened).agg(F.count("*").alias("count"), F.sum("uses").alias("uses")))
+        shorter = [store(union_all(levels[1:]), scratch)] if order > 1 else []
+        entries = _smooth(union_all([levels[0], *shorter]))
+        return HashTable.build(entries, 2 * sum(map(row_count, [longest, *shorter])), folder)
 
 
 def text_bits(grams: np.ndarray, offsets: np.ndarray, order: int, lookup: Lookup) -> np.ndarray:
@@ -135,9 +137,9 @@ def _smooth(counts: DataFrame) -> DataFrame:
 
     context = F.col("gram").bitwiseAND(~0xFF).bitwiseOR(1 << _CONTEXT)
     shared = counts.withColumns({"discount": discount, "context": context}).selectExpr(
-        "struct(gram AS key, (count - discount) / sum(count) OVER (PARTITION BY context) AS value) AS own",
+        "struct(gram AS key, (count - discount) / sum(count) OVER (PARTITION BY context) AS value, uses) AS own",
         """struct(context AS key, sum(discount) OVER (PARTITION BY context) / sum(count) OVER (PARTITION BY context)
-           AS value) AS weight""",
+           AS value, sum(uses) OVER (PARTITION BY context) AS uses) AS weight""",
         "gram = min(gram) OVER (PARTITION BY context) AS leads",
     )
     return shared.selectExpr("inline(if(leads, array(own, weight), array(own)))")

@@ -134,8 +134,9 @@ def test_every_row_is_measured_whole(corpus, verdicts):
     assert_same_rows([(row.doc_id, *(row[name] for name in MEASURES)) for row in verdicts], expected)
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(corpus, verdicts, as_if_huge, monkeypatch):
-    monkeypatch.setattr(hash_table, "BROADCAST_ENTRIES", 0)
+@pytest.mark.parametrize("head", [0, 20_000])
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(corpus, verdicts, as_if_huge, monkeypatch, head):
+    monkeypatch.setattr(hash_table, "BROADCAST_ENTRIES", head)
     monkeypatch.setattr(hash_table, "SHARD_ENTRIES", 100_000)
     monkeypatch.setattr(hash_table, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(hash_table, "TASK_BLOCKS", 4)
@@ -199,3 +200,18 @@ def test_the_tasks_that_answer_grow_with_the_corpus(spark, tmp_path):
         blocks = spark.range(tasks * hash_table.TASK_BLOCKS - 1).toDF("block").withColumn("content", F.lit(block))
         answers = model.answers(blocks, lambda rows: [rows["key"].to_numpy()])
         assert answers.rdd.getNumPartitions() == tasks and tuples(answers, "values") == [([3.0],)] * blocks.count()
+
+
+def test_the_head_of_a_large_model_is_bounded_and_holds_the_common_ngrams(spark, tmp_path, monkeypatch):
+    def grams(*texts):
+        return kneser_ney.ngrams(*flat_bytes(pa.array(texts)), np.zeros(len(texts)), 3)
+
+    common, rare = "0123456789" * 200, lettered("rare", 100)
+    counts = small_table(spark, zip(*np.unique(grams(common, rare), return_counts=True)), kneser_ney.COUNT_SCHEMA)
+    monkeypatch.setattr(hash_table, "SHARD_ENTRIES", 1000)
+    monkeypatch.setattr(hash_table, "BROADCAST_ENTRIES", 100)
+    model = kneser_ney.estimate(counts, 3, str(tmp_path / "model"))
+    head, whole = model.head(), SortedArrays.of(model.shards.toArrow())
+    assert model.shard_count > 1 and 90 < len(head.hashes) <= 100 < model.size / 10
+    keys = np.concatenate(list(kneser_ney.table_keys(grams(common)[10:], 3)))
+    assert head.lookup(keys, -1).tolist() == whole.lookup(keys, -2).tolist()
