@@ -96,9 +96,13 @@ class LexicalIndex:
         return cls.open(documents.sparkSession, folder)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Self:
-        """The index that was built in ``folder``."""
-        segments = spark.read.schema(_SEGMENT).parquet(folder)
+    def open(cls, spark: SparkSession, folder: str, *further_folders: str) -> Self:
+        """The index that was built in ``folder``, together with those of ``further_folders``.
+
+        A segment holds no figure of the whole corpus. So each new delivery can be indexed by itself, and the parts
+        rank exactly as one index of all their documents would.
+        """
+        segments = spark.read.schema(_SEGMENT).parquet(folder, *further_folders)
         lengths = segments.selectExpr("explode(lengths) AS terms")
         return cls(segments, CorpusSize(*lengths.selectExpr("count_if(terms > 0)", "coalesce(sum(terms), 0)").first()))
 

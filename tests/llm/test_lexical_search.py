@@ -101,6 +101,14 @@ def test_a_search_equals_scoring_every_document(spark, index, monkeypatch, limit
     assert_same_rows(hits.collect(), ranked(ROWS, QUERIES, limit, bm25))
 
 
+def test_deliveries_that_were_indexed_apart_rank_as_one_corpus(spark, tmp_path):
+    deliveries = {str(tmp_path / "first"): ROWS[1:90], str(tmp_path / "empty"): [], str(tmp_path / "last"): ROWS[90:]}
+    for folder, rows in deliveries.items():
+        LexicalIndex.build(documents(spark, rows), folder)
+    hits = LexicalIndex.open(spark, *deliveries).search(table(spark, QUERIES, "item_id bigint, text string"))
+    assert_same_rows(hits.collect(), ranked(ROWS[1:], QUERIES, 10, BM25()))
+
+
 def test_documents_without_terms_are_never_found(spark, tmp_path):
     index = LexicalIndex.build(documents(spark, [(1, None), (2, " - ")]), str(tmp_path / "index"))
     assert index.size == (0, 0) and index.search(table(spark, QUERIES[:3], "item_id bigint, text string")).isEmpty()
