@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -113,6 +114,22 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` leaves in a local session."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    before, size = files(), 0
+    action()
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            size += path.stat().st_size
+    return size
+
+
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
