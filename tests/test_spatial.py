@@ -63,6 +63,16 @@ def test_one_crowded_spot_costs_one_join_per_level(spark):
     assert_same_rows(result.collect(), expected_counts(centres, points))
 
 
+@pytest.mark.parametrize("tile_centres", [7, 1000])
+def test_many_positions_are_counted_exactly_without_a_join_per_level(spark, monkeypatch, tile_centres):
+    monkeypatch.setattr("fairnight.operators.spatial.radius.JOINED_POSITIONS", 1000)
+    monkeypatch.setattr("fairnight.operators.spatial.tiles.TILE_CENTRES", tile_centres)
+    centres, points = awkward_positions(1, 800), awkward_positions(2, 3000)
+    result = RadiusCounter(table(spark, points), COUNTS).around(table(spark, [*centres, (None, 1.0)]), ["id"])
+    assert physical_plan(result).count("Join") == 2
+    assert_same_rows(result.collect(), expected_counts(centres, points))
+
+
 def test_nearest_comparables_equal_sorting_all_pairs(spark, any_size):
     positions = awkward_positions(7, 200)
     kinds = ["alone", "pair", "pair", *("ab"[number % 3 == 0] for number in range(len(positions) - 3))]
