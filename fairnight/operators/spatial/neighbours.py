@@ -1,28 +1,28 @@
 """The exact nearest neighbours of every point among the points of its own kind, however far they are.
 
-Each position searches a ball that is known to hold enough points: the one around the smallest of its nested cells
-that does. A cell is therefore searched only from the few nearby positions whose own smaller cells are sparse, and the
-work stays in proportion to the points, however unevenly they lie.
+Each position searches a ball that is known to hold enough points: the one that covers the nearest of its neighbours
+along a Z-order curve. It does so in cells of about the ball's size, and a point is offered only in those sizes that are
+searched in its district. The work therefore stays in proportion to the points, however unevenly they lie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairnight.execution import checkpoint, row_count, spread
+from fairnight.batches import Columns, map_partitions
+from fairnight.execution import checkpoint, row_count, task_count
 from fairnight.operators.joins import lookup_join
 from fairnight.operators.ranking import top_rows_per_group
 from fairnight.operators.spatial.geometry import (
     AXES,
     EARTH_RADIUS_KM,
     arc_km,
-    box,
     in_space,
-    point,
     point_columns,
     squared_distance,
-    squared_span,
     sum_of_squares,
 )
 
@@ -32,6 +32,10 @@ _LEVELS = 34
 # Distances are compared in whole millimetres, so a ball must reach a little further to hold all ties.
 _SLACK_KM = 2e-6
 _SIDE = f"({_ROOT_KM}D / shiftleft(1L, level))"
+# A district is the cell this many levels further up.
+_DISTRICT_LEVELS = 3
+# The shifts and masks that move each bit of an index to three times its place.
+_SPREADS = {32: 0x1F00000000FFFF, 16: 0x1F0000FF0000FF, 8: 0x100F00F00F00F00F, 4: 0x10C30C30C30C30C3, 2: 2**63 // 7}
 
 
 def nearest_neighbours(points: DataFrame, kind: str, count: int, carried: Sequence[str] = ()) -> DataFrame:
@@ -45,12 +49,18 @@ def nearest_neighbours(points: DataFrame, kind: str, count: int, carried: Sequen
     wanted, place = count + 1, [kind, *point_columns("at")]
     located = in_space(points.selectExpr("struct(*) AS point", kind, "latitude", "longitude"), "at")
     offers = located.select(*place, "point.id", *(f"point.{name}" for name in carried))
-    offers = checkpoint(top_rows_per_group(offers, place, ["id"], wanted).drop("rank"))
+    offers = top_rows_per_group(offers.dropna(subset=point_columns("at")), place, ["id"], wanted)
+    offers = checkpoint(_along_curve(checkpoint(offers), kind))
     bound = row_count(offers)
-    nested = spread(offers, "id").selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
-    nested = nested.selectExpr("*", _cell(kind, [_index(f"at_{axis}") for axis in AXES]))
-
-    probes = _cells_in_reach(_balls(nested, place, wanted), kind).withColumnRenamed(kind, "centre_kind")
+    balls = checkpoint(_balls(offers.select(*place, "rank"), kind, wanted))
+    probes = _cells_in_reach(balls, kind).withColumnRenamed(kind, "centre_kind")
+    districts = checkpoint(probes.select("level", "district").distinct())
+
+    levels = F.lit([row.level for row in districts.select("level").distinct().collect()]).cast("array<int>")
+    nested = offers.drop("rank").withColumn("level", F.explode(levels))
+    nested = nested.selectExpr("*", *_cell_and_district(kind, [_index(f"at_{axis}") for axis in AXES]))
+    nested = lookup_join(nested, districts.drop("level"), ["district"], "left_semi", lookup_rows=row_count(districts))
+    nested, probes = (rows.drop("level", "district") for rows in (nested, probes))
     squared = squared_distance("centre", "at")
     met = lookup_join(nested, probes, ["cell"], where=f"{kind} <=> centre_kind AND {squared} <= reach * reach")
     met = met.selectExpr(
@@ -67,18 +77,62 @@ def _index(coordinate: str) -> str:
     return f"floor(({coordinate} + {_ROOT_KM / 2}D) / {_SIDE})"
 
 
-def _cell(kind: str, indices: Sequence[str]) -> str:
-    return f"xxhash64({kind}, level, {', '.join(indices)}) AS cell"
-
-
-def _balls(nested: DataFrame, place: Sequence[str], wanted: int) -> DataFrame:
-    """Each position with the ``level`` of its smallest full cell, and the ``reach`` that covers all points in it."""
-    ends = [f"min(at_{axis}) AS full_{axis}_low" for axis in AXES]
-    ends += [f"max(at_{axis}) AS full_{axis}_high" for axis in AXES]
-    boxes = nested.groupBy("level", "cell").agg(F.expr("count(*) AS points"), *map(F.expr, ends))
-    full = boxes.where(f"points >= {wanted} OR level = 0").drop("level", "points")
-    reach = f"sqrt(min({squared_span(point('at'), box('full'))})) + {_SLACK_KM}D AS reach"
-    return lookup_join(nested, full, ["cell"]).groupBy(*place).agg(F.expr("max(level) AS level"), F.expr(reach))
+def _cell_and_district(kind: str, indices: Sequence[str]) -> list[str]:
+    coarse = [f"shiftright({index}, {_DISTRICT_LEVELS})" for index in indices]
+    keys = {"cell": indices, "district": coarse}
+    return [f"xxhash64({kind}, level, {', '.join(own)}) AS {name}" for name, own in keys.items()]
+
+
+def _along_curve(offers: DataFrame, kind: str) -> DataFrame:
+    """Sort stored points so that those of a kind in any one cell are side by side. That order takes two longs."""
+    half, finest = _LEVELS // 2, offers.withColumn("level", F.lit(_LEVELS - 1))
+    bits = {f"_high_{axis}": F.expr(f"shiftright({_index(f'at_{axis}')}, {half})") for axis in AXES}
+    bits |= {f"_low_{axis}": F.expr(f"{_index(f'at_{axis}')} % {2**half}") for axis in AXES}
+    keyed = finest.withColumns(bits)
+    for shift, mask in _SPREADS.items():
+        keyed = keyed.withColumns({name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}L") for name in bits})
+    curve = {part: F.expr(f"4 * {part}_x + 2 * {part}_y + {part}_z") for part in ("_high", "_low")}
+    ranged = keyed.withColumns(curve).repartitionByRange(task_count(offers), kind, *curve)
+    return ranged.sortWithinPartitions(kind, *curve).select(*offers.columns)
+
+
+def _balls(ordered: DataFrame, kind: str, wanted: int) -> DataFrame:
+    """Each position with a ``reach`` that covers the ``wanted`` points, and the ``level`` of the cells to search."""
+    span, place = 2 * wanted, [kind, *point_columns("at")]
+
+    def measured(held: pa.Table, start: int, end: int) -> Columns:
+        own = held.append_column("reach", pa.array(_reaches(held, kind, wanted, span)))[start:end]
+        firsts = own.filter(own["rank"].to_numpy() == 1)
+        return {name: firsts[name] for name in (*place, "reach")}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # The last rows of a batch wait for their neighbours in the next one.
+        waiting, start = [], 0
+        for batch in batches:
+            held = pa.Table.from_batches([*waiting, batch])
+            end = max(len(held) - span, start)
+            yield measured(held, start, end)
+            start = min(end, span)
+            waiting = held[end - start :].to_batches()
+        if waiting:
+            held = pa.Table.from_batches(waiting)
+            yield measured(held, start, len(held))
+
+    fields = [f"{name} {dtype}" for name, dtype in ordered.select(*place).dtypes]
+    level = f"int(greatest(floor(log2({_ROOT_KM / 2}D / reach)), 0)) AS level"
+    return map_partitions(ordered, measure, ", ".join([*fields, "reach double"])).selectExpr("*", level)
+
+
+def _reaches(ordered: pa.Table, kind: str, wanted: int, span: int) -> np.ndarray:
+    """How far each point must look among the ``span`` rows on either side; around the globe if those are too few."""
+    kinds = ordered[kind].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    at = np.array([ordered[name].to_numpy() for name in point_columns("at")])
+    squares = np.full((len(ordered), 2 * span + 1), float(_ROOT_KM**2))
+    squares[:, 0] = 0
+    for step in range(1, span + 1):
+        apart = np.where(kinds[step:] == kinds[:-step], ((at[:, step:] - at[:, :-step]) ** 2).sum(axis=0), _ROOT_KM**2)
+        squares[step:, step] = squares[:-step, -step] = apart
+    return np.sqrt(np.partition(squares, wanted - 1)[:, wanted - 1]) + _SLACK_KM
 
 
 def _cells_in_reach(balls: DataFrame, kind: str) -> DataFrame:
@@ -91,5 +145,6 @@ def _cells_in_reach(balls: DataFrame, kind: str) -> DataFrame:
         kind,
         *(f"at_{axis} AS centre_{axis}" for axis in AXES),
         "reach",
-        _cell(kind, [f"index_{axis}" for axis in AXES]),
+        "level",
+        *_cell_and_district(kind, [f"index_{axis}" for axis in AXES]),
     )
