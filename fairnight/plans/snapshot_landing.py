@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairnight.errors import MissingInputError
-from fairnight.execution import concurrently, small_table, union_all
+from fairnight.execution import concurrently, small_table, union_all, with_computed
 from fairnight.functions.parsing import parse_time, strip
 from fairnight.operators.cleaning import in_window
 from fairnight.plans.ingestion import replace_together
@@ -22,19 +22,15 @@ from fairnight.settings import StudyWindow
 from fairnight.sources import files
 from fairnight.sources.columns import require_columns
 from fairnight.sources.csv_files import read_csv, reporting_damage
-from fairnight.sources.schemas import RAW_TABLES
+from fairnight.sources.schemas import RAW_TABLES, quoted
 from fairnight.sources.snapshots import FILE_NAMES, resolve_snapshots
 from fairnight.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_FILES = dict(zip(("listings", "listing_calendar", "listing_reviews"), FILE_NAMES))
-# How a file may spell its days, in order of preference: a pattern, and the ISO form of its groups.
-DAY_SPELLINGS = {
-    "yyyy-MM-dd": (r"\A(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
-    "MM/dd/yyyy": (r"\A(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
-    "dd/MM/yyyy": (r"\A(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1"),
-}
+# How a file may spell its days, in order of preference.
+DAY_SPELLINGS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
 
 
 class Landed(NamedTuple):
@@ -60,8 +56,10 @@ def land_snapshots(archive: str, requested: Mapping[str, date], workspace: Works
             return Landed(rows, snapshot_date, status, None)
         require_columns(rows, name, ["date"])
         spelling = _commonest_spelling(rows)
-        readable = F.when(parse_time(_as_iso(spelling)).isNotNull(), _as_iso(spelling))
-        return Landed(rows.withColumn("date", readable), snapshot_date, status, spelling)
+        # The parser names its text several times, and each would be respelled anew.
+        respelled = with_computed(rows, {"date": _as_iso(spelling)}).select(*map(quoted, rows.columns))
+        readable = F.when(parse_time("date").isNotNull(), F.col("date"))
+        return Landed(respelled.withColumn("date", readable), snapshot_date, status, spelling)
 
     chosen = _choose_snapshots(spark, archive, requested)
     opened = dict(zip(chosen, concurrently(spark, (partial(open_snapshot, name, *chosen[name]) for name in chosen))))
@@ -104,8 +102,10 @@ def _choose_snapshots(spark: SparkSession, archive: str, requested: Mapping[str,
 
 
 def _as_iso(spelling: str) -> Column:
-    pattern, iso = DAY_SPELLINGS[spelling]
-    return F.when(strip("date").rlike(pattern), F.regexp_replace(strip("date"), pattern, iso))
+    text, pattern = strip("date"), r"\A" + re.sub("[yMd]", r"\\d", spelling)
+    year, month, day = (F.substring(text, spelling.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
+    time_of_day = F.substr(text, F.lit(len(spelling) + 1))
+    return F.when(text.rlike(pattern), F.concat(year, F.lit("-"), month, F.lit("-"), day, time_of_day))
 
 
 def _commonest_spelling(rows: DataFrame) -> str:
