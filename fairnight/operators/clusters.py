@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairnight.operators.joins import lookup_join
 from fairnight.operators.quantiles import median, summarize
 from fairnight.operators.ranking import most_common_values, top_rows
 from fairnight.operators.spatial.dbscan import NOISE, dbscan
@@ -24,7 +25,7 @@ def with_clusters(scored: DataFrame, density: Density = Density()) -> DataFrame:
     """Set each candidate's cluster, or -1 if it stands alone. Other listings get null; older labels go."""
     require_columns(scored, "scored_table", ["id", "latitude", "longitude", "undervalued_candidate"])
     labels = dbscan(scored.where("undervalued_candidate = 1"), density).selectExpr("id", f"cluster_id AS {CLUSTER}")
-    return scored.drop(CLUSTER).join(labels, "id", "left")
+    return lookup_join(scored.drop(CLUSTER), labels, ["id"], "left").selectExpr("id", "* EXCEPT (id)")
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:
