@@ -1,6 +1,6 @@
 """Keeping the stored model table current as scrapes, calendar rows, reviews and feed pages arrive.
 
-Each input has a stored summary by listing, which a delivery changes only for the listings that it concerns. The
+Each input has a stored summary by listing, which a delivery brings up to date without the earlier raw rows. The
 model table is then joined from the summaries again, since one listing can move the quantiles of all its peers.
 """
 
@@ -80,7 +80,7 @@ class LiveModelTable:
                 steps.append(partial(self._listings.merge, cleaning.tally_listings(raw["listings"]), tag))
             concurrently(self._spark, [update_places, *steps])
             parts = {
-                "listings": cleaning.agreed_listings(cleaning.combine_listing_tallies(self._listings.read())),
+                "listings": cleaning.agreed_listings(merge_scrapes(self._listings.read())),
                 "surroundings": self._surroundings.read().drop("latitude", "longitude"),
                 **{name: job.read() for name, job in self._summaries.items()},
             }
@@ -89,11 +89,12 @@ class LiveModelTable:
     def _update_surroundings(self, listings: DataFrame | None, pages: DataFrame | None, tag: str) -> None:
         """Known listings have their counts moved by what the pages change, and new ones are counted in full.
 
-        A listing never moves: rows that disagree on its position take it out of the model table.
+        A listing never moves: rows that disagree on its position take it out of the model table. A few complaints
+        reach most listings, so these narrow rows are all written, and reading them needs no join.
         """
         if self._surroundings.merged(tag):
             return
-        known = checkpoint(self._surroundings.read()) if self._surroundings.exists() else None
+        known = self._surroundings.read() if self._surroundings.exists() else None
         updates = []
         if pages is not None:
             complaints = Delivery.from_pages(pages, self._state, self._study.window, tag)
@@ -106,12 +107,13 @@ class LiveModelTable:
             if known is None or row_count(positions):
                 updates.append(partial(self._described, positions))
         if updates:
-            self._surroundings.merge(union_all(concurrently(self._spark, updates)), tag)
+            unmoved = [known] if known is not None and pages is None else []
+            self._surroundings.merge(union_all([*unmoved, *concurrently(self._spark, updates)]), tag, whole=True)
 
     def _moved(self, known: DataFrame, complaints: Delivery) -> DataFrame:
         added, removed = map(self._clean, self._complaints.effect_of(complaints))
         changes = surroundings.incident_count_changes(known.select("id", "latitude", "longitude"), added, removed)
-        return surroundings.apply_count_changes(known.join(changes, "id"))
+        return surroundings.apply_count_changes(known.join(changes, "id", "left"))
 
     def _described(self, positions: DataFrame) -> DataFrame:
         transit = surroundings.TransitMap(self._stations.read()).features(positions)
@@ -122,6 +124,21 @@ class LiveModelTable:
         return cleaning.clean_incidents(complaints, self._study.window, self._study.city)
 
 
+def merge_scrapes(tallies: DataFrame) -> DataFrame:
+    """One row per id of stored listing tallies, with the least and the greatest fingerprint of them all.
+
+    An id has one row per commit at most, and its values count only if all agree. So any of its rows will do, which is
+    far cheaper than aggregating each of their columns.
+    """
+    ordered = "PARTITION BY id ORDER BY _least_print"
+    marked = tallies.selectExpr(
+        "* EXCEPT (_greatest_print)",
+        f"max(_greatest_print) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _greatest",
+        f"row_number() OVER ({ordered}) AS _place",
+    )
+    return marked.where("_place = 1").drop("_place").withColumnRenamed("_greatest", "_greatest_print")
+
+
 def movements(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Each listing of either model table as ``added``, ``removed`` or ``kept``, with its old price and class."""
     old = earlier.selectExpr(

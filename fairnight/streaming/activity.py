@@ -3,7 +3,8 @@
 Exact medians and distinct counts cannot be updated from a summary alone. Each batch is therefore added to a
 stored tally, from which the listings in the batch are summarised afresh. Unlike state per listing in a state
 store, the tally has no trouble with a listing that holds a large share of the rows. Its files are sorted by listing,
-so a small batch reads only the pages of its own listings.
+so a small batch reads only the pages of its own listings. After a large one that mentions most listings, all are
+summarised, which costs less than picking them out and then sorting out their old summaries at every reading.
 """
 
 from collections.abc import Callable
@@ -47,8 +48,19 @@ class ListingSummaryStream:
     def absorb(self, batch: DataFrame, tag: str) -> None:
         """Add a batch of raw rows and update the listings that it mentions."""
         with self._tallies.listed():
-            history = self.history(self._tallies.merge(self._tally(batch), tag))
-        self._summaries.merge(self._summarize(checkpoint(history)), tag)
+            added = self._tallies.merge(self._tally(batch), tag)
+            whole = len(self._tallies.commits()) == 1 or self._mentions_most(added)
+            history = self._tallies.read() if whole else checkpoint(self.history(added))
+        self._summaries.merge(self._summarize(history), tag, whole=whole)
+
+    def _mentions_most(self, rows: DataFrame) -> bool:
+        """An estimate will do: it affects speed, not results."""
+
+        def listings(tally: DataFrame) -> int:
+            return tally.selectExpr("approx_count_distinct(listing_id, 0.1D)").first()[0]
+
+        mentioned = listings(rows)
+        return mentioned > SCAN_KEYS and 2 * mentioned > listings(self._tallies.read())
 
     def history(self, rows: DataFrame) -> DataFrame:
         """The stored tallies of the listings that occur in some rows."""
