@@ -3,7 +3,6 @@
 import itertools
 import math
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,5 +48,4 @@ def test_bootstrap_weights_follow_from_the_hashes(spark):
     shares = itertools.accumulate(1 / (math.e * math.factorial(count)) for count in range(16))
     lots = spark.range(5000).select(F.xxhash64("id").alias("lot"))
     weight = sum((F.shiftrightunsigned("lot", 11) / 2.0**53 >= share).cast("int") for share in shares)
-    hashes, weights = np.array(lots.select("lot", weight).collect()).T
-    assert forest._poisson(hashes).tolist() == weights.tolist()
+    assert tuples(lots.select("lot", forest._poisson(F.col("lot")))) == tuples(lots.select("lot", weight))
